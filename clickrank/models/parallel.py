@@ -1,0 +1,27 @@
+"""Running independent Spark work side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT = 4
+
+
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """`work(item)` for each item, in order, with their Spark jobs sharing the cluster.
+
+    A fit is a long chain of short jobs with idle gaps in between, which other fits can fill.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in running]
