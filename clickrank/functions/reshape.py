@@ -15,7 +15,7 @@ def named(columns: Mapping[str, object]) -> list[Column]:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A constant array. Sent as one JSON text, it costs one call to the JVM and not one per value."""
+    """A constant array. Sent as JSON text, it costs one call to the JVM, not one per value."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 
 

@@ -1,32 +1,46 @@
-"""Gradient-boosted models of a click, or of any other outcome of an impression."""
+"""Gradient-boosted models of a click, or of any other outcome of an impression.
+
+MLlib reads its training set once for every level of every tree, 150 times for the default model.
+But a tree sees only which of 32 quantile bins each feature falls in. So the log is binned up front,
+and rows that agree in all bins and in the label become one example with their summed weight. The
+loss stays the same, and five features give at most 2 * 32^5 examples however long the log is. The
+one difference is that such rows enter or miss a tree's subsample together.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.errors import NotEnoughData
 from clickrank.functions.numeric import all_finite
-from clickrank.models.parallel import concurrently
 from clickrank.operators.features import FEATURES, check_features
-from clickrank.operators.skew import find_hot_keys, salt
+from clickrank.operators.pages import RESULT_KEY
 from clickrank.operators.split import split_name
+from clickrank.parallel import concurrently
 from clickrank.settings import DEFAULTS, Boosting
 from clickrank.sources.schema import FLAG, require
-from clickrank.sources.scratch import cached, pinned, shared_folder
+from clickrank.sources.scratch import pinned, shared_folder
 
 _VECTOR = "_feature_vector"
 _LABEL = "_label"
+_ROWS = "_rows"
 _PROBABILITY = "_probability"
 
+_BINS = 32
+_EXACT = "decimal(18, 9)"
+_ROWS_FOR_BIN_BORDERS = 20_000
+
 # Training partitions: up to eight small ones for small logs, then as many large ones as it takes.
 _SMALL_PARTITIONS = 8
 _SMALL_PARTITION_ROWS = 20_000
@@ -70,10 +84,11 @@ class ClickModel:
         return self.fitted.stages[0].getInputCols()
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Every row and column, plus the predicted probability; null unless all features are finite."""
+        """The rows with the predicted probability, which is null unless all features are finite."""
         require(rows, *self.features)
         score = F.when(all_finite(self.features), vector_to_array(_PROBABILITY)[1])
-        return self.fitted.transform(rows).withColumn(name, score).drop(_VECTOR, _PROBABILITY)
+        scored = self.fitted.transform(rows).withColumn(name, score)
+        return scored.drop(*self.fitted.stages[0].getOutputCols(), _VECTOR, _PROBABILITY)
 
 
 def unusable_reason(label: str = "clicked", features: Sequence[str] = FEATURES) -> Column:
@@ -102,7 +117,7 @@ def fit_click_models(
     features = list(dict.fromkeys(name for recipe in recipes for name in recipe.features))
     weights = sorted({recipe.weight for recipe in recipes if recipe.weight})
     require(rows, *features, *weights, **{label: FLAG})
-    usable = rows.where(unusable_reason(label, features).isNull()).select(*features, *weights, label)
+    usable = rows.where(unusable_reason(label, features).isNull())
     count, positives = usable.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, count):
         raise NotEnoughData(
@@ -110,51 +125,100 @@ def fit_click_models(
             f"but {positives} of the {count} usable rows are true"
         )
 
-    # Boosting checkpoints its residuals every few trees once it has a folder for that.
-    shared_folder(rows.sparkSession)
-    laid_out = _fixed_layout(usable, features, count).withColumn(_LABEL, F.col(label).cast("double"))
-    with cached(laid_out) as examples:
-        return concurrently(rows.sparkSession, lambda recipe: _fit(examples, recipe), recipes)
+    borders = _bin_borders(usable, features, count)
+    examples = _merged_examples(usable, borders, weights, label, count)
+    return concurrently(rows.sparkSession, lambda recipe: _fit(examples, borders, recipe), recipes)
 
 
-def fit_click_model(rows: DataFrame, recipe: Recipe = Recipe(), label: str = "clicked") -> ClickModel:
+def fit_click_model(
+    rows: DataFrame, recipe: Recipe = Recipe(), label: str = "clicked"
+) -> ClickModel:
     """Fit one model; see `fit_click_models`."""
     return fit_click_models(rows, [recipe], label)[0]
 
 
-def _fixed_layout(examples: DataFrame, features: Sequence[str], count: int) -> DataFrame:
-    """Partition and order the examples by their content alone.
+def _repeatable_sample(rows: DataFrame, count: int) -> pa.Table:
+    """Some `_ROWS_FOR_BIN_BORDERS` distinct rows, picked by their hash and not by their order."""
+    one_in = math.ceil(count / _ROWS_FOR_BIN_BORDERS)
+    sample = rows.where(F.xxhash64(*rows.columns) % one_in == 0).distinct().toArrow()
+    mostly_copies = one_in > 1 and 4 * sample.num_rows < _ROWS_FOR_BIN_BORDERS
+    return _repeatable_sample(rows, count // 4) if mostly_copies else sample
+
+
+def _bin_borders(rows: DataFrame, features: Sequence[str], count: int) -> dict[str, list[float]]:
+    """Quantiles of each feature. As in MLlib itself, a sample is enough to place them."""
+    keys = [key for key in RESULT_KEY if key in rows.columns and key not in features]
+    sample = _repeatable_sample(rows.select(*features, *keys), count)
+    borders = {}
+    for feature in features:
+        values = sample[feature].to_numpy().astype(float)
+        cuts = np.unique(values)
+        if len(cuts) > _BINS:
+            cuts = np.unique(np.quantile(values, np.arange(_BINS) / _BINS, method="higher"))
+        # A bucketizer wants two bins even for a constant.
+        borders[feature] = [-math.inf, *(cuts[1:].tolist() or [0.0]), math.inf]
+    return borders
+
+
+def _bucketizer(borders: Mapping[str, list[float]], features: Iterable[str]) -> Bucketizer:
+    return Bucketizer(
+        splitsArray=[borders[feature] for feature in features],
+        inputCols=list(features),
+        outputCols=[f"_{feature}_bin" for feature in features],
+        handleInvalid="keep",
+    )
+
+
+def _merged_examples(
+    rows: DataFrame,
+    borders: Mapping[str, list[float]],
+    weights: Sequence[str],
+    label: str,
+    count: int,
+) -> DataFrame:
+    """One example per combination of bins and label, partitioned and ordered by those alone.
 
-    Row subsampling draws per partition. With a fixed layout, the same examples and seed give the
-    same model whatever the cluster and the order of the input.
+    Subsampling draws per partition. With a fixed layout and exact sums, the same rows and seed give
+    the same model whatever the cluster and the order of the input.
     """
-    small = min(_SMALL_PARTITIONS, math.ceil(count / _SMALL_PARTITION_ROWS))
-    partitions = max(small, math.ceil(count / _LARGE_PARTITION_ROWS))
-    spread = salt(find_hot_keys(examples, *features))
+    bucketizer = _bucketizer(borders, borders)
+    bins = bucketizer.getOutputCols()
+    most = min(count, 2 * _BINS ** len(bins))
+    small = min(_SMALL_PARTITIONS, math.ceil(most / _SMALL_PARTITION_ROWS))
+    partitions = max(small, math.ceil(most / _LARGE_PARTITION_ROWS))
+    sums = [F.sum(F.col(name).cast(_EXACT)).cast("double").alias(name) for name in weights]
+    # The cast drops the metadata that would make the trees treat bins as unordered categories.
+    ordered_bins = [F.col(name).cast("byte") for name in bins]
+
+    shared_folder(rows.sparkSession)
     return (
-        examples.withColumn("_salt", spread)
-        .repartition(partitions, *features, "_salt")
-        .drop("_salt")
-        .sortWithinPartitions(*examples.columns)
+        bucketizer.transform(rows)
+        .groupBy(*ordered_bins, F.col(label).cast("int").alias(_LABEL))
+        .agg(F.count("*").alias(_ROWS), *sums)
+        .repartition(partitions, *bins)
+        .sortWithinPartitions(*bins, _LABEL)
+        .checkpoint()
     )
 
 
-def _fit(examples: DataFrame, recipe: Recipe) -> ClickModel:
+def _fit(examples: DataFrame, borders: Mapping[str, list[float]], recipe: Recipe) -> ClickModel:
+    bucketizer = _bucketizer(borders, recipe.features)
     assembler = VectorAssembler(
-        inputCols=list(recipe.features), outputCol=_VECTOR, handleInvalid="keep"
+        inputCols=bucketizer.getOutputCols(), outputCol=_VECTOR, handleInvalid="keep"
     )
     classifier = GBTClassifier(
         featuresCol=_VECTOR,
         labelCol=_LABEL,
+        weightCol=recipe.weight or _ROWS,
+        maxBins=_BINS,
         maxIter=recipe.boosting.trees,
         maxDepth=recipe.boosting.depth,
         subsamplingRate=recipe.boosting.subsampling,
         seed=recipe.boosting.seed,
     )
     classifier.setProbabilityCol(_PROBABILITY).setRawPredictionCol("").setPredictionCol("")
-    if recipe.weight:
-        classifier.setWeightCol(recipe.weight)
-    return ClickModel(Pipeline(stages=[assembler, classifier]).fit(examples))
+    trees = classifier.fit(assembler.transform(examples))
+    return ClickModel(PipelineModel([bucketizer, assembler, trees]))
 
 
 def fit_report(

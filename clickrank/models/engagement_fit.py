@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from clickrank.functions.numeric import is_finite, logistic, total
 from clickrank.functions.reshape import record
 from clickrank.models.newton import Quadratic, minimize
-from clickrank.models.parallel import concurrently
 from clickrank.operators.engagement import EngagementCurve
 from clickrank.operators.propensity import at_top
+from clickrank.parallel import concurrently
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import cached, local_table, pinned
 
@@ -56,11 +56,12 @@ def fit_engagement_curve(log: DataFrame, relevance: str = "true_relevance") -> D
         for names, (values, trials) in zip(fits, results)
         for name, value in zip(names, values or [None] * len(names))
     ]
-    return local_table(log.sparkSession, estimates, "parameter string, value double, impressions long")
+    schema = "parameter string, value double, impressions long"
+    return local_table(log.sparkSession, estimates, schema)
 
 
 def _fit_cells(cells: DataFrame) -> tuple[list[float] | None, int]:
-    """Slope, intercept and, if the cells have positions, eta; and the number of rows behind them."""
+    """Slope, intercept and, if the cells have positions, eta; and the number of rows used."""
     with cached(cells):
         trials, successes, middle, spread = cells.agg(
             total("trials"), total("successes"), F.avg("relevance"), F.stddev_pop("relevance")
@@ -166,6 +167,7 @@ def _best_line() -> Column:
     def rated(low: Column, high: Column) -> Column:
         rise = high - low
         error = F.pow(low + rise * mean - ctr, 2) + rise * (rise * variance - 2 * covariance)
-        return F.when((low >= 0) & (rise >= 0) & (high <= 1), record(error=error, low=low, high=high))
+        allowed = (low >= 0) & (rise >= 0) & (high <= 1)
+        return F.when(allowed, record(error=error, low=low, high=high))
 
     return F.least(*[rated(low, high) for low, high in lines])

@@ -10,21 +10,23 @@ The log is read once, into counts per item and position. The sweeps work on thos
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import is_true, total
-from clickrank.functions.reshape import double_array
 from clickrank.operators.propensity import at_top, propensity_from
-from clickrank.operators.skew import lookup, salted_join, scan_hot_keys
+from clickrank.operators.skew import salted_join, scan_hot_keys
 from clickrank.settings import check_positive
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import local_table, small_copy, stored
+from clickrank.sources.scratch import cached, local_table, small_copy, stored
 
 SWEEPS = 20
 
 _START = 0.5
-_SWEEPS_PER_CHECKPOINT = 4
 
 
 def examination_by_em(log: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
@@ -46,63 +48,78 @@ def examination_by_em(log: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
 
 
 def _totals() -> list[Column]:
-    return [F.sum("clicks").alias("clicks"), (F.sum("clicks") + F.sum("skips")).alias("impressions")]
-
-
-def _despite_skips(skips: Column, own: Column, other: Column) -> Column:
-    """In how many of `skips` unclicked rows the factor `own` is expected to have held."""
-    return F.when(skips > 0, skips * own * (1 - other) / (1 - own * other)).otherwise(0.0)
+    clicks = F.sum("clicks")
+    return [clicks.alias("clicks"), (clicks + F.sum("skips")).alias("impressions")]
 
 
 def _sweep_in_place(cells: DataFrame, positions: DataFrame, sweeps: int) -> DataFrame:
     """Sweeps without joins, for a number of positions that has been checked to be small.
 
-    Each item is one row with at most one cell per position, and the examinations travel with the
-    plan. A sweep is then a single pass that shuffles only its per-position sums.
+    Each item is one row with at most one cell per position. Its attractiveness follows from that
+    row and the examinations so far, so tasks work it out afresh rather than store it. Every sweep
+    is then one pass over the same cached rows that shuffles only its per-position sums.
     """
-    spark, totals = cells.sparkSession, positions.collect()
-    key = f"position {positions.schema['position'].dataType.simpleString()}"
-    slots = local_table(spark, [(row.position, n) for n, row in enumerate(totals)], f"{key}, slot int")
-    items = (
-        lookup(cells, slots, "position")
-        .groupBy("item_id")
-        .agg(*_totals(), F.collect_list(F.struct("slot", "skips")).alias("cells"))
-        .select("clicks", "impressions", "cells", F.lit(_START).alias("attractiveness"))
+    totals = positions.toArrow().sort_by("position")
+    slots, clicks, impressions = (totals[name].to_numpy() for name in positions.columns)
+    items = cells.groupBy("item_id").agg(
+        *_totals(), F.collect_list(F.struct("position", "skips")).alias("cells")
     )
-    examination = [_START] * len(totals)
-    for sweep in range(sweeps):
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            items = stored(items)
-        seen, items = _sweep_items(items, double_array(examination))
-        examination = [(row.clicks + seen[n]) / row.impressions for n, row in enumerate(totals)]
-    fitted = [(row.position, row.impressions, value) for row, value in zip(totals, examination)]
-    return local_table(spark, fitted, f"{key}, impressions long, examination double")
-
-
-def _sweep_items(items: DataFrame, examination: Column) -> tuple[dict[int, float], DataFrame]:
-    """One sweep: the unclicked rows seen in each slot, and the items with their new estimate."""
-    attractiveness = F.col("attractiveness")
-    seen = (
-        items.select("attractiveness", F.inline("cells"))
-        .groupBy("slot")
-        .agg(F.sum(_despite_skips(F.col("skips"), examination[F.col("slot")], attractiveness)))
-    )
-    liked = F.aggregate(
-        "cells",
-        F.col("clicks").cast("double"),
-        lambda sum_, cell: sum_ + _despite_skips(cell.skips, attractiveness, examination[cell.slot]),
-    )
-    return dict(seen.collect()), items.withColumn("attractiveness", liked / F.col("impressions"))
+    examinations = [np.full(len(slots), _START)]
+    with cached(items.drop("item_id")) as rows:
+        for _ in range(sweeps):
+            per_task = rows.mapInArrow(_seen_skips(slots, examinations), "slot long, seen double")
+            seen = clicks.astype(float)
+            for slot, skips in per_task.groupBy("slot").sum("seen").collect():
+                seen[slot] += skips
+            examinations = [*examinations, seen / impressions]
+    fitted = zip(slots.tolist(), impressions.tolist(), examinations[-1].tolist())
+    schema = f"position {dict(cells.dtypes)['position']}, impressions long, examination double"
+    return local_table(cells.sparkSession, fitted, schema)
+
+
+def _seen_skips(
+    slots: np.ndarray, examinations: Sequence[np.ndarray]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that adds up, for each position, the unclicked rows that were probably examined.
+
+    It is self-contained, so executors need not have this package.
+    """
+    start = _START
+
+    def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
+        clicks, impressions = batch["clicks"].to_numpy(), batch["impressions"].to_numpy()
+        position, skips = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+        skipped = skips > 0
+        item = batch["cells"].value_parent_indices().to_numpy()[skipped]
+        slot, skips = np.searchsorted(slots, position[skipped]), skips[skipped]
+
+        def despite_skips(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+            return skips * own * (1 - other) / (1 - own * other)
+
+        attractiveness = np.full(batch.num_rows, start)
+        for examination in examinations[:-1]:
+            liked = despite_skips(attractiveness[item], examination[slot])
+            attractiveness = (clicks + np.bincount(item, liked, batch.num_rows)) / impressions
+        seen = despite_skips(examinations[-1][slot], attractiveness[item])
+        return np.bincount(slot, seen, len(slots))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = sum(map(batch_sums, batches), np.zeros(len(slots)))
+        yield pa.record_batch({"slot": np.arange(len(slots)), "seen": seen})
+
+    return task
 
 
 def _sweep_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
     """The same sweeps with both factors kept as tables, for any number of positions."""
     hot_positions, hot_items = scan_hot_keys(cells, ["position"], ["item_id"])
 
-    def estimate(current: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        held = total(F.col("clicks") + _despite_skips(F.col("skips"), F.col(own), F.col(other)))
-        sums = current.groupBy(key).agg(*_totals(), held.alias("held"))
-        return stored(sums.select(key, "impressions", F.try_divide("held", "impressions").alias(own)))
+    def estimate(current: DataFrame, key: str, name: str, partner: str) -> DataFrame:
+        skips, own, other = F.col("skips"), F.col(name), F.col(partner)
+        despite_skips = F.when(skips > 0, skips * own * (1 - other) / (1 - own * other))
+        sums = current.groupBy(key).agg(*_totals(), total(despite_skips).alias("despite_skips"))
+        mean = (F.col("clicks") + F.col("despite_skips")) / F.col("impressions")
+        return stored(sums.select(key, "impressions", mean.alias(name)))
 
     current = cells.withColumns({"examination": F.lit(_START), "attractiveness": F.lit(_START)})
     for _ in range(sweeps):

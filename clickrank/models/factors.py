@@ -23,11 +23,14 @@ _PAIRS_PER_BLOCK = 1_000_000
 
 @dataclass(frozen=True)
 class Factorization:
-    """The size of the vectors, and how alternating least squares finds them."""
+    """The size of the vectors, and how alternating least squares finds them.
+
+    `regularization` is relative to the log's mean click rate, so it suits rare and common clicks.
+    """
 
     size: int = 8
     sweeps: int = 5
-    regularization: float = 0.1
+    regularization: float = 0.4
     seed: int = SEED
 
 
@@ -39,7 +42,7 @@ class Factors:
     items: DataFrame
 
     def affinity(self, pairs: DataFrame) -> DataFrame:
-        """Add the dot product as `affinity`, and `known` to say whether both sides have a vector."""
+        """Add the dot product as `affinity`, and whether both sides have a vector as `known`."""
         require(pairs, "user_id", "item_id")
         hot_users, hot_items = scan_hot_keys(pairs, ["user_id"], ["item_id"])
         rows = salted_join(pairs, self.users.withColumnRenamed("vector", "_user"), hot_users)
@@ -64,7 +67,7 @@ def fit_factors(log: DataFrame, factorization: Factorization = Factorization())
         .groupBy(*_SIDES)
         .agg(F.avg(F.col("clicked").cast("int")).alias("rating"))
     )
-    count = pairs.count()
+    count, click_rate = pairs.agg(F.count("*"), F.avg("rating")).first()
     if not count:
         nothing = F.lit(None).cast("array<double>").alias("vector")
         return Factors(*[pairs.select(side, nothing) for side in _SIDES])
@@ -82,7 +85,7 @@ def fit_factors(log: DataFrame, factorization: Factorization = Factorization())
         itemCol="item_id_index",
         rank=factorization.size,
         maxIter=factorization.sweeps,
-        regParam=factorization.regularization,
+        regParam=factorization.regularization * (click_rate or 1.0),
         nonnegative=True,
         numUserBlocks=blocks,
         numItemBlocks=blocks,

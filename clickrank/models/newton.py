@@ -56,7 +56,7 @@ def minimize(
 
 
 def _newton_step(here: Quadratic, on_bound: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The step in the parameters that are free to move, and whether the data determines them all."""
+    """The step in the parameters that are free to move, and whether the data determines them."""
     free = ~(on_bound & (here.gradient > 0))
     curvature = here.curvature[np.ix_(free, free)]
     units = np.sqrt(np.diag(curvature))

@@ -83,7 +83,7 @@ def fit_pairwise_ranker(
 
 
 def _sides(points: DataFrame, point: Column) -> DataFrame:
-    """One row per page: its clicked points and its unclicked ones. Pages must be of bounded size."""
+    """One row per page: its clicked points and its unclicked ones. Pages must be bounded."""
     point = point.cast("array<double>")
     sides = points.groupBy("search_id").agg(
         F.collect_list(F.when(F.col("clicked"), point)).alias("winners"),
@@ -131,7 +131,8 @@ def _task_sums(w: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for some in np.split(np.arange(len(winners)), borders):
             counts = rivals[some]
             won = np.repeat(some, counts)
-            lost = np.arange(len(won)) + np.repeat(first_rival[some] - counts.cumsum() + counts, counts)
+            starts = counts.cumsum() - counts
+            lost = np.arange(len(won)) + np.repeat(first_rival[some] - starts, counts)
             lead = winners[won, 1 : 1 + size] - losers[lost, 1 : 1 + size]
             weight, margin = winners[won, 0] * losers[lost, 0], np.einsum("pf,f->p", lead, w)
             loss = np.logaddexp(0, -margin)

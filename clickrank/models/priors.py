@@ -1,6 +1,6 @@
 """Learning the smoothing priors from the log (empirical Bayes).
 
-If true rates follow a beta distribution, a group's successes are beta-binomial, and the best-fitting
+If true rates follow a beta distribution, a group's successes are beta-binomial, and the likeliest
 beta is the prior that `smoothed_rate` should use. The likelihood depends on the groups only through
 three histograms: of their successes, their failures and their rows. Counts that add up to n take at
 most sqrt(2n) + 1 distinct values, so even a trillion rows give histograms of a few megabytes. Spark
@@ -62,6 +62,7 @@ def fit_priors(log: DataFrame) -> DataFrame:
         .groupBy("rate", "part", "count")
         .agg(F.count("*").alias("groups"))
         .toArrow()
+        .sort_by("count")
     )
     fits = []
     for rate in ("item_ctr", "item_book_rate", "user_prior_ctr"):
@@ -72,7 +73,7 @@ def fit_priors(log: DataFrame) -> DataFrame:
 
 
 def _histogram(histograms: pa.Table, rate: str, part: int) -> _Histogram:
-    bins = histograms.filter((pc.field("rate") == rate) & (pc.field("part") == part)).sort_by("count")
+    bins = histograms.filter((pc.field("rate") == rate) & (pc.field("part") == part))
     return _Histogram(bins["count"].to_numpy().astype(float), bins["groups"].to_numpy())
 
 
@@ -96,7 +97,8 @@ def _solve(
     def gain_from_strength(log_strength: float) -> float:
         strength = math.exp(log_strength)
         hits, misses = best_split(strength)
-        return hits * successes.pull(hits) + misses * failures.pull(misses) - strength * rows.pull(strength)
+        from_outcomes = hits * successes.pull(hits) + misses * failures.pull(misses)
+        return from_outcomes - strength * rows.pull(strength)
 
     def likelihood(strength: float) -> float:
         hits, misses = best_split(strength)

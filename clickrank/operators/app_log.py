@@ -65,7 +65,7 @@ def flatten_pages(uploads: DataFrame, origin: datetime = LOG_ORIGIN) -> DataFram
         .when(ts < 0, "before_origin")
         .when(F.coalesce(F.array_size("results"), F.lit(0)) == 0, "no_results")
     )
-    entries = current_pages(uploads).select(
+    pages = current_pages(uploads).select(
         "page_key",
         _known_visitor().alias("user_key"),
         F.col("market").alias("city_id"),
@@ -73,8 +73,9 @@ def flatten_pages(uploads: DataFrame, origin: datetime = LOG_ORIGIN) -> DataFram
         ts.alias("ts"),
         is_true(tidy("arm") == "explore").alias("is_explore"),
         page_fault.alias("page_fault"),
-        F.posexplode_outer(F.when(page_fault.isNull(), F.col("results"))).alias("place", "entry"),
+        F.when(page_fault.isNull(), F.col("results")).alias("results"),
     )
+    entries = pages.select("*", F.posexplode_outer("results").alias("place", "entry"))
     # The window covers entries of one uploaded row, which are in one partition already.
     entry = F.col("entry")
     showing = F.row_number().over(Window.partitionBy("page_key", entry.listing).orderBy("place"))

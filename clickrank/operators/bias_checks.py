@@ -38,7 +38,7 @@ def randomization_check(log: DataFrame, score: str = "prod_score", alarm: float
             F.when(F.min(score) < F.max(score), F.stddev_pop(score)).alias("spread"),
         )
     )
-    overall = moments.where("overall").select("traffic", F.col("mean_score").alias("mean"), "spread")
+    overall = moments.where("overall").select("traffic", moments.mean_score.alias("mean"), "spread")
     z = F.try_divide((F.col("mean_score") - F.col("mean")) * F.sqrt("impressions"), "spread")
     return (
         moments.where(~F.col("overall"))

@@ -27,7 +27,7 @@ def counterfactual_click_value(
     """How high each score would have ranked the results that were clicked.
 
     `naive_dcg` takes clicks at face value and so favours the ranker that produced the log.
-    `ips_dcg` and `ips_click_rank` weigh each click by the inverse propensity of its logged position.
+    `ips_dcg` and `ips_click_rank` weigh each by the inverse propensity of its logged position.
     """
     ranked = Pages.of(results, "position", "clicked", *scores).ranked_by(scores).rows
     click = F.when(F.col("clicked"), 1.0)

@@ -92,13 +92,14 @@ def popularity_sweep(
     """
     require(log, *RESULT_KEY, "day", "clicked", "grade")
     recent = {days: F.col("day") >= cutoff - days for days in windows}
+    clicked = F.col("clicked")
     counts = (
         training_days(log, cutoff)
         .where(recent[max(windows)])
         .groupBy("item_id")
         .agg(
             *[F.count_if(recent[days]).alias(f"shown_{days}") for days in windows],
-            *[F.count_if(recent[days] & F.col("clicked")).alias(f"clicks_{days}") for days in windows],
+            *[F.count_if(recent[days] & clicked).alias(f"clicks_{days}") for days in windows],
         )
     )
     held_out = held_out_days(log, cutoff).select(*RESULT_KEY, "grade")

@@ -1,8 +1,8 @@
 """Expected clicks and bookings under the position-based click model.
 
-A result is looked at with a chance that depends on its position alone. Once looked at it is clicked,
-and once clicked it is booked, with chances that depend on its judged relevance alone. Nothing is
-sampled: the expectations are what a forecast adds up.
+A result is looked at with a chance that depends on its position alone. Once looked at it is
+clicked, and once clicked it is booked, with chances that depend on its judged relevance alone.
+Nothing is sampled: the expectations are what a forecast adds up.
 """
 
 from __future__ import annotations

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickrank.operators.history import MOMENT, user_history, with_history_as_of
 from clickrank.operators.item_rates import ITEM_FEATURES, item_rates, with_item_rates
@@ -53,8 +52,7 @@ def with_features(log: DataFrame, rates: DataFrame, priors: Priors = PRIORS) ->
 
     featured = with_price_features(log, hot_searches)
     featured = with_item_rates(featured, rates, priors, hot_items)
-    featured = salted_join(featured, history, hot_moments)
-    featured = featured.withColumn("user_prior_ctr", F.coalesce("user_prior_ctr", F.lit(prior.mean)))
+    featured = salted_join(featured, history, hot_moments).fillna({"user_prior_ctr": prior.mean})
     return featured.select(*log.columns, *FEATURES)
 
 

@@ -24,8 +24,8 @@ def attribute(
 ) -> DataFrame:
     """The events that follow their impression by 0 to `window` seconds.
 
-    Each gets its `delay_seconds` and the impression's other columns. `impressions` must hold each
-    result once. An event without a search, or a missing time on either side, matches nothing.
+    Each gets its `delay_seconds` and the impression's other columns. An event without a search, or
+    a missing time on either side, matches nothing. Each copy of an impression gives its own match.
     """
     require(events, *RESULT_KEY, "ts")
     require(impressions, *RESULT_KEY, "ts")

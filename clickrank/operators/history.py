@@ -142,7 +142,8 @@ def user_item_history(log: DataFrame) -> DataFrame:
     }
 
     def ordinary(part: DataFrame) -> DataFrame:
-        earlier = Window.partitionBy(*pair).orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+        in_time = Window.partitionBy(*pair).orderBy("ts")
+        earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
         return part.withColumns(
             {name: total.fold(total.value).over(earlier) for name, total in totals.items()}
         )

@@ -70,7 +70,8 @@ def item_rates_by_day(log: DataFrame, priors: Priors = PRIORS) -> DataFrame:
     require(log, "item_id", "day", "clicked", "booked")
     daily = log.groupBy("item_id", "day").agg(*outcome_counts())
     # However popular an item is, it enters this window with one row per day.
-    earlier = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("item_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     history = [F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"earlier_{n}") for n in COUNTS]
     return daily.select("item_id", "day", *history).withColumns(
         rates_from_counts(priors, "earlier_")

@@ -97,8 +97,8 @@ def ndcg_by_depth(results: Results, score: str, depths: Sequence[int] = NDCG_DEP
     )
 
     def mean(depth: int) -> Column:
-        used = F.count(f"at_{depth}")
-        return record(k=depth, ndcg=F.avg(f"at_{depth}"), searches=used, skipped=F.count("*") - used)
+        average, used = F.avg(f"at_{depth}"), F.count(f"at_{depth}")
+        return record(k=depth, ndcg=average, searches=used, skipped=F.count("*") - used)
 
     return per_search.agg(as_rows(map(mean, depths)))
 

@@ -29,6 +29,13 @@ def distinct_searches(searches: DataFrame, *columns: str) -> DataFrame:
     return searches.select("search_id", *columns).dropDuplicates(["search_id"])
 
 
+def matched_results(log: DataFrame, scores: DataFrame) -> DataFrame:
+    """The results that are in both tables, once each, with the columns of both."""
+    require(log, *RESULT_KEY)
+    require(scores, *RESULT_KEY)
+    return log.dropDuplicates(RESULT_KEY).join(scores.dropDuplicates(RESULT_KEY), RESULT_KEY)
+
+
 @dataclass(frozen=True)
 class Pages:
     """Rows that hold each result of each search once, and the searches too large for one task.

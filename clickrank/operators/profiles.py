@@ -41,8 +41,10 @@ def feature_quantiles(rows: DataFrame, features: Sequence[str] = FEATURES) -> Da
             for name in features
         )
     )
-    return sketched.select("feature", F.posexplode("cuts").alias("step", "value"), "count").select(
-        "feature", (F.col("step") + 1).alias("percentile"), "value", F.col("count").alias("value_count")
+    return (
+        sketched.select("feature", F.posexplode("cuts").alias("percentile", "value"), "count")
+        .withColumn("percentile", F.col("percentile") + 1)
+        .withColumnRenamed("count", "value_count")
     )
 
 
@@ -95,7 +97,9 @@ def item_reach(log: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(log: DataFrame, kinds: Sequence[str] = HEAVY_KINDS, share: float = 0.01) -> DataFrame:
+def heavy_keys(
+    log: DataFrame, kinds: Sequence[str] = HEAVY_KINDS, share: float = 0.01
+) -> DataFrame:
     """The values of each key column that hold at least `share` of all rows.
 
     A Misra-Gries sketch names a few suspects that are sure to include them, and a second pass
@@ -108,7 +112,10 @@ def heavy_keys(log: DataFrame, kinds: Sequence[str] = HEAVY_KINDS, share: float
         for kind, values in zip(kinds, suspects)
     ]
     # Everything else is counted under the null id, so each kind's few rows add up to the log.
-    counts = log.select(as_rows(keys)).groupBy("kind", "id").agg(F.count("*").alias("estimated_rows"))
-    return counts.withColumn(
-        "total_rows", F.sum("estimated_rows").over(Window.partitionBy("kind"))
-    ).where(F.col("id").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
+    return (
+        log.select(as_rows(keys))
+        .groupBy("kind", "id")
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("kind")))
+        .where(F.col("id").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
+    )

@@ -16,13 +16,7 @@ from clickrank.functions.orderings import by_known_score, discounted, gain
 from clickrank.functions.reshape import as_rows, double_array, record
 from clickrank.operators.item_rates import with_item_rates
 from clickrank.operators.pages import RESULT_KEY, Pages, Results, distinct_searches
-from clickrank.operators.skew import (
-    find_hot_keys,
-    lookup,
-    salted_join,
-    scan_hot_keys,
-    shuffle_partitions,
-)
+from clickrank.operators.skew import lookup, salted_join, scan_hot_keys, shuffle_partitions
 from clickrank.operators.windows import with_ranks
 from clickrank.settings import METRIC_DEPTH, PAGE_SIZE, PRIORS, SEED, Priors, check_positive
 from clickrank.sources.schema import require
@@ -100,7 +94,7 @@ def grade_candidates(
 
 
 def top_k(candidates: Results, score: str = "prod_score", page_size: int = PAGE_SIZE) -> DataFrame:
-    """The best `page_size` candidates of each search with their `position`. Unscored ones go last."""
+    """The best `page_size` candidates of each search with their `position`; unscored go last."""
     check_positive(page_size=page_size)
     pools = Pages.of(candidates)
     require(pools.rows, score)
@@ -154,7 +148,8 @@ def popular_slates(
     require(listings, "item_id", "city_id")
     placed = listings.select("city_id", "item_id").dropna(subset="city_id")
     order = {"position": [F.desc("item_ctr"), F.asc("item_id")]}
-    ranked = with_ranks(with_item_rates(placed, rates, priors), find_hot_keys(placed, "city_id"), order)
+    hot_items, hot_cities = scan_hot_keys(placed, ["item_id"], ["city_id"])
+    ranked = with_ranks(with_item_rates(placed, rates, priors, hot_items), hot_cities, order)
     return ranked.where(F.col("position") <= page_size).select(
         "city_id", "position", "item_id", "item_ctr"
     )
@@ -172,7 +167,8 @@ def retrieval_quality(
     against the whole pool's ideal, and `best_ndcg` is the most that reordering it could reach.
     """
     pools = Pages.of(candidates, "prod_score", "true_relevance")
-    graded = grade_candidates(pools, grading=grading).ranked({"place": by_known_score("prod_score")})
+    placed = pools.ranked({"place": by_known_score("prod_score")})
+    graded = grade_candidates(placed, grading=grading)
     discounts = (1 / math.log2(place + 1) for place in range(1, depth + 1))
     discount_sums = double_array(accumulate(discounts, initial=0.0))
 

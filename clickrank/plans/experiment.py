@@ -143,7 +143,8 @@ def _store(
     def as_list(rows: DataFrame) -> Column:
         return rows.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
-    metrics = compare_orderings(held_out, list(orderings)).replace(dict(orderings), subset="ordering")
+    metrics = compare_orderings(held_out, list(orderings))
+    metrics = metrics.replace(dict(orderings), subset="ordering")
     config_type = StructType.fromDDL(RESULT_SCHEMA)["config"].dataType
     in_training = F.col("day") < settings.cutoff
     counts = record(train=F.count_if(in_training), eval=F.count_if(~in_training))

@@ -56,10 +56,10 @@ class LabelledLog:
     def _match(self, events: DataFrame) -> DataFrame:
         """The events that apply, with their impression's day."""
         # The time range lets the scan skip the parts of the log that no event can reach.
-        first, last = events.agg(F.try_subtract(F.min("ts"), F.lit(self.window)), F.max("ts")).first()
+        first, last = events.agg(F.min("ts"), F.max("ts")).first()
         impressions = self.log.read().select(*RESULT_KEY, "day", "ts")
         if first is not None:
-            impressions = impressions.where(F.col("ts").between(first, last))
+            impressions = impressions.where(F.col("ts").between(first - self.window, last))
         keys = events.select("event_id", *RESULT_KEY, "kind", "ts")
         return attribute(keys, impressions, self.window).drop("ts", "delay_seconds")
 

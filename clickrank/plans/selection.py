@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import all_finite
 from clickrank.models.click_model import ClickModel, Recipe, fit_click_models
-from clickrank.models.parallel import concurrently
 from clickrank.operators.features import FEATURE_GROUPS, FEATURES, require_feature_inputs
 from clickrank.operators.item_rates import item_rates, with_item_rates
 from clickrank.operators.metrics import compare_orderings
 from clickrank.operators.propensity import position_propensity, with_ips_weights
 from clickrank.operators.split import training_days
+from clickrank.parallel import concurrently
 from clickrank.plans.preparation import Prepared, prepare
 from clickrank.plans.training import fit_reranker
 from clickrank.settings import DEFAULTS, Settings
@@ -58,7 +58,8 @@ def tune_reranker(
     prepared = prepare(training_days(log, settings.cutoff), inner, ["grade"])
     examples = training_days(prepared.rows, inner.cutoff)
     for percent in clip_percents:
-        examples = with_ips_weights(examples, prepared.curve, percent / 100, name=f"weight_{percent}")
+        weight = f"weight_{percent}"
+        examples = with_ips_weights(examples, prepared.curve, percent / 100, name=weight)
 
     trials = sorted((trees, percent, depth) for trees, depth in sizes for percent in clip_percents)
     recipes = [
@@ -76,7 +77,9 @@ def tune_reranker(
         (trees, depth, percent, rating.ndcg_searches, rating.ndcg_at_10, number == best)
         for number, ((trees, percent, depth), rating) in enumerate(zip(trials, ratings))
     ]
-    schema = "trees int, depth int, clip_percent int, searches long, ndcg_at_10 double, chosen boolean"
+    schema = (
+        "trees int, depth int, clip_percent int, searches long, ndcg_at_10 double, chosen boolean"
+    )
     return local_table(log.sparkSession, rows, schema)
 
 

@@ -14,12 +14,12 @@ from clickrank.models.click_model import (
     fit_report,
 )
 from clickrank.models.factors import Factorization, Factors, fit_factors
-from clickrank.models.parallel import concurrently
 from clickrank.operators.features import FEATURES, feature_table
 from clickrank.operators.metrics import compare_orderings
 from clickrank.operators.pages import RESULT_KEY, rerank
 from clickrank.operators.propensity import with_ips_weights
 from clickrank.operators.split import held_out_days, training_days
+from clickrank.parallel import concurrently
 from clickrank.plans.preparation import Prepared, prepare
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources.readers import write_table

@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.operators.pages import RESULT_KEY, Pages
 from clickrank.operators.split import held_out_days, training_days
 from clickrank.sources.readers import read_table
-from clickrank.sources.schema import require
+from clickrank.sources.schema import project
 
 LIVE_SCORE = "prod_score"
 CHALLENGERS = ("neural_score", "linear_score", "rule_score")
 RANKERS = (LIVE_SCORE, *CHALLENGERS)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a source table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the source tables."""
-    return read_table(spark, f"{data_dir}/{name}.parquet")
+    return read_table(spark, table_path(data_dir, name))
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +34,15 @@ def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_days(impressions(spark, data_dir))
 
 
-def with_challengers(log: DataFrame, data_dir: str) -> Pages:
-    """Some of the log's pages with the challengers' scores."""
-    scores = table(log.sparkSession, data_dir, "challenger_scores")
-    require(scores, *RESULT_KEY, *CHALLENGERS)
-    return Pages.with_scores(log, scores.select(*RESULT_KEY, *CHALLENGERS))
+def challenger_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offline scores of the `CHALLENGERS`."""
+    return project(table(spark, data_dir, "challenger_scores"), *RESULT_KEY, *CHALLENGERS)
 
 
 def contested_pages(spark: SparkSession, data_dir: str) -> Pages:
     """The held-out pages with the scores of all `RANKERS`."""
-    return with_challengers(held_out_days(impressions(spark, data_dir)), data_dir)
+    held_out = held_out_days(impressions(spark, data_dir))
+    return Pages.with_scores(held_out, challenger_scores(spark, data_dir))
 
 
 SHOWN = "shown AS (SELECT DISTINCT * FROM impressions)"

@@ -8,7 +8,7 @@ from clickrank.functions.orderings import by_position, by_score
 from clickrank.models.calibration import calibrate
 from clickrank.operators import agreement, click_metrics, comparison, metrics
 from clickrank.operators.bootstrap import ndcg_intervals
-from clickrank.operators.pages import RESULT_KEY, Pages, rerank
+from clickrank.operators.pages import RESULT_KEY, Pages, matched_results, rerank
 from clickrank.operators.propensity import explore_traffic, position_propensity
 from clickrank.operators.split import held_out_days
 from clickrank.plans.experiment import held_out_with_popularity
@@ -24,19 +24,19 @@ from clickrank.queries.common import (
     SCORED_BY_BASELINES,
     SCORED_BY_LIVE_RANKER,
     SHOWN,
+    challenger_scores,
     contested_pages,
     impressions,
     scored_by_all_rankers,
     table,
     training_log,
-    with_challengers,
 )
 
 
 def rerank_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each challenger's scores as a result order for every search."""
     ranks = {score.replace("_score", "_rank"): score for score in CHALLENGERS}
-    return rerank(table(spark, data_dir, "challenger_scores"), ranks).select(*RESULT_KEY, *ranks)
+    return rerank(challenger_scores(spark, data_dir), ranks).select(*RESULT_KEY, *ranks)
 
 
 RERANK_BY_SCORE_SQL = """
@@ -274,7 +274,8 @@ FROM orderings LEFT JOIN weighted USING (ordering) GROUP BY ordering
 def explore_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ranker's click rate, from the randomized slots that happen to match its own order."""
     explore = explore_traffic(held_out_days(impressions(spark, data_dir)))
-    return click_metrics.explore_replay(with_challengers(explore, data_dir), RANKERS)
+    pages = Pages.with_scores(explore, challenger_scores(spark, data_dir))
+    return click_metrics.explore_replay(pages, RANKERS)
 
 
 EXPLORE_REPLAY_SQL = f"""
@@ -308,7 +309,8 @@ by_page AS (
         (avg(page_rank) FILTER (clicked) - (yes + 1) / 2) / nullif(no, 0) AS own_auc
     FROM placed GROUP BY ordering, search_id
 )
-SELECT ordering, coalesce(sum(yes), 0)::BIGINT AS clicks, coalesce(sum(no), 0)::BIGINT AS non_clicks,
+SELECT ordering, coalesce(sum(yes), 0)::BIGINT AS clicks,
+    coalesce(sum(no), 0)::BIGINT AS non_clicks,
     (sum(rank_sum) / clicks - (clicks + 1) / 2) / nullif(non_clicks, 0) AS auc,
     count(own_auc) AS searches, avg(own_auc) AS page_auc
 FROM orderings LEFT JOIN by_page USING (ordering) GROUP BY ordering
@@ -317,4 +319,5 @@ FROM orderings LEFT JOIN by_page USING (ordering) GROUP BY ordering
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-preserving map from the neural ranker's score to a click probability."""
-    return calibrate(with_challengers(impressions(spark, data_dir), data_dir).rows, "neural_score")
+    scored = matched_results(impressions(spark, data_dir), challenger_scores(spark, data_dir))
+    return calibrate(scored, "neural_score")

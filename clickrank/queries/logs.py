@@ -21,6 +21,7 @@ from clickrank.queries.common import (
     TRAFFIC,
     impressions,
     table,
+    table_path,
 )
 from clickrank.sources.deliveries import cut_into_deliveries
 from clickrank.sources.readers import read_log
@@ -29,7 +30,7 @@ from clickrank.sources.scratch import scratch_folder
 
 def impression_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's columns that the jobs know, after a check of their types."""
-    return read_log(spark, f"{data_dir}/impressions.parquet")
+    return read_log(spark, table_path(data_dir, "impressions"))
 
 
 IMPRESSION_LOG_SCAN_SQL = "SELECT * EXCLUDE (logged_at) FROM impressions"
@@ -37,7 +38,8 @@ IMPRESSION_LOG_SCAN_SQL = "SELECT * EXCLUDE (logged_at) FROM impressions"
 
 def impression_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw log without copies or invalid rows, and report what went where."""
-    return load_report(load_impressions(impressions(spark, data_dir), scratch_folder(spark, "load")))
+    loaded = load_impressions(impressions(spark, data_dir), scratch_folder(spark, "load"))
+    return load_report(loaded)
 
 
 IMPRESSION_LOG_LOAD_SQL = """
@@ -113,7 +115,8 @@ GROUP BY search_id, item_id, day, shown.clicked, shown.booked
 def item_rates_rolling_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep item rates over the last 24 days current while the log arrives in deliveries."""
     rolling = RollingItemRates(spark, scratch_folder(spark, "rolling-rates"))
-    for number, delivery in enumerate(cut_into_deliveries(impressions(spark, data_dir), "logged_at")):
+    deliveries = cut_into_deliveries(impressions(spark, data_dir), "logged_at")
+    for number, delivery in enumerate(deliveries):
         rolling.upsert(delivery, f"delivery-{number}")
     return rolling.rates.read()
 

@@ -40,7 +40,9 @@ judged AS (
         CASE WHEN NOT isnan(true_relevance) THEN {_rank_by("true_relevance")} END AS relevance_rank
     FROM pools
 ),
-graded AS (SELECT *, (relevance_rank <= 3)::INT + (relevance_rank <= 10)::INT AS grade FROM judged)"""
+graded AS (
+    SELECT *, (relevance_rank <= 3)::INT + (relevance_rank <= 10)::INT AS grade FROM judged
+)"""
 
 _APPEAL = "CASE WHEN isfinite(true_relevance) THEN 1 / (1 + exp(1.2 - 1.5 * true_relevance)) END"
 _CONVERSION = "1 / (1 + exp(2.2 - true_relevance))"
@@ -126,7 +128,8 @@ WITH pools AS (
 SELECT search_id,
     row_number() OVER (
         PARTITION BY search_id
-        ORDER BY if(is_explore, {_draw("'slate'", "7", "search_id", "item_id")}, score_rank), item_id
+        ORDER BY if(is_explore, {_draw("'slate'", "7", "search_id", "item_id")}, score_rank),
+            item_id
     )::INT AS position,
     is_explore, count(*) OVER (PARTITION BY search_id) AS pool_size, item_id, score_rank, grade
 FROM graded QUALIFY position <= 20

@@ -17,6 +17,7 @@ from clickrank.queries.common import (
     SMOOTHED_RATES,
     TRAFFIC,
     table,
+    table_path,
 )
 from clickrank.sources.scratch import scratch_folder
 from clickrank.streaming.attribution import FeedbackAttribution
@@ -36,7 +37,7 @@ from clickrank.streaming.totals import (
 def _backfilled(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
     static = [table(spark, data_dir, name) for name in kind.static]
     job = kind(spark, scratch_folder(spark, "stream"), *static)
-    return backfill(job, *[table(spark, data_dir, name) for name in kind.sources])
+    return backfill(job, *[table_path(data_dir, name) for name in kind.sources])
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql.types import TimestampNTZType
 from clickrank.sources.schema import map_roles, project
 from clickrank.sources.tables import VersionedTable
 
-LOG_COLUMNS = (
-    *("search_id", "user_id", "city_id", "day", "ts", "is_explore"),
-    *("item_id", "position", "price", "prod_score"),
-    *("clicked", "booked", "true_relevance", "grade"),
+LOG_COLUMNS = tuple(
+    "search_id user_id city_id day ts is_explore item_id position price prod_score "
+    "clicked booked true_relevance grade".split()
 )
 
 

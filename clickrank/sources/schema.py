@@ -40,9 +40,8 @@ SCHEMAS = {
     ),
     "app_pages": (
         "page_key string, revision int, visitor string, market bigint, shown_at timestamp, "
-        "arm string, "
-        "results array<struct<listing: string, cents: bigint, tapped: boolean, reserved: boolean>>, "
-        "uploaded_at timestamp"
+        "arm string, results array<struct<listing: string, cents: bigint, tapped: boolean, "
+        "reserved: boolean>>, uploaded_at timestamp"
     ),
 }
 
@@ -65,14 +64,14 @@ TIME = Kind("an integer or a timestamp", (T.IntegralType, T.TimestampType, T.Tim
 LIST = Kind("an array", (T.ArrayType,))
 
 _ROLES_BY_KIND = {
-    KEY: ("search_id", "item_id", "user_id", "city_id", "event_id", "page_key", "market", "listing"),
-    INTEGER: ("day", "ts", "position", "grade", "revision"),
-    FLAG: ("is_explore", "clicked", "booked", "tapped", "reserved"),
-    TEXT: ("device", "kind", "arm", "visitor"),
-    INSTANT: ("logged_at", "received_at", "shown_at", "uploaded_at"),
-    LIST: ("results",),
+    KEY: "search_id item_id user_id city_id event_id page_key market listing",
+    INTEGER: "day ts position grade revision",
+    FLAG: "is_explore clicked booked tapped reserved",
+    TEXT: "device kind arm visitor",
+    INSTANT: "logged_at received_at shown_at uploaded_at",
+    LIST: "results",
 }
-_KINDS = {role: kind for kind, roles in _ROLES_BY_KIND.items() for role in roles}
+_KINDS = {role: kind for kind, roles in _ROLES_BY_KIND.items() for role in roles.split()}
 
 
 def require(table: DataFrame | T.StructType, *roles: str, **kinds: Kind) -> None:

@@ -4,7 +4,7 @@ Plain Parquet cannot replace several days at once, nor tell whether a delivery h
 every change is written by Spark to a new folder and then published by one small commit file, which
 lists the folders that now make up the table::
 
-    data/write=<id>/day=3/part-*.parquet
+    data/write=<label>.<id>/day=3/part-*.parquet
     _commits/0000000007.<label>.json
 
 A job that stops before the commit has changed nothing, and one that repeats a label is skipped.
@@ -39,6 +39,10 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
+def _written_as(label: str | None, folders: list[str]) -> list[str]:
+    return [folder for folder in folders if label is None or folder.startswith(f"write={label}.")]
+
+
 @dataclass(frozen=True)
 class _Commit:
     """One version of a table. `folders` lists the data folders of each partition."""
@@ -72,9 +76,10 @@ class VersionedTable:
             raise ValueError(f"a label takes letters, digits, '_' and '-', got {label!r}")
         return files.last_match(self.spark, f"{self.path}/_commits/*.{label}.json") is not None
 
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted(int(name) for name in self._latest().folders)
+    def partitions(self, label: str | None = None) -> list[int]:
+        """The partitions that hold rows, or only those to which a labelled change wrote."""
+        folders = self._latest().folders
+        return sorted(int(name) for name in folders if _written_as(label, folders[name]))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong in."""
@@ -84,13 +89,14 @@ class VersionedTable:
             raise ValueError(f"'{self.partition_by}' has nulls or too many values to partition by")
         return sorted(values)
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The table, or some partitions of it, as it is now. Later commits do not show."""
+    def read(self, partitions: Iterable[int] | None = None, label: str | None = None) -> DataFrame:
+        """The table, some partitions of it, or what one change wrote. Later commits do not show."""
         commit = self._latest()
         if not commit.number:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         names = commit.folders if partitions is None else set(map(str, partitions))
-        folders = [folder for name in sorted(names) for folder in commit.folders.get(name, [])]
+        listed = [folder for name in sorted(names) for folder in commit.folders.get(name, [])]
+        folders = _written_as(label, listed)
         schema = StructType.fromJson(commit.schema).toNullable()
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -106,20 +112,18 @@ class VersionedTable:
         """The stored rows with the columns of `rows`; none before the first commit."""
         return self.read(partitions).select(*rows.columns) if self.exists() else rows.limit(0)
 
-    def unseen(
-        self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[int] | None = None
-    ) -> DataFrame:
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row for each key of `rows` that the table lacks.
 
-        Copies of a row share its partition, so only the keys of the rows' `partitions` are read.
-        Those are looked up unless the caller knows them.
+        Copies of a row share its partition, so only the keys of those partitions are read.
         """
         fresh = rows.dropDuplicates(list(keys))
         if not self.exists():
             return fresh
-        if partitions is None and self.partition_by:
-            partitions = self.partitions_of(rows)
-        return fresh.join(self.read(partitions).select(*keys), list(keys), "left_anti")
+        partitions = self.partitions_of(rows) if self.partition_by else None
+        # Narrowing the stored keys down first lets Spark skip their shuffle when `rows` is small.
+        known = self.read(partitions).select(*keys).join(fresh, list(keys), "left_semi")
+        return fresh.join(known, list(keys), "left_anti")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
@@ -148,6 +152,10 @@ class VersionedTable:
             latest = replace(latest, folders={})
         self._commit(rows, latest, label)
 
+    def compact(self, partitions: Sequence[int] | None = None) -> None:
+        """Rewrite partitions that many small appends have built up, without changing their rows."""
+        self.replace(self.read(partitions), partitions)
+
     def live_folders(self) -> list[str]:
         """The data folders in use. A retention policy may expire the others."""
         listed = self._latest().folders.values()
@@ -161,13 +169,13 @@ class VersionedTable:
         """Write `rows` and publish them, with the folders of `base`, as the next version."""
         if label is not None and self.has(label):
             return
-        write_id = f"w{uuid.uuid4().hex}"
+        label = label or "unlabelled"
         folders = dict(base.folders)
-        for name, folder in self._write(rows, f"write={write_id}").items():
+        for name, folder in self._write(rows, f"write={label}.{uuid.uuid4().hex}").items():
             folders[name] = [*folders.get(name, []), folder]
         schema = rows.schema.jsonValue()
         commit = replace(base, number=base.number + 1, schema=schema, folders=folders)
-        path = f"{self.path}/_commits/{commit.number:010d}.{label or write_id}.json"
+        path = f"{self.path}/_commits/{commit.number:010d}.{label}.json"
         files.write_text(self.spark, path, json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 No job sets a watermark: rows and their copies can be days late, and none may be dropped. Spark's
-state store therefore holds only what does not grow with traffic (totals per position, item or hour).
-Anything that does, such as the impressions seen so far, lives in tables, of which a batch reads just
-the partitions it touches.
+state store therefore holds only what does not grow with traffic (totals per position, item or
+hour). Anything that does, such as the impressions seen so far, lives in tables, of which a batch
+reads just the partitions it touches.
 """

@@ -43,26 +43,20 @@ class FeedbackAttribution(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.arrivals.append(batch.withColumn("batch", F.lit(label)), label)
-        periods = self.arrivals.partitions_of(batch)
-        near = self.arrivals.read({period + step for period in periods for step in (-1, 0, 1)})
+        self.arrivals.append(batch.dropDuplicates([*RESULT_KEY, "event_id"]), label)
+        new, periods = self.arrivals.read(label=label), self.arrivals.partitions(label)
+        before = self.arrivals.read([*periods, *[period - 1 for period in periods]])
+        after = self.arrivals.read([*periods, *[period + 1 for period in periods]])
 
-        is_event, is_new = F.col("event_id").isNotNull(), F.col("batch") == label
-        events = near.where(is_event).select(*_EVENT, "period", is_new.alias("new_event"))
-        impressions = (
-            near.where(~is_event)
-            .groupBy(*RESULT_KEY)
-            .agg(
-                *[F.first(name).alias(name) for name in _IMPRESSION if name not in RESULT_KEY],
-                F.bool_or(is_new).alias("new_impression"),
-            )
-        )
-        matches = stored(
-            attribute(events, impressions, self.window)
-            .where(F.col("new_event") | F.col("new_impression"))
-            .drop("new_event", "new_impression")
-        )
+        # New events look back for their impression, and new impressions ahead for their events.
+        matches = stored(self._match(new, before).unionByName(self._match(after, new)))
         self.attributed.append(self.attributed.unseen(matches, ["event_id"]), label)
 
+    def _match(self, with_events: DataFrame, with_impressions: DataFrame) -> DataFrame:
+        is_event = F.col("event_id").isNotNull()
+        events = with_events.where(is_event).select(*_EVENT, "period")
+        impressions = with_impressions.where(~is_event).select(*_IMPRESSION)
+        return attribute(events, impressions, self.window)
+
     def result(self) -> DataFrame:
         return self.attributed.read().drop("period")

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickrank.parallel import concurrently
 from clickrank.sources.deliveries import ARRIVAL, DELIVERIES, cut_into_deliveries
+from clickrank.sources.files import build_once
+from clickrank.sources.readers import read_table
 from clickrank.sources.schema import SCHEMAS
 from clickrank.streaming.job import StreamJob, read_stream
 
 
-def land(delivery: DataFrame, table: str, folder: str) -> None:
-    """Add a delivery to the folder that a stream of `table` reads."""
-    delivery.to(StructType.fromDDL(SCHEMAS[table])).write.parquet(folder, mode="append")
+def replay(
+    spark: SparkSession, table: str, path: str, landing: str, batches: int = DELIVERIES
+) -> DataFrame:
+    """A stored Parquet table as a stream of at least `batches` batches, if it has the rows.
 
+    A table of enough files with the declared schema is read where it lies. Any other is first cut
+    by time of arrival into files under `landing`, once.
+    """
+    declared = StructType.fromDDL(SCHEMAS[table])
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) < batches or rows.schema.simpleString() != declared.simpleString():
 
-def backfill(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a new job one stored table per source, in order of arrival, and return its result.
+        def land(folder: str) -> None:
+            parts = cut_into_deliveries(read_table(spark, path), ARRIVAL[table], batches)
+            targets = {f"{folder}/part-{n}": part.to(declared) for n, part in enumerate(parts)}
+            concurrently(spark, lambda target: targets[target].write.parquet(target), targets)
 
-    The job is stopped after each delivery and resumed from its checkpoint for the next. Live data
-    can then go on arriving in the same folders, `landing/<table>` under the job's output.
-    """
-    folders = {name: f"{job.output}/landing/{name}" for name in job.sources}
-    cuts = [
-        cut_into_deliveries(table, ARRIVAL[name], deliveries)
-        for name, table in zip(job.sources, tables, strict=True)
+        path = f"{build_once(spark, landing, land)}/part-*"
+        rows = spark.read.schema(declared).parquet(path)
+    return read_stream(spark, table, path, _files_per_batch(len(rows.inputFiles()), batches))
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """An even share of the files, or one less where that share would leave a batch empty."""
+    share = math.ceil(files / batches)
+    return share if share * (batches - 1) < files else max(1, share - 1)
+
+
+def backfill(job: StreamJob, *paths: str, batches: int = DELIVERIES) -> DataFrame:
+    """Feed a job one stored table per source, and return its result. A stopped backfill resumes."""
+    # A declared schema would read a missing column as nulls, so the job checks the tables first.
+    job.plan(*[read_table(job.spark, path) for path in paths])
+    streams = [
+        replay(job.spark, table, path, f"{job.output}/landing/{table}", batches)
+        for table, path in zip(job.sources, paths, strict=True)
     ]
-    for arrivals in zip_longest(*cuts):
-        for name, delivery in zip(job.sources, arrivals):
-            if delivery is not None:
-                land(delivery, name, folders[name])
-        streams = [read_stream(job.spark, name, folder) for name, folder in folders.items()]
-        job.start(*streams).awaitTermination()
+    job.start(*streams).awaitTermination()
     return job.result()

@@ -24,7 +24,11 @@ class LogIngest(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, origin: datetime = LOG_ORIGIN, late_after: int = HOUR
+        self,
+        spark: SparkSession,
+        output: str,
+        origin: datetime = LOG_ORIGIN,
+        late_after: int = HOUR,
     ) -> None:
         super().__init__(spark, output)
         self.origin, self.late_after = origin, late_after
@@ -45,7 +49,7 @@ class LogIngest(StreamJob):
 
 
 class AppPageUpsert(StreamJob):
-    """Keeps the highest revision of every app page in `pages`, whole and with its outcome counts."""
+    """Keeps the highest revision of every app page in `pages`, whole and with outcome counts."""
 
     sources = ("app_pages",)
 

@@ -36,12 +36,12 @@ class NdcgMonitor(StreamJob):
         return impressions.select(*columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        days = self.shown.partitions_of(batch)
-        new = self.shown.unseen(batch, RESULT_KEY, days)
+        new = self.shown.unseen(batch, RESULT_KEY)
         self.shown.append(new.withColumn("batch", F.lit(label)), label)
 
+        days = self.shown.partitions(label)
         rows = self.shown.read(days).withColumn("is_new", F.col("batch") == label)
-        grown = rows.where("is_new").select(*_PAGE).distinct()
+        grown = self.shown.read(label=label).select(*_PAGE).distinct()
         hot = find_hot_keys(rows, *_PAGE)
         changes = _changes(salted_join(rows, grown, hot, "left_semi"), hot)
         totals = (

@@ -103,8 +103,8 @@ class ModelScoring(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         waiting = stored(self.scores.unseen(batch, ["search_id"]))
-        users = waiting.select("user_id").distinct()
-        pools = salted_join(self.candidates, waiting.select("search_id"), self.hot_pools, "left_semi")
+        searches, users = waiting.select("search_id"), waiting.select("user_id").distinct()
+        pools = salted_join(self.candidates, searches, self.hot_pools, "left_semi")
         activity = salted_join(self.activity, users, self.hot_users, "left_semi")
         featured = serving_features(pools, waiting, self.rates, activity, self.priors)
         dated = featured.join(waiting.select("search_id", "day"))

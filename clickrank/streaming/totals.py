@@ -21,7 +21,7 @@ from clickrank.streaming.job import StreamJob
 
 
 class LivePropensity(StreamJob):
-    """Publishes the whole propensity `curve` after each batch; null until position 1 has a click."""
+    """Publishes the whole `curve` after each batch; null until position 1 has a click."""
 
     output_mode = "complete"
 
