@@ -106,7 +106,7 @@ def propensity_intervals(log: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
         .agg(F.count_if("clicked").alias("clicks"), F.count("clicked").alias("tracked"))
     )
     # Fails early, and clearly, on a log that gives no curve.
-    position_propensity(log.where(F.col("position") == 1))
+    position_propensity(log)
 
     rates = pinned(
         bootstrap.draw(cells)

@@ -6,6 +6,8 @@ which is what tells its newer row from its older one in an upsert.
 
 from __future__ import annotations
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,30 +19,52 @@ from clickrank.operators.propensity import at_top, explore_ctr_by_position, prop
 from clickrank.settings import HOUR, PRIORS, Priors
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import cached
+from clickrank.sources.tables import VersionedTable
 from clickrank.streaming.job import StreamJob
 
 
-class LivePropensity(StreamJob):
+class _Aggregation(StreamJob):
+    """A job whose totals Spark keeps as state, and which upserts the changed ones by `keys`."""
+
+    output_mode = "update"
+    table_name: ClassVar[str]
+    keys: ClassVar[tuple[str, ...]]
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        table = self.table(self.table_name)
+        if table.has(label):
+            # Spark advances its state only by running the batch, even one that is published.
+            batch.write.save(format="noop", mode="append")
+        else:
+            self._publish(table, batch, label)
+
+    def _publish(self, table: VersionedTable, batch: DataFrame, label: str) -> None:
+        table.upsert(batch, self.keys, "impressions", label)
+
+    def result(self) -> DataFrame:
+        return self.table(self.table_name).read()
+
+
+class LivePropensity(_Aggregation):
     """Publishes the whole `curve` after each batch; null until position 1 has a click."""
 
     output_mode = "complete"
+    table_name = "curve"
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         return explore_ctr_by_position(impressions)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def _publish(self, table: VersionedTable, batch: DataFrame, label: str) -> None:
         with cached(batch):
             propensity = propensity_from(F.col("ctr"), at_top(batch, "ctr"))
-            self.table("curve").replace(batch.withColumn("propensity", propensity), label=label)
+            table.replace(batch.withColumn("propensity", propensity), label=label)
 
-    def result(self) -> DataFrame:
-        return self.table("curve").read()
 
-
-class LiveItemRates(StreamJob):
+class LiveItemRates(_Aggregation):
     """Upserts the items that each batch changes into `rates`."""
 
-    output_mode = "update"
+    table_name = "rates"
+    keys = ("item_id",)
 
     def __init__(self, spark: SparkSession, output: str, priors: Priors = PRIORS) -> None:
         super().__init__(spark, output)
@@ -49,20 +73,15 @@ class LiveItemRates(StreamJob):
     def plan(self, impressions: DataFrame) -> DataFrame:
         return item_rates(impressions, self.priors)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.table("rates").upsert(batch, ["item_id"], "impressions", label)
-
-    def result(self) -> DataFrame:
-        return self.table("rates").read()
-
 
-class HourlyEngagement(StreamJob):
+class HourlyEngagement(_Aggregation):
     """Keeps volume, outcomes and lost tracking per hour and traffic in `hours`.
 
     A late row corrects the hour of its own `ts`, however long ago that was published.
     """
 
-    output_mode = "update"
+    table_name = "hours"
+    keys = ("hour_start", "traffic")
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         require(impressions, "ts", "is_explore", "clicked", "booked")
@@ -74,12 +93,6 @@ class HourlyEngagement(StreamJob):
             .withColumn("ctr", F.try_divide("clicks", F.col("impressions") - F.col("untracked")))
         )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.table("hours").upsert(batch, ["hour_start", "traffic"], "impressions", label)
-
-    def result(self) -> DataFrame:
-        return self.table("hours").read()
-
 
 class LiveUserHistory(StreamJob):
     """Upserts the users that each batch changes into `users`.
