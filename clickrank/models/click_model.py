@@ -91,6 +91,13 @@ class ClickModel:
         return scored.drop(*self.fitted.stages[0].getOutputCols(), _VECTOR, _PROBABILITY)
 
 
+def with_scores(rows: DataFrame, models: Mapping[str, ClickModel]) -> DataFrame:
+    """The rows with one score column for each {name: model}."""
+    for name, model in models.items():
+        rows = model.score(rows, name)
+    return rows
+
+
 def unusable_reason(label: str = "clicked", features: Sequence[str] = FEATURES) -> Column:
     """Why a row cannot be trained on, or null if it can. Missing values are never filled in."""
     return F.when(F.col(label).isNull(), "no_label").when(~all_finite(features), "bad_feature")

@@ -102,7 +102,7 @@ def fit_factors(log: DataFrame, factorization: Factorization = Factorization())
 
 
 def _with_stand_in(pairs: DataFrame, hot: HotKeys) -> DataFrame:
-    return pairs.withColumn("stand_in", salt(hot, spread_by=_SIDES[hot.columns[0]]))
+    return pairs.withColumn("stand_in", salt(hot, F.xxhash64(_SIDES[hot.columns[0]])))
 
 
 def _index_stand_ins(pairs: DataFrame, hot: HotKeys) -> DataFrame:

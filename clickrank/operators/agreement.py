@@ -11,84 +11,37 @@ from pyspark.sql import functions as F
 from clickrank.functions.numeric import floor_div, total
 from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.pages import Pages, Results, rank_of
-from clickrank.operators.windows import running_sum, with_totals_before
+from clickrank.operators.swaps import ranks_and_swaps
 from clickrank.settings import METRIC_DEPTH, check_positive
 
-Pair = tuple[str, str]
-
-# The ranks of a page up to this size fit into the bits of one bigint.
-_MASK_BITS = 64
-
 
 def ranker_agreement(
     results: Results, scores: Sequence[str], depth: int = METRIC_DEPTH
 ) -> DataFrame:
     """Mean Kendall's tau and mean overlap of the top `depth` results, for each pair of scores.
 
-    Tau needs the number of item pairs that two rankers put in opposite order. They are counted
-    without ever being listed. Searches with a single result are left out.
+    Searches with a single result are left out.
     """
     if len(set(scores)) < 2:
         raise ValueError("agreement takes at least two score columns")
-    pairs = list(combinations(sorted(set(scores)), 2))
-    sized = Pages.of(results, *scores).with_totals(size=F.count("*"))
+    pairs = {f"swaps_{n}": pair for n, pair in enumerate(combinations(sorted(set(scores)), 2))}
     size = F.col("size")
-    short = sized.where(size.between(2, _MASK_BITS)).ranked_by(scores)
-    long = sized.where(size > _MASK_BITS).ranked_by(scores)
-    counted = _swaps_by_mask(short, pairs).unionByName(_swaps_by_bit(long, pairs))
 
-    # Each row adds its share of its search's tau and overlap, so one global sum is enough.
-    def agreement(number: int, pair: Pair) -> Column:
-        once = F.col("bit") == 0
-        rank_a, rank_b = (F.col(rank_of(score)) for score in pair)
-        searches = F.count_if(once & (rank_a == 1))
-        swapped = F.sum(F.col(f"swaps_{number}") / (size * (size - 1.0) / 2))
-        in_both = once & (F.greatest(rank_a, rank_b) <= depth)
-        overlap = total(F.when(in_both, 1 / F.least(size, F.lit(depth))))
+    # Each row adds its share of its search's figures, so one global sum is enough.
+    def agreement(swaps: str) -> Column:
+        first, second = (F.col(rank_of(score)) for score in pairs[swaps])
+        searches = F.count_if(first == 1)
+        overlap = F.when((first <= depth) & (second <= depth), 1 / F.least(size, F.lit(depth)))
+        swapped = F.sum(F.col(swaps) / (size * (size - 1.0) / 2))
         return record(
-            ordering_a=pair[0],
-            ordering_b=pair[1],
+            ordering_a=pairs[swaps][0],
+            ordering_b=pairs[swaps][1],
             searches=searches,
             mean_tau=1 - 2 * F.try_divide(swapped, searches),
-            mean_overlap=F.try_divide(overlap, searches),
+            mean_overlap=F.try_divide(total(overlap), searches),
         )
 
-    return counted.agg(as_rows(agreement(number, pair) for number, pair in enumerate(pairs)))
-
-
-def _swaps_by_mask(pages: Pages, pairs: Sequence[Pair]) -> DataFrame:
-    """For each result of a short page, how many that one ranker puts above it the other puts below.
-
-    Going down one order, a bit mask gathers the other order's ranks that have been passed.
-    """
-    swaps = {}
-    for number, (first, second) in enumerate(pairs):
-        down = Window.partitionBy("search_id").orderBy(rank_of(first))
-        place = F.col(rank_of(second)) - 1
-        passed = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).over(down)
-        this_and_below = F.bit_count(F.call_function("shiftrightunsigned", passed, place))
-        swaps[f"swaps_{number}"] = this_and_below - 1
-    return pages.rows.withColumns({"bit": F.lit(0), **swaps})
-
-
-def _swaps_by_bit(pages: Pages, pairs: Sequence[Pair]) -> DataFrame:
-    """The same counts for pages of any length, spread over one row per result and bit of a rank.
-
-    Two ranks agree in their high bits down to one bit, where the larger has a 1. So among the
-    results that share the high bits, each 0 is swapped with every 1 that came before it.
-    """
-    top_bit = F.length(F.bin(F.col("size") - 1)) - 1
-    rows = pages.rows.withColumn("bit", F.explode(F.sequence(F.lit(0), top_bit)))
-    for number, (first, second) in enumerate(pairs):
-        name = f"swaps_{number}"
-        shifted = F.call_function("shiftright", F.col(rank_of(second)) - 1, F.col("bit"))
-        rows = with_totals_before(
-            rows.withColumn("high_bits", F.shiftright(shifted, 1)),
-            pages.hot.split_by("bit", "high_bits"),
-            order=[rank_of(first)],
-            totals={name: running_sum(shifted % 2)},
-        ).withColumn(name, F.col(name) * (1 - shifted % 2))
-    return rows.drop("high_bits")
+    return ranks_and_swaps(Pages.of(results, *scores), pairs).agg(as_rows(map(agreement, pairs)))
 
 
 def exposure_concentration(results: Results, scores: Sequence[str], slots: int = 3) -> DataFrame:

@@ -76,16 +76,16 @@ def click_auc(results: Results, scores: Sequence[str]) -> DataFrame:
     `auc` compares across the whole log, and `page_auc` is the mean of the same within each search
     that has both kinds of result. Rows without a tracked click or a usable score are left out.
     """
-    pages = Pages.of(results, "clicked", *scores)
     stacked = as_rows(
         record(ordering=score, score=nan_as_null(score).cast("double")) for score in scores
     )
-    rows = pages.rows.select("search_id", "clicked", stacked).dropna(subset=["clicked", "score"])
-
-    overall = _group_auc(rows, all_hot(rows, "ordering"))
+    pages = Pages.of(results, "clicked", *scores).map(
+        lambda rows: rows.select("search_id", "clicked", stacked).dropna()
+    )
+    overall = _group_auc(pages.rows, all_hot(pages.rows, "ordering"))
     by_page = (
-        _group_auc(rows, pages.hot.split_by("ordering"))
-        .groupBy("ordering")
+        pages.apply(lambda rows, hot: _group_auc(rows, hot.split_by("ordering")))
+        .rows.groupBy("ordering")
         .agg(F.count("auc").alias("searches"), F.avg("auc").alias("page_auc"))
     )
 

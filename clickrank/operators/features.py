@@ -15,6 +15,7 @@ from clickrank.operators.split import training_days
 from clickrank.settings import DEFAULTS, PRIORS, Priors
 from clickrank.sources.schema import TIME, require
 
+FEATURE_INPUTS = (*RESULT_KEY, *MOMENT, "day", "price", "clicked", "booked")
 FEATURE_GROUPS = {"item": ITEM_FEATURES, "user": ("user_prior_ctr",), "price": PRICE_FEATURES}
 FEATURES = tuple(feature for group in FEATURE_GROUPS.values() for feature in group)
 
@@ -33,7 +34,7 @@ def check_features(features: Sequence[str]) -> None:
 
 def require_feature_inputs(log: DataFrame, *others: str) -> None:
     """Check the columns that `feature_table` reads, together with those of later steps."""
-    require(log, *RESULT_KEY, "user_id", "day", "price", "clicked", "booked", *others, ts=TIME)
+    require(log, *FEATURE_INPUTS, *others, ts=TIME)
 
 
 def with_features(log: DataFrame, rates: DataFrame, priors: Priors = PRIORS) -> DataFrame:
@@ -84,7 +85,5 @@ def serving_features(
 
     hot_items, hot_searches = scan_hot_keys(candidates, ["item_id"], ["search_id"])
     rated = with_item_rates(candidates.select(*RESULT_KEY, "price"), rates, priors, hot_items)
-    pools = Pages.of(rated, hot=hot_searches)
-    pools = Pages(with_price_features(pools.rows, pools.hot), pools.hot).join(users)
-    featured = pools.rows.fillna({"user_prior_ctr": prior.mean})
-    return Pages(featured.select(*RESULT_KEY, *FEATURES), pools.hot)
+    pools = Pages.of(rated, hot=hot_searches).apply(with_price_features).join(users)
+    return Pages.of(pools.map(lambda rows: rows.fillna({"user_prior_ctr": prior.mean})), *FEATURES)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from clickrank.functions.orderings import by_score
 from clickrank.operators.skew import HotKeys, find_hot_keys, salted_join
 from clickrank.operators.windows import with_group_totals, with_ranks
 from clickrank.sources.schema import require
+from clickrank.sources.scratch import stored
 
 # Rows that agree in these columns are redelivered copies of one result.
 RESULT_KEY = ["search_id", "item_id"]
@@ -38,19 +40,14 @@ def matched_results(log: DataFrame, scores: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pages:
-    """Rows that hold each result of each search once, and the searches too large for one task.
+    """Rows that hold each result of each search once, laid out for work within searches.
 
-    Unless a search is hot, the rows are shuffled by search a single time. Dropping copies, any
-    number of rankings and the per-search aggregates all reuse that shuffle.
+    Ordinary searches are shuffled a single time. Dropping copies, any number of rankings and the
+    per-search aggregates all reuse that shuffle. Hot searches, if there are any, are kept apart as
+    a second of the `parts`, so that they cost the others nothing.
     """
 
-    rows: DataFrame
-    hot: HotKeys
-
-    @property
-    def key(self) -> list[str]:
-        """The columns that tell pages apart. That is `search_id`, unless `hot` names more."""
-        return self.hot.columns
+    parts: Sequence[tuple[DataFrame, HotKeys]]
 
     @classmethod
     def of(cls, results: Results, *columns: str, hot: HotKeys | None = None) -> Pages:
@@ -58,14 +55,14 @@ class Pages:
 
         `hot` saves a pass over the rows if the hot searches are known already.
         """
-        grouped = isinstance(results, Pages)
-        rows, key = (results.rows, results.key) if grouped else (results, [])
-        require(rows, *RESULT_KEY, *columns)
-        if columns:
-            rows = rows.select(*dict.fromkeys([*RESULT_KEY, *key, *columns]))
-        if grouped:
-            return cls(rows, results.hot)
-        return cls._merged(rows, hot, lambda copies: copies.dropDuplicates(RESULT_KEY))
+
+        def narrow(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+            require(rows, *RESULT_KEY, *columns)
+            return rows.select(*dict.fromkeys([*RESULT_KEY, *key, *columns])) if columns else rows
+
+        if isinstance(results, Pages):
+            return results.map(lambda rows: narrow(rows, results.key))
+        return cls._merged(narrow(results), hot, lambda copies: copies.dropDuplicates(RESULT_KEY))
 
     @classmethod
     def with_scores(cls, log: DataFrame, scores: DataFrame) -> Pages:
@@ -96,16 +93,45 @@ class Pages:
     ) -> Pages:
         if hot is None:
             hot = find_hot_keys(rows, "search_id")
-        distinct = merge(hot.cluster(rows))
-        if hot:
-            # A search that was hot only through copies is an ordinary one without them.
-            hot = find_hot_keys(distinct.where(hot.holds()), "search_id")
-        return cls(distinct, hot)
+        no_hot = HotKeys(hot.types)
+        if not hot:
+            return cls([(merge(rows.repartition("search_id")), no_hot)])
+        ordinary = merge(rows.where(~hot.holds()).repartition("search_id"))
+        large = stored(merge(rows.where(hot.holds())))
+        # Searches that were hot only through copies are ordinary ones without them.
+        still_hot = replace(hot, exclusive=True) if find_hot_keys(large, "search_id") else no_hot
+        return cls([(ordinary, no_hot), (large, still_hot)])
+
+    @property
+    def rows(self) -> DataFrame:
+        """All results as one table."""
+        return reduce(lambda some, more: some.unionByName(more), [rows for rows, _ in self.parts])
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that tell pages apart: `search_id`, unless the hot keys name more."""
+        return self.parts[0][1].columns
+
+    def apply(self, step: Callable[[DataFrame, HotKeys], DataFrame]) -> Pages:
+        """Run a step that works within searches and takes the hot ones as its second argument."""
+        return Pages([(step(rows, hot), hot) for rows, hot in self.parts])
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Pages:
+        """Run a step that works row by row."""
+        return self.apply(lambda rows, _: step(rows))
+
+    def with_columns(self, columns: Mapping[str, Column]) -> Pages:
+        """Add or replace columns."""
+        return self.map(lambda rows: rows.withColumns(dict(columns)))
+
+    def where(self, condition: Column) -> Pages:
+        """Keep some of the results."""
+        return self.map(lambda rows: rows.where(condition))
 
     def ranked(self, orderings: Mapping[str, Column]) -> Pages:
         """Add a rank from 1 for each {rank column: ordering}. Ties go to the lower `item_id`."""
         orders = {name: [order, F.asc("item_id")] for name, order in orderings.items()}
-        return Pages(with_ranks(self.rows, self.hot, orders), self.hot)
+        return self.apply(partial(with_ranks, orders=orders))
 
     def ranked_by(self, scores: Iterable[str]) -> Pages:
         """Add the column `rank_of(score)` for each score."""
@@ -113,20 +139,11 @@ class Pages:
 
     def with_totals(self, **aggregates: Column) -> Pages:
         """Add aggregates over each result's whole search."""
-        return Pages(with_group_totals(self.rows, self.hot, **aggregates), self.hot)
+        return self.apply(partial(with_group_totals, **aggregates))
 
     def join(self, per_search: DataFrame, how: str = "left") -> Pages:
         """Attach a table that has one row per `search_id`."""
-        joined = salted_join(self.rows, per_search, self.hot, how, spread_by="item_id")
-        return Pages(joined, self.hot)
-
-    def with_columns(self, columns: Mapping[str, Column]) -> Pages:
-        """Add or replace columns, row by row."""
-        return Pages(self.rows.withColumns(dict(columns)), self.hot)
-
-    def where(self, condition: Column) -> Pages:
-        """Keep some of the results."""
-        return Pages(self.rows.where(condition), self.hot)
+        return self.apply(lambda rows, hot: salted_join(rows, per_search, hot, how, "item_id"))
 
 
 # What ranking operators accept: a table that may hold copies, or one that is grouped already.

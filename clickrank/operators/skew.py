@@ -22,7 +22,7 @@ from clickrank.sources.scratch import small_copy
 
 # No key with fewer rows than this session setting is treated as hot.
 HOT_ROWS_SETTING = "spark.clickrank.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 250_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PIECES_PER_LIMIT = 4
@@ -32,15 +32,17 @@ _PIECES_PER_LIMIT = 4
 class HotKeys:
     """The hot values of some key columns. It is false if there are none.
 
-    Values are known by their hashes, in `fingerprints`; None stands for every value. A colliding
-    hash merely sends an ordinary key the way of the hot ones. `pieces` is the number of tasks that
-    the largest value needs, and `all_pieces` the number that they need together.
+    Values are known by their hashes, in `fingerprints`. A colliding hash merely sends an ordinary
+    key the way of the hot ones. `pieces` is the number of tasks that the largest value needs, and
+    `all_pieces` the number that they need together. `exclusive` says that the rows have no other
+    keys, so that nothing needs sorting out.
     """
 
     types: Mapping[str, DataType]
-    fingerprints: Sequence[int] | None = ()
+    fingerprints: Sequence[int] = ()
     pieces: int = 0
     all_pieces: int = 0
+    exclusive: bool = False
     subkeys: Sequence[str] = ()
 
     def __bool__(self) -> bool:
@@ -57,8 +59,6 @@ class HotKeys:
 
     def holds(self) -> Column:
         """Whether a row's key is hot. Never null."""
-        if self.fingerprints is None:
-            return F.lit(True)
         return _fingerprint(self.types).isin(list(self.fingerprints))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
@@ -74,6 +74,8 @@ class HotKeys:
         """Apply `spread` to the rows of hot keys and `ordinary` to all others."""
         if not self:
             return ordinary(rows)
+        if self.exclusive:
+            return spread(rows)
         return ordinary(rows.where(~self.holds())).unionByName(spread(rows.where(self.holds())))
 
 
@@ -88,9 +90,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def all_hot(rows: DataFrame, column: str) -> HotKeys:
-    """Treat every value as hot, for a key that is known to have only a few."""
+    """Make windows treat every value as hot, for a key that is known to have only a few."""
     tasks = shuffle_partitions(rows)
-    return HotKeys({column: rows.schema[column].dataType}, None, tasks, tasks)
+    return HotKeys({column: rows.schema[column].dataType}, (), tasks, tasks, exclusive=True)
 
 
 def scan_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
@@ -131,16 +133,22 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     return scan_hot_keys(rows, columns)[0]
 
 
-def salt(hot: HotKeys, spread_by: str | None = None) -> Column:
-    """0 for ordinary keys; for hot ones, a number that spreads their rows over several tasks.
-
-    Exact copies differ in no column, so by default a row is salted by the partition it is in.
-    Unlike a random number, that comes out the same when a lost task is run again.
-    """
+def salt(hot: HotKeys, number: Column) -> Column:
+    """0 for ordinary keys. For hot ones, the piece that `number` picks."""
     if not hot:
         return F.lit(0)
-    source = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-    return F.when(hot.holds(), F.pmod(source, hot.pieces).cast("int")).otherwise(0)
+    return F.when(hot.holds(), F.pmod(number, hot.pieces).cast("int")).otherwise(0)
+
+
+def _dealt(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Salt hot rows by dealing them out in turn, which also parts exact copies.
+
+    Each task first sorts them by content. A lost task that is run again then deals the same rows to
+    the same pieces, in whatever order it read them, which a random salt would not.
+    """
+    content = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
+    in_turn = rows.sortWithinPartitions(F.when(hot.holds(), content).asc_nulls_last())
+    return in_turn.withColumn("_salt", salt(hot, F.monotonically_increasing_id()))
 
 
 def salted_join(
@@ -153,12 +161,16 @@ def salted_join(
     """Join on the columns of `hot`, spreading the hot keys of `rows` over several tasks.
 
     The rows of `other` that have a hot key are repeated for each of those tasks, so `how` must not
-    be a right or full outer join. The result starts with the columns of `rows`, in their order.
+    be a right or full outer join. Naming a column that tells a key's rows apart, `spread_by`, saves
+    a sort. The result starts with the columns of `rows`, in their order.
     """
     if hot:
         salts = F.when(hot.holds(), hot.pieces).otherwise(1)
         repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = rows.withColumn("_salt", salt(hot, spread_by))
+        if spread_by:
+            salted = rows.withColumn("_salt", salt(hot, F.xxhash64(spread_by)))
+        else:
+            salted = _dealt(rows, hot)
         joined = salted.join(repeated, [*hot.columns, "_salt"], how).drop("_salt")
     else:
         joined = rows.join(other, hot.columns, how)

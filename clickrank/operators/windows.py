@@ -68,8 +68,7 @@ def with_ranks(rows: DataFrame, hot: HotKeys, orders: Mapping[str, Sequence[Colu
 
     def spread(part: DataFrame) -> DataFrame:
         for name, order in orders.items():
-            part = _sliced(part, hot, order, {name: running_sum(F.lit(1))})
-            part = part.withColumn(name, (F.col(name) + 1).cast("int"))
+            part = _numbered(part, hot, order, name)
         return part
 
     return hot.route(rows, ordinary, spread)
@@ -99,17 +98,42 @@ def _folded(rows: DataFrame, totals: Mapping[str, Running], window: WindowSpec)
     )
 
 
+def _slices(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
+    """The rows cut into ranges. Spark samples the borders anew for every plan, so store them."""
+    ranges = rows.repartitionByRange(hot.all_pieces, *hot.columns, *order)
+    return ranges.withColumn("_slice", F.spark_partition_id())
+
+
+def _numbered(rows: DataFrame, hot: HotKeys, order: Sequence[Column], name: str) -> DataFrame:
+    """Ranks in hot groups: a row's place in its slice, plus the group's rows in earlier slices."""
+    slices = stored(
+        _slices(rows, hot, order)
+        .sortWithinPartitions(*hot.columns, *order)
+        .withColumn("_place", F.monotonically_increasing_id())
+    )
+    # A slice border cuts at most one group, so there are no more parts than slices plus hot groups.
+    part = F.struct(*hot.columns, "_slice").alias("_part")
+    through = F.sum("_size").over(Window.partitionBy(*hot.columns).orderBy("_slice"))
+    shifts = (
+        slices.groupBy(*hot.columns, "_slice")
+        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+        .select(part, (through - F.col("_last")).alias("_shift"))
+    )
+    return (
+        slices.select("*", part)
+        .join(F.broadcast(shifts), "_part")
+        .withColumn(name, (F.col("_place") + F.col("_shift")).cast("int"))
+        .drop("_part", "_slice", "_place", "_shift")
+    )
+
+
 def _sliced(
     rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], totals: Mapping[str, Running]
 ) -> DataFrame:
     """Running aggregates for hot groups, one slice of the sort order per task."""
     keys = hot.columns
-    # Spark samples the slice borders anew for every plan. Storing the slices fixes them.
-    slices = stored(
-        rows.repartitionByRange(hot.all_pieces, *keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns({name: total.value for name, total in totals.items()})
-    )
+    values = {name: total.value for name, total in totals.items()}
+    slices = stored(_slices(rows, hot, order).withColumns(values))
     refold = {name: total.of(name) for name, total in totals.items()}
 
     # Each slice gets one extra, leading row that carries the totals of the slices before it.

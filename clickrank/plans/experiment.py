@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.functions.reshape import record
+from clickrank.models.click_model import with_scores
 from clickrank.operators.features import require_feature_inputs
 from clickrank.operators.item_rates import item_rates, with_item_rates
 from clickrank.operators.metrics import compare_orderings
@@ -109,9 +110,8 @@ def run_experiment(log: DataFrame, output: str, settings: Settings = DEFAULTS) -
     """
     require_feature_inputs(log, "is_explore", "position", "prod_score", "grade")
     prepared = prepare(log, settings, ["prod_score", "grade"])
-    held_out = prepared.held_out()
-    for name, model in fit_both_models(prepared).items():
-        held_out = model.score(held_out, name)
+    models = fit_both_models(prepared)
+    held_out = Pages.of(prepared.held_out()).map(lambda rows: with_scores(rows, models))
     return _store(prepared.rows, prepared.curve, held_out, ORDERINGS, settings, output)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickrank.models.click_model import pack_examples, unusable_reason
 from clickrank.operators.features import (
+    FEATURE_INPUTS,
     FEATURES,
     check_features,
     feature_table,
@@ -53,9 +54,10 @@ def prepare(log: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] =
     """
     require_feature_inputs(log, "is_explore", "position")
     curve = position_propensity(training_days(log, settings.cutoff))
-    columns = dict.fromkeys([*RESULT_KEY, "day", "position", "clicked", *keep, *FEATURES])
-    rows = feature_table(log, settings.cutoff, settings.priors).select(*columns)
-    return Prepared(stored(rows), curve, settings)
+    kept = [*RESULT_KEY, "day", "position", "clicked", *keep]
+    inputs = log.select(*dict.fromkeys([*kept, *FEATURE_INPUTS]))
+    rows = feature_table(inputs, settings.cutoff, settings.priors)
+    return Prepared(stored(rows.select(*dict.fromkeys([*kept, *FEATURES]))), curve, settings)
 
 
 def split_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:

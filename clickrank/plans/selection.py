@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import all_finite
-from clickrank.models.click_model import ClickModel, Recipe, fit_click_models
+from clickrank.models.click_model import ClickModel, Recipe, fit_click_models, with_scores
 from clickrank.operators.features import FEATURE_GROUPS, FEATURES, require_feature_inputs
 from clickrank.operators.item_rates import item_rates, with_item_rates
 from clickrank.operators.metrics import compare_orderings
+from clickrank.operators.pages import Pages
 from clickrank.operators.propensity import position_propensity, with_ips_weights
 from clickrank.operators.split import training_days
 from clickrank.parallel import concurrently
@@ -33,11 +34,10 @@ BACKTEST_DAYS = 6
 
 def _rate(held_out: DataFrame, models: Sequence[ClickModel], *baselines: str) -> list[Row]:
     """The row of `compare_orderings` for each model, and then for each baseline column."""
-    scores = [f"score_{number}" for number in range(len(models))]
-    for score, model in zip(scores, models):
-        held_out = model.score(held_out, score)
-    scores += baselines
-    rated = {row.ordering: row for row in compare_orderings(held_out, scores).collect()}
+    named = {f"score_{number}": model for number, model in enumerate(models)}
+    pages = Pages.of(held_out).map(lambda rows: with_scores(rows, named))
+    scores = [*named, *baselines]
+    rated = {row.ordering: row for row in compare_orderings(pages, scores).collect()}
     return [rated[score] for score in scores]
 
 

@@ -50,5 +50,5 @@ def write_model_slates(
     """Write each search's best candidates by the re-ranker, which is trained unless it is given."""
     pools = candidate_features(candidates, searches, log, settings)
     model = model or fit_reranker(prepare(log, settings))
-    scored = Pages(model.score(pools.rows), pools.hot).with_totals(pool_size=F.count("*"))
+    scored = pools.map(model.score).with_totals(pool_size=F.count("*"))
     return write_table(top_k(scored, "score", page_size), output)

@@ -12,11 +12,12 @@ from clickrank.models.click_model import (
     fit_click_model,
     fit_click_models,
     fit_report,
+    with_scores,
 )
 from clickrank.models.factors import Factorization, Factors, fit_factors
 from clickrank.operators.features import FEATURES, feature_table
 from clickrank.operators.metrics import compare_orderings
-from clickrank.operators.pages import RESULT_KEY, rerank
+from clickrank.operators.pages import RESULT_KEY, Pages, rerank
 from clickrank.operators.propensity import with_ips_weights
 from clickrank.operators.split import held_out_days, training_days
 from clickrank.parallel import concurrently
@@ -82,9 +83,8 @@ def score_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> Dat
         models[name].save(f"{output}/models/{name}")
         return ClickModel.load(f"{output}/models/{name}")
 
-    scored = prepared.rows
-    for name, model in zip(models, concurrently(log.sparkSession, stored_copy, models)):
-        scored = model.score(scored, name)
+    copies = dict(zip(models, concurrently(log.sparkSession, stored_copy, models)))
+    scored = with_scores(prepared.rows, copies)
     return write_table(scored.select(*dict.fromkeys([*log.columns, *models])), f"{output}/scored")
 
 
@@ -97,7 +97,7 @@ def rerank_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> Da
     prepared = prepare(log, settings, ["grade"])
     model = fit_reranker(prepared)
     model.save(f"{output}/model")
-    pages = rerank(model.score(prepared.held_out()), {"new_rank": "score"})
+    pages = rerank(Pages.of(prepared.held_out()).map(model.score), {"new_rank": "score"})
     reranked = write_table(pages, f"{output}/reranked")
 
     metrics = pinned(compare_orderings(reranked, ["score"]))

@@ -62,7 +62,7 @@ def _changes(rows: DataFrame, hot: HotKeys) -> DataFrame:
     signs = as_rows([record(sign=1), record(sign=F.when(~F.col("is_new"), -1))])
     versions = rows.select("*", (-F.col("position").cast("long")).alias("shown"), signs)
     versions = versions.dropna(subset="sign")
-    pages = Pages(versions, hot.split_by("sign"))
+    pages = Pages([(versions, hot.split_by("sign"))])
     sign, ndcg = F.col("sign").cast("long"), F.col("shown").ndcg
     return search_metrics(pages, ["shown"]).select(
         "day",

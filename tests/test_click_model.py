@@ -89,7 +89,7 @@ def test_a_loaded_model_scores_as_before(prepared, model, out):
     assert_same_rows(loaded.score(prepared.rows).toArrow(), model.score(prepared.rows).toArrow())
 
 
-def test_scores_depend_on_neither_layout_judgments_nor_held_out_positions(tiny_log, prepared, model):
+def test_scores_ignore_layout_judgments_and_held_out_positions(tiny_log, prepared, model):
     altered = tiny_log.repartition(7).withColumns(
         {
             "grade": F.lit(0),
@@ -107,7 +107,8 @@ def test_scores_depend_on_neither_layout_judgments_nor_held_out_positions(tiny_l
 
 
 def test_the_fit_report_compares_with_the_training_click_rate(spark):
-    cases = [(0, True, 0.5), *[(0, False, 0.1)] * 3, (0, None, 0.5), (0, True, None), (24, True, 0.8)]
+    cases = [(0, True, 0.5), *[(0, False, 0.1)] * 3, (0, None, 0.5), (0, True, None)]
+    cases.append((24, True, 0.8))
     scored = log_of(spark, [dict(zip(("day", "clicked", "prod_score"), case)) for case in cases])
     report = keyed(fit_report(scored, score="prod_score"), "split")
     loss = -(math.log(0.5) + 3 * math.log(0.9)) / 4

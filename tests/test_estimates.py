@@ -93,7 +93,8 @@ def test_propensity_intervals_agree_with_a_long_classic_bootstrap(spark, data_di
     sql = "SELECT *, clicked::INT AS click FROM impressions WHERE is_explore AND day < 24"
     cells = run_sql(sql, data_dir).to_pandas().groupby(["search_id", "position"]).click
     clicks, tracked = (cells.agg(how).unstack(fill_value=0) for how in ("sum", "count"))
-    draws = np.random.default_rng(1).multinomial(len(clicks), [1 / len(clicks)] * len(clicks), 5_000)
+    searches = len(clicks)
+    draws = np.random.default_rng(1).multinomial(searches, [1 / searches] * searches, 5_000)
 
     def ctr(position):
         return (draws @ clicks[position].to_numpy()) / (draws @ tracked[position].to_numpy())

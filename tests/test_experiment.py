@@ -102,7 +102,8 @@ def test_a_model_from_one_command_serves_slates_in_another(spark, tiny_dir, out)
     tables = [f"--{name}={tiny_dir}/{name}.parquet" for name in ("candidates", "searches")]
     tables.append(f"--impressions={tiny_dir}/impressions.parquet")
     main(["model-slates", *tables, f"--model={out}/model", f"--output={out}/top", "--page-size=3"])
-    slates = ClickModel.load(f"{out}/model").score(read_table(spark, f"{out}/top"), "again").collect()
+    model = ClickModel.load(f"{out}/model")
+    slates = model.score(read_table(spark, f"{out}/top"), "again").collect()
     assert {row.position for row in slates} == {1, 2, 3}
     assert all(row.score == row.again for row in slates)
 

@@ -55,7 +55,8 @@ def em_over_rows(rows, sweeps):
         examination = rows.groupby("position").seen.transform("mean")
         attractiveness = rows.groupby("item_id").liked.transform("mean")
     fitted = rows.groupby("position").seen.agg(["size", "mean"])
-    return fitted.assign(propensity=(fitted["mean"] / fitted["mean"][1]).clip(upper=1)).reset_index()
+    fitted["propensity"] = (fitted["mean"] / fitted["mean"][1]).clip(upper=1)
+    return fitted.reset_index()
 
 
 RANKED_ROWS = "FROM impressions WHERE day < 24 AND clicked IS NOT NULL AND is_explore IS NOT TRUE"
@@ -66,7 +67,7 @@ def test_em_equals_sweeps_over_single_rows(spark, awkward_dir):
     np.testing.assert_allclose(fitted, em_over_rows(frame(RANKED_ROWS, awkward_dir), 20), 1e-9)
 
 
-def test_em_with_too_many_positions_to_collect_gives_the_same(touchy_spark, awkward_dir, monkeypatch):
+def test_em_with_too_many_positions_to_collect(touchy_spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("clickrank.sources.scratch.SMALL_ROWS", 10)
     log = read_table(touchy_spark, f"{awkward_dir}/impressions.parquet").where("day < 24")
     fitted = sorted(examination_by_em(log, sweeps=3).collect())
@@ -134,7 +135,8 @@ def test_the_engagement_curve_maximizes_the_likelihood(spark, request, folder):
         return bernoulli_likelihood(rows.position**-eta * appeal, rows.clicked)
 
     def of_bookings(slope, intercept):
-        return bernoulli_likelihood(sigmoid(slope * clicks.true_relevance + intercept), clicks.booked)
+        chance = sigmoid(slope * clicks.true_relevance + intercept)
+        return bernoulli_likelihood(chance, clicks.booked)
 
     assert (fit["eta"].impressions, fit["book_slope"].impressions) == (len(rows), len(clicks))
     assert_peak(of_clicks, [curve.eta, curve.click_slope, curve.click_intercept])

@@ -39,7 +39,7 @@ def test_a_reload_replaces_its_days_in_both_tables_and_no_others(spark, out):
     for _ in range(2):
         loaded = load_impressions(corrected, out)
         assert values(loaded.log, "item_id", "copies") == [(1, 0), (3, 2)]
-        assert values(loaded.quarantine, "item_id", "reason") == [(2, "bad_price"), (4, "bad_grade")]
+        assert values(loaded.quarantine, "day", "reason") == [(0, "bad_price"), (2, "bad_grade")]
     assert loaded.log.columns == [*corrected.columns, "copies"]
     assert load_report(loaded).count() == 4
 

@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from clickrank import Pages, SchemaError, compare_orderings, mrr, ndcg, rerank
+from clickrank.operators import swaps
 from clickrank.operators.agreement import exposure_concentration, ranker_agreement
 from clickrank.operators.click_metrics import click_auc
 from clickrank.operators.comparison import paired_test
@@ -79,14 +80,17 @@ def test_a_ranker_neither_wins_nor_loses_against_its_twin(spark):
     assert row == ("twin", 2, 0, 0, 0.0, 0.0, None)
 
 
-@pytest.mark.parametrize("size", [2, 63, 64, 65, 257])
-def test_tau_equals_a_count_over_all_pairs(spark, size):
+@pytest.mark.parametrize("size", [2, 64, 65, swaps.SHORT_PAGE, swaps.SHORT_PAGE + 1])
+def test_tau_equals_a_count_over_all_pairs(spark, monkeypatch, size):
+    monkeypatch.setattr(swaps, "MIN_BLOCK", 100)
     other = random.Random(size).sample(range(size), size)
     rows = [{"prod_score": float(n), "price": float(other[n])} for n in range(size)]
     log = log_of(spark, [*rows, {"search_id": 2}])
     signs = [1 if first < second else -1 for first, second in combinations(other, 2)]
-    row = ranker_agreement(log, ["prod_score", "price"]).first()
-    assert (row.searches, row.mean_tau) == pytest.approx((1, sum(signs) / len(signs)))
+    depth = size // 2
+    overlap = sum(price >= size - depth for price in other[-depth:]) / depth
+    row = ranker_agreement(log, ["prod_score", "price"], depth).first()
+    assert row[2:] == pytest.approx((1, sum(signs) / len(signs), overlap))
 
 
 def test_auc_equals_a_count_over_all_pairs(spark):

@@ -1,7 +1,7 @@
 """The queries that train full-size models, rated on held-out days of a realistic log.
 
-Whatever does not depend on a model is checked exactly, and metrics of the scored rows are worked out
-again in DuckDB.
+Whatever does not depend on a model is checked exactly, and metrics of the scored rows are worked
+out again in DuckDB.
 """
 
 import json
@@ -158,7 +158,7 @@ def test_stream_model_scoring(spark, small_dir, ask):
         FROM ({features.SERVING_FEATURES_SQL}) SEMI JOIN searches USING (search_id)
     """
     assert_scored_rows(result, "score", rows, small_dir)
-    sql = "SELECT corr(score, true_relevance) FROM result JOIN candidates USING (search_id, item_id)"
+    sql = "SELECT corr(score, true_relevance) FROM result NATURAL JOIN candidates"
     assert ask(sql, result)[0] >= 0.4
 
 

@@ -62,6 +62,16 @@ def test_a_salted_join_spreads_even_exact_copies(skewed):
     assert busiest_task_share(salted_join(copies, other, find_hot_keys(copies, "key"))) < 1 / 8
 
 
+def test_salts_do_not_depend_on_the_order_in_which_a_task_reads_its_rows(skewed):
+    hot, other = find_hot_keys(skewed, "key"), skewed.sparkSession.range(1).toDF("key")
+    placements = []
+    for order in (F.asc("id"), F.desc("value")):
+        rows = skewed.sortWithinPartitions(order).checkpoint()
+        joined = salted_join(rows, other, hot, "inner").select("id", F.spark_partition_id())
+        placements.append(dict(joined.collect()))
+    assert placements[0] == placements[1] and len(set(placements[0].values())) > 16
+
+
 def test_ranks_of_hot_groups_equal_a_plain_window(skewed):
     orders = {"up": [F.asc_nulls_last("value"), F.asc("id")], "down": [F.desc("id")]}
     group = Window.partitionBy("key")
@@ -91,8 +101,9 @@ def test_totals_of_hot_groups_equal_a_plain_window(skewed):
 
 
 def test_a_search_stays_hot_only_if_its_results_are_distinct(touchy_spark):
-    assert Pages.of(log_of(touchy_spark, [{}] * 100)).hot
-    assert not Pages.of(log_of(touchy_spark, [{"item_id": 1}] * 100)).hot
+    for row, expected in (({}, True), ({"item_id": 1}, False)):
+        pages = Pages.of(log_of(touchy_spark, [row] * 100))
+        assert any(hot for _, hot in pages.parts) == expected
 
 
 @pytest.mark.parametrize(

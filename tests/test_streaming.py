@@ -55,7 +55,7 @@ def drain(job, folders):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_crash_in_mid_batch_loses_and_repeats_nothing(spark, awkward_dir, out, kind, commits, sql):
+def test_a_crash_loses_and_repeats_nothing(spark, awkward_dir, out, kind, commits, sql):
     folders = [scatter(awkward_dir, table, f"{out}/in/{table}") for table in kind.sources]
     static = [read_table(spark, f"{awkward_dir}/{table}.parquet") for table in kind.static]
     with crash_after_commit(commits), pytest.raises(StreamingQueryException, match="Crash"):
