@@ -13,7 +13,7 @@ from clickrank.operators.prices import PRICE_FEATURES, with_price_features
 from clickrank.operators.skew import salted_join, scan_hot_keys
 from clickrank.operators.split import training_days
 from clickrank.settings import DEFAULTS, PRIORS, Priors
-from clickrank.sources.schema import TIME, require
+from clickrank.sources.schema import TIME, project, require
 
 FEATURE_INPUTS = (*RESULT_KEY, *MOMENT, "day", "price", "clicked", "booked")
 FEATURE_GROUPS = {"item": ITEM_FEATURES, "user": ("user_prior_ctr",), "price": PRICE_FEATURES}
@@ -22,6 +22,8 @@ FEATURES = tuple(feature for group in FEATURE_GROUPS.values() for feature in gro
 # Judgments exist only for evaluation, and the position is what the ranker itself must choose.
 FORBIDDEN_FEATURES = ("grade", "true_relevance", "quality", "position")
 
+_LARGE_LOG_ROWS = 3_000_000
+
 
 def check_features(features: Sequence[str]) -> None:
     """Refuse an empty feature list, and one that would leak the answer into a model."""
@@ -50,6 +52,10 @@ def with_features(log: DataFrame, rates: DataFrame, priors: Priors = PRIORS) ->
     )
     prior = priors.user_prior_ctr
     history = user_history(log, prior, hot_users).select(*MOMENT, "user_prior_ctr")
+    if hot_items.table_rows > _LARGE_LOG_ROWS:
+        # Spark takes an aggregate to be as large as its input. Once the two are stored it sees
+        # their true size, and spares the log a shuffle for each that is small enough to broadcast.
+        rates, history = stored(project(rates, "item_id", *ITEM_FEATURES)), stored(history)
 
     featured = with_price_features(log, hot_searches)
     featured = with_item_rates(featured, rates, priors, hot_items)

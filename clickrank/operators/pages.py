@@ -99,7 +99,7 @@ class Pages:
         ordinary = merge(rows.where(~hot.holds()).repartition("search_id"))
         large = stored(merge(rows.where(hot.holds())))
         # Searches that were hot only through copies are ordinary ones without them.
-        still_hot = replace(hot, exclusive=True) if find_hot_keys(large, "search_id") else no_hot
+        still_hot = replace(find_hot_keys(large, "search_id"), exclusive=True)
         return cls([(ordinary, no_hot), (large, still_hot)])
 
     @property

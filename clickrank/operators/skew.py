@@ -35,13 +35,15 @@ class HotKeys:
     Values are known by their hashes, in `fingerprints`. A colliding hash merely sends an ordinary
     key the way of the hot ones. `pieces` is the number of tasks that the largest value needs, and
     `all_pieces` the number that they need together. `exclusive` says that the rows have no other
-    keys, so that nothing needs sorting out.
+    keys, so that nothing needs sorting out. `table_rows` is the searched table's approximate size,
+    or 0 if it is too small to have hot keys.
     """
 
     types: Mapping[str, DataType]
     fingerprints: Sequence[int] = ()
     pieces: int = 0
     all_pieces: int = 0
+    table_rows: float = 0
     exclusive: bool = False
     subkeys: Sequence[str] = ()
 
@@ -118,13 +120,14 @@ def scan_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
         .orderBy(F.desc("size"))
         .take(most * len(keys) + 1)
     )
-    limit = max(floor, largest[0].size / most) if largest else floor
+    table_rows = largest[0].size if largest else 0
+    limit = max(floor, table_rows / most)
     found = []
     for number, key_types in enumerate(types):
         hot = [group for group in largest if group.key == number and group.size > limit]
         pieces = [math.ceil(_PIECES_PER_LIMIT * group.size / limit) for group in hot]
         hashes = [group.fingerprint for group in hot]
-        found.append(HotKeys(key_types, hashes, max(pieces, default=0), sum(pieces)))
+        found.append(HotKeys(key_types, hashes, max(pieces, default=0), sum(pieces), table_rows))
     return found
 
 

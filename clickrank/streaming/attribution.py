@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import floor_div
 from clickrank.operators.feedback import ATTRIBUTION_SECONDS, attribute, outcome_events
 from clickrank.operators.pages import RESULT_KEY
+from clickrank.settings import DAY
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import stored
 from clickrank.streaming.job import StreamJob
@@ -20,9 +23,8 @@ class FeedbackAttribution(StreamJob):
     """Appends each event to `attributed` once both it and its impression have arrived.
 
     Spark's own stream-stream join would have to keep every impression in state, or drop late rows.
-    Instead both streams are filed in `arrivals` by period, a period being as long as the
-    attribution window. Partners are then at most one period apart, and a batch reads only the
-    periods next to its own.
+    Instead both streams are filed in `arrivals` by the day of their `ts`, and a batch reads only
+    the days that lie within the attribution window of its own.
     """
 
     sources = ("impressions", "feedback_events")
@@ -30,8 +32,8 @@ class FeedbackAttribution(StreamJob):
     def __init__(self, spark: SparkSession, output: str, window: int = ATTRIBUTION_SECONDS) -> None:
         super().__init__(spark, output)
         self.window = window
-        self.arrivals = self.table("arrivals", "period")
-        self.attributed = self.table("attributed", "period")
+        self.arrivals = self.table("arrivals", "ts_day")
+        self.attributed = self.table("attributed", "ts_day")
 
     def plan(self, impressions: DataFrame, events: DataFrame) -> DataFrame:
         require(impressions, *_IMPRESSION)
@@ -39,14 +41,15 @@ class FeedbackAttribution(StreamJob):
             impressions.select(*_IMPRESSION)
             .unionByName(outcome_events(events).select(*_EVENT), allowMissingColumns=True)
             .dropna(subset=["search_id", "ts"])
-            .withColumn("period", floor_div("ts", self.window))
+            .withColumn("ts_day", floor_div("ts", DAY))
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.arrivals.append(batch.dropDuplicates([*RESULT_KEY, "event_id"]), label)
-        new, periods = self.arrivals.read(label=label), self.arrivals.partitions(label)
-        before = self.arrivals.read([*periods, *[period - 1 for period in periods]])
-        after = self.arrivals.read([*periods, *[period + 1 for period in periods]])
+        new, days = self.arrivals.read(label=label), self.arrivals.partitions(label)
+        gaps = range(math.ceil(self.window / DAY) + 1)
+        before = self.arrivals.read(day - gap for day in days for gap in gaps)
+        after = self.arrivals.read(day + gap for day in days for gap in gaps)
 
         # New events look back for their impression, and new impressions ahead for their events.
         matches = stored(self._match(new, before).unionByName(self._match(after, new)))
@@ -54,9 +57,9 @@ class FeedbackAttribution(StreamJob):
 
     def _match(self, with_events: DataFrame, with_impressions: DataFrame) -> DataFrame:
         is_event = F.col("event_id").isNotNull()
-        events = with_events.where(is_event).select(*_EVENT, "period")
+        events = with_events.where(is_event).select(*_EVENT, "ts_day")
         impressions = with_impressions.where(~is_event).select(*_IMPRESSION)
         return attribute(events, impressions, self.window)
 
     def result(self) -> DataFrame:
-        return self.attributed.read().drop("period")
+        return self.attributed.read().drop("ts_day")

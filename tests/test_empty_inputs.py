@@ -1,0 +1,64 @@
+"""Queries on a log that has no held-out days yet, and next to which all other tables are empty."""
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+
+from clickrank.queries.catalog import QUERIES
+from clickrank.sources.schema import SCHEMAS
+
+
+@pytest.fixture(scope="module")
+def bare_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("bare")
+    for name in SCHEMAS:
+        rows = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        kept = rows.filter(pc.field("day") < 24) if name == "impressions" else rows.slice(0, 0)
+        pq.write_table(kept, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, variants, figures",
+    [
+        ("click_auc", 4, (0, 0, None, 0, None)),
+        ("compare_orderings", 4, (None, None, 0, 0)),
+        ("counterfactual_click_value", 4, (0, None, None, None)),
+        ("explore_replay", 4, (0, 0, 0, None, None)),
+        ("ndcg_bootstrap_interval", 4, (0, None, None, None)),
+        ("popularity_window_sweep", 9, (0, None)),
+        ("ranker_agreement", 6, (0, None, None)),
+        ("ranker_paired_test", 3, (0, 0, 0, None, None, None)),
+        ("slate_retrieval_quality", 4, (0, None, None, None)),
+    ],
+)
+def test_a_report_keeps_a_row_for_each_variant(spark, bare_dir, name, variants, figures):
+    rows = QUERIES[name].run(spark, bare_dir).collect()
+    assert [row[-len(figures) :] for row in rows] == [figures] * variants
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "app_log_import",
+        "build_slates",
+        "candidate_generation",
+        "cold_start_report",
+        "exposure_concentration",
+        "metrics_by_segment",
+        "score_calibration",
+        "serving_features",
+        "stream_app_page_upsert",
+        "stream_feedback_attribution",
+        "stream_slate_serving",
+        "visitor_history_ctr",
+    ],
+)
+def test_no_input_gives_no_rows(spark, bare_dir, name):
+    assert QUERIES[name].run(spark, bare_dir).collect() == []
+
+
+def test_a_log_without_feedback_keeps_its_labels(spark, bare_dir):
+    merged = QUERIES["late_feedback_merge"].run(spark, bare_dir)
+    log = spark.read.parquet(f"{bare_dir}/impressions.parquet").selectExpr("*", "0 AS events")
+    assert set(merged.collect()) == set(log.select(*merged.columns).collect())

@@ -10,9 +10,10 @@ from clickrank import FEATURES, Prior, Priors, SchemaError, feature_table, item_
 from clickrank.operators.history import recent_user_ctr, user_history, user_item_history
 from clickrank.operators.prices import with_price_features
 from clickrank.plans.serving import candidate_features
+from clickrank.queries import features as queries
 from clickrank.settings import DAY, LOG_ORIGIN, WEEK
 from clickrank.sources.scratch import local_table
-from tests.helpers import assert_same_rows, log_of, values
+from tests.helpers import assert_same_rows, log_of, run_sql, values
 
 
 def test_item_rates_are_pulled_towards_the_prior(spark):
@@ -124,6 +125,12 @@ def test_the_feature_table_keeps_every_row_and_column_and_can_be_rebuilt(tiny_lo
     assert_same_rows(feature_table(featured).toArrow(), featured.toArrow())
 
 
+def test_stored_lookups_give_a_large_log_the_same_features(touchy_spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("clickrank.operators.features._LARGE_LOG_ROWS", 1_000)
+    featured = queries.feature_table(touchy_spark, tiny_dir)
+    assert_same_rows(featured.toArrow(), run_sql(queries.FEATURE_TABLE_SQL, tiny_dir))
+
+
 def test_serving_computes_the_features_that_training_saw(tiny_log):
     header = F.struct("user_id", "ts")
     steady = tiny_log.groupBy("search_id").agg(F.count_distinct(header).alias("n")).where("n = 1")
