@@ -16,7 +16,7 @@ from clickrank.operators.engagement import EngagementCurve
 from clickrank.operators.propensity import at_top
 from clickrank.parallel import concurrently
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import cached, local_table, pinned
+from clickrank.sources.scratch import local_table, pinned, stored
 
 # Log-odds are limited to this size, so that no chance underflows to 0.
 _MAX_LOG_ODDS = 300.0
@@ -62,16 +62,16 @@ def fit_engagement_curve(log: DataFrame, relevance: str = "true_relevance") -> D
 
 def _fit_cells(cells: DataFrame) -> tuple[list[float] | None, int]:
     """Slope, intercept and, if the cells have positions, eta; and the number of rows used."""
-    with cached(cells):
-        trials, successes, middle, spread = cells.agg(
-            total("trials"), total("successes"), F.avg("relevance"), F.stddev_pop("relevance")
-        ).first()
-        if successes in (0, trials) or not spread:
-            return None, trials
-        start, lower = [1 / spread, -1 - middle / spread], [-math.inf, -math.inf]
-        if "position" in cells.columns:
-            start, lower = [*start, 0.5], [*lower, 0.0]
-        best = minimize(lambda point: _likelihood(cells, point), start, lower)
+    cells = stored(cells)
+    trials, successes, middle, spread = cells.agg(
+        total("trials"), total("successes"), F.avg("relevance"), F.stddev_pop("relevance")
+    ).first()
+    if successes in (0, trials) or not spread:
+        return None, trials
+    start, lower = [1 / spread, -1 - middle / spread], [-math.inf, -math.inf]
+    if "position" in cells.columns:
+        start, lower = [*start, 0.5], [*lower, 0.0]
+    best = minimize(lambda point: _likelihood(cells, point), start, lower)
     return (best.point.tolist() if best.unique else None), trials
 
 

@@ -22,7 +22,7 @@ from clickrank.operators.propensity import at_top, propensity_from
 from clickrank.operators.skew import salted_join, scan_hot_keys
 from clickrank.settings import check_positive
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import cached, local_table, small_copy, stored
+from clickrank.sources.scratch import local_table, small_copy, stored
 
 SWEEPS = 20
 
@@ -57,21 +57,21 @@ def _sweep_in_place(cells: DataFrame, positions: DataFrame, sweeps: int) -> Data
 
     Each item is one row with at most one cell per position. Its attractiveness follows from that
     row and the examinations so far, so tasks work it out afresh rather than store it. Every sweep
-    is then one pass over the same cached rows that shuffles only its per-position sums.
+    is then one pass over the same stored rows that shuffles only its per-position sums.
     """
     totals = positions.toArrow().sort_by("position")
     slots, clicks, impressions = (totals[name].to_numpy() for name in positions.columns)
     items = cells.groupBy("item_id").agg(
         *_totals(), F.collect_list(F.struct("position", "skips")).alias("cells")
     )
+    rows = stored(items.drop("item_id"))
     examinations = [np.full(len(slots), _START)]
-    with cached(items.drop("item_id")) as rows:
-        for _ in range(sweeps):
-            per_task = rows.mapInArrow(_seen_skips(slots, examinations), "slot long, seen double")
-            seen = clicks.astype(float)
-            for slot, skips in per_task.groupBy("slot").sum("seen").collect():
-                seen[slot] += skips
-            examinations = [*examinations, seen / impressions]
+    for _ in range(sweeps):
+        per_task = rows.mapInArrow(_seen_skips(slots, examinations), "slot long, seen double")
+        seen = clicks.astype(float)
+        for slot, skips in per_task.groupBy("slot").sum("seen").collect():
+            seen[slot] += skips
+        examinations = [*examinations, seen / impressions]
     fitted = zip(slots.tolist(), impressions.tolist(), examinations[-1].tolist())
     schema = f"position {dict(cells.dtypes)['position']}, impressions long, examination double"
     return local_table(cells.sparkSession, fitted, schema)

@@ -25,7 +25,7 @@ from clickrank.models.click_model import unusable_reason
 from clickrank.models.newton import Quadratic, minimize
 from clickrank.operators.features import check_features
 from clickrank.operators.pages import Pages
-from clickrank.sources.scratch import cached, local_table, stored
+from clickrank.sources.scratch import local_table, stored
 
 # The user's history is the same for all results of a page, so it cannot separate them.
 PAIRWISE_FEATURES = ("item_ctr", "item_book_rate", "price_rank", "price_ratio_search")
@@ -62,20 +62,20 @@ def fit_pairwise_ranker(
     if pairs:
         is_long = F.col("size") > long_page
         long = None if points.where(is_long).isEmpty() else points.where(is_long)
-        with cached(_sides(points.where(~is_long), F.array("mass", *features))) as short:
-
-            def evaluate(w: np.ndarray) -> Quadratic:
-                sums = _preference_sums(short, w)
-                if long is not None:
-                    sums += _preference_sums(_condensed(long, features, w), w)
-                loss, gradient, curvature = np.split(sums / weight, [1, 1 + len(w)])
-                return Quadratic(
-                    float(loss[0] + penalty * w @ w),
-                    gradient + 2 * penalty * w,
-                    curvature.reshape(len(w), -1) + 2 * penalty * np.eye(len(w)),
-                )
-
-            best = minimize(evaluate, coefficients)
+        short = stored(_sides(points.where(~is_long), F.array("mass", *features)))
+
+        def evaluate(w: np.ndarray) -> Quadratic:
+            sums = _preference_sums(short, w)
+            if long is not None:
+                sums += _preference_sums(_condensed(long, features, w), w)
+            loss, gradient, curvature = np.split(sums / weight, [1, 1 + len(w)])
+            return Quadratic(
+                float(loss[0] + penalty * w @ w),
+                gradient + 2 * penalty * w,
+                curvature.reshape(len(w), -1) + 2 * penalty * np.eye(len(w)),
+            )
+
+        best = minimize(evaluate, coefficients)
         coefficients, objective = best.point.tolist(), best.loss
     rows = [(name, value, pairs, objective) for name, value in zip(features, coefficients)]
     schema = "feature string, coefficient double, pairs long, objective double"

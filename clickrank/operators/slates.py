@@ -51,30 +51,29 @@ def generate_candidates(
     require(searches, "search_id", "city_id")
     require(listings, "item_id", "city_id")
     check_positive(tile_side=tile_side)
-    sides = {
-        "search_id": searches.dropna(subset="city_id").dropDuplicates(["search_id"]),
-        "item_id": listings.dropna(subset="city_id"),
-    }
-    keys = [side.select("city_id", key) for key, side in sides.items()]
+    searches, listings = searches.dropna(subset="city_id"), listings.dropna(subset="city_id")
+    cuts = {key: F.greatest(f"_{key}_cuts", F.lit(1)) for key in RESULT_KEY}
     large_cities = pinned(
-        keys[0]
-        .unionByName(keys[1], allowMissingColumns=True)
+        searches.select("city_id", "search_id")
+        .unionByName(listings.select("city_id", "item_id"), allowMissingColumns=True)
         .groupBy("city_id")
-        .agg(*[F.ceil(F.count(key) / tile_side).alias(f"_{key}_cuts") for key in sides])
-        .where(F.col("_search_id_cuts") * F.col("_item_id_cuts") > 1)
+        .agg(*[F.ceil(F.count(key) / tile_side).alias(f"_{key}_cuts") for key in RESULT_KEY])
+        .where(F.greatest(*cuts.values()) > 1)
     )
 
-    def tiled(own: str, other: str) -> DataFrame:
-        cuts = {key: F.coalesce(f"_{key}_cuts", F.lit(1)) for key in sides}
-        return lookup(sides[own], large_cities, "city_id").select(
-            *sides[own].columns,
-            F.pmod(F.xxhash64(own), cuts[own]).alias(f"_{own}_tile"),
-            F.explode(F.sequence(F.lit(0), cuts[other] - 1)).alias(f"_{other}_tile"),
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one strip of its own side, once for every strip of the other side."""
+        return lookup(side, large_cities, "city_id").select(
+            *side.columns,
+            F.pmod(F.xxhash64(own), cuts[own]).alias(f"_{own}_strip"),
+            F.explode(F.sequence(F.lit(0), cuts[other] - 1)).alias(f"_{other}_strip"),
         )
 
-    tile = ["city_id", "_search_id_tile", "_item_id_tile"]
-    by_search = tiled("search_id", "item_id").repartition(shuffle_partitions(searches), *tile)
-    return by_search.join(tiled("item_id", "search_id"), tile).drop(*tile[1:])
+    tile = ["city_id", "_search_id_strip", "_item_id_strip"]
+    asked = tiled(searches.dropDuplicates(["search_id"]), "search_id", "item_id")
+    offered = tiled(listings, "item_id", "search_id")
+    # A fixed number of partitions keeps Spark from merging tiles because their input is small.
+    return asked.repartition(shuffle_partitions(asked), *tile).join(offered, tile).drop(*tile[1:])
 
 
 def grade_candidates(

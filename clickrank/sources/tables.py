@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrank.errors import SchemaError
 from clickrank.sources import files
 from clickrank.sources.scratch import SMALL_ROWS
 
@@ -43,6 +44,14 @@ def _written_as(label: str | None, folders: list[str]) -> list[str]:
     return [folder for folder in folders if label is None or folder.startswith(f"write={label}.")]
 
 
+def _require_same_columns(held: StructType, rows: DataFrame, path: str) -> None:
+    differences = {(column.name, column.dataType.simpleString()) for column in held}
+    differences ^= set(rows.dtypes)
+    if differences:
+        listed = ", ".join(map(" ".join, sorted(differences)))
+        raise SchemaError(f"the new rows and the table at {path} differ in: {listed}")
+
+
 @dataclass(frozen=True)
 class _Commit:
     """One version of a table. `folders` lists the data folders of each partition."""
@@ -169,6 +178,8 @@ class VersionedTable:
         """Write `rows` and publish them, with the folders of `base`, as the next version."""
         if label is not None and self.has(label):
             return
+        if base.folders:
+            _require_same_columns(StructType.fromJson(base.schema), rows, self.path)
         label = label or "unlabelled"
         folders = dict(base.folders)
         for name, folder in self._write(rows, f"write={label}.{uuid.uuid4().hex}").items():

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickrank.sources.files import last_match
 from clickrank.sources.schema import SCHEMAS
 from clickrank.sources.scratch import scratch_scope
 from clickrank.sources.tables import VersionedTable
@@ -60,6 +61,11 @@ class StreamJob(ABC):
         With an interval such as '1 minute' it runs until stopped. Without one it works off what has
         arrived and ends.
         """
+        checkpoint = f"{self.output}/checkpoint"
+        has_tables = last_match(self.spark, f"{self.output}/*/_commits")
+        if has_tables and not last_match(self.spark, checkpoint):
+            # Batches would be numbered from 0 again, and the tables would skip them as known.
+            raise FileNotFoundError(f"{self.output} holds tables, but their checkpoint is gone")
 
         def apply(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
@@ -69,7 +75,7 @@ class StreamJob(ABC):
         return (
             self.plan(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(apply)
             .trigger(**trigger)
             .start()

@@ -1,11 +1,13 @@
 """Sessions and tables shared by the tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from clickrank.operators.skew import HOT_ROWS_SETTING
+from clickrank.queries.catalog import QUERIES
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -63,6 +65,30 @@ def small_log(spark, small_dir):
     return spark.read.parquet(f"{small_dir}/impressions.parquet")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request):
+    """Starts the queries of a module's selected tests, four at a time: small jobs mostly wait."""
+    pool = ThreadPoolExecutor(4)
+
+    def start(name, session="spark", tables="small_dir"):
+        arguments = [request.getfixturevalue(fixture) for fixture in (session, tables)]
+        return pool.submit(lambda: QUERIES[name].run(*arguments).toArrow())
+
+    yield {
+        test: start(*marker.args)
+        for test in request.session.items
+        if test.module is request.module
+        for marker in test.iter_markers("query")
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries):
+    """The rows of the query that the test's `query` marker names, as an Arrow table."""
+    return started_queries[request.node].result()
+
+
 @pytest.fixture
 def out(tmp_path):
     """A path for a job to write to."""

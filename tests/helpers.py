@@ -6,6 +6,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Row
 from pyspark.sql.types import StructType
 
 from clickrank.sources.schema import SCHEMAS
@@ -42,10 +43,17 @@ def log_of(spark, rows):
     return table_of(spark, "impressions", filled)
 
 
+def rows_of(table):
+    """The rows of a DataFrame or an Arrow table."""
+    if isinstance(table, pa.Table):
+        return [Row(**row) for row in table.to_pylist()]
+    return table.collect()
+
+
 def values(frame, *columns, by="item_id"):
     """One column as a list, or several as tuples, in the order of `by`."""
     keys = [by] if isinstance(by, str) else by
-    rows = sorted(frame.collect(), key=lambda row: [row[key] for key in keys])
+    rows = sorted(rows_of(frame), key=lambda row: [row[key] for key in keys])
     if len(columns) == 1:
         return [row[columns[0]] for row in rows]
     return [tuple(row[column] for column in columns) for row in rows]
@@ -53,7 +61,7 @@ def values(frame, *columns, by="item_id"):
 
 def keyed(frame, key):
     """The rows by the value of a column that must be unique."""
-    rows = frame.collect()
+    rows = rows_of(frame)
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
 

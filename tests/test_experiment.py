@@ -1,4 +1,4 @@
-"""Experiment results, resuming a backtest, and the command line."""
+"""Experiment results, tuning, resuming a backtest, and the command line."""
 
 import json
 from pathlib import Path
@@ -11,7 +11,7 @@ from clickrank.plans import selection
 from clickrank.plans.experiment import ORDERINGS, run_baselines
 from clickrank.queries.catalog import QUERIES
 from clickrank.sources.schema import SCHEMAS
-from tests.helpers import Crash, values
+from tests.helpers import Crash, assert_same_rows, rows_of, values
 
 SMALL_MODEL = ["--trees", "2", "--depth", "2"]
 
@@ -64,6 +64,19 @@ def test_jobs_that_need_a_curve_fail_clearly_without_one(spark, clickless_dir, n
         QUERIES[name].run(spark, clickless_dir)
 
 
+def test_tuning_ignores_held_out_days_and_stores_its_choice(tiny_log, out):
+    sizes = [(1, 1), (3, 3)]
+    rows = selection.tune_reranker(tiny_log, out, sizes=sizes).toArrow()
+    blind = selection.tune_reranker(tiny_log.where("day < 24"), f"{out}/blind", sizes=sizes)
+    assert_same_rows(rows, blind.toArrow())
+
+    (chosen,) = [row for row in rows_of(rows) if row.chosen]
+    settings = json.loads(Path(out, "settings.json").read_text())
+    trees = ClickModel.load(f"{out}/model").fitted.stages[-1].getNumTrees
+    assert settings["clip"] == chosen.clip_percent / 100
+    assert trees == settings["boosting"]["trees"] == chosen.trees
+
+
 def test_a_stopped_backtest_goes_on_with_the_unfinished_cutoff(tiny_log, out, monkeypatch):
     fit, started = selection.fit_reranker, []
 

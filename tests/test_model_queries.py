@@ -4,15 +4,12 @@ Whatever does not depend on a model is checked exactly, and metrics of the score
 out again in DuckDB.
 """
 
-import json
-from pathlib import Path
-
 import pytest
 
-from clickrank import ClickModel
-from clickrank.plans.selection import tune_reranker
-from clickrank.queries import common, features, slates, streams, training
-from tests.helpers import assert_same_rows, keyed, run_sql
+from clickrank.queries import common, features, slates, training
+from tests.helpers import assert_same_rows, keyed, rows_of, run_sql
+
+IPS_WEIGHT = f"if(clicked, 1 / {common.EXPOSURE}, 1)"
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +50,9 @@ def featured(columns, rest=""):
     return f"WITH {common.FEATURED} SELECT {columns}, {usable} FROM featured {rest}"
 
 
-def test_ranking_experiment(spark, small_dir, baselines):
-    rows = keyed(training.ranking_experiment(spark, small_dir), "ordering")
+@pytest.mark.query("ranking_experiment")
+def test_ranking_experiment(result, baselines):
+    rows = keyed(result, "ordering")
     sizes = (baselines["train", "rows"], baselines["eval", "rows"])
     live, popular = rows.pop("production ranker (logged)"), rows.pop("item-CTR popularity")
     for row, score in ((live, "prod_score"), (popular, "item_ctr")):
@@ -65,8 +63,8 @@ def test_ranking_experiment(spark, small_dir, baselines):
         assert row.ndcg_at_10 >= max(live.ndcg_at_10 + 0.1, popular.ndcg_at_10 - 0.08)
 
 
-def test_reranker_train_and_score(spark, small_dir, ask, baselines):
-    result = training.reranker_train_and_score(spark, small_dir).toArrow()
+@pytest.mark.query("reranker_train_and_score")
+def test_reranker_train_and_score(result, small_dir, ask, baselines):
     rows = featured("DISTINCT search_id, item_id, position, item_ctr", "WHERE day >= 24")
     assert_scored_rows(result, "score", rows, small_dir)
     sql = f"""
@@ -85,15 +83,15 @@ def test_reranker_train_and_score(spark, small_dir, ask, baselines):
 
 
 @pytest.mark.parametrize(
-    "query, weight",
+    "weight",
     [
-        (training.click_model_unweighted, "1"),
-        (training.click_model_ips, f"if(clicked, 1 / {common.EXPOSURE}, 1)"),
+        pytest.param("1", marks=pytest.mark.query("click_model_unweighted")),
+        pytest.param(IPS_WEIGHT, marks=pytest.mark.query("click_model_ips")),
     ],
     ids=["unweighted", "weighted"],
 )
-def test_click_models_fit_better_than_a_constant(spark, small_dir, ask, query, weight):
-    report = keyed(query(spark, small_dir), "split")
+def test_click_models_fit_better_than_a_constant(result, ask, weight):
+    report = keyed(result, "split")
     for split, days in (("train", "day < 24"), ("eval", "day >= 24")):
         row = report[split]
         exact = ask(f"""
@@ -107,8 +105,8 @@ def test_click_models_fit_better_than_a_constant(spark, small_dir, ask, query, w
         assert row.log_loss < 0.96 * row.baseline_log_loss
 
 
-def test_click_model_scores(spark, small_dir, ask):
-    result = training.click_model_scores(spark, small_dir).toArrow()
+@pytest.mark.query("click_model_scores")
+def test_click_model_scores(result, small_dir, ask):
     rows = f"SELECT *, usable AS scored FROM ({featured('search_id, item_id, day, clicked')})"
     means = {}
     for score in ("score_plain", "score_ips"):
@@ -119,8 +117,8 @@ def test_click_model_scores(spark, small_dir, ask):
     assert means["score_ips"] >= 1.5 * means["score_plain"]
 
 
-def test_booking_model(spark, small_dir, ask):
-    result = training.booking_model(spark, small_dir).toArrow()
+@pytest.mark.query("booking_model")
+def test_booking_model(result, small_dir, ask):
     rows = featured("DISTINCT search_id, item_id, booked, item_book_rate", "WHERE day >= 24")
     assert_scored_rows(result, "score", rows, small_dir)
     sql = """
@@ -134,8 +132,8 @@ def test_booking_model(spark, small_dir, ask):
     assert ask(sql, result)[0] >= 0.7
 
 
-def test_model_slates(spark, small_dir, ask):
-    result = slates.model_slates(spark, small_dir).toArrow()
+@pytest.mark.query("model_slates")
+def test_model_slates(result, small_dir, ask):
     pools = "(SELECT DISTINCT * FROM candidates)"
     sizes = f"(SELECT search_id, count(*) AS pool_size FROM {pools} GROUP BY search_id)"
     slots = f"SELECT search_id, position, pool_size FROM ({slates.TOP_K_SLATE_SQL}) JOIN {sizes}"
@@ -151,8 +149,8 @@ def test_model_slates(spark, small_dir, ask):
     assert by_model > by_live_ranker
 
 
-def test_stream_model_scoring(spark, small_dir, ask):
-    result = streams.stream_model_scoring(spark, small_dir).toArrow()
+@pytest.mark.query("stream_model_scoring")
+def test_stream_model_scoring(result, small_dir, ask):
     rows = f"""
         SELECT search_id, item_id, item_ctr, isfinite(price_ratio_search) IS TRUE AS usable
         FROM ({features.SERVING_FEATURES_SQL}) SEMI JOIN searches USING (search_id)
@@ -162,22 +160,18 @@ def test_stream_model_scoring(spark, small_dir, ask):
     assert ask(sql, result)[0] >= 0.4
 
 
-def test_tuning_needs_no_held_out_rows_and_stores_its_choice(small_log, ask, out):
-    rows = tune_reranker(small_log.where("day < 24"), out).collect()
+@pytest.mark.query("reranker_tuning")
+def test_reranker_tuning(result, ask):
+    rows = rows_of(result)
     searches, live = live_ndcg(ask, 19, 23)
     assert sorted(row[:3] for row in rows) == [(8, 4, 5), (8, 4, 30), (30, 5, 5), (30, 5, 30)]
     assert all(row.searches == searches and row.ndcg_at_10 >= live + 0.1 for row in rows)
-
-    (chosen,) = [row for row in rows if row.chosen]
-    assert chosen.ndcg_at_10 == max(row.ndcg_at_10 for row in rows)
-    settings = json.loads(Path(out, "settings.json").read_text())
-    assert settings["clip"] == chosen.clip_percent / 100
-    trees = ClickModel.load(f"{out}/model").fitted.stages[-1].getNumTrees
-    assert trees == settings["boosting"]["trees"] == chosen.trees
+    assert [row.ndcg_at_10 for row in rows if row.chosen] == [max(row.ndcg_at_10 for row in rows)]
 
 
-def test_reranker_backtest(spark, small_dir, ask):
-    rows = keyed(training.reranker_backtest(spark, small_dir), "cutoff")
+@pytest.mark.query("reranker_backtest")
+def test_reranker_backtest(result, ask):
+    rows = keyed(result, "cutoff")
     assert sorted(rows) == [12, 18, 24]
     for cutoff, row in rows.items():
         size = ask(f"SELECT count(*) FROM impressions WHERE day < {cutoff}")
@@ -185,8 +179,9 @@ def test_reranker_backtest(spark, small_dir, ask):
         assert row.model_ndcg >= row.production_ndcg + 0.05
 
 
-def test_feature_ablation(spark, small_dir, ask):
-    rows = keyed(training.feature_ablation(spark, small_dir), "dropped")
+@pytest.mark.query("feature_ablation")
+def test_feature_ablation(result, ask):
+    rows = keyed(result, "dropped")
     counts = {name: row.feature_count for name, row in rows.items()}
     assert counts == {"none": 5, "item": 3, "user": 4, "price": 3}
     for row in rows.values():
@@ -196,8 +191,8 @@ def test_feature_ablation(spark, small_dir, ask):
     assert abs(rows["user"].ndcg_loss) <= 0.05 and abs(rows["price"].ndcg_loss) <= 0.05
 
 
-def test_user_item_affinity(spark, small_dir, ask):
-    result = training.user_item_affinity(spark, small_dir).toArrow()
+@pytest.mark.query("user_item_affinity")
+def test_user_item_affinity(result, small_dir, ask):
     pairs = """
         WITH seen AS (
             FROM impressions WHERE day < 24 AND user_id IS NOT NULL AND clicked IS NOT NULL

@@ -5,18 +5,21 @@ import pytest
 from clickrank.queries.catalog import QUERIES
 from tests.helpers import assert_same_rows, run_sql
 
-STATED = [name for name, query in QUERIES.items() if query.sql]
 
+def stated_queries(session, tables):
+    return [
+        pytest.param(query.sql, id=name, marks=pytest.mark.query(name, session, tables))
+        for name, query in QUERIES.items()
+        if query.sql
+    ]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_realistic_log(spark, small_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(query.run(spark, small_dir).toArrow(), run_sql(query.sql, small_dir))
 
+@pytest.mark.parametrize("sql", stated_queries("spark", "small_dir"))
+def test_on_a_realistic_log(result, sql, small_dir):
+    assert_same_rows(result, run_sql(sql, small_dir))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_and_hot_keys(touchy_spark, awkward_dir, name):
-    query = QUERIES[name]
-    expected = run_sql(query.sql, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query.run(touchy_spark, awkward_dir).toArrow(), expected)
+
+@pytest.mark.parametrize("sql", stated_queries("touchy_spark", "awkward_dir"))
+def test_on_odd_rows_and_hot_keys(result, sql, awkward_dir):
+    assert result.num_rows > 0
+    assert_same_rows(result, run_sql(sql, awkward_dir))

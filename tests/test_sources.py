@@ -148,6 +148,14 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert len(content(table)) == 3 and not table.has("second")
 
 
+def test_rows_of_another_shape_can_only_replace_the_whole_table(spark, table):
+    other = days(spark, (2, "1")).withColumn("name", F.lit(1))
+    with pytest.raises(SchemaError, match="name int, name string"):
+        table.replace(other, partitions=[2])
+    table.replace(other)
+    assert content(table) == [(2, 1)]
+
+
 def test_unseen_rows_are_the_distinct_new_ones(spark, table):
     delivery = days(spark, (2, "b"), (2, "x"), (2, "x"), (4, "y"))
     assert values(table.unseen(delivery, ["name"]), "name", by="name") == ["x", "y"]

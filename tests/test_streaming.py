@@ -114,6 +114,13 @@ def test_a_replay_has_several_batches_and_copies_only_if_it_must(spark, tiny_log
     assert Path(out, "landing").exists() == (files == 1)
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tiny_dir, out):
+    job = LiveItemRates(spark, out)
+    job.table("rates").append(spark.range(1), "batch-0")
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        drain(job, [scatter(tiny_dir, "impressions", f"{out}/in")])
+
+
 def test_a_backfill_refuses_a_table_that_lacks_a_needed_column(spark, tiny_log, out):
     tiny_log.drop("booked").write.parquet(f"{out}/log")
     with pytest.raises(SchemaError, match="'booked' is missing"):
