@@ -12,7 +12,7 @@ from clickrank.functions.orderings import discounted
 from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.pages import Pages, Results, rank_of
 from clickrank.operators.propensity import with_ips_weights
-from clickrank.operators.skew import HotKeys, all_hot
+from clickrank.operators.skew import HotKeys, equally_hot
 from clickrank.operators.windows import running_sum, with_totals_before
 from clickrank.settings import CLIP, METRIC_DEPTH
 
@@ -82,7 +82,7 @@ def click_auc(results: Results, scores: Sequence[str]) -> DataFrame:
     pages = Pages.of(results, "clicked", *scores).map(
         lambda rows: rows.select("search_id", "clicked", stacked).dropna()
     )
-    overall = _group_auc(pages.rows, all_hot(pages.rows, "ordering"))
+    overall = _group_auc(pages.rows, equally_hot(pages.rows, "ordering", pages.input_rows))
     by_page = (
         pages.apply(lambda rows, hot: _group_auc(rows, hot.split_by("ordering")))
         .rows.groupBy("ordering")

@@ -22,17 +22,17 @@ from clickrank.sources.schema import require
 
 NDCG_DEPTHS = (1, 3, 5, 10, 20)
 
+_GAIN = "_gain"
 _IDEAL_RANK = "_ideal_rank"
 
 
 def _dcg(rank: str, depth: int) -> Column:
     check_positive(depth=depth)
-    return F.sum(discounted(gain(), rank, depth))
+    return F.sum(discounted(F.col(_GAIN), rank, depth))
 
 
-def _ndcg(rank: str, depth: int) -> Column:
-    ideal = _dcg(_IDEAL_RANK, depth)
-    return F.when(ideal > 0, _dcg(rank, depth) / ideal)
+def _ndcg(dcg: Column, ideal: Column) -> Column:
+    return F.when(ideal > 0, dcg / ideal)
 
 
 def _best_rank(rank: str, is_hit: Column) -> Column:
@@ -45,7 +45,7 @@ def _ranked_pages(results: Results, scores: Sequence[str]) -> GroupedData:
         raise ValueError("name at least one score column")
     orderings = {rank_of(score): by_score(score) for score in scores}
     pages = Pages.of(results, "grade", *scores).ranked({**orderings, _IDEAL_RANK: by_grade()})
-    return pages.rows.groupBy(*pages.key)
+    return pages.rows.withColumn(_GAIN, gain()).groupBy(*pages.key)
 
 
 def search_metrics(
@@ -56,17 +56,14 @@ def search_metrics(
     The struct holds `dcg`, `ndcg` (null unless `idcg` is positive) and `first_hit`, the best rank
     of a result with exactly `hit_grade`.
     """
-    per_score = [
-        record(
-            dcg=_dcg(rank_of(score), depth),
-            ndcg=_ndcg(rank_of(score), depth),
-            first_hit=_best_rank(rank_of(score), F.col("grade") == hit_grade),
-        ).alias(score)
-        for score in scores
-    ]
-    return _ranked_pages(results, scores).agg(
-        F.count("*").alias("results"), _dcg(_IDEAL_RANK, depth).alias("idcg"), *per_score
-    )
+    ideal, is_hit = _dcg(_IDEAL_RANK, depth), F.col("grade") == hit_grade
+
+    def rate(score: str) -> Column:
+        dcg, first_hit = _dcg(rank_of(score), depth), _best_rank(rank_of(score), is_hit)
+        return record(dcg=dcg, ndcg=_ndcg(dcg, ideal), first_hit=first_hit).alias(score)
+
+    pages = _ranked_pages(results, scores)
+    return pages.agg(F.count("*").alias("results"), ideal.alias("idcg"), *map(rate, scores))
 
 
 def compare_orderings(
@@ -93,7 +90,7 @@ def compare_orderings(
 def ndcg_by_depth(results: Results, score: str, depths: Sequence[int] = NDCG_DEPTHS) -> DataFrame:
     """Mean `ndcg` of one score at each depth `k`, with the `searches` used and `skipped`."""
     per_search = _ranked_pages(results, [score]).agg(
-        *[_ndcg(rank_of(score), depth).alias(f"at_{depth}") for depth in depths]
+        *[_ndcg(_dcg(rank_of(score), k), _dcg(_IDEAL_RANK, k)).alias(f"at_{k}") for k in depths]
     )
 
     def mean(depth: int) -> Column:

@@ -93,7 +93,7 @@ class Pages:
     ) -> Pages:
         if hot is None:
             hot = find_hot_keys(rows, "search_id")
-        no_hot = HotKeys(hot.types)
+        no_hot = HotKeys(hot.types, table_rows=hot.table_rows)
         if not hot:
             return cls([(merge(rows.repartition("search_id")), no_hot)])
         ordinary = merge(rows.where(~hot.holds()).repartition("search_id"))
@@ -112,6 +112,11 @@ class Pages:
         """The columns that tell pages apart: `search_id`, unless the hot keys name more."""
         return self.parts[0][1].columns
 
+    @property
+    def input_rows(self) -> float:
+        """Roughly how many rows the pages were made from, or 0 if those would fit one task."""
+        return self.parts[0][1].table_rows
+
     def apply(self, step: Callable[[DataFrame, HotKeys], DataFrame]) -> Pages:
         """Run a step that works within searches and takes the hot ones as its second argument."""
         return Pages([(step(rows, hot), hot) for rows, hot in self.parts])

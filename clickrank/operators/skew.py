@@ -91,10 +91,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def all_hot(rows: DataFrame, column: str) -> HotKeys:
-    """Make windows treat every value as hot, for a key that is known to have only a few."""
-    tasks = shuffle_partitions(rows)
-    return HotKeys({column: rows.schema[column].dataType}, (), tasks, tasks, exclusive=True)
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def equally_hot(rows: DataFrame, column: str, rows_per_value: float) -> HotKeys:
+    """For windows over a key whose few values are all of about the same, known size."""
+    needed = math.ceil(_PIECES_PER_LIMIT * rows_per_value / _hot_rows(rows))
+    pieces = min(needed, shuffle_partitions(rows)) if needed > _PIECES_PER_LIMIT else 0
+    return HotKeys({column: rows.schema[column].dataType}, (), pieces, pieces, exclusive=True)
 
 
 def scan_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
@@ -103,7 +108,7 @@ def scan_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     A value is hot if it would fill more than half of an average shuffle partition. So there are at
     most two per partition and key, however large the table, and only those are collected.
     """
-    floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    floor = _hot_rows(rows)
     most = 2 * shuffle_partitions(rows)
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
     types = [{name: rows.schema[name].dataType for name in key} for key in keys]
