@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from clickrank.settings import Prior
 
+# Some loggers write this for a missing time. Nothing can be subtracted from it.
+SMALLEST_BIGINT = -(2**63)
+
 
 def as_column(value: Column | str) -> Column:
     """Take a column by name or as it is."""

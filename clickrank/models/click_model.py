@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from clickrank.errors import NotEnoughData
 from clickrank.functions.numeric import all_finite
 from clickrank.operators.features import FEATURES, check_features
-from clickrank.operators.pages import RESULT_KEY
 from clickrank.operators.split import split_name
 from clickrank.parallel import concurrently
 from clickrank.settings import DEFAULTS, Boosting
@@ -38,11 +38,11 @@ _ROWS = "_rows"
 _PROBABILITY = "_probability"
 
 _BINS = 32
+_CELL_WIDTH = 0.001
 _EXACT = "decimal(18, 9)"
-_ROWS_FOR_BIN_BORDERS = 20_000
 
-# Training partitions: up to eight small ones for small logs, then as many large ones as it takes.
-_SMALL_PARTITIONS = 8
+# Training partitions: a few small ones for small logs, then as many large ones as it takes.
+_SMALL_PARTITIONS = 6
 _SMALL_PARTITION_ROWS = 20_000
 _LARGE_PARTITION_ROWS = 1_000_000
 
@@ -119,20 +119,21 @@ def fit_click_models(
 ) -> list[ClickModel]:
     """Fit several models side by side, on the rows that are usable for all of them.
 
-    `rows` is read more than once, so pass a stored table rather than a long computation.
+    `rows` is read twice, so pass a stored table rather than a long computation.
     """
     features = list(dict.fromkeys(name for recipe in recipes for name in recipe.features))
     weights = sorted({recipe.weight for recipe in recipes if recipe.weight})
     require(rows, *features, *weights, **{label: FLAG})
     usable = rows.where(unusable_reason(label, features).isNull())
-    count, positives = usable.agg(F.count("*"), F.count_if(label)).first()
+    histograms = _histograms(usable, features, label)
+    count, positives = (sum(histograms[features[0]][n].to_pylist()) for n in ("rows", "positives"))
     if positives in (0, count):
         raise NotEnoughData(
             f"training needs both true and false values of '{label}', "
             f"but {positives} of the {count} usable rows are true"
         )
 
-    borders = _bin_borders(usable, features, count)
+    borders = {feature: _bin_borders(histogram) for feature, histogram in histograms.items()}
     examples = _merged_examples(usable, borders, weights, label, count)
     return concurrently(rows.sparkSession, lambda recipe: _fit(examples, borders, recipe), recipes)
 
@@ -144,27 +145,35 @@ def fit_click_model(
     return fit_click_models(rows, [recipe], label)[0]
 
 
-def _repeatable_sample(rows: DataFrame, count: int) -> pa.Table:
-    """Some `_ROWS_FOR_BIN_BORDERS` distinct rows, picked by their hash and not by their order."""
-    one_in = math.ceil(count / _ROWS_FOR_BIN_BORDERS)
-    sample = rows.where(F.xxhash64(*rows.columns) % one_in == 0).distinct().toArrow()
-    mostly_copies = one_in > 1 and 4 * sample.num_rows < _ROWS_FOR_BIN_BORDERS
-    return _repeatable_sample(rows, count // 4) if mostly_copies else sample
-
-
-def _bin_borders(rows: DataFrame, features: Sequence[str], count: int) -> dict[str, list[float]]:
-    """Quantiles of each feature. As in MLlib itself, a sample is enough to place them."""
-    keys = [key for key in RESULT_KEY if key in rows.columns and key not in features]
-    sample = _repeatable_sample(rows.select(*features, *keys), count)
-    borders = {}
-    for feature in features:
-        values = sample[feature].to_numpy().astype(float)
-        cuts = np.unique(values)
-        if len(cuts) > _BINS:
-            cuts = np.unique(np.quantile(values, np.arange(_BINS) / _BINS, method="higher"))
-        # A bucketizer wants two bins even for a constant.
-        borders[feature] = [-math.inf, *(cuts[1:].tolist() or [0.0]), math.inf]
-    return borders
+def _histograms(rows: DataFrame, features: Sequence[str], label: str) -> dict[str, pa.Table]:
+    """Each feature's `rows` and `positives` in cells 0.1% wide, known by their `lowest` value.
+
+    All doubles together fill only three million such cells, and a real feature a few thousand.
+    Unlike a sample or a sketch, the counts do not depend on the order of the rows.
+    """
+    value = F.col("value")
+    cells = (
+        rows.select(label, F.posexplode(F.array(*features)).alias("feature", "value"))
+        .groupBy("feature", F.signum(value), F.rint(F.log(F.abs(value)) / _CELL_WIDTH))
+        .agg(
+            F.min(value).cast("double").alias("lowest"),
+            F.count("*").alias("rows"),
+            F.count_if(label).alias("positives"),
+        )
+        .toArrow()
+        .sort_by("lowest")
+    )
+    return {name: cells.filter(pc.field("feature") == n) for n, name in enumerate(features)}
+
+
+def _bin_borders(histogram: pa.Table) -> list[float]:
+    """Borders that cut a feature into at most `_BINS` bins of about equally many rows."""
+    cuts, rows_up_to = histogram["lowest"].to_numpy(), histogram["rows"].to_numpy().cumsum()
+    if len(cuts) > _BINS:
+        full = np.searchsorted(rows_up_to, rows_up_to[-1] * np.arange(1, _BINS) / _BINS)
+        cuts = cuts[np.unique([0, *np.minimum(full + 1, len(cuts) - 1)])]
+    # A bucketizer wants two bins even for a constant.
+    return [-math.inf, *(cuts[1:].tolist() or [0.0]), math.inf]
 
 
 def _bucketizer(borders: Mapping[str, list[float]], features: Iterable[str]) -> Bucketizer:

@@ -78,24 +78,30 @@ def _fit_cells(cells: DataFrame) -> tuple[list[float] | None, int]:
 def _likelihood(cells: DataFrame, point: np.ndarray) -> Quadratic:
     """The negative log-likelihood, its gradient and the Fisher information, in one aggregation."""
     slope, intercept, *eta = point.tolist()
-    log_odds = _clamp(slope * F.col("relevance") + intercept, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    unlimited = slope * F.col("relevance") + intercept
+    log_odds = _clamp(unlimited, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     chances = cells.withColumns(
         {
             "seen": F.pow("position", -eta[0]) if eta else F.lit(1.0),
             "liked": logistic(log_odds),
             "disliked": logistic(-log_odds),
+            "excess": unlimited - log_odds,
         }
     )
     seen, disliked = F.col("seen"), F.col("disliked")
     success, failure = seen * F.col("liked"), 1 - seen + seen * disliked
     successes, failures = F.col("successes"), F.col("trials") - F.col("successes")
     odds = success / failure
+    # Beyond the limit, the logarithm of a vanishing chance goes on in a straight line.
+    excess = F.col("excess")
+    log_success = F.log(success) + F.when(excess < 0, excess).otherwise(0)
+    log_failure = F.log(failure) - F.when((excess > 0) & (seen == 1), excess).otherwise(0)
 
     # Derivatives of ln(success) by each parameter.
     partials = [F.col("relevance") * disliked, disliked, *([-F.log("position")] if eta else [])]
     pairs = list(combinations_with_replacement(range(len(point)), 2))
     loss, gradient, information = chances.agg(
-        F.sum(-successes * F.log(success) - failures * F.log(failure)),
+        F.sum(-successes * log_success - failures * log_failure),
         F.array(*[F.sum((failures * odds - successes) * partial) for partial in partials]),
         F.array(*[F.sum(F.col("trials") * odds * partials[i] * partials[j]) for i, j in pairs]),
     ).first()

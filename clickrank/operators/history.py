@@ -14,7 +14,7 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.numeric import is_true, smoothed_rate
+from clickrank.functions.numeric import SMALLEST_BIGINT, is_true, smoothed_rate
 from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.pages import RESULT_KEY
 from clickrank.operators.skew import HotKeys, find_hot_keys, salted_join, scan_hot_keys
@@ -142,7 +142,7 @@ def user_item_history(log: DataFrame) -> DataFrame:
     }
 
     def ordinary(part: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy(*pair).orderBy("ts")
+        in_time = Window.partitionBy(*pair).orderBy(F.greatest("ts", F.lit(SMALLEST_BIGINT + 1)))
         earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
         return part.withColumns(
             {name: total.fold(total.value).over(earlier) for name, total in totals.items()}
@@ -161,7 +161,7 @@ def user_item_history(log: DataFrame) -> DataFrame:
     anonymous = log.where(~has_moment()).select(*RESULT_KEY).distinct()
     return (
         hot_pairs.route(distinct, ordinary, spread)
-        .withColumn("seconds_since_click", F.col("ts") - F.col("last_click"))
+        .withColumn("seconds_since_click", F.try_subtract("ts", "last_click"))
         .select(*RESULT_KEY, *counts, "seconds_since_click")
         .unionByName(anonymous, allowMissingColumns=True)
         .fillna(0, counts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.functions.numeric import SMALLEST_BIGINT
 from clickrank.operators.feedback import ATTRIBUTION_SECONDS, attribute, outcome_events
 from clickrank.operators.pages import RESULT_KEY
 from clickrank.sources.schema import require
@@ -59,7 +60,8 @@ class LabelledLog:
         first, last = events.agg(F.min("ts"), F.max("ts")).first()
         impressions = self.log.read().select(*RESULT_KEY, "day", "ts")
         if first is not None:
-            impressions = impressions.where(F.col("ts").between(first - self.window, last))
+            earliest = max(first - self.window, SMALLEST_BIGINT)
+            impressions = impressions.where(F.col("ts").between(earliest, last))
         keys = events.select("event_id", *RESULT_KEY, "kind", "ts")
         return attribute(keys, impressions, self.window).drop("ts", "delay_seconds")
 

@@ -36,7 +36,7 @@ class LogIngest(StreamJob):
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         require(impressions, *RESULT_KEY, "day", "ts", "logged_at")
-        delay = seconds_since(self.origin, "logged_at") - F.col("ts")
+        delay = F.try_subtract(seconds_since(self.origin, "logged_at"), "ts")
         return impressions.withColumns(
             {"delay_seconds": delay, "is_late": is_true(delay > self.late_after)}
         )

@@ -85,7 +85,7 @@ class HourlyEngagement(_Aggregation):
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         require(impressions, "ts", "is_explore", "clicked", "booked")
-        hour_start = F.col("ts") - F.pmod("ts", F.lit(HOUR))
+        hour_start = F.try_subtract("ts", F.pmod("ts", F.lit(HOUR)))
         return (
             impressions.dropna(subset="ts")
             .groupBy(hour_start.alias("hour_start"), traffic().alias("traffic"))

@@ -1,15 +1,18 @@
-"""Queries on a log that has no held-out days yet, and next to which all other tables are empty."""
+"""Queries on tables that are empty, or whose times lie at the very ends of the number range."""
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from clickrank.queries.catalog import QUERIES
+from clickrank.settings import LOG_ORIGIN
 from clickrank.sources.schema import SCHEMAS
+from tests.helpers import log_of, table_of
 
 
 @pytest.fixture(scope="module")
 def bare_dir(tiny_dir, tmp_path_factory):
+    """A log that has no held-out days yet. All other tables are empty."""
     folder = tmp_path_factory.mktemp("bare")
     for name in SCHEMAS:
         rows = pq.read_table(f"{tiny_dir}/{name}.parquet")
@@ -62,3 +65,32 @@ def test_a_log_without_feedback_keeps_its_labels(spark, bare_dir):
     merged = QUERIES["late_feedback_merge"].run(spark, bare_dir)
     log = spark.read.parquet(f"{bare_dir}/impressions.parquet").selectExpr("*", "0 AS events")
     assert set(merged.collect()) == set(log.select(*merged.columns).collect())
+
+
+@pytest.fixture(scope="module")
+def endless_dir(spark, tmp_path_factory):
+    """One user clicks one item at the smallest, an ordinary and the largest time."""
+    folder = tmp_path_factory.mktemp("endless")
+    times = [-(2**63), 0, 2**63 - 1]
+    rows = [{"search_id": n, "item_id": 1, "ts": ts} for n, ts in enumerate(times)]
+    log = [{**row, "clicked": True, "logged_at": LOG_ORIGIN} for row in rows]
+    click = {"kind": "click", "received_at": LOG_ORIGIN}
+    events = [{**row, **click, "event_id": row["search_id"]} for row in rows]
+    log_of(spark, log).write.parquet(f"{folder}/impressions.parquet")
+    table_of(spark, "feedback_events", events).write.parquet(f"{folder}/feedback_events.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, column, total",
+    [
+        ("late_feedback_merge", "events", 3),
+        ("stream_feedback_attribution", "position", 3),
+        ("stream_hourly_engagement", "clicks", 3),
+        ("stream_log_ingest", "position", 3),
+        ("user_item_history", "times_clicked", 0 + 1 + 2),
+    ],
+)
+def test_a_senseless_time_does_not_stop_a_job(spark, endless_dir, name, column, total):
+    rows = QUERIES[name].run(spark, endless_dir).collect()
+    assert (len(rows), sum(row[column] for row in rows)) == (3, total)

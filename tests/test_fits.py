@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -159,6 +160,21 @@ def test_eta_stays_at_zero_when_lower_positions_do_better(spark):
     assert (fit["click_slope"], -fit["click_intercept"]) == pytest.approx([math.log(4)] * 2, 1e-4)
 
 
+def test_wild_relevance_values_count_in_full(spark):
+    rows = 60 * outcome_rows({(1, -1): 1, (1, 1): 8, (3, -1): 1, (3, 1): 4})
+    rows += [{"position": 1, "true_relevance": r, "clicked": r < 0} for r in (-130.0, 150.0)]
+    rows += [{"position": 3, "true_relevance": r, "clicked": False} for r in (-9_999.0, 9_999.0)]
+    position, relevance, clicked = (np.array([row[name] for row in rows]) for name in rows[0])
+
+    def likelihood(slope, intercept, eta):
+        log_chance = -eta * np.log(position) - np.logaddexp(0, -slope * relevance - intercept)
+        return np.where(clicked, log_chance, np.log(-np.expm1(log_chance))).sum()
+
+    with mock.patch("clickrank.models.engagement_fit._MAX_LOG_ODDS", 30.0):
+        fit = fit_engagement_curve(log_of(spark, rows)).collect()
+    assert_peak(likelihood, [row.value for row in fit[:3]])
+
+
 @pytest.mark.parametrize(
     "cells",
     [
