@@ -78,13 +78,16 @@ def generate_candidates(
 
 def grade_candidates(
     candidates: Results, relevance: str = "true_relevance", grading: Grading = Grading()
-) -> Pages:
+) -> DataFrame:
     """Add `relevance_rank` and `grade`, both null for unjudged candidates.
 
     Grade the whole pool before cutting a page from it, so that a grade says how good a result is
     among everything that could have been shown.
     """
-    pools = Pages.of(candidates)
+    return _graded(Pages.of(candidates), grading, relevance).rows
+
+
+def _graded(pools: Pages, grading: Grading, relevance: str = "true_relevance") -> Pages:
     require(pools.rows, relevance)
     rank = F.when(nan_as_null(relevance).isNotNull(), F.col("relevance_rank"))
     grade = F.when(rank <= grading.best, 2).when(rank <= grading.good, 1).when(rank.isNotNull(), 0)
@@ -131,7 +134,7 @@ def build_slates(
     shuffled = keyed_uniform("slate", seed, *RESULT_KEY)
     display_order = F.when(F.col("is_explore"), shuffled).otherwise(F.col("score_rank"))
     slates = (
-        grade_candidates(pools, grading=grading)
+        _graded(pools, grading)
         .with_totals(pool_size=F.count("*"))
         .ranked({"score_rank": by_known_score("prod_score")})
         .ranked({"position": display_order.asc()})
@@ -167,7 +170,7 @@ def retrieval_quality(
     """
     pools = Pages.of(candidates, "prod_score", "true_relevance")
     placed = pools.ranked({"place": by_known_score("prod_score")})
-    graded = grade_candidates(placed, grading=grading)
+    graded = _graded(placed, grading)
     discounts = (1 / math.log2(place + 1) for place in range(1, depth + 1))
     discount_sums = double_array(accumulate(discounts, initial=0.0))
 

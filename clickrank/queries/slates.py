@@ -91,7 +91,7 @@ SELECT search_id, item_id, user_id, city_id, price FROM asked JOIN listings USIN
 def relevance_grading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judged relevance as the grades 2, 1 and 0, by rank in each search's whole pool."""
     pools = Pages.of(table(spark, data_dir, "candidates"), "true_relevance")
-    return slates.grade_candidates(pools).rows.select(*RESULT_KEY, "relevance_rank", "grade")
+    return slates.grade_candidates(pools).select(*RESULT_KEY, "relevance_rank", "grade")
 
 
 RELEVANCE_GRADING_SQL = f"""

@@ -44,14 +44,6 @@ def _written_as(label: str | None, folders: list[str]) -> list[str]:
     return [folder for folder in folders if label is None or folder.startswith(f"write={label}.")]
 
 
-def _require_same_columns(held: StructType, rows: DataFrame, path: str) -> None:
-    differences = {(column.name, column.dataType.simpleString()) for column in held}
-    differences ^= set(rows.dtypes)
-    if differences:
-        listed = ", ".join(map(" ".join, sorted(differences)))
-        raise SchemaError(f"the new rows and the table at {path} differ in: {listed}")
-
-
 @dataclass(frozen=True)
 class _Commit:
     """One version of a table. `folders` lists the data folders of each partition."""
@@ -179,7 +171,7 @@ class VersionedTable:
         if label is not None and self.has(label):
             return
         if base.folders:
-            _require_same_columns(StructType.fromJson(base.schema), rows, self.path)
+            self._check_fit(rows, base)
         label = label or "unlabelled"
         folders = dict(base.folders)
         for name, folder in self._write(rows, f"write={label}.{uuid.uuid4().hex}").items():
@@ -189,6 +181,15 @@ class VersionedTable:
         path = f"{self.path}/_commits/{commit.number:010d}.{label}.json"
         files.write_text(self.spark, path, json.dumps(asdict(commit)))
 
+    def _check_fit(self, rows: DataFrame, base: _Commit) -> None:
+        """Refuse rows that could not be read together with the ones that stay."""
+        if (_UNPARTITIONED in base.folders) != (self.partition_by is None):
+            raise ValueError(f"the table at {self.path} is partitioned differently")
+        held = {(c.name, c.dataType.simpleString()) for c in StructType.fromJson(base.schema)}
+        differences = ", ".join(map(" ".join, sorted(held ^ set(rows.dtypes))))
+        if differences:
+            raise SchemaError(f"the new rows and the table at {self.path} differ in: {differences}")
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write `rows` to a new folder, and tell where each partition went."""
         target = f"{self.path}/data/{folder}"

@@ -164,6 +164,8 @@ def test_unseen_rows_are_the_distinct_new_ones(spark, table):
 def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
     table.append(days(spark, (2, "again")))
     before = content(table)
+    with pytest.raises(ValueError, match="partitioned differently"):
+        VersionedTable(spark, table.path).compact([2])
     table.compact([2])
     assert content(table) == before and len(table.live_folders()) == 3
 
