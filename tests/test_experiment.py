@@ -9,6 +9,7 @@ from clickrank import Boosting, ClickModel, ExperimentResult, NotEnoughData, Set
 from clickrank.cli import build_parser, main
 from clickrank.plans import selection
 from clickrank.plans.experiment import ORDERINGS, run_baselines
+from clickrank.plans.training import rerank_log
 from clickrank.queries.catalog import QUERIES
 from clickrank.sources.schema import SCHEMAS
 from tests.helpers import Crash, assert_same_rows, rows_of, values
@@ -64,6 +65,15 @@ def test_jobs_that_need_a_curve_fail_clearly_without_one(spark, clickless_dir, n
         QUERIES[name].run(spark, clickless_dir)
 
 
+def test_spreading_hot_keys_changes_neither_scores_nor_ranks(spark, touchy_spark, awkward_dir, out):
+    quick = Settings(boosting=Boosting(3, 3))
+    plain, spread = (
+        rerank_log(read_table(session, f"{awkward_dir}/impressions.parquet"), f"{out}/{n}", quick)
+        for n, session in enumerate([spark, touchy_spark])
+    )
+    assert_same_rows(spread.toArrow(), plain.toArrow())
+
+
 def test_tuning_ignores_held_out_days_and_stores_its_choice(tiny_log, out):
     sizes = [(1, 1), (3, 3)]
     rows = selection.tune_reranker(tiny_log, out, sizes=sizes).toArrow()
