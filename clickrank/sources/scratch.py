@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -73,9 +73,15 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Parquet is used rather than `checkpoint()` so that readers can prune columns and skip rows.
     """
-    spark = rows.sparkSession
+    return stored_result(rows.sparkSession, lambda: rows)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and release the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
