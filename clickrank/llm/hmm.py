@@ -14,6 +14,9 @@ import numpy as np
 
 from clickrank.llm.arrays import offsets_of, runs
 
+# States that last for a while pick up languages and styles within a few rounds.
+_FIRST_STAY = 0.95
+
 
 class Hmm(NamedTuple):
     """Probabilities or expected counts: by state, (state, next state) and (symbol, state)."""
@@ -26,7 +29,7 @@ class Hmm(NamedTuple):
     def random(cls, states: int, frequencies: np.ndarray, seed: int) -> Hmm:
         """A first guess: lasting states, each with its own distortion of `frequencies`."""
         draws = np.random.default_rng(seed)
-        transition = draws.exponential(size=(states, states)) + states * np.eye(states)
+        transition = (1 - _FIRST_STAY) / states + _FIRST_STAY * np.eye(states)
         emission = frequencies[:, None] * draws.exponential(size=(len(frequencies), states))
         return cls(np.ones(states), transition, emission).normalised()
 

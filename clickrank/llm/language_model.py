@@ -40,7 +40,7 @@ class HmmTraining:
     """The size of the model, and the number of Baum-Welch rounds over the corpus."""
 
     states: int = 12
-    rounds: int = 6
+    rounds: int = 5
     common_words: int = 4_096
     ending_classes: int = 1_024
     seed: int = SEED

@@ -233,7 +233,7 @@ def _search(rows: DataFrame, counts: Broadcast, scoring: TokenScoring) -> DataFr
 
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:
-    """Maximum likelihood for a Poisson process with exponential scores, plus one assumed segment."""
+    """Fit a Poisson process with exponential scores, assuming one segment more."""
     words, segments, scores = clean.agg(
         total("n_words"), total(F.size("segments")), total(_sum(F.col("segments.score")))
     ).first()

@@ -76,7 +76,7 @@ class WordBlocks:
         return rows.groupBy("shard", "word").agg(F.sum("count").alias("count"))
 
     def distinct_words(self) -> DataFrame:
-        """Each distinct `word` with its `shard`. A table made from it shares its shuffle in `join`."""
+        """Each distinct `word` with its `shard`. `join` reuses the shuffle behind it."""
         words = F.explode(F.split("words", " ")).alias("word")
         return self._lists("block").where("block >= 0").select("shard", words).distinct()
 
@@ -137,8 +137,8 @@ class WordBlocks:
 
     def _lists(self, column: str) -> DataFrame:
         """The blocks' word lists, brought together by shard."""
-        lists = self.blocks.select("block", F.inline("shards"))
-        return lists.select("shard", "words", column).repartition(shuffle_partitions(lists), "shard")
+        lists = self.blocks.select("block", F.inline("shards")).select("shard", "words", column)
+        return lists.repartition(shuffle_partitions(lists), "shard")
 
 
 def _block(doc_ids: pa.Array, words: Words, shards: int) -> pa.RecordBatch:
