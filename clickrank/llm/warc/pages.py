@@ -71,23 +71,21 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     def records(record_type: str, columns: str) -> DataFrame:
         schema = f"page_id long, target_uri string, record_type string, {columns}"
-        rows = read_warc(spark, folder, schema).where(F.col("record_type") == record_type)
+        rows = read_warc(spark, folder, schema, where=F.col("record_type") == record_type)
         return rows.withColumnRenamed("target_uri", "url")
 
-    def responses() -> DataFrame:
-        return records("response", "record_id string, payload binary")
-
+    responses = records("response", "record_id string, payload binary")
     revisits = records("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id")
     revisits = stored(revisits)
     revisited = stored(revisits.select("record_id").distinct())
     originals = (
-        attach(responses(), revisited, "record_id", "left_semi")
+        attach(responses, revisited, "record_id", "left_semi")
         .dropDuplicates(["record_id"])
         .select("record_id", F.col("page_id").alias("refers_to"), "payload")
     )
     hot = find_hot_keys(revisits, "record_id")
     resolved = salted_join(revisits, originals, hot, spread_by="page_id")
-    return resolved.unionByName(responses(), allowMissingColumns=True).drop("record_id")
+    return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")
 
 
 def _record_id(page_id: str) -> Column:

@@ -24,8 +24,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,11 +96,19 @@ def register(spark: SparkSession) -> None:
     sessions.setActiveSession(spark._jsparkSession)
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFrame:
-    """The records of one archive, or of all `.warc` and `.warc.gz` files under a folder."""
+def read_warc(
+    spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true"
+) -> DataFrame:
+    """The records that meet `where`, from one archive or all `.warc[.gz]` files under a folder.
+
+    Spark 4.1 remembers the filters last pushed into a Python source, and applies them to any other
+    query on the same DataFrame. So only `where` is pushed: a condition that Spark must not move
+    keeps all later filters above the scan.
+    """
     register(spark)
-    tasks = spark.sparkContext.defaultParallelism
-    return spark.read.load(full_uri(spark, path), "warc", schema, minPartitions=tasks)
+    options = {"minPartitions": spark.sparkContext.defaultParallelism, "pushDownFilters": True}
+    records = spark.read.load(full_uri(spark, path), "warc", schema, **options)
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
@@ -110,8 +119,10 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> No
 
 
 class WarcSource(ds.DataSource):
-    """Reading takes the options `maxPartitionBytes` and `minPartitions`, and writing `compression`
-    and `maxFileBytes`. The path must be on a file system that PyArrow can open from every machine.
+    """Archives on any file system that PyArrow can open from every machine.
+
+    Reading takes the options `maxPartitionBytes`, `minPartitions` and `pushDownFilters`, which is
+    off unless asked for; see `read_warc` for why. Writing takes `compression` and `maxFileBytes`.
     """
 
     @classmethod
@@ -124,7 +135,8 @@ class WarcSource(ds.DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         most = int(self.options.get("maxPartitionBytes", PARTITION_BYTES))
         tasks = int(self.options.get("minPartitions", 1))
-        return WarcReader(self.options["path"], schema, most, tasks)
+        push_down = self.options.get("pushDownFilters", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, most, tasks, push_down)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         compression = self.options.get("compression", "gzip")
@@ -137,14 +149,16 @@ class WarcSource(ds.DataSource):
 class WarcReader(ds.DataSourceReader):
     """Reads whole files, several small ones to a task. A damaged file fails the job by name."""
 
-    def __init__(self, uri: str, schema: StructType, most_bytes: int, least_tasks: int) -> None:
+    def __init__(
+        self, uri: str, schema: StructType, most_bytes: int, least_tasks: int, push_down: bool
+    ) -> None:
         for column in schema:
             fixed = _OTHER_COLUMNS.get(column.name)
             allowed = [fixed] if fixed else ["string", "bigint"]
             if column.dataType.simpleString() not in allowed:
                 raise SchemaError(f"column '{column.name}' must be {' or '.join(allowed)}")
         self.uri, self.most_bytes, self.least_tasks = uri, most_bytes, least_tasks
-        self.schema = to_arrow_schema(schema)
+        self.schema, self.push_down = to_arrow_schema(schema), push_down
         self.fields = {
             column.name: (_field_name(column.name).lower(), pa.types.is_integer(column.type))
             for column in self.schema
@@ -156,7 +170,7 @@ class WarcReader(ds.DataSourceReader):
         for predicate in filters:
             plain = predicate.child if isinstance(predicate, ds.Not) else predicate
             known = type(plain) in (*_COMPARISONS, ds.IsNull, ds.IsNotNull)
-            if known and plain.attribute[0] in self.fields:
+            if self.push_down and known and plain.attribute[0] in self.fields:
                 self.filters.append(predicate)
             else:
                 yield predicate
