@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +25,9 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space."""
-    trimmed = pc.ascii_trim_whitespace(texts)
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Split at ASCII white space, with A-Z in lower case if `lower` is set."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts) if lower else texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     words = lists.flatten().dictionary_encode()
     lengths = lists.value_lengths().fill_null(0).to_numpy()
@@ -48,11 +49,15 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_bytes(strings: pa.Array) -> np.ndarray:
+    """The strings as `bytes`, which works even if they are not valid UTF-8."""
+    return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """The signed 64-bit hashes that Spark's `xxhash64` gives these strings."""
-    raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = (xxhash.xxh64_intdigest(string, _SPARK_SEED) for string in raw)
-    return np.fromiter(hashes, np.uint64, len(raw)).view(np.int64)
+    hashes = map(xxhash.xxh64_intdigest, as_bytes(strings), repeat(_SPARK_SEED))
+    return np.fromiter(hashes, np.uint64, len(strings)).view(np.int64)
 
 
 def rebatched(
@@ -75,6 +80,11 @@ def rebatched(
         yield _drained(held)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. An idle worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     joined = held[0] if len(held) == 1 else pa.concat_batches(held)
     held.clear()

@@ -7,10 +7,11 @@ its positions. Decoding joins ids to the table of their pieces.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
-from clickrank.llm.arrays import Words, as_lists, offsets_of
+from clickrank.llm.arrays import Words, as_bytes, as_lists, offsets_of
 from clickrank.llm.word_blocks import BLOCK_BYTES, Columns, WordBlocks
 from clickrank.llm.workers import ship_package
 from clickrank.sources.scratch import local_table
 
+_WORDS_PER_CALL = 1_000
 _WHITE_SPACE_PROBE = " It's  a\tprobe,\n\n1 2\r\n"
 
 
@@ -61,10 +63,12 @@ class WordBpe:
         largest = max(_parsed(self.definition).get_vocab().values())
         return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
-    def ids_of(self, words: list[str]) -> list[list[int]]:
+    def ids_of(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word, without any special tokens added."""
-        encodings = _parsed(self.definition).encode_batch_fast(words, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        tokenizer, rest = _parsed(self.definition), iter(words)
+        while some := list(islice(rest, _WORDS_PER_CALL)):
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
 
     def pieces(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as a table of `id` and `piece`."""
@@ -88,13 +92,9 @@ def encode(docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES) -> Dat
     shared, id_type = docs.sparkSession.sparkContext.broadcast(bpe), bpe.id_type
 
     # Ids travel as bytes, which takes a third of the room that nested arrays do.
-    @F.arrow_udf("binary")
     def packed_ids(words: pa.Array) -> pa.Array:
-        ids = shared.value.ids_of(words.to_numpy(zero_copy_only=False).tolist())
-        offsets = offsets_of(list(map(len, ids))).astype(np.int32) * id_type.itemsize
-        content = np.fromiter(chain.from_iterable(ids), id_type)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+        ids = shared.value.ids_of(word.decode(errors="replace") for word in as_bytes(words))
+        return pa.array([struct.pack(f"<{len(some)}{id_type.char}", *some) for some in ids])
 
     def in_order(words: Words) -> Columns:
         _, starts, content = words.distinct.take(words.slots).buffers()
@@ -102,8 +102,7 @@ def encode(docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES) -> Dat
         ids = np.frombuffer(content, id_type, offsets[-1])
         return {"ids": as_lists(ids.astype(np.int32), offsets)}
 
-    table = blocks.distinct_words().withColumn("value", packed_ids(F.make_valid_utf8("word")))
-    return blocks.join(table, in_order, "ids array<int>")
+    return blocks.translate(packed_ids, "binary", in_order, "ids array<int>")
 
 
 def decode(encoded: DataFrame, bpe: WordBpe) -> DataFrame:

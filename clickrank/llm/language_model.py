@@ -90,9 +90,10 @@ class LanguageModel:
         symbols, hmm, documents = self.symbols, self.hmm, self.tokens[END]
         unigram_mass = self.tokens.sum() + self.types.sum() + 1
         symbol_mass = _masses(self.tokens, self.types, symbols)
-        known = self.vocabulary.select(blocks.shard_of("word"), "word", "count")
+        known = self.vocabulary.withColumnRenamed("count", "value")
 
         def described(words: pa.Array, counts: pa.Array) -> pa.Array:
+            """Each word's count and symbol in one number."""
             return pa.array(counts.fill_null(0).to_numpy() * len(symbols) + symbols.of(words))
 
         def scores(words: Words) -> Columns:
@@ -113,7 +114,7 @@ class LanguageModel:
             }
 
         schema = "n_tokens long, n_known long, base_score double, score double"
-        return blocks.join(known.withColumnRenamed("count", "value"), scores, schema, described)
+        return blocks.join(known, described, scores, schema)
 
 
 def train_language_model(docs: DataFrame, training: HmmTraining = HmmTraining()) -> LanguageModel:

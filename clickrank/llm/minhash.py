@@ -9,7 +9,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from clickrank.llm.arrays import hash_strings, offsets_of, runs, split_words
 from clickrank.settings import SEED, check_positive
@@ -79,7 +78,7 @@ class MinHash:
 
         A text with too few words is a single shingle, and one without words has none.
         """
-        words = split_words(pc.ascii_lower(texts))
+        words = split_words(texts, lower=True)
         weights, sets = self._odd_numbers[2], []
         word_hashes = hash_strings(words.distinct).view(np.uint64)[words.slots]
         for hashed in runs(word_hashes, words.offsets):

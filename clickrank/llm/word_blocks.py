@@ -12,18 +12,28 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import total
-from clickrank.llm.arrays import Words, as_lists, hash_strings, offsets_of, rebatched, split_words
+from clickrank.llm.arrays import (
+    Words,
+    as_lists,
+    hash_strings,
+    offsets_of,
+    rebatched,
+    release_memory,
+    runs,
+    split_words,
+)
 from clickrank.llm.corpus import texts
 from clickrank.llm.workers import ship_package
 from clickrank.operators.skew import shuffle_partitions
@@ -33,11 +43,13 @@ BLOCK_BYTES = 32 << 20
 
 # Spark's default limit on the buckets of a table.
 _MAX_BUCKETS = 100_000
+_STEPS_PER_BLOCK = 6
 
 _BLOCK = """
     doc_ids array<long>, offsets array<long>, positions binary,
     shards array<struct<shard: long, words: string, counts: array<long>>>
 """
+_ANSWERS = "block long, shard long, values array<{}>"
 
 Columns = Mapping[str, pa.Array | np.ndarray]
 
@@ -62,9 +74,14 @@ class WordBlocks:
         shards = 2 * max(shuffle_partitions(rows), math.ceil(size / block_bytes))
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rebatched(batches, "text", block_bytes):
-                words = split_words(pc.ascii_lower(batch["text"]) if lower else batch["text"])
-                yield _block(batch["doc_id"], words, shards)
+            steps = (
+                (step["doc_id"], split_words(step["text"], lower))
+                for step in rebatched(batches, "text", math.ceil(block_bytes / _STEPS_PER_BLOCK))
+            )
+            while some := list(islice(steps, _STEPS_PER_BLOCK)):
+                doc_ids, parts = zip(*some)
+                yield _block(pa.concat_arrays(doc_ids), _united(parts), shards)
+            release_memory()
 
         blocks = rows.mapInArrow(split, _BLOCK).withColumn("block", F.monotonically_increasing_id())
         return cls(_stored_in_buckets(blocks, min(shards, _MAX_BUCKETS), "block"), shards)
@@ -75,76 +92,118 @@ class WordBlocks:
         rows = self._lists("counts").select("shard", F.inline(entries))
         return rows.groupBy("shard", "word").agg(F.sum("count").alias("count"))
 
-    def distinct_words(self) -> DataFrame:
-        """Each distinct `word` with its `shard`. `join` reuses the shuffle behind it."""
-        words = F.explode(F.split("words", " ")).alias("word")
-        return self._lists("block").where("block >= 0").select("shard", words).distinct()
-
-    def shard_of(self, word: str) -> Column:
-        """The `shard` of a word from elsewhere."""
-        return F.pmod(F.xxhash64(word), F.lit(self.shards)).alias("shard")
-
     def map(self, compute: Callable[[Words], Columns], schema: str) -> DataFrame:
-        """One row per document: `doc_id` and the columns that `compute` makes of each block."""
+        """One row per document: `doc_id` and the columns that `compute` makes of their words."""
 
         def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in batch.to_struct_array():
                     distinct = _listed(block["shards"].values.field("words")).flatten()
-                    words = Words(distinct, *_positions(block))
-                    yield pa.record_batch({"doc_id": block["doc_ids"].values, **compute(words)})
+                    yield from _by_document(block, distinct, compute)
 
         return self.blocks.mapInArrow(each_block, f"doc_id long, {schema}")
 
+    def translate(
+        self,
+        values_of: Callable[[pa.Array], pa.Array],
+        kind: str,
+        compute: Callable[[Words], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Like `map`, but with each word replaced by a value of the type `kind`.
+
+        Each shard makes its part of the table of distinct words, so `values_of` gets every word of
+        the corpus exactly once.
+        """
+
+        def answer(lists: pa.Table) -> pa.Table:
+            words = _listed(lists["words"].combine_chunks())
+            table = words.flatten().dictionary_encode()
+            return _answers(lists, words, values_of(table.dictionary).take(table.indices))
+
+        answers = self._lists("block").groupBy("shard").applyInArrow(answer, _ANSWERS.format(kind))
+        return self._put_back(answers, compute, schema)
+
     def join(
         self,
         table: DataFrame,
+        amend: Callable[[pa.Array, pa.Array], pa.Array],
         compute: Callable[[Words], Columns],
         schema: str,
-        amend: Callable[[pa.Array, pa.Array], pa.Array] = lambda words, values: values,
     ) -> DataFrame:
-        """Like `map`, but with each word replaced by its `value` in `table`.
+        """Like `map`, but with each word replaced by `amend(word, value)`.
 
-        `table` has one row per `shard` and `word`. Words that it lacks get null, unless
-        `amend(words, values)` fills them in.
+        `table` has one row per `word` and `value`. The value of a word that it lacks is null.
         """
 
-        def look_up(entries: pa.Table, lists: pa.Table) -> pa.Table:
+        def answer(entries: pa.Table, lists: pa.Table) -> pa.Table:
             words = _listed(lists["words"].combine_chunks())
             found = entries["value"].take(pc.index_in(words.flatten(), entries["word"]))
-            values = as_lists(amend(words.flatten(), found.combine_chunks()), words.offsets)
-            return pa.table({"block": lists["block"], "shard": lists["shard"], "values": values})
+            return _answers(lists, words, amend(words.flatten(), found.combine_chunks()))
 
-        def put_back(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-            block = blocks.to_struct_array()[0]
-            values = answers.sort_by("shard")["values"].combine_chunks().flatten()
-            columns = compute(Words(values, *_positions(block)))
-            return pa.table({"doc_id": block["doc_ids"].values, **columns})
-
-        kind = table.schema["value"].dataType.simpleString()
-        entries = table.select(F.col("shard").alias("in_shard"), "word", "value")
+        shard = F.pmod(F.xxhash64("word"), F.lit(self.shards)).alias("shard")
         answers = (
-            entries.groupBy("in_shard")
-            .cogroup(self._lists("block").where("block >= 0").groupBy("shard"))
-            .applyInArrow(look_up, f"block long, shard long, values array<{kind}>")
+            table.select(shard, "word", "value")
+            .groupBy("shard")
+            .cogroup(self._lists("block").groupBy("shard"))
+            .applyInArrow(answer, _ANSWERS.format(dict(table.dtypes)["value"]))
         )
+        return self._put_back(answers, compute, schema)
+
+    def _lists(self, column: str) -> DataFrame:
+        """The blocks' word lists, brought together by shard."""
+        lists = self.blocks.select("block", F.inline("shards")).select("shard", "words", column)
+        return lists.repartition(shuffle_partitions(lists), "shard")
+
+    def _put_back(
+        self, answers: DataFrame, compute: Callable[[Words], Columns], schema: str
+    ) -> DataFrame:
+        """Join the values of the word lists back to the blocks, and there to the positions."""
+
+        def each_block(blocks: pa.Table, lists: pa.Table) -> pa.Table:
+            values = lists.sort_by("shard")["values"].combine_chunks().flatten()
+            return pa.Table.from_batches(_by_document(blocks.to_struct_array()[0], values, compute))
+
         return (
             self.blocks.drop("shards")
             .groupBy("block")
             .cogroup(answers.groupBy("block"))
-            .applyInArrow(put_back, f"doc_id long, {schema}")
+            .applyInArrow(each_block, f"doc_id long, {schema}")
         )
 
-    def _lists(self, column: str) -> DataFrame:
-        """The blocks' word lists, brought together by shard."""
-        lists = self.blocks.select("block", F.inline("shards")).select("shard", "words", column)
-        return lists.repartition(shuffle_partitions(lists), "shard")
+
+def _answers(lists: pa.Table, words: pa.ListArray, values: pa.Array) -> pa.Table:
+    return lists.select(["block", "shard"]).append_column("values", as_lists(values, words.offsets))
+
+
+def _by_document(
+    block: pa.StructScalar, values: pa.Array, compute: Callable[[Words], Columns]
+) -> Iterator[pa.RecordBatch]:
+    """Run `compute` over a block in a few steps, which keeps its working arrays small."""
+    slots, offsets = _positions(block)
+    shares = np.arange(_STEPS_PER_BLOCK) * offsets[-1] // _STEPS_PER_BLOCK
+    for first, stop in pairwise(np.unique([*np.searchsorted(offsets, shares), len(offsets) - 1])):
+        ends = offsets[first : stop + 1]
+        columns = compute(Words(values, slots[ends[0] : ends[-1]], ends - ends[0]))
+        yield pa.record_batch({"doc_id": block["doc_ids"].values[first:stop], **columns})
+    release_memory()
+
+
+def _united(parts: Sequence[Words]) -> Words:
+    """Several batches of texts as one, with a common list of words."""
+    words = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+    new_slots = runs(words.indices.to_numpy(), offsets_of([len(part.distinct) for part in parts]))
+    slots = np.concatenate([new[part.slots] for new, part in zip(new_slots, parts)])
+    lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Words(words.dictionary, slots, offsets_of(lengths))
 
 
 def _block(doc_ids: pa.Array, words: Words, shards: int) -> pa.RecordBatch:
     """One row for a batch of documents, with its words listed shard by shard."""
     shard = hash_strings(words.distinct) % shards
-    order = np.argsort(shard, kind="stable")
+    # Lists in alphabetical order compress better, and so do the values that come back for them.
+    alphabetical = pc.array_sort_indices(words.distinct).to_numpy().astype(np.int32)
+    order = alphabetical[np.argsort(shard[alphabetical], kind="stable")]
     counts = np.bincount(words.slots, minlength=len(order))[order]
     present, sizes = np.unique(shard, return_counts=True)
     lists = {
@@ -169,8 +228,8 @@ def _positions(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     """A block's slots and offsets.
 
     Positions are stored as the frequency ranks of their words, after the frequencies themselves and
-    with all first bytes before all second ones. Most ranks are small, so that compresses to about
-    a byte and a half per word.
+    with all first bytes before all second ones. Most ranks are small, so that compresses to under
+    two bytes per word.
     """
     offsets = block["offsets"].values.to_numpy()
     planes = np.frombuffer(zstandard.decompress(block["positions"].as_buffer()), np.uint8)
