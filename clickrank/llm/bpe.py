@@ -7,6 +7,7 @@ its positions. Decoding joins ids to the table of their pieces.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ _WHITE_SPACE_PROBE = " It's  a\tprobe,\n\n1 2\r\n"
 
 @lru_cache(maxsize=1)
 def _parsed(definition: str) -> Tokenizer:
+    # Spark runs a task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -9,8 +9,8 @@ way that genomes are (Karlin and Altschul, PNAS 1990):
 2. A linear scan finds all maximal-scoring segments.
 3. In clean text, the number of segments that score s or more is about K * words * exp(-lambda * s),
    which makes the best one follow Gumbel's extreme-value law. K and lambda are fitted on the clean
-   labelled documents, and give each segment its E-value. Those below 1 are significant.
-4. Their summed -ln E is the document's evidence, which a logistic curve turns into a probability.
+   labelled documents, and give each segment its p-value. Significant ones are the passages.
+4. The sum of -ln p is the document's evidence, which a logistic curve turns into a probability.
 
 Steps 3 and 4 are fitted on scores that leave each document's own counts out.
 """
@@ -38,6 +38,8 @@ from clickrank.models.newton import Quadratic, minimize
 from clickrank.sources.schema import INTEGER, require
 from clickrank.sources.scratch import scratch_scope, stored
 
+SIGNIFICANCE = 0.05
+
 _BATCH_BYTES = 8 << 20
 _OUTER_PUNCTUATION = r"^[^\pL\pN]+|[^\pL\pN\pM]+$"
 _SEGMENT = pa.struct({"start": pa.int32(), "stop": pa.int32(), "score": pa.float64()})
@@ -60,8 +62,8 @@ class TokenScoring:
     """
 
     stem_lengths: tuple[int, ...] = (4, 5, 7)
-    prior_weight: float = 6.0
-    noise: float = 1.5
+    prior_weight: float = 3.0
+    noise: float = 2.0
     gap_cost: float = 0.02
     hash_bits: int = 22
 
@@ -120,14 +122,24 @@ class ChanceLaw(NamedTuple):
     density: float
     decay: float
 
+    def surprise(self, segment: Column) -> Column:
+        """-ln p, where p is the chance that a clean text of `n_words` has a segment as good."""
+        log_expected = F.log(self.density * F.col("n_words")) - self.decay * segment["score"]
+        # Far out in the tail, p equals the expected number, and computing it would underflow.
+        log_p = F.log(-F.expm1(-F.exp(log_expected)))
+        return -F.when(log_expected < -30, log_expected).otherwise(log_p)
+
+    def strength(self) -> Column:
+        """ln(1 + evidence) of a row's `segments`."""
+        return F.log1p(_sum(F.transform("segments", lambda segment: self.surprise(segment))))
+
     def passages(self) -> Column:
-        """The significant ones of a row's `segments`, each with its `surprise`, -ln E."""
+        """The significant ones of a row's `segments`, each with its `p_value`."""
 
         def rated(segment: Column) -> Column:
-            surprise = self.decay * segment["score"] - F.log(self.density * F.col("n_words"))
-            return segment.withField("surprise", surprise)
+            return segment.withField("p_value", F.exp(-self.surprise(segment)))
 
-        return F.filter(F.transform("segments", rated), lambda segment: segment["surprise"] > 0)
+        return F.filter(F.transform("segments", rated), lambda one: one["p_value"] < SIGNIFICANCE)
 
 
 @dataclass(frozen=True)
@@ -144,11 +156,11 @@ class ToxicityModel:
         """One row per input row: `doc_id`, `score` from 0 to 1, `predicted` and the `passages`.
 
         `predicted` is 1 from a score of 0.5. A passage covers the words [start, stop), counted from
-        0 between ASCII white space. A text without passages, such as an empty one, gets the lowest
-        score. Only the text is read.
+        0 between ASCII white space. A text without any suspect word, such as an empty one, gets the
+        lowest score. Only the text is read.
         """
         searched = _search(texts(docs), self.counts, self.scoring)
-        score = logistic(self.intercept + self.slope * _strength(F.col("passages")))
+        score = logistic(self.intercept + self.slope * self.chance.strength())
         predicted = (F.col("score") >= 0.5).cast("int")
         return (
             searched.withColumn("passages", self.chance.passages())
@@ -245,7 +257,7 @@ def _fit_curve(searched: DataFrame, chance: ChanceLaw) -> list[float]:
 
     The strength is a logarithm, so in hundredths it takes at most a few thousand values.
     """
-    hundredths = F.round(_strength(chance.passages()), 2)
+    hundredths = F.round(chance.strength(), 2)
     histogram = searched.groupBy(hundredths, "toxic").count().collect()
     assumed = [(*document, 1) for document in _ASSUMED_DOCUMENTS]
     strength, toxic, weight = np.array(sorted(map(tuple, [*histogram, *assumed]))).T
@@ -263,10 +275,6 @@ def _fit_curve(searched: DataFrame, chance: ChanceLaw) -> list[float]:
     return minimize(evaluate, [0.0, 1.0], lower=[-np.inf, 0.0]).point.tolist()
 
 
-def _strength(passages: Column) -> Column:
-    return F.log1p(_sum(passages["surprise"]))
-
-
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
