@@ -1,24 +1,14 @@
-"""Gradient-boosted models of a click, or of any other outcome of an impression.
-
-MLlib reads its training set once for every level of every tree, 150 times for the default model.
-But a tree sees only which of 32 quantile bins each feature falls in. So the log is binned up front,
-and rows that agree in all bins and in the label become one example with their summed weight. The
-loss stays the same, and five features give at most 2 * 32^5 examples however long the log is. The
-one difference is that such rows enter or miss a tree's subsample together.
-"""
+"""Gradient-boosted models of a click, or of any other outcome of an impression."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +24,14 @@ from clickrank.sources.scratch import pinned, shared_folder
 
 _VECTOR = "_feature_vector"
 _LABEL = "_label"
-_ROWS = "_rows"
 _PROBABILITY = "_probability"
 
-_BINS = 32
-_CELL_WIDTH = 0.001
-_EXACT = "decimal(18, 9)"
-
 # Training partitions: a few small ones for small logs, then as many large ones as it takes.
 _SMALL_PARTITIONS = 6
 _SMALL_PARTITION_ROWS = 20_000
 _LARGE_PARTITION_ROWS = 1_000_000
+# Rows that are equal in every value are dealt to the partitions in runs of this length.
+_RUN_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +75,7 @@ class ClickModel:
         require(rows, *self.features)
         score = F.when(all_finite(self.features), vector_to_array(_PROBABILITY)[1])
         scored = self.fitted.transform(rows).withColumn(name, score)
-        return scored.drop(*self.fitted.stages[0].getOutputCols(), _VECTOR, _PROBABILITY)
+        return scored.drop(_VECTOR, _PROBABILITY)
 
 
 def with_scores(rows: DataFrame, models: Mapping[str, ClickModel]) -> DataFrame:
@@ -125,17 +112,16 @@ def fit_click_models(
     weights = sorted({recipe.weight for recipe in recipes if recipe.weight})
     require(rows, *features, *weights, **{label: FLAG})
     usable = rows.where(unusable_reason(label, features).isNull())
-    histograms = _histograms(usable, features, label)
-    count, positives = (sum(histograms[features[0]][n].to_pylist()) for n in ("rows", "positives"))
+    count, positives = usable.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, count):
         raise NotEnoughData(
             f"training needs both true and false values of '{label}', "
             f"but {positives} of the {count} usable rows are true"
         )
 
-    borders = {feature: _bin_borders(histogram) for feature, histogram in histograms.items()}
-    examples = _merged_examples(usable, borders, weights, label, count)
-    return concurrently(rows.sparkSession, lambda recipe: _fit(examples, borders, recipe), recipes)
+    columns = dict.fromkeys([*features, *weights])
+    examples = _laid_out(usable.select(*columns, F.col(label).cast("int").alias(_LABEL)), count)
+    return concurrently(rows.sparkSession, lambda recipe: _fit(examples, recipe), recipes)
 
 
 def fit_click_model(
@@ -145,96 +131,48 @@ def fit_click_model(
     return fit_click_models(rows, [recipe], label)[0]
 
 
-def _histograms(rows: DataFrame, features: Sequence[str], label: str) -> dict[str, pa.Table]:
-    """Each feature's `rows` and `positives` in cells 0.1% wide, known by their `lowest` value.
+def _laid_out(examples: DataFrame, count: int) -> DataFrame:
+    """All `count` examples, partitioned and ordered by their values alone.
 
-    All doubles together fill only three million such cells, and a real feature a few thousand.
-    Unlike a sample or a sketch, the counts do not depend on the order of the rows.
+    MLlib subsamples per partition. With a fixed layout, the same rows and seed give the same model
+    whatever the cluster and the order of the input. Equal rows are counted and dealt out in runs,
+    so that they cannot swell one partition. Single precision decides the layout, because the last
+    bits of a mean depend on the order of its sum; the values themselves stay as they are.
     """
-    value = F.col("value")
-    cells = (
-        rows.select(label, F.posexplode(F.array(*features)).alias("feature", "value"))
-        .groupBy("feature", F.signum(value), F.rint(F.log(F.abs(value)) / _CELL_WIDTH))
-        .agg(
-            F.min(value).cast("double").alias("lowest"),
-            F.count("*").alias("rows"),
-            F.count_if(label).alias("positives"),
-        )
-        .toArrow()
-        .sort_by("lowest")
-    )
-    return {name: cells.filter(pc.field("feature") == n) for n, name in enumerate(features)}
-
-
-def _bin_borders(histogram: pa.Table) -> list[float]:
-    """Borders that cut a feature into at most `_BINS` bins of about equally many rows."""
-    cuts, rows_up_to = histogram["lowest"].to_numpy(), histogram["rows"].to_numpy().cumsum()
-    if len(cuts) > _BINS:
-        full = np.searchsorted(rows_up_to, rows_up_to[-1] * np.arange(1, _BINS) / _BINS)
-        cuts = cuts[np.unique([0, *np.minimum(full + 1, len(cuts) - 1)])]
-    # A bucketizer wants two bins even for a constant.
-    return [-math.inf, *(cuts[1:].tolist() or [0.0]), math.inf]
+    columns = examples.columns
+    small = min(_SMALL_PARTITIONS, math.ceil(count / _SMALL_PARTITION_ROWS))
+    partitions = max(small, math.ceil(count / _LARGE_PARTITION_ROWS))
+    layout = [*[F.col(name).cast("float") for name in columns], "_run"]
+    equal, run = F.col("_equal"), F.col("_run")
 
-
-def _bucketizer(borders: Mapping[str, list[float]], features: Iterable[str]) -> Bucketizer:
-    return Bucketizer(
-        splitsArray=[borders[feature] for feature in features],
-        inputCols=list(features),
-        outputCols=[f"_{feature}_bin" for feature in features],
-        handleInvalid="keep",
-    )
-
-
-def _merged_examples(
-    rows: DataFrame,
-    borders: Mapping[str, list[float]],
-    weights: Sequence[str],
-    label: str,
-    count: int,
-) -> DataFrame:
-    """One example per combination of bins and label, partitioned and ordered by those alone.
-
-    Subsampling draws per partition. With a fixed layout and exact sums, the same rows and seed give
-    the same model whatever the cluster and the order of the input.
-    """
-    bucketizer = _bucketizer(borders, borders)
-    bins = bucketizer.getOutputCols()
-    most = min(count, 2 * _BINS ** len(bins))
-    small = min(_SMALL_PARTITIONS, math.ceil(most / _SMALL_PARTITION_ROWS))
-    partitions = max(small, math.ceil(most / _LARGE_PARTITION_ROWS))
-    sums = [F.sum(F.col(name).cast(_EXACT)).cast("double").alias(name) for name in weights]
-    # The cast drops the metadata that would make the trees treat bins as unordered categories.
-    ordered_bins = [F.col(name).cast("byte") for name in bins]
-
-    shared_folder(rows.sparkSession)
+    shared_folder(examples.sparkSession)
     return (
-        bucketizer.transform(rows)
-        .groupBy(*ordered_bins, F.col(label).cast("int").alias(_LABEL))
-        .agg(F.count("*").alias(_ROWS), *sums)
-        .repartition(partitions, *bins)
-        .sortWithinPartitions(*bins, _LABEL)
+        examples.groupBy(*columns)
+        .agg(F.count("*").alias("_equal"))
+        .withColumn("_run", F.explode(F.sequence(F.lit(0), equal - 1, F.lit(_RUN_ROWS))))
+        .repartition(partitions, *layout)
+        .sortWithinPartitions(*layout, *columns)
+        .withColumn("_row", F.explode(F.sequence(run + 1, F.least(equal, run + _RUN_ROWS))))
+        .select(*columns)
         .checkpoint()
     )
 
 
-def _fit(examples: DataFrame, borders: Mapping[str, list[float]], recipe: Recipe) -> ClickModel:
-    bucketizer = _bucketizer(borders, recipe.features)
+def _fit(examples: DataFrame, recipe: Recipe) -> ClickModel:
     assembler = VectorAssembler(
-        inputCols=bucketizer.getOutputCols(), outputCol=_VECTOR, handleInvalid="keep"
+        inputCols=list(recipe.features), outputCol=_VECTOR, handleInvalid="keep"
     )
     classifier = GBTClassifier(
         featuresCol=_VECTOR,
         labelCol=_LABEL,
-        weightCol=recipe.weight or _ROWS,
-        maxBins=_BINS,
+        weightCol=recipe.weight or "",
         maxIter=recipe.boosting.trees,
         maxDepth=recipe.boosting.depth,
         subsamplingRate=recipe.boosting.subsampling,
         seed=recipe.boosting.seed,
     )
     classifier.setProbabilityCol(_PROBABILITY).setRawPredictionCol("").setPredictionCol("")
-    trees = classifier.fit(assembler.transform(examples))
-    return ClickModel(PipelineModel([bucketizer, assembler, trees]))
+    return ClickModel(PipelineModel([assembler, classifier.fit(assembler.transform(examples))]))
 
 
 def fit_report(

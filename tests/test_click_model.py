@@ -2,10 +2,10 @@
 
 import math
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clickrank import (
@@ -50,26 +50,37 @@ def test_training_needs_both_outcomes(spark, labels):
         fit_click_model(log_of(spark, rows), Recipe(None, ["price"]))
 
 
-def test_merging_equal_rows_gives_the_model_that_the_rows_themselves_give(spark):
-    rows = spark.range(60_000).selectExpr(
-        "id % 5 * 1.5D AS a",
-        "int(id % 97 = 0) AS b",
-        "pmod(xxhash64(id), 12) < id % 5 + 6 * int(id % 97 = 0) AS clicked",
+def test_mllib_gets_one_example_per_usable_row_in_even_partitions(spark):
+    rows = spark.range(70_000).selectExpr(
+        "if(id % 7 = 0, null, least(id, 500) * 1D) AS a", "id % 5 = 0 AS clicked"
     )
-    rows = rows.withColumn("weight", F.when(rows.clicked, rows.a + 1).otherwise(1.0))
-    plain = Recipe(None, ["a", "b"], Boosting(trees=2, depth=2, subsampling=1.0))
-    recipes = [plain, replace(plain, weight="weight")]
-    examples = pack_examples(rows, features=["a", "b"])
-
-    means = []
-    for recipe, merged in zip(recipes, fit_click_models(rows, recipes)):
-        direct = GBTClassifier(maxIter=2, maxDepth=2, weightCol=recipe.weight or "").fit(examples)
-        scored = direct.transform(merged.score(examples))
-        gap = F.abs(F.col("score") - vector_to_array("probability")[1])
-        largest_gap, mean = scored.agg(F.max(gap), F.avg("score")).first()
-        assert largest_gap < 1e-9
-        means.append(mean)
-    assert means[1] > 1.3 * means[0]
+    with mock.patch.object(GBTClassifier, "fit") as fit:
+        fit_click_model(rows, Recipe(None, ["a"]))
+    (examples,) = fit.call_args.args
+    labelled = examples.select("a", (F.col("_label") == 1).alias("clicked"))
+    assert_same_rows(labelled.toArrow(), rows.dropna().toArrow())
+    sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) < 2 * min(sizes)
+
+
+def test_subsampled_trees_recover_the_rates_of_a_feature_with_four_values(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id % 4 * 1D AS a", "id div 4 % 100 < 10 + 5 * (id % 4) AS clicked"
+    )
+    rows = rows.withColumn("weight", F.when(rows.clicked, 2.0).otherwise(1.0))
+    plain = Recipe(None, ["a"], Boosting(trees=30, depth=2, subsampling=0.8))
+    models = fit_click_models(rows, [plain, replace(plain, weight="weight")])
+    levels = rows.select("a").distinct()
+    scores, weighted = (values(model.score(levels), "score", by="a") for model in models)
+    assert scores == sorted(scores) == pytest.approx([0.1, 0.15, 0.2, 0.25], abs=0.03)
+    assert weighted == pytest.approx([2 / 11, 6 / 23, 1 / 3, 2 / 5], abs=0.03)
+
+
+def test_a_small_spread_around_a_large_value_is_learned(spark):
+    rows = spark.range(2_000).selectExpr("1e6 + id % 200 AS a", "id % 200 >= 100 AS clicked")
+    scored = fit_click_model(rows, Recipe(None, ["a"], Boosting(trees=2, depth=2))).score(rows)
+    skipped, clicked = values(scored.groupBy("clicked").avg("score"), "avg(score)", by="clicked")
+    assert skipped < 0.15 and clicked > 0.85
 
 
 def test_scoring_adds_one_column_and_is_null_for_unusable_features(prepared, model):
