@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickrank.functions.numeric import floor_div
+from clickrank.settings import DAY
+
+DAY_SLOTS = 1_024
+
 
 def traffic() -> Column:
     """'explore' for randomized pages, 'ranked' for the rest and where the flag was lost."""
@@ -32,3 +38,20 @@ def outcome_counts() -> list[Column]:
         F.count_if("clicked").alias("clicks"),
         F.count_if("booked").alias("bookings"),
     ]
+
+
+def day_slot(seconds: Column | str) -> Column:
+    """The day of a time, to file rows by; 0 for null.
+
+    Days wrap around after `DAY_SLOTS`, so that even wild times make few partitions.
+    """
+    day = F.coalesce(floor_div(seconds, DAY), F.lit(0))
+    return F.pmod(day, F.lit(DAY_SLOTS)).cast("int").alias("day_slot")
+
+
+def day_slots_within(seconds: str, span: int) -> Column:
+    """One row for each `day_slot` that times up to `span` seconds later, or earlier, can have."""
+    days = min(math.ceil(abs(span) / DAY), DAY_SLOTS - 1)
+    gaps = F.sequence(F.lit(0), F.lit(days if span > 0 else -days))
+    slots = F.transform(gaps, lambda gap: F.pmod(day_slot(seconds) + gap, F.lit(DAY_SLOTS)))
+    return F.explode(slots).alias("day_slot")

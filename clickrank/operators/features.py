@@ -58,10 +58,12 @@ def with_features(log: DataFrame, rates: DataFrame, priors: Priors = PRIORS) ->
         # their true size, and spares the log a shuffle for each that is small enough to broadcast.
         rates, history = stored(project(rates, "item_id", *ITEM_FEATURES)), stored(history)
 
-    featured = with_price_features(log, hot_searches)
-    featured = with_item_rates(featured, rates, priors, hot_items)
+    featured = with_item_rates(log, rates, priors, hot_items)
     featured = salted_join(featured, history, hot_moments).fillna({"user_prior_ctr": prior.mean})
-    return featured.select(*log.columns, *FEATURES)
+    if hot_searches:
+        featured = stored(featured)
+    # The search windows come last, so that the rows leave grouped by search, as ranking needs them.
+    return with_price_features(featured, hot_searches).select(*log.columns, *FEATURES)
 
 
 def feature_table(
@@ -84,12 +86,18 @@ def serving_features(
     `rates` comes from `item_rates` and `activity` from `user_activity`. A candidate whose search
     is unknown gets the user prior.
     """
-    require(candidates, *RESULT_KEY, "price")
     require(searches, "search_id", "user_id", ts=TIME)
-    prior = priors.user_prior_ctr
     asked = searches.select("search_id", *MOMENT).dropDuplicates(["search_id"])
-    users = with_history_as_of(asked, activity, prior).select("search_id", "user_prior_ctr")
+    users = with_history_as_of(asked, activity, priors.user_prior_ctr)
+    return pool_features(candidates, users, rates, priors)
+
 
+def pool_features(
+    candidates: DataFrame, searches: DataFrame, rates: DataFrame, priors: Priors = PRIORS
+) -> Pages:
+    """`serving_features` for distinct searches that have their `user_prior_ctr` already."""
+    require(candidates, *RESULT_KEY, "price")
+    users, prior = project(searches, "search_id", "user_prior_ctr"), priors.user_prior_ctr
     hot_items, hot_searches = scan_hot_keys(candidates, ["item_id"], ["search_id"])
     rated = with_item_rates(candidates.select(*RESULT_KEY, "price"), rates, priors, hot_items)
     pools = Pages.of(rated, hot=hot_searches).apply(with_price_features).join(users)

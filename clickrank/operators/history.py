@@ -85,6 +85,34 @@ def with_history_as_of(
     return salted_join(rows.drop(*defaults), history, hot_moments).fillna(defaults)
 
 
+def history_through(log: DataFrame, prior: Prior = PRIORS.user_prior_ctr) -> DataFrame:
+    """Each user's `next_prior_ctr` at each `ts`: the feature from then until their next moment."""
+    hot_users = find_hot_keys(log.where(has_moment()), "user_id")
+    totals = {f"earlier_{count}": running_sum(count) for count in ("clicks", "impressions")}
+    history = with_totals_before(user_activity(log), hot_users, ["ts"], totals)
+    through = [F.col(count) + F.col(f"earlier_{count}") for count in ("clicks", "impressions")]
+    return history.select(*MOMENT, smoothed_rate(*through, prior).alias("next_prior_ctr"))
+
+
+def with_latest_history(
+    rows: DataFrame, history: DataFrame, prior: Prior = PRIORS.user_prior_ctr
+) -> DataFrame:
+    """Add `user_prior_ctr` from each row's last strictly earlier moment in `history`.
+
+    `history` is any part of `history_through` that holds those moments, so nothing is summed again.
+    """
+    require(rows, "user_id", ts=TIME)
+    moments = history.unionByName(rows.select(*MOMENT), allowMissingColumns=True)
+    hot_users, hot_moments = scan_hot_keys(moments, ["user_id"], MOMENT)
+    rate = F.max("next_prior_ctr")
+    timeline = moments.where(has_moment()).groupBy(*MOMENT)
+    known = timeline.agg(F.when(rate.isNotNull(), record(ts=F.col("ts"), rate=rate)).alias("known"))
+    latest = with_totals_before(known, hot_users, ["ts"], {"latest": running_max("known")})
+    found = latest.select(*MOMENT, F.col("latest.rate").alias("user_prior_ctr"))
+    joined = salted_join(rows.drop("user_prior_ctr"), found, hot_moments)
+    return joined.fillna({"user_prior_ctr": prior.mean})
+
+
 def recent_user_ctr(
     log: DataFrame, spans: Mapping[str, int] = RECENT_SPANS, prior: Prior = PRIORS.user_prior_ctr
 ) -> DataFrame:

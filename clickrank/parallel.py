@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,5 +24,9 @@ def concurrently(
     A fit is a long chain of short jobs with idle gaps in between, which other fits can fill.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Each thread gets the caller's context, and with it the caller's scratch scope.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.functions.reshape import record
-from clickrank.models.click_model import with_scores
+from clickrank.models.click_model import ClickModel, with_scores
 from clickrank.operators.features import require_feature_inputs
 from clickrank.operators.item_rates import item_rates, with_item_rates
 from clickrank.operators.metrics import compare_orderings
@@ -19,11 +20,13 @@ from clickrank.operators.pages import RESULT_KEY, Pages, Results
 from clickrank.operators.propensity import position_propensity
 from clickrank.operators.skew import scan_hot_keys
 from clickrank.operators.split import held_out_days, training_days
+from clickrank.parallel import concurrently
 from clickrank.plans.preparation import prepare
-from clickrank.plans.training import fit_both_models
+from clickrank.plans.training import fit_both_models, load_both_models
 from clickrank.settings import DEFAULTS, Settings
+from clickrank.sources import files
 from clickrank.sources.schema import require
-from clickrank.sources.tables import VersionedTable
+from clickrank.sources.scratch import releases_scratch, stored
 
 # The score columns that an experiment compares, and what its result calls them.
 ORDERINGS = {
@@ -42,7 +45,8 @@ RESULT_SCHEMA = """
     propensities array<struct<position: bigint, impressions: bigint, propensity: double>>,
     metrics array<struct<
         ordering: string, ndcg_at_10: double, mrr: double,
-        ndcg_searches: bigint, mrr_searches: bigint>>
+        ndcg_searches: bigint, mrr_searches: bigint>>,
+    models string
 """
 
 
@@ -55,15 +59,19 @@ class ExperimentResult:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> ExperimentResult:
         """The result of the latest run that wrote to `path`."""
-        stored = VersionedTable(spark, path, file_format="json").live_folders()
-        if not stored:
+        if files.first_file(spark, f"{path}/result") is None:
             raise FileNotFoundError(f"no experiment has been written to {path}")
-        return cls(spark.read.json(stored, RESULT_SCHEMA, mode="FAILFAST"))
+        return cls(spark.read.json(f"{path}/result", RESULT_SCHEMA, mode="FAILFAST"))
 
     def to_dict(self) -> dict:
         """The document as plain Python values."""
         return self.document.first().asDict(recursive=True)
 
+    def models(self) -> dict[str, ClickModel]:
+        """The run's models by the name of their score column; none for a baseline run."""
+        folder = self.document.first().models
+        return load_both_models(folder) if folder else {}
+
     def propensities(self) -> DataFrame:
         """The estimated curve."""
         return self.document.select(F.inline("propensities"))
@@ -102,19 +110,24 @@ class ExperimentResult:
         return self.document.select(F.inline(sections))
 
 
+@releases_scratch
 def run_experiment(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> ExperimentResult:
     """Train both click models and compare them with the live ranker and with item popularity.
 
     Everything is fitted on the training days and rated against the grades of the held-out days.
-    The result replaces that of any earlier run at `output`.
+    The JSON in `result` under `output` replaces that of any earlier run. Each run stores its models
+    in a new folder under `models`, which its result names.
     """
     require_feature_inputs(log, "is_explore", "position", "prod_score", "grade")
     prepared = prepare(log, settings, ["prod_score", "grade"])
     models = fit_both_models(prepared)
     held_out = Pages.of(prepared.held_out()).map(lambda rows: with_scores(rows, models))
-    return _store(prepared.rows, prepared.curve, held_out, ORDERINGS, settings, output)
+    folder = f"{output}/models/{uuid.uuid4().hex}"
+    concurrently(log.sparkSession, lambda name: models[name].save(f"{folder}/{name}"), models)
+    return _store(prepared.rows, prepared.curve, held_out, ORDERINGS, settings, output, folder)
 
 
+@releases_scratch
 def run_baselines(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> ExperimentResult:
     """The experiment without its models: only `prod_score` against `item_ctr`."""
     require(log, "is_explore", "position", "prod_score", "grade")
@@ -139,6 +152,7 @@ def _store(
     orderings: Mapping[str, str],
     settings: Settings,
     output: str,
+    models: str | None = None,
 ) -> ExperimentResult:
     def as_list(rows: DataFrame) -> Column:
         return rows.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
@@ -153,6 +167,8 @@ def _store(
         "counts",
         as_list(curve.select("position", "impressions", "propensity")).alias("propensities"),
         as_list(metrics).alias("metrics"),
+        F.lit(models).cast("string").alias("models"),
     )
-    VersionedTable(log.sparkSession, output, file_format="json").replace(document)
+    # Computed first, so that a run that fails leaves the earlier result in place.
+    stored(document).write.json(f"{output}/result", "overwrite")
     return ExperimentResult.read(log.sparkSession, output)

@@ -5,33 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.numeric import SMALLEST_BIGINT
+from clickrank.functions.log_fields import day_slot, day_slots_within
 from clickrank.operators.feedback import ATTRIBUTION_SECONDS, attribute, outcome_events
 from clickrank.operators.pages import RESULT_KEY
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import scratch_scope, stored
-from clickrank.sources.tables import VersionedTable
+from clickrank.sources.tables import Table
 
 
 class LabelledLog:
-    """Three tables under one folder.
+    """Four tables under one folder, which end up the same in whatever order their rows arrive.
 
     `log` holds each impression once, by day, with the number of `events` merged into it. `applied`
     lists those events, which is how a redelivered one is recognized. `unmatched` holds the clicks
-    and bookings that applied to nothing when they came.
+    and bookings that apply to no impression so far. Since a `ts` can lie outside its `day`,
+    `calendar` says which days of the log have impressions from which days by `ts`.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: int = ATTRIBUTION_SECONDS) -> None:
-        self.window = window
-        self.log = VersionedTable(spark, f"{path}/log", "day")
-        self.applied = VersionedTable(spark, f"{path}/applied", "day")
-        self.unmatched = VersionedTable(spark, f"{path}/unmatched")
+        self.spark, self.window = spark, window
+        self.log = Table(spark, f"{path}/log", ["day"])
+        self.applied = Table(spark, f"{path}/applied", ["day"])
+        self.unmatched = Table(spark, f"{path}/unmatched", ["day_slot"])
+        self.calendar = Table(spark, f"{path}/calendar")
 
     def add_impressions(self, impressions: DataFrame) -> None:
-        """Store the impressions that are new. Those that are there keep their merged labels."""
+        """Store the impressions that are new, and apply the events that were waiting for them.
+
+        Those that are there keep their merged labels.
+        """
         require(impressions, *RESULT_KEY, "day", "ts", "clicked", "booked")
-        new = self.log.unseen(impressions, RESULT_KEY)
-        self.log.append(new.withColumn("events", F.lit(0).cast("long")))
+        self._recover()
+        timed = impressions.dropna(subset="ts")
+        self.calendar.insert(timed.select("day", day_slot("ts")), ["day", "day_slot"])
+        self.log.insert(impressions.withColumn("events", F.lit(0).cast("long")), RESULT_KEY)
+        if self.unmatched.exists():
+            asked = timed.select("search_id", day_slots_within("ts", self.window))
+            with scratch_scope(self.spark):
+                self._retry(stored(self.unmatched.near(asked, "search_id")))
 
     def merge(self, events: DataFrame) -> None:
         """Apply a delivery of events, rewriting only the days that they change.
@@ -39,29 +50,43 @@ class LabelledLog:
         Any event makes its impression clicked, and a booking makes it booked. Deliveries may
         overlap, come in any order, and be run again after a stop.
         """
-        with scratch_scope(events.sparkSession):
+        self._recover()
+        with scratch_scope(self.spark):
             delivery = stored(outcome_events(events).dropDuplicates(["event_id"]))
-            matched = stored(self._match(delivery))
-            strays = delivery.join(matched, "event_id", "left_anti")
-            self.unmatched.append(self.unmatched.unseen(strays, ["event_id"]))
-
-            new = stored(self.applied.unseen(matched, ["event_id"]))
-            days = self.applied.partitions_of(new)
-            if days:
-                # The log goes first and gets absolute counts. If the job stops between the two
-                # commits, the events are still new next time and lead to the same rows.
-                known = self.applied.read_like(new, days).unionByName(new)
-                self.log.replace(_relabel(self.log.read(days), known), days)
-                self.applied.append(new)
+            if self.log.exists():
+                delivery = stored(delivery.join(self._apply(delivery), "event_id", "left_anti"))
+            self.unmatched.insert(delivery.withColumn("day_slot", day_slot("ts")), ["event_id"])
+
+    def _recover(self) -> None:
+        self.log.finish_merge()
+        self.unmatched.finish_merge()
+
+    def _retry(self, waiting: DataFrame) -> None:
+        """Apply those of the waiting events that match by now, and take them off the list."""
+        matched = self._apply(waiting)
+        slots = self.unmatched.partitions_of(waiting.join(matched, "event_id", "left_semi"))
+        if slots:
+            rest = self.unmatched.read(slots).join(matched, "event_id", "left_anti")
+            self.unmatched.merge(lambda: (rest, slots))
+
+    def _apply(self, events: DataFrame) -> DataFrame:
+        """Merge the events that match an impression into the log, and return those."""
+        matched = stored(self._match(events))
+        new = stored(self.applied.unseen(matched, ["event_id"]))
+        days = self.applied.partitions_of(new)
+        if days:
+            # The log goes first and gets absolute counts. If the job stops between the two writes,
+            # the events are still new next time and lead to the same rows.
+            known = self.applied.read(days, new).unionByName(new)
+            self.log.merge(lambda: (_relabel(self.log.read(days), known), days))
+            self.applied.append(new)
+        return matched
 
     def _match(self, events: DataFrame) -> DataFrame:
-        """The events that apply, with their impression's day."""
-        # The time range lets the scan skip the parts of the log that no event can reach.
-        first, last = events.agg(F.min("ts"), F.max("ts")).first()
-        impressions = self.log.read().select(*RESULT_KEY, "day", "ts")
-        if first is not None:
-            earliest = max(first - self.window, SMALLEST_BIGINT)
-            impressions = impressions.where(F.col("ts").between(earliest, last))
+        """The events that apply, with their impression's day. Only days within reach are read."""
+        reach = events.dropna(subset="ts").select(day_slots_within("ts", -self.window)).distinct()
+        days = self.log.partitions_of(self.calendar.read().join(reach, "day_slot"))
+        impressions = self.log.read(days).select(*RESULT_KEY, "day", "ts")
         keys = events.select("event_id", *RESULT_KEY, "kind", "ts")
         return attribute(keys, impressions, self.window).drop("ts", "delay_seconds")
 

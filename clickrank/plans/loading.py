@@ -1,7 +1,7 @@
 """Jobs that land raw logs as clean tables partitioned by day.
 
 Each keeps two tables under `output`: the `log`, and a `quarantine` that says why the other rows
-were turned away. Read them with `read_table`.
+were turned away.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from clickrank.operators.app_log import flatten_pages
 from clickrank.operators.pages import RESULT_KEY
 from clickrank.settings import DAY, LOG_ORIGIN, TOP_GRADE
 from clickrank.sources.schema import map_roles, require
-from clickrank.sources.scratch import stored
-from clickrank.sources.tables import VersionedTable
+from clickrank.sources.scratch import scratch_scope, stored
+from clickrank.sources.tables import Table
 
 # The roles of an imported app log's text keys, for `read_table`.
 APP_LOG_ROLES = {"search_id": "search_key", "item_id": "item_key", "user_id": "user_key"}
@@ -51,8 +51,8 @@ def load_impressions(raw: DataFrame, output: str) -> Loaded:
     The days that `raw` covers are replaced in both tables, and other days are left alone.
     """
     require(raw, *RESULT_KEY, "day", "ts", "position", "price", "clicked", "booked", "grade")
-    log = VersionedTable(raw.sparkSession, f"{output}/log", "day")
-    quarantine = VersionedTable(raw.sparkSession, f"{output}/quarantine", "day")
+    log = Table(raw.sparkSession, f"{output}/log", ["day"])
+    quarantine = Table(raw.sparkSession, f"{output}/quarantine", ["day"])
     days = log.partitions_of(raw)
 
     def once(rows: DataFrame) -> DataFrame:
@@ -63,9 +63,11 @@ def load_impressions(raw: DataFrame, output: str) -> Loaded:
 
     # Copies share their fault, so sorting rows out first means that each is shuffled only once.
     fault = impression_fault()
-    quarantine.replace(once(raw.where(fault.isNotNull())).withColumn("reason", fault), days)
-    log.replace(once(raw.where(fault.isNull())), days)
-    return Loaded(log.read(), quarantine.read())
+    accepted = once(raw.where(fault.isNull()))
+    rejected = once(raw.where(fault.isNotNull())).withColumn("reason", fault)
+    quarantine.overwrite(rejected, days)
+    log.overwrite(accepted, days)
+    return Loaded(log.read(like=accepted), quarantine.read(like=rejected))
 
 
 def load_report(loaded: Loaded) -> DataFrame:
@@ -93,9 +95,11 @@ def import_app_log(
 
     `roles` maps the columns that `flatten_pages` reads to the source's own names.
     """
-    entries = stored(flatten_pages(map_roles(uploads, roles or {}), origin))
-    log = VersionedTable(uploads.sparkSession, f"{output}/log", "day")
-    quarantine = VersionedTable(uploads.sparkSession, f"{output}/quarantine")
-    quarantine.replace(entries.where(F.col("reason").isNotNull()))
-    log.replace(entries.where(F.col("reason").isNull()).drop("reason"))
-    return Loaded(log.read(), quarantine.read())
+    spark = uploads.sparkSession
+    log, quarantine = Table(spark, f"{output}/log", ["day"]), Table(spark, f"{output}/quarantine")
+    with scratch_scope(spark):
+        entries = stored(flatten_pages(map_roles(uploads, roles or {}), origin))
+        accepted = entries.where(F.col("reason").isNull()).drop("reason")
+        quarantine.overwrite(entries.where(F.col("reason").isNotNull()))
+        log.overwrite(accepted)
+    return Loaded(log.read(like=accepted), quarantine.read())

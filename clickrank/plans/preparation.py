@@ -25,7 +25,7 @@ from clickrank.operators.split import held_out_days, training_days
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources.readers import write_table
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import stored
+from clickrank.sources.scratch import releases_scratch, stored
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,7 @@ def split_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> Dat
     return train.unionByName(held_out)
 
 
+@releases_scratch
 def debias_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the whole log with an `ips_weight` from the training days' randomized traffic."""
     require(log, "day", "is_explore", "position", "clicked")
@@ -74,11 +75,13 @@ def debias_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> Da
     return write_table(with_ips_weights(log, curve, settings.clip), output)
 
 
+@releases_scratch
 def write_feature_table(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write every row and column of the log with the five features."""
     return write_table(feature_table(log, settings.cutoff, settings.priors), output)
 
 
+@releases_scratch
 def write_training_examples(
     log: DataFrame, output: str, settings: Settings = DEFAULTS, features: Sequence[str] = FEATURES
 ) -> DataFrame:

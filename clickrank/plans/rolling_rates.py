@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.log_fields import outcome_counts
 from clickrank.operators.item_rates import COUNTS, rates_from_counts
 from clickrank.settings import DEFAULTS, PRIORS, Priors, check_positive
+from clickrank.sources import files
 from clickrank.sources.schema import require
-from clickrank.sources.tables import VersionedTable
+from clickrank.sources.tables import Partition, Table
 
 
 class RollingItemRates:
@@ -17,34 +20,46 @@ class RollingItemRates:
 
     The window ends with the latest day seen so far. Counts are kept by day so that a late row can
     be added to its own day and a day can leave the window, without reading old deliveries again.
+    The folder `deliveries` has an empty file for each delivery that has been counted.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, days: int = DEFAULTS.cutoff, priors: Priors = PRIORS
     ) -> None:
         check_positive(days=days)
-        self.days, self.priors = days, priors
-        self.daily = VersionedTable(spark, f"{path}/daily", "day")
-        self.rates = VersionedTable(spark, f"{path}/rates")
+        self.spark, self.path, self.days, self.priors = spark, path, days, priors
+        self.daily = Table(spark, f"{path}/daily", ["day"])
+        self.rates = Table(spark, f"{path}/rates")
 
     def upsert(self, delivery: DataFrame, name: str) -> None:
         """Add a delivery of impressions. One whose `name` is known is not counted again."""
         require(delivery, "item_id", "day", "clicked", "booked")
-        if not self.daily.has(name):
-            self._add_counts(delivery, name)
-        totals = self.daily.read().groupBy("item_id").agg(*_sums(), F.max("day").alias("last_day"))
-        self.rates.replace(totals.withColumns(rates_from_counts(self.priors)), label=name)
-
-    def _add_counts(self, delivery: DataFrame, name: str) -> None:
-        delivered, held = self.daily.partitions_of(delivery), self.daily.partitions()
-        first_day = max([*delivered, *held], default=0) - self.days + 1
-        changed = [day for day in delivered if day >= first_day]
-        expired = [day for day in held if day < first_day]
-
-        in_window = delivery.where(F.col("day") >= first_day)
-        counts = in_window.groupBy("item_id", "day").agg(*outcome_counts())
-        merged = counts.unionByName(self.daily.read_like(counts, changed))
-        self.daily.replace(merged.groupBy("item_id", "day").agg(*_sums()), changed + expired, name)
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"a delivery's name takes letters, digits, '_' and '-', got {name!r}")
+        self._tick_off_last_merge()
+        counts = delivery.groupBy("item_id", "day").agg(*outcome_counts())
+        if not files.exists(self.spark, f"{self.path}/deliveries/{name}"):
+            self.daily.merge(lambda: self._with_counts(counts), name)
+            self._tick_off_last_merge()
+        by_item = self.daily.read(like=counts).groupBy("item_id")
+        totals = by_item.agg(*_sums(), F.max("day").alias("last_day"))
+        self.rates.overwrite(totals.withColumns(rates_from_counts(self.priors)))
+
+    def _tick_off_last_merge(self) -> None:
+        name = self.daily.finish_merge()
+        if name and not files.exists(self.spark, f"{self.path}/deliveries/{name}"):
+            files.write_text(self.spark, f"{self.path}/deliveries/{name}", "")
+
+    def _with_counts(self, counts: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """The new rows of the days that gain `counts` or leave the window, and those days."""
+        delivered = self.daily.partitions_of(counts)
+        held = self.daily.partitions_of(self.daily.read(like=counts))
+        first_day = max((day for (day,) in [*delivered, *held]), default=0) - self.days + 1
+        changed = [(day,) for (day,) in delivered if day >= first_day]
+        expired = [(day,) for (day,) in held if day < first_day]
+
+        merged = counts.where(F.col("day") >= first_day).union(self.daily.read(changed, counts))
+        return merged.groupBy("item_id", "day").agg(*_sums()), changed + expired
 
 
 def _sums() -> list[Column]:

@@ -24,7 +24,7 @@ from clickrank.plans.training import fit_reranker
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources import files
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import local_table, stored
+from clickrank.sources.scratch import local_table, releases_scratch, stored
 
 TUNED_SIZES = ((8, 4), (30, 5))
 TUNED_CLIP_PERCENTS = (5, 30)
@@ -41,6 +41,7 @@ def _rate(held_out: DataFrame, models: Sequence[ClickModel], *baselines: str) ->
     return [rated[score] for score in scores]
 
 
+@releases_scratch
 def tune_reranker(
     log: DataFrame,
     output: str,
@@ -83,6 +84,7 @@ def tune_reranker(
     return local_table(log.sparkSession, rows, schema)
 
 
+@releases_scratch
 def ablate_features(
     log: DataFrame,
     settings: Settings = DEFAULTS,
@@ -113,6 +115,7 @@ def ablate_features(
     return local_table(log.sparkSession, rows, schema).withColumn("ndcg_loss", loss)
 
 
+@releases_scratch
 def backtest_reranker(
     log: DataFrame,
     output: str,

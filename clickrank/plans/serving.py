@@ -16,6 +16,7 @@ from clickrank.plans.preparation import prepare
 from clickrank.plans.training import fit_reranker
 from clickrank.settings import DEFAULTS, PAGE_SIZE, SEED, Settings
 from clickrank.sources.readers import write_table
+from clickrank.sources.scratch import releases_scratch
 
 
 def candidate_features(
@@ -26,6 +27,7 @@ def candidate_features(
     return serving_features(candidates, searches, rates, user_activity(log), settings.priors)
 
 
+@releases_scratch
 def write_slates(
     searches: DataFrame,
     listings: DataFrame,
@@ -38,6 +40,7 @@ def write_slates(
     return write_table(build_slates(searches, listings, candidates, page_size, seed), output)
 
 
+@releases_scratch
 def write_model_slates(
     candidates: DataFrame,
     searches: DataFrame,

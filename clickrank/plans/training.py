@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -25,10 +26,12 @@ from clickrank.plans.preparation import Prepared, prepare
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources.readers import write_table
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import pinned, stored
+from clickrank.sources.scratch import pinned, releases_scratch, scratch_scope, stored
 
 logger = logging.getLogger(__name__)
 
+_WEIGHTS = {"score_plain": None, "score_ips": "ips_weight"}
+
 
 def fit_reranker(prepared: Prepared, outcome: str = "clicked") -> ClickModel:
     """The model of an outcome that is corrected for position bias."""
@@ -38,11 +41,16 @@ def fit_reranker(prepared: Prepared, outcome: str = "clicked") -> ClickModel:
 
 def fit_both_models(prepared: Prepared) -> dict[str, ClickModel]:
     """The uncorrected and the corrected click model, by the name of their score column."""
-    weights = {"score_plain": None, "score_ips": "ips_weight"}
-    recipes = [Recipe(weight, boosting=prepared.settings.boosting) for weight in weights.values()]
-    return dict(zip(weights, fit_click_models(prepared.training(), recipes)))
+    recipes = [Recipe(weight, boosting=prepared.settings.boosting) for weight in _WEIGHTS.values()]
+    return dict(zip(_WEIGHTS, fit_click_models(prepared.training(), recipes)))
+
+
+def load_both_models(folder: str) -> dict[str, ClickModel]:
+    """The two models that an experiment or `score_log` has stored under its `models` folder."""
+    return {name: ClickModel.load(f"{folder}/{name}") for name in _WEIGHTS}
 
 
+@releases_scratch
 def train_plain_model(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the uncorrected `model` and report its fit. It needs no randomized traffic."""
     featured = feature_table(log, settings.cutoff, settings.priors)
@@ -53,6 +61,7 @@ def train_plain_model(log: DataFrame, output: str, settings: Settings = DEFAULTS
     return fit_report(model.score(rows), settings.cutoff)
 
 
+@releases_scratch
 def train_weighted_model(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the corrected `model` and report its fit, with every mean weighted as in training."""
     prepared = prepare(log, settings)
@@ -62,6 +71,7 @@ def train_weighted_model(log: DataFrame, output: str, settings: Settings = DEFAU
     return fit_report(model.score(weighted), settings.cutoff, weight="ips_weight")
 
 
+@releases_scratch
 def train_booking_model(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a corrected `model` of bookings, and write the distinct held-out rows as `scored`."""
     prepared = prepare(log, settings, ["booked"])
@@ -71,33 +81,53 @@ def train_booking_model(log: DataFrame, output: str, settings: Settings = DEFAUL
     return write_table(model.score(held_out), f"{output}/scored")
 
 
-def score_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store both click models under `models`, and write the log with their scores as `scored`.
+@releases_scratch
+def score_log(
+    log: DataFrame,
+    output: str,
+    settings: Settings = DEFAULTS,
+    models: Mapping[str, ClickModel] | None = None,
+) -> DataFrame:
+    """Write the log as `scored`, with a column for each of the named models.
 
-    The scores come from the stored copies, so they are what any other job would get.
+    Without `models`, both click models are trained and stored under `models`. The scores come from
+    the stored copies, so they are what any other job would get.
     """
-    prepared = prepare(log, settings, log.columns)
-    models = fit_both_models(prepared)
-
-    def stored_copy(name: str) -> ClickModel:
-        models[name].save(f"{output}/models/{name}")
-        return ClickModel.load(f"{output}/models/{name}")
-
-    copies = dict(zip(models, concurrently(log.sparkSession, stored_copy, models)))
-    scored = with_scores(prepared.rows, copies)
+    if models:
+        rows = feature_table(log, settings.cutoff, settings.priors)
+    else:
+        prepared = prepare(log, settings, log.columns)
+        fitted = fit_both_models(prepared)
+
+        def stored_copy(name: str) -> ClickModel:
+            fitted[name].save(f"{output}/models/{name}")
+            return ClickModel.load(f"{output}/models/{name}")
+
+        rows = prepared.rows
+        models = dict(zip(fitted, concurrently(log.sparkSession, stored_copy, fitted)))
+    scored = with_scores(rows, models)
     return write_table(scored.select(*dict.fromkeys([*log.columns, *models])), f"{output}/scored")
 
 
-def rerank_log(log: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Train the corrected `model` and write the held-out pages, `reranked` by its score.
+@releases_scratch
+def rerank_log(
+    log: DataFrame, output: str, settings: Settings = DEFAULTS, model: ClickModel | None = None
+) -> DataFrame:
+    """Write the held-out pages, `reranked` by a model's score.
 
-    Its held-out NDCG@10 and MRR are logged and written to `metrics`.
+    Unless one is given, the corrected model is trained and stored as `model`. Its held-out NDCG@10
+    and MRR are logged and written to `metrics`.
     """
-    require(log, "grade")
-    prepared = prepare(log, settings, ["grade"])
-    model = fit_reranker(prepared)
-    model.save(f"{output}/model")
-    pages = rerank(Pages.of(prepared.held_out()).map(model.score), {"new_rank": "score"})
+    require(log, "grade", "position")
+    if model:
+        featured = feature_table(log, settings.cutoff, settings.priors)
+        rows = featured.select(*RESULT_KEY, "day", "position", "clicked", "grade", *FEATURES)
+    else:
+        prepared = prepare(log, settings, ["grade"])
+        rows, model = prepared.rows, fit_reranker(prepared)
+        model.save(f"{output}/model")
+    held_out = Pages.of(held_out_days(rows, settings.cutoff))
+    pages = rerank(held_out.map(model.score), {"new_rank": "score"})
     reranked = write_table(pages, f"{output}/reranked")
 
     metrics = pinned(compare_orderings(reranked, ["score"]))
@@ -113,9 +143,9 @@ def learn_affinity(
     factorization: Factorization = Factorization(),
 ) -> DataFrame:
     """Write the vectors of `users` and `items`, and give the affinity of each held-out pair."""
-    learned = fit_factors(training_days(log, settings.cutoff), factorization)
-    factors = Factors(
-        write_table(learned.users, f"{output}/users"), write_table(learned.items, f"{output}/items")
-    )
+    with scratch_scope(log.sparkSession):
+        learned = fit_factors(training_days(log, settings.cutoff), factorization)
+        users = write_table(learned.users, f"{output}/users")
+        factors = Factors(users, write_table(learned.items, f"{output}/items"))
     pairs = held_out_days(log, settings.cutoff).select("user_id", "item_id").dropna().distinct()
     return factors.affinity(pairs)

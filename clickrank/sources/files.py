@@ -6,7 +6,7 @@ They go through Hadoop's file system API, so they work on whatever storage the s
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from typing import Any
 
@@ -19,20 +19,32 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _matches(spark: SparkSession, pattern: str) -> Any:
-    system, location = hadoop_path(spark, pattern)
-    return system.globStatus(location) or []
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path component of everything that matches a glob pattern."""
-    return [match.getPath().getName() for match in _matches(spark, pattern)]
+def matching(spark: SparkSession, folder: str, patterns: Iterable[str]) -> list[str]:
+    """The paths under `folder` that match any of the glob patterns, in alphabetical order."""
+    patterns = list(patterns)
+    if not patterns:
+        return []
+    alternatives = patterns[0] if len(patterns) == 1 else f"{{{','.join(patterns)}}}"
+    system, location = hadoop_path(spark, f"{folder}/{alternatives}")
+    return sorted({match.getPath().toString() for match in system.globStatus(location) or []})
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern, if any does."""
-    matches = _matches(spark, pattern)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def first_file(spark: SparkSession, folder: str) -> str | None:
+    """Some file that Spark would read under `folder`, found without listing all of it."""
+    system, location = hadoop_path(spark, folder)
+    for entry in system.listStatus(location) if system.exists(location) else []:
+        if not entry.getPath().getName().startswith(("_", ".")):
+            path = entry.getPath().toString()
+            found = path if entry.isFile() else first_file(spark, path)
+            if found:
+                return found
+    return None
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -60,8 +72,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def finished_build(spark: SparkSession, folder: str) -> str | None:
     """The subfolder that `build_once` has completed under `folder`, if there is one."""
-    marker = last_match(spark, f"{folder}/*/_FINISHED")
-    return marker and marker.rpartition("/")[0]
+    markers = matching(spark, folder, ["*/_FINISHED"])
+    return markers[-1].rpartition("/")[0] if markers else None
 
 
 def build_once(spark: SparkSession, folder: str, build: Callable[[str], None]) -> str:

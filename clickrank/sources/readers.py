@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from clickrank.sources.schema import map_roles, project
-from clickrank.sources.tables import VersionedTable
 
 LOG_COLUMNS = tuple(
     "search_id user_id city_id day ts is_explore item_id position price prod_score "
@@ -18,13 +17,12 @@ LOG_COLUMNS = tuple(
 
 
 def read_table(spark: SparkSession, path: str, roles: Mapping[str, str] | None = None) -> DataFrame:
-    """Read plain Parquet, or a table that one of the jobs maintains.
+    """Read a Parquet table.
 
     `roles` renames the table's own columns, as {role: column}. Timestamps that were stored without
     a time zone are taken as UTC.
     """
-    maintained = VersionedTable(spark, path)
-    table = maintained.read() if maintained.exists() else spark.read.parquet(path)
+    table = spark.read.parquet(path)
     return _with_utc_instants(map_roles(table, roles) if roles else table)
 
 

@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ from clickrank.sources.files import hadoop_path
 # The most rows that are ever held in the application's memory or broadcast by hand.
 SMALL_ROWS = 100_000
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -68,6 +73,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def releases_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run a job in a `scratch_scope`. Its result must be in memory or under its own output path."""
+
+    @wraps(job)
+    def scoped(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        table = next(value for value in [*args, *kwargs.values()] if isinstance(value, DataFrame))
+        with scratch_scope(table.sparkSession):
+            return job(*args, **kwargs)
+
+    return scoped
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that, which cuts the lineage.
 
@@ -102,8 +119,9 @@ def small_copy(rows: DataFrame) -> DataFrame | None:
 
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute a summary once for several readers: in memory if it is small, else as a table."""
-    copy = small_copy(rows)
-    return stored(rows) if copy is None else copy
+    with cached(rows):
+        copy = small_copy(rows)
+        return stored(rows) if copy is None else copy
 
 
 @contextmanager

@@ -1,36 +1,37 @@
-"""Tables that jobs keep up to date across runs.
+"""Keeping partitioned Parquet folders up to date with Spark's own writers.
 
-Plain Parquet cannot replace several days at once, nor tell whether a delivery has been applied. So
-every change is written by Spark to a new folder and then published by one small commit file, which
-lists the folders that now make up the table::
+These are ordinary tables: `spark.read.parquet` gives exactly their current rows. The helpers only
+make each kind of change safe to run again after a stop:
 
-    data/write=<label>.<id>/day=3/part-*.parquet
-    _commits/0000000007.<label>.json
+- an insert skips the keys that are there already;
+- an overwrite replaces whole partitions, and leaves the others untouched;
+- a merge reads what it overwrites, so its result is staged beside the table first.
 
-A job that stops before the commit has changed nothing, and one that repeats a label is skipped.
-Nothing is deleted. A table has one writer at a time and any number of readers.
+As with any plain Parquet, a table takes one writer at a time, and a reader that runs while
+partitions are being swapped may have to try again.
 """
 
 from __future__ import annotations
 
 import json
-import re
-import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+import secrets
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.errors import SchemaError
+from clickrank.settings import check_positive
 from clickrank.sources import files
-from clickrank.sources.scratch import SMALL_ROWS
+from clickrank.sources.scratch import local_table
 
-# Upserts are folded into one folder once this many have piled up.
-MAX_PENDING_UPSERTS = 16
+# Into how many hash buckets a job splits its keyed tables. It is fixed when the job first runs.
+BUCKETS_SETTING = "spark.clickrank.buckets"
+DEFAULT_BUCKETS = 8
 
-_UNPARTITIONED = ""
+# The values of a table's partition columns. '*' stands for any value.
+Partition = tuple[int | str, ...]
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -40,164 +41,173 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
-def _written_as(label: str | None, folders: list[str]) -> list[str]:
-    return [folder for folder in folders if label is None or folder.startswith(f"write={label}.")]
+def bucketing(spark: SparkSession, output: str) -> Callable[[str], Column]:
+    """How the tables under `output` turn a key column into their `bucket` column."""
+    record = f"{output}/_BUCKETS"
+    if not files.exists(spark, record):
+        wanted = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        check_positive(buckets=wanted)
+        files.write_text(spark, record, str(wanted))
+    buckets = int(files.read_text(spark, record))
+    return lambda key: F.pmod(F.hash(F.col(key).cast("string")), F.lit(buckets))
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """One version of a table. `folders` lists the data folders of each partition."""
-
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    keys: Sequence[str] = ()
-    version: str = ""
-
-
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table at `path` whose changes are atomic and can be replayed safely.
-
-    `partition_by` names a non-null integer column. Only writers need to give it.
-    """
+class Table:
+    """The Parquet folder at `path`, partitioned by integer columns that are never null."""
 
     spark: SparkSession
     path: str
-    partition_by: str | None = None
-    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return files.last_match(self.spark, f"{self.path}/_commits/*.json") is not None
-
-    def has(self, label: str) -> bool:
-        """Whether the change with this label has been committed."""
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label takes letters, digits, '_' and '-', got {label!r}")
-        return files.last_match(self.spark, f"{self.path}/_commits/*.{label}.json") is not None
-
-    def partitions(self, label: str | None = None) -> list[int]:
-        """The partitions that hold rows, or only those to which a labelled change wrote."""
-        folders = self._latest().folders
-        return sorted(int(name) for name in folders if _written_as(label, folders[name]))
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that `rows` belong in."""
-        found = rows.select(self.partition_by).distinct().take(SMALL_ROWS + 1)
-        values = [row[0] for row in found]
-        if len(values) > SMALL_ROWS or None in values:
-            raise ValueError(f"'{self.partition_by}' has nulls or too many values to partition by")
-        return sorted(values)
-
-    def read(self, partitions: Iterable[int] | None = None, label: str | None = None) -> DataFrame:
-        """The table, some partitions of it, or what one change wrote. Later commits do not show."""
-        commit = self._latest()
-        if not commit.number:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        names = commit.folders if partitions is None else set(map(str, partitions))
-        listed = [folder for name in sorted(names) for folder in commit.folders.get(name, [])]
-        folders = _written_as(label, listed)
-        schema = StructType.fromJson(commit.schema).toNullable()
+        """Whether the table has been written, with or without rows."""
+        return files.first_file(self.spark, self.path) is not None
+
+    def read(
+        self, partitions: Iterable[Partition] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """All rows, or those of some partitions, in which case no other folder is even listed.
+
+        `like` gives the columns and types, and lets a table that is yet to be written read as
+        empty.
+        """
+        if partitions is None and like is None:
+            return self.spark.read.parquet(self.path)
+        reader = self.spark.read.option("basePath", self.path)
+        if like is None:
+            like = reader.parquet(files.first_file(self.spark, self.path) or self.path)
+        patterns = [""] if partitions is None else map(self._folder, partitions)
+        folders = files.matching(self.spark, self.path, patterns)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        base = f"{self.path}/data"
-        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", base)
-        rows = reader.load([f"{base}/{folder}" for folder in folders]).select(*schema.names)
-        if commit.keys and len(folders) > 1:
-            return newest_per_key(rows, commit.keys, commit.version)
-        return rows
-
-    def read_like(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The stored rows with the columns of `rows`; none before the first commit."""
-        return self.read(partitions).select(*rows.columns) if self.exists() else rows.limit(0)
+            return local_table(self.spark, [], like.schema.toDDL())
+        return reader.schema(like.schema).parquet(*folders).select(*like.columns)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row for each key of `rows` that the table lacks.
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that `rows` belong in. A column that they lack can have any value."""
+        if not self.partition_by:
+            return [()]
+        values = [name if name in rows.columns else F.lit("*") for name in self.partition_by]
+        return sorted(map(tuple, rows.select(*values).distinct().collect()))
 
-        Copies of a row share its partition, so only the keys of those partitions are read.
+    def near(self, rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+        """The stored rows that could share a `key` with `rows`. `like` is as in `read`.
+
+        They come from the partitions of `rows` alone. The range of the keys lets Parquet skip most
+        of those too, where keys grow with time.
         """
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        held = self.read(self.partitions_of(rows), like)
+        return held.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row for each key of `rows` that the table lacks. Copies share their partition."""
         fresh = rows.dropDuplicates(list(keys))
         if not self.exists():
             return fresh
-        partitions = self.partitions_of(rows) if self.partition_by else None
         # Narrowing the stored keys down first lets Spark skip their shuffle when `rows` is small.
-        known = self.read(partitions).select(*keys).join(fresh, list(keys), "left_semi")
-        return fresh.join(known, list(keys), "left_anti")
+        known = self.near(rows, keys[0], rows).select(*keys).join(fresh, list(keys), "left_semi")
+        return fresh.join(known, list(keys), "left_anti").select(*rows.columns)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows."""
-        self._commit(rows, self._latest(), label)
+    def insert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add one row for each key that the table lacks."""
+        self._check_fit(rows)
+        self.append(self.unseen(rows, keys))
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[int] | None = None, label: str | None = None
-    ) -> None:
-        """Put `rows` in place of the given partitions, or of the whole table."""
-        latest = self._latest()
-        dropped = set(latest.folders if partitions is None else map(str, partitions))
-        kept = {name: folders for name, folders in latest.folders.items() if name not in dropped}
-        self._commit(rows, replace(latest, folders=kept), label)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that are known to be new."""
+        self._write(rows, "append")
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], version: str, label: str | None = None
+    def overwrite(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
+        """Put `rows` in place of the given partitions, or of the whole table."""
+        if partitions is None or not self.partition_by:
+            self._write(rows, "overwrite")
+            return
+        self._check_fit(rows)
+        patterns = [f"{self._folder(partition)}/part-*" for partition in partitions]
+        before = set(files.matching(self.spark, self.path, patterns))
+        self._write(rows, "overwrite", "dynamic")
+        # Spark leaves a partition as it is if there is no row for it.
+        stale = before and before.intersection(files.matching(self.spark, self.path, patterns))
+        for folder in {path.rpartition("/")[0] for path in stale}:
+            self._write_empty(rows, folder)
+
+    def merge(
+        self,
+        change: Callable[[], tuple[DataFrame, Sequence[Partition]]],
+        label: str | None = None,
     ) -> None:
-        """Insert new keys, and update those whose row has a larger `version` than the stored one.
+        """Overwrite partitions with rows that `change` works out from the table itself.
 
-        `rows` holds each key once. Only they are written, so an upsert costs what it changes;
-        readers settle the pending upserts until those are folded into the table.
+        If the merge before had the same `label`, this is a replay and is skipped.
         """
-        latest = replace(self._latest(), keys=list(keys), version=version)
-        if max(map(len, latest.folders.values()), default=0) > MAX_PENDING_UPSERTS:
-            rows = newest_per_key(self.read().unionByName(rows), keys, version)
-            latest = replace(latest, folders={})
-        self._commit(rows, latest, label)
-
-    def compact(self, partitions: Sequence[int] | None = None) -> None:
-        """Rewrite partitions that many small appends have built up, without changing their rows."""
-        self.replace(self.read(partitions), partitions)
-
-    def live_folders(self) -> list[str]:
-        """The data folders in use. A retention policy may expire the others."""
-        listed = self._latest().folders.values()
-        return sorted(f"{self.path}/data/{folder}" for folders in listed for folder in folders)
-
-    def _latest(self) -> _Commit:
-        path = files.last_match(self.spark, f"{self.path}/_commits/*.json")
-        return _Commit(**json.loads(files.read_text(self.spark, path))) if path else _Commit()
-
-    def _commit(self, rows: DataFrame, base: _Commit, label: str | None) -> None:
-        """Write `rows` and publish them, with the folders of `base`, as the next version."""
-        if label is not None and self.has(label):
+        if self.finish_merge() == label and label is not None:
             return
-        if base.folders:
-            self._check_fit(rows, base)
-        label = label or "unlabelled"
-        folders = dict(base.folders)
-        for name, folder in self._write(rows, f"write={label}.{uuid.uuid4().hex}").items():
-            folders[name] = [*folders.get(name, []), folder]
-        schema = rows.schema.jsonValue()
-        commit = replace(base, number=base.number + 1, schema=schema, folders=folders)
-        path = f"{self.path}/_commits/{commit.number:010d}.{label}.json"
-        files.write_text(self.spark, path, json.dumps(asdict(commit)))
-
-    def _check_fit(self, rows: DataFrame, base: _Commit) -> None:
+        rows, partitions = change()
+        self._check_fit(rows)
+        rows.write.parquet(self._staging, "overwrite")
+        plan = {"label": label, "partitions": partitions, "files": self._staged_files()}
+        files.write_text(self.spark, f"{self._staging}/_PLAN", json.dumps(plan))
+        self.finish_merge()
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
+        """Insert new keys, and update those whose row has a larger `version` than the stored one.
+
+        A key must stay in its partition. Only the partitions of `rows` are read and rewritten.
+        """
+
+        def change() -> tuple[DataFrame, list[Partition]]:
+            touched = self.partitions_of(rows)
+            return newest_per_key(self.read(touched, rows).union(rows), keys, version), touched
+
+        self.merge(change)
+
+    def compact(self, partitions: Sequence[Partition]) -> None:
+        """Rewrite partitions that many small inserts have built up, without changing their rows."""
+        self.merge(lambda: (self.read(partitions), partitions))
+
+    def finish_merge(self) -> str | None:
+        """Complete the last merge if it stopped after staging its result, and give its label."""
+        spark, staging = self.spark, self._staging
+        if not files.exists(spark, f"{staging}/_PLAN"):
+            return None
+        plan = json.loads(files.read_text(spark, f"{staging}/_PLAN"))
+        if not files.exists(spark, f"{staging}/_DONE") and self._staged_files() == plan["files"]:
+            self.overwrite(spark.read.parquet(staging), plan["partitions"])
+            files.write_text(spark, f"{staging}/_DONE", "")
+        return plan["label"]
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}.staged"
+
+    def _staged_files(self) -> int:
+        return len(files.matching(self.spark, self._staging, ["part-*"]))
+
+    def _folder(self, partition: Partition) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
+
+    def _write(self, rows: DataFrame, mode: str, overwriting: str = "static") -> None:
+        # Rebalancing gives each partition few, well-sized files and splits a large one over tasks.
+        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        writer = balanced.write.option("partitionOverwriteMode", overwriting)
+        # Under the usual attempt number 0, Hadoop would also commit the tasks of a job that died.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, mode, list(self.partition_by))
+        if not self.exists():
+            # One file without rows tells readers the schema.
+            self._write_empty(rows, f"{self.path}/{self._folder((0,) * len(self.partition_by))}")
+
+    def _write_empty(self, rows: DataFrame, folder: str) -> None:
+        rows.limit(0).drop(*self.partition_by).write.parquet(folder, "overwrite")
+
+    def _check_fit(self, rows: DataFrame) -> None:
         """Refuse rows that could not be read together with the ones that stay."""
-        if (_UNPARTITIONED in base.folders) != (self.partition_by is None):
-            raise ValueError(f"the table at {self.path} is partitioned differently")
-        held = {(c.name, c.dataType.simpleString()) for c in StructType.fromJson(base.schema)}
-        differences = ", ".join(map(" ".join, sorted(held ^ set(rows.dtypes))))
+        sample = files.first_file(self.spark, self.path)
+        if sample is None:
+            return
+        held = set(self.spark.read.parquet(sample).dtypes)
+        differences = sorted(held ^ set(rows.drop(*self.partition_by).dtypes))
         if differences:
-            raise SchemaError(f"the new rows and the table at {self.path} differ in: {differences}")
-
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        """Write `rows` to a new folder, and tell where each partition went."""
-        target = f"{self.path}/data/{folder}"
-        if self.partition_by is None:
-            rows.write.save(target, self.file_format)
-            return {_UNPARTITIONED: folder}
-        # Rebalancing gives each partition few, well-sized files and splits a large one over tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(target, self.file_format, partitionBy=self.partition_by)
-        names = files.matching_names(self.spark, f"{target}/{self.partition_by}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+            listed = ", ".join(map(" ".join, differences))
+            raise SchemaError(f"the new rows and the table at {self.path} differ in: {listed}")

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.numeric import floor_div
+from clickrank.functions.log_fields import day_slot, day_slots_within
 from clickrank.operators.feedback import ATTRIBUTION_SECONDS, attribute, outcome_events
 from clickrank.operators.pages import RESULT_KEY
-from clickrank.settings import DAY
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import stored
+from clickrank.sources.tables import Table
 from clickrank.streaming.job import StreamJob
 
 _IMPRESSION = [*RESULT_KEY, "ts", "position", "is_explore"]
 _EVENT = ["event_id", *RESULT_KEY, "kind", "ts"]
+_FILING = ["day_slot", "bucket"]
 
 
 class FeedbackAttribution(StreamJob):
     """Appends each event to `attributed` once both it and its impression have arrived.
 
     Spark's own stream-stream join would have to keep every impression in state, or drop late rows.
-    Instead both streams are filed in `arrivals` by the day of their `ts`, and a batch reads only
-    the days that lie within the attribution window of its own.
+    Instead `impressions`, and the `events` that have yet to find theirs, are filed by the day of
+    their `ts` and the bucket of their search. A batch reads only its own buckets, on the days
+    within the attribution window.
     """
 
     sources = ("impressions", "feedback_events")
@@ -32,8 +32,9 @@ class FeedbackAttribution(StreamJob):
     def __init__(self, spark: SparkSession, output: str, window: int = ATTRIBUTION_SECONDS) -> None:
         super().__init__(spark, output)
         self.window = window
-        self.arrivals = self.table("arrivals", "ts_day")
-        self.attributed = self.table("attributed", "ts_day")
+        self.impressions = self.table("impressions", *_FILING)
+        self.events = self.table("events", *_FILING)
+        self.attributed = self.table("attributed", "day_slot")
 
     def plan(self, impressions: DataFrame, events: DataFrame) -> DataFrame:
         require(impressions, *_IMPRESSION)
@@ -41,25 +42,33 @@ class FeedbackAttribution(StreamJob):
             impressions.select(*_IMPRESSION)
             .unionByName(outcome_events(events).select(*_EVENT), allowMissingColumns=True)
             .dropna(subset=["search_id", "ts"])
-            .withColumn("ts_day", floor_div("ts", DAY))
+            .withColumns({"day_slot": day_slot("ts"), "bucket": self.bucket("search_id")})
         )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.arrivals.append(batch.dropDuplicates([*RESULT_KEY, "event_id"]), label)
-        new, days = self.arrivals.read(label=label), self.arrivals.partitions(label)
-        gaps = range(math.ceil(self.window / DAY) + 1)
-        before = self.arrivals.read(day - gap for day in days for gap in gaps)
-        after = self.arrivals.read(day + gap for day in days for gap in gaps)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        arrived = stored(batch.dropDuplicates([*RESULT_KEY, "event_id"]))
+        is_event = F.col("event_id").isNotNull()
+        impressions = arrived.where(~is_event).select(*_IMPRESSION, *_FILING)
+        events = arrived.where(is_event).select(*_EVENT, *_FILING)
+        self.impressions.insert(impressions, RESULT_KEY)
 
-        # New events look back for their impression, and new impressions ahead for their events.
-        matches = stored(self._match(new, before).unionByName(self._match(after, new)))
-        self.attributed.append(self.attributed.unseen(matches, ["event_id"]), label)
+        # New events look back for their impression, and new impressions ahead for waiting events.
+        earlier = _partners(events, -self.window, self.impressions, like=impressions)
+        waiting = _partners(impressions, self.window, self.events, like=events)
+        matches = self._match(events, earlier).unionByName(self._match(waiting, impressions))
+        matches = stored(matches.drop("bucket"))
+        self.attributed.insert(matches, ["event_id"])
+        self.events.insert(stored(events.join(matches, "event_id", "left_anti")), ["event_id"])
 
-    def _match(self, with_events: DataFrame, with_impressions: DataFrame) -> DataFrame:
-        is_event = F.col("event_id").isNotNull()
-        events = with_events.where(is_event).select(*_EVENT, "ts_day")
-        impressions = with_impressions.where(~is_event).select(*_IMPRESSION)
-        return attribute(events, impressions, self.window)
+    def _match(self, events: DataFrame, impressions: DataFrame) -> DataFrame:
+        return attribute(events, impressions.drop(*_FILING), self.window)
 
     def result(self) -> DataFrame:
-        return self.attributed.read().drop("ts_day")
+        return self.attributed.read().drop("day_slot")
+
+
+def _partners(rows: DataFrame, span: int, table: Table, like: DataFrame) -> DataFrame:
+    """The table's rows for the results in `rows`, from the days within `span` seconds of theirs."""
+    asked = rows.select("search_id", "bucket", day_slots_within("ts", span))
+    results = rows.select(*RESULT_KEY).distinct()
+    return table.near(asked, "search_id", like).join(results, RESULT_KEY, "left_semi")

@@ -7,20 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.log_fields import seconds_since
+from clickrank.functions.log_fields import day_slot, seconds_since
 from clickrank.functions.numeric import is_true
 from clickrank.operators.app_log import current_pages, page_outcomes, require_entries
 from clickrank.operators.pages import RESULT_KEY
 from clickrank.settings import HOUR, LOG_ORIGIN
 from clickrank.sources.schema import require
+from clickrank.sources.scratch import stored
+from clickrank.sources.tables import Partition, newest_per_key
 from clickrank.streaming.job import StreamJob
 
 
 class LogIngest(StreamJob):
     """Keeps a `log` by day that holds each impression once, with how late it came.
 
-    Copies are recognized by looking at the stored keys of their day, so they are caught however far
-    apart they arrive, and the job has no state that grows.
+    Copies are recognized by looking at the stored keys of their day and bucket, so they are caught
+    however far apart they arrive, and the job has no state that grows.
     """
 
     def __init__(
@@ -32,7 +34,7 @@ class LogIngest(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.origin, self.late_after = origin, late_after
-        self.log = self.table("log", "day")
+        self.log = self.table("log", "day", "bucket")
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         require(impressions, *RESULT_KEY, "day", "ts", "logged_at")
@@ -41,25 +43,44 @@ class LogIngest(StreamJob):
             {"delay_seconds": delay, "is_late": is_true(delay > self.late_after)}
         )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.log.append(self.log.unseen(batch, RESULT_KEY), label)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        self.log.insert(batch.withColumn("bucket", self.bucket("search_id")), RESULT_KEY)
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        return self.log.read().drop("bucket")
 
 
 class AppPageUpsert(StreamJob):
-    """Keeps the highest revision of every app page in `pages`, whole and with outcome counts."""
+    """Keeps the highest revision of every app page in `pages`, whole and with outcome counts.
+
+    A page is filed under the day of its upload. A batch rewrites the partitions that its pages
+    enter or leave, so days without a correction are never written again.
+    """
 
     sources = ("app_pages",)
 
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        self.pages = self.table("pages", "bucket", "day_slot")
+
     def plan(self, uploads: DataFrame) -> DataFrame:
         require_entries(uploads, "tapped", "reserved")
+        require(uploads, "uploaded_at")
         return uploads
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        pages = current_pages(batch).withColumns(page_outcomes())
-        self.table("pages").upsert(pages, ["page_key"], "revision", label)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        uploaded = day_slot(F.unix_seconds("uploaded_at"))
+        filing = {"bucket": self.bucket("page_key"), "day_slot": uploaded}
+        arrived = stored(current_pages(batch).withColumns(page_outcomes() | filing))
+
+        def change() -> tuple[DataFrame, list[Partition]]:
+            keys = arrived.select("page_key", "bucket")
+            earlier = self.pages.near(keys, "page_key", arrived).join(keys, "page_key", "left_semi")
+            touched = self.pages.partitions_of(earlier.unionByName(arrived))
+            rows = self.pages.read(touched, arrived).unionByName(arrived)
+            return newest_per_key(rows, ["page_key"], "revision"), touched
+
+        self.pages.merge(change)
 
     def result(self) -> DataFrame:
-        return self.table("pages").read()
+        return self.pages.read().drop("bucket", "day_slot")

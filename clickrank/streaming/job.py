@@ -8,10 +8,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickrank.sources.files import last_match
+from clickrank.sources import files
 from clickrank.sources.schema import SCHEMAS
 from clickrank.sources.scratch import scratch_scope
-from clickrank.sources.tables import VersionedTable
+from clickrank.sources.tables import Table, bucketing
 
 
 def read_stream(
@@ -27,8 +27,9 @@ def read_stream(
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables under one `output` folder.
 
-    Every change is committed under the label of its batch. After a stop, Spark runs the unfinished
-    batch again, and the tables skip whatever part of it they already have.
+    After a stop, Spark runs the unfinished batch again, and the tables skip whatever part of it
+    they already have. Large tables are split by day and by a hash `bucket` of their key, and a
+    batch reads and writes only the partitions of its own rows.
     """
 
     # The tables that `start` takes as streams, and those that the constructor takes as they are.
@@ -38,17 +39,18 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.output = spark, output
+        self.bucket = bucketing(spark, output)
 
-    def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
+    def table(self, name: str, *partition_by: str) -> Table:
         """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.output}/{name}", partition_by)
+        return Table(self.spark, f"{self.output}/{name}", partition_by)
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming query whose batches `apply` receives."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         """Bring the tables up to date with one batch."""
 
     @abstractmethod
@@ -62,14 +64,14 @@ class StreamJob(ABC):
         arrived and ends.
         """
         checkpoint = f"{self.output}/checkpoint"
-        has_tables = last_match(self.spark, f"{self.output}/*/_commits")
-        if has_tables and not last_match(self.spark, checkpoint):
-            # Batches would be numbered from 0 again, and the tables would skip them as known.
+        has_tables = files.matching(self.spark, self.output, ["*/_SUCCESS"])
+        if has_tables and not files.exists(self.spark, checkpoint):
+            # The source would be read from its start again, and totals would count it twice.
             raise FileNotFoundError(f"{self.output} holds tables, but their checkpoint is gone")
 
         def apply(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                self.apply(batch, f"batch-{number}")
+                self.apply(batch, number)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

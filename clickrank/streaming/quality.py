@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.metrics import search_metrics
 from clickrank.operators.pages import RESULT_KEY, Pages
-from clickrank.operators.skew import HotKeys, find_hot_keys, salted_join
+from clickrank.operators.skew import HotKeys, find_hot_keys
 from clickrank.sources.schema import require
+from clickrank.sources.scratch import stored
 from clickrank.streaming.job import StreamJob
 
 _PAGE = ["search_id", "day"]
@@ -27,31 +28,37 @@ class NdcgMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.shown = self.table("shown", "day")
+        self.shown = self.table("shown", "day", "bucket")
         self.daily = self.table("daily")
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         columns = [*RESULT_KEY, "day", "position", "grade"]
         require(impressions, *columns)
-        return impressions.select(*columns)
+        return impressions.select(*columns).withColumn("bucket", self.bucket("search_id"))
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        new = self.shown.unseen(batch, RESULT_KEY)
-        self.shown.append(new.withColumn("batch", F.lit(label)), label)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        arrived = batch.withColumn("batch", F.lit(number).cast("long"))
+        pages = arrived.select(*_PAGE).distinct()
+        held = self.shown.near(arrived, "search_id", arrived).join(pages, _PAGE, "left_semi")
+        # Each result remembers the batch that brought it, so a replay tells old from new as before.
+        rows = stored(
+            arrived.unionByName(held.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*batch.columns)
+            .agg(F.min("batch").alias("batch"), F.bool_or("is_stored").alias("is_stored"))
+        )
+        marked = rows.withColumn("is_new", F.col("batch") == number)
+        changes = _changes(marked, find_hot_keys(rows, *_PAGE))
+        self.daily.merge(lambda: (self._corrected(changes), [()]), f"batch-{number}")
+        self.shown.append(rows.where(F.col("is_stored").isNull()).drop("is_stored"))
 
-        days = self.shown.partitions(label)
-        rows = self.shown.read(days).withColumn("is_new", F.col("batch") == label)
-        grown = self.shown.read(label=label).select(*_PAGE).distinct()
-        hot = find_hot_keys(rows, *_PAGE)
-        changes = _changes(salted_join(rows, grown, hot, "left_semi"), hot)
+    def _corrected(self, changes: DataFrame) -> DataFrame:
         totals = (
-            changes.unionByName(self.daily.read_like(changes))
+            changes.unionByName(self.daily.read(like=changes))
             .groupBy("day")
             .agg(*[F.sum(name).alias(name) for name in _TOTALS])
         )
         mean = F.try_divide(F.col("ndcg_sum").cast("double"), "rated_pages")
-        figures = {"ndcg_sum": F.col("ndcg_sum").cast(_EXACT), "ndcg_at_10": mean}
-        self.daily.replace(totals.withColumns(figures), label=label)
+        return totals.withColumns({"ndcg_sum": F.col("ndcg_sum").cast(_EXACT), "ndcg_at_10": mean})
 
     def result(self) -> DataFrame:
         return self.daily.read().drop("ndcg_sum")

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.functions.log_fields import day_slot
+from clickrank.functions.numeric import floor_div
 from clickrank.models.click_model import ClickModel
-from clickrank.operators.features import serving_features
-from clickrank.operators.history import MOMENT, user_activity
+from clickrank.operators.features import pool_features
+from clickrank.operators.history import MOMENT, history_through, with_latest_history
 from clickrank.operators.item_rates import item_rates
 from clickrank.operators.pages import RESULT_KEY
 from clickrank.operators.skew import find_hot_keys, salted_join
@@ -18,10 +20,11 @@ from clickrank.operators.slates import popular_slates
 from clickrank.operators.split import training_days
 from clickrank.plans.preparation import prepare
 from clickrank.plans.training import fit_reranker
-from clickrank.settings import DEFAULTS, PAGE_SIZE, Settings
+from clickrank.settings import DAY, DEFAULTS, PAGE_SIZE, Settings
 from clickrank.sources.files import build_once
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import stored
+from clickrank.sources.scratch import scratch_scope, stored
+from clickrank.sources.tables import Table, newest_per_key
 from clickrank.streaming.job import StreamJob
 
 
@@ -49,24 +52,29 @@ class SlateServing(StreamJob):
 
         assets = build_once(spark, f"{output}/assets", build)
         self.city_slates = spark.read.parquet(f"{assets}/city_slates")
-        self.slates = self.table("slates", "day")
+        self.slates = self.table("slates", "day", "bucket")
 
     def plan(self, searches: DataFrame) -> DataFrame:
         require(searches, "search_id", "city_id", "day")
         return searches.select("search_id", "city_id", "day").dropna(subset="city_id")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        waiting = self.slates.unseen(batch, ["search_id"])
+    def apply(self, batch: DataFrame, number: int) -> None:
+        waiting = batch.dropDuplicates(["search_id"]).withColumn("bucket", self.bucket("search_id"))
         hot_cities = find_hot_keys(batch, "city_id")
         answers = salted_join(waiting, self.city_slates, hot_cities, "inner", spread_by="search_id")
-        self.slates.append(answers, label)
+        self.slates.insert(stored(answers), RESULT_KEY)
 
     def result(self) -> DataFrame:
-        return self.slates.read()
+        return self.slates.read().drop("bucket")
 
 
 class ModelScoring(StreamJob):
-    """Appends to `scores`, once per search, its candidates' features and re-ranker scores."""
+    """Appends to `scores`, once per search, its candidates' features and re-ranker scores.
+
+    The candidates are stored by the bucket of their search. Each user's running click rate is
+    worked out once, and stored by bucket for every moment and again for the end of every day. A
+    search needs only the moments of its own day and the ends of the days before.
+    """
 
     sources = ("searches",)
     static = ("candidates", "impressions")
@@ -86,29 +94,55 @@ class ModelScoring(StreamJob):
             fit_reranker(prepare(log, settings)).save(f"{folder}/model")
             rates = item_rates(training_days(log, settings.cutoff), settings.priors)
             rates.write.parquet(f"{folder}/item_rates")
-            user_activity(log).write.parquet(f"{folder}/user_activity")
-
-        assets = build_once(spark, f"{output}/assets", build)
+            offers = candidates.select(*RESULT_KEY, "price").dropDuplicates(RESULT_KEY)
+            history = history_through(log, settings.priors.user_prior_ctr)
+            filing = {"bucket": self.bucket("user_id"), "day_slot": day_slot("ts")}
+            history = stored(history.withColumns(filing))
+            daily = history.drop("day_slot").withColumn("day", floor_div("ts", DAY))
+            pools, moments, day_ends = self._assets(folder)
+            pools.append(offers.withColumn("bucket", self.bucket("search_id")))
+            moments.append(history)
+            day_ends.append(newest_per_key(daily, ["user_id", "day"], "ts").drop("day"))
+
+        with scratch_scope(spark):
+            assets = build_once(spark, f"{output}/assets", build)
         self.model = ClickModel.load(f"{assets}/model")
         self.rates = spark.read.parquet(f"{assets}/item_rates")
-        self.activity = spark.read.parquet(f"{assets}/user_activity")
-        self.candidates, self.priors = candidates, settings.priors
-        self.hot_users = find_hot_keys(self.activity, "user_id")
-        self.hot_pools = find_hot_keys(candidates, "search_id")
-        self.scores = self.table("scores", "day")
+        self.pools, self.moments, self.day_ends = self._assets(assets)
+        self.priors = settings.priors
+        self.scores = self.table("scores", "day", "bucket")
+
+    def _assets(self, folder: str) -> tuple[Table, Table, Table]:
+        return (
+            Table(self.spark, f"{folder}/candidates", ["bucket"]),
+            Table(self.spark, f"{folder}/history", ["bucket", "day_slot"]),
+            Table(self.spark, f"{folder}/history_by_day", ["bucket"]),
+        )
 
     def plan(self, searches: DataFrame) -> DataFrame:
         require(searches, "search_id", *MOMENT, "day")
         return searches.select("search_id", *MOMENT, "day")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        waiting = stored(self.scores.unseen(batch, ["search_id"]))
-        searches, users = waiting.select("search_id"), waiting.select("user_id").distinct()
-        pools = salted_join(self.candidates, searches, self.hot_pools, "left_semi")
-        activity = salted_join(self.activity, users, self.hot_users, "left_semi")
-        featured = serving_features(pools, waiting, self.rates, activity, self.priors)
-        dated = featured.join(waiting.select("search_id", "day"))
-        self.scores.append(self.model.score(dated.rows), label)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        waiting = stored(batch.dropDuplicates(["search_id"]))
+        searches = waiting.select("search_id", "day", self.bucket("search_id").alias("bucket"))
+        pools = self.pools.near(searches, "search_id").join(searches, "search_id", "left_semi")
+        users = with_latest_history(waiting, self._history(waiting), self.priors.user_prior_ctr)
+        featured = pool_features(stored(pools), users, self.rates, self.priors).join(searches)
+        self.scores.insert(stored(self.model.score(featured.rows)), RESULT_KEY)
+
+    def _history(self, waiting: DataFrame) -> DataFrame:
+        """Enough of the stored history to hold the last moment before each search."""
+
+        def rows_for(table: Table, *keys: str) -> DataFrame:
+            wanted = asked.select("bucket", *keys).distinct()
+            held = table.read(table.partitions_of(wanted)).join(wanted, list(keys), "left_semi")
+            return held.drop("bucket", "day_slot")
+
+        bucket = self.bucket("user_id").alias("bucket")
+        asked = waiting.dropna(subset=MOMENT).select("user_id", bucket, day_slot("ts"))
+        same_day = rows_for(self.moments, "user_id", "day_slot")
+        return stored(same_day.unionByName(rows_for(self.day_ends, "user_id")))
 
     def result(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop("bucket")

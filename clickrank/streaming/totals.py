@@ -11,15 +11,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.log_fields import outcome_counts, traffic
+from clickrank.functions.log_fields import day_slot, outcome_counts, traffic
 from clickrank.functions.numeric import smoothed_rate
 from clickrank.operators.history import MOMENT, user_activity
 from clickrank.operators.item_rates import item_rates
 from clickrank.operators.propensity import at_top, explore_ctr_by_position, propensity_from
 from clickrank.settings import HOUR, PRIORS, Priors
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import cached
-from clickrank.sources.tables import VersionedTable
+from clickrank.sources.scratch import stored
+from clickrank.sources.tables import Partition
 from clickrank.streaming.job import StreamJob
 
 
@@ -28,42 +28,39 @@ class _Aggregation(StreamJob):
 
     output_mode = "update"
     table_name: ClassVar[str]
+    partition_by: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        table = self.table(self.table_name)
-        if table.has(label):
-            # Spark advances its state only by running the batch, even one that is published.
-            batch.write.save(format="noop", mode="append")
-        else:
-            self._publish(table, batch, label)
-
-    def _publish(self, table: VersionedTable, batch: DataFrame, label: str) -> None:
-        table.upsert(batch, self.keys, "impressions", label)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        totals = self.table(self.table_name, self.partition_by)
+        totals.upsert(stored(batch), self.keys, "impressions")
 
     def result(self) -> DataFrame:
-        return self.table(self.table_name).read()
+        return self.table(self.table_name).read().drop(self.partition_by)
 
 
-class LivePropensity(_Aggregation):
+class LivePropensity(StreamJob):
     """Publishes the whole `curve` after each batch; null until position 1 has a click."""
 
     output_mode = "complete"
-    table_name = "curve"
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         return explore_ctr_by_position(impressions)
 
-    def _publish(self, table: VersionedTable, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            propensity = propensity_from(F.col("ctr"), at_top(batch, "ctr"))
-            table.replace(batch.withColumn("propensity", propensity), label=label)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        rates = stored(batch)
+        propensity = propensity_from(F.col("ctr"), at_top(rates, "ctr"))
+        self.table("curve").overwrite(rates.withColumn("propensity", propensity))
+
+    def result(self) -> DataFrame:
+        return self.table("curve").read()
 
 
 class LiveItemRates(_Aggregation):
     """Upserts the items that each batch changes into `rates`."""
 
     table_name = "rates"
+    partition_by = "bucket"
     keys = ("item_id",)
 
     def __init__(self, spark: SparkSession, output: str, priors: Priors = PRIORS) -> None:
@@ -71,7 +68,7 @@ class LiveItemRates(_Aggregation):
         self.priors = priors
 
     def plan(self, impressions: DataFrame) -> DataFrame:
-        return item_rates(impressions, self.priors)
+        return item_rates(impressions, self.priors).withColumn("bucket", self.bucket("item_id"))
 
 
 class HourlyEngagement(_Aggregation):
@@ -81,6 +78,7 @@ class HourlyEngagement(_Aggregation):
     """
 
     table_name = "hours"
+    partition_by = "day_slot"
     keys = ("hour_start", "traffic")
 
     def plan(self, impressions: DataFrame) -> DataFrame:
@@ -91,6 +89,7 @@ class HourlyEngagement(_Aggregation):
             .groupBy(hour_start.alias("hour_start"), traffic().alias("traffic"))
             .agg(*outcome_counts(), F.count_if(F.col("clicked").isNull()).alias("untracked"))
             .withColumn("ctr", F.try_divide("clicks", F.col("impressions") - F.col("untracked")))
+            .withColumn("day_slot", day_slot("hour_start"))
         )
 
 
@@ -105,22 +104,26 @@ class LiveUserHistory(StreamJob):
     def __init__(self, spark: SparkSession, output: str, priors: Priors = PRIORS) -> None:
         super().__init__(spark, output)
         self.prior = priors.user_prior_ctr
-        self.users = self.table("users")
+        self.users = self.table("users", "bucket")
 
     def plan(self, impressions: DataFrame) -> DataFrame:
         require(impressions, *MOMENT, "clicked")
         return impressions.select(*MOMENT, "clicked")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = (
+    def apply(self, batch: DataFrame, number: int) -> None:
+        arrived = stored(
             user_activity(batch)
             .withColumnRenamed("ts", "last_ts")
             .withColumns({"last_impressions": F.col("impressions"), "last_clicks": F.col("clicks")})
+            .withColumn("bucket", self.bucket("user_id"))
         )
-        changed = arrived.select("user_id").distinct()
-        before = self.users.read_like(arrived).join(changed, "user_id", "left_semi")
-        with cached(arrived.unionByName(before)) as parts:
-            self.users.upsert(self._combine(parts), ["user_id"], "impressions", label)
+
+        def change() -> tuple[DataFrame, list[Partition]]:
+            buckets = self.users.partitions_of(arrived)
+            users = self._combine(self.users.read(buckets, arrived).unionByName(arrived))
+            return users.withColumn("bucket", self.bucket("user_id")), buckets
+
+        self.users.merge(change, f"batch-{number}")
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         """One row per user from any number of partial ones, by aggregation alone."""
@@ -142,4 +145,4 @@ class LiveUserHistory(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.users.read().drop("last_impressions", "last_clicks")
+        return self.users.read().drop("last_impressions", "last_clicks", "bucket")

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickrank.operators.skew import HOT_ROWS_SETTING
 from clickrank.queries.catalog import QUERIES
+from clickrank.sources.tables import BUCKETS_SETTING
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(BUCKETS_SETTING, "2")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -23,6 +25,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that any reliance on the time zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -39,13 +42,20 @@ def touchy_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

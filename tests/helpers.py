@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from clickrank.sources.schema import SCHEMAS
 from clickrank.sources.scratch import local_table
-from clickrank.sources.tables import VersionedTable
+from clickrank.sources.tables import Table
 
 _ORDINARY_IMPRESSION = {
     "search_id": 1,
@@ -103,14 +104,34 @@ class Crash(Exception):
 
 @contextmanager
 def crash_after_commit(number):
-    """Make a job fail right after it has committed for the `number`th time, to whichever table."""
-    commit, done = VersionedTable._commit, []
+    """Make a job fail right after Spark has committed its `number`th write, to whichever table."""
+    write, done = Table._write, []
 
-    def commit_and_count(table, *arguments):
-        commit(table, *arguments)
+    def write_and_count(table, *arguments):
+        write(table, *arguments)
         done.append(table)
         if len(done) == number:
-            raise Crash(f"after a commit to {table.path}")
+            raise Crash(f"after a write to {table.path}")
 
-    with mock.patch.object(VersionedTable, "_commit", commit_and_count):
+    with mock.patch.object(Table, "_write", write_and_count):
         yield
+
+
+def data_files(folder):
+    """The Parquet files under a folder, relative to it."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def partitions_read(folder):
+    """Gather, relative to `folder`, the partitions that the block reads from tables under it."""
+    read, found = Table.read, set()
+
+    def read_and_note(table, *arguments, **named):
+        rows = read(table, *arguments, **named)
+        inside = [file.partition(f"{folder}/")[2] for file in rows.inputFiles()]
+        found.update(file.rpartition("/")[0] for file in inside if file)
+        return rows
+
+    with mock.patch.object(Table, "read", read_and_note):
+        yield found

@@ -1,6 +1,7 @@
 """Jobs that write and maintain logs: what they store, and that reruns and stops do no harm."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,15 @@ from clickrank.plans.late_feedback import LabelledLog
 from clickrank.plans.loading import APP_LOG_ROLES, import_app_log, load_impressions, load_report
 from clickrank.plans.rolling_rates import RollingItemRates
 from clickrank.settings import DAY, LOG_ORIGIN, WEEK
-from tests.helpers import Crash, assert_same_rows, crash_after_commit, log_of, table_of, values
+from tests.helpers import (
+    Crash,
+    assert_same_rows,
+    crash_after_commit,
+    log_of,
+    partitions_read,
+    table_of,
+    values,
+)
 
 
 def on_day(day, **fields):
@@ -42,6 +51,7 @@ def test_a_reload_replaces_its_days_in_both_tables_and_no_others(spark, out):
         assert values(loaded.quarantine, "day", "reason") == [(0, "bad_price"), (2, "bad_grade")]
     assert loaded.log.columns == [*corrected.columns, "copies"]
     assert load_report(loaded).count() == 4
+    assert [spark.read.parquet(f"{out}/{name}").count() for name in ("log", "quarantine")] == [2, 2]
 
 
 def test_the_app_import_says_why_it_rejects_pages_and_entries(spark, out):
@@ -96,7 +106,7 @@ def labels(store):
 
 
 def test_overlapping_feedback_counts_once_and_leaves_other_days_untouched(spark, store):
-    quiet_day = store.log.read([1]).inputFiles()
+    quiet_day = store.log.read([(1,)]).inputFiles()
     click, booking = (1, 1, "click", 0), (2, 1, "booking", WEEK)
     strays = [(3, 1, "click", WEEK + 1), (4, 2, "booking", DAY - 1), (5, 2, "save", DAY)]
     store.merge(events_of(spark, booking, *strays))
@@ -104,7 +114,7 @@ def test_overlapping_feedback_counts_once_and_leaves_other_days_untouched(spark,
     store.add_impressions(log_of(spark, [on_day(0, clicked=None)]))
     assert labels(store) == [(True, True, 2), (None, False, 0)]
     assert values(store.unmatched.read(), "event_id", by="event_id") == [3, 4]
-    assert store.log.read([1]).inputFiles() == quiet_day
+    assert store.log.read([(1,)]).inputFiles() == quiet_day
 
 
 @pytest.mark.parametrize("commits", [1, 2])
@@ -117,6 +127,34 @@ def test_a_stopped_merge_can_be_run_again(spark, store, commits):
     assert store.applied.read().count() == store.unmatched.read().count() == 1
 
 
+def test_events_that_come_before_their_impression_lead_to_the_same_tables(spark, out):
+    # The second impression's time lies weeks outside its day.
+    log = log_of(spark, [on_day(0), {"day": 1, "ts": 40 * DAY}, on_day(2)])
+    events = events_of(spark, (1, 1, "click", 5), (2, 2, "booking", 47 * DAY), (3, 3, "click", 0))
+    usual, early = LabelledLog(spark, f"{out}/usual"), LabelledLog(spark, f"{out}/early")
+    usual.add_impressions(log)
+    usual.merge(events)
+    early.merge(events)
+    early.add_impressions(log)
+    for store in (usual, early):
+        assert labels(store) == [(True, False, 1), (True, True, 1), (False, False, 0)]
+        assert values(store.unmatched.read(), "event_id") == [3]
+
+
+def test_a_merge_never_opens_days_that_its_events_cannot_reach(spark, store):
+    store.add_impressions(log_of(spark, [on_day(20, item_id=3)]))
+    with partitions_read(store.log.path) as read:
+        store.merge(events_of(spark, (1, 3, "click", 21 * DAY)))
+    assert read == {"day=20"}
+
+
+def test_a_finished_job_leaves_no_scratch_table_behind(spark, tiny_log, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("table-*"))
+    preparation.write_training_examples(tiny_log, out)
+    assert set(shared.glob("table-*")) == before
+
+
 def test_days_and_items_leave_the_rolling_window(spark, out):
     rolling = RollingItemRates(spark, out, days=2)
     rolling.upsert(log_of(spark, [on_day(0, item_id=1), on_day(1, item_id=2)]), "monday")
@@ -124,7 +162,7 @@ def test_days_and_items_leave_the_rolling_window(spark, out):
     rolling.upsert(log_of(spark, late), "tuesday")
     rates = values(rolling.rates.read(), "item_id", "impressions", "last_day", "item_ctr")
     assert rates == [(2, 2, 1, 3 / 42), (3, 1, 2, 2 / 41)]
-    assert rolling.daily.partitions() == [1, 2]
+    assert values(spark.read.parquet(f"{out}/daily"), "day", by="day") == [1, 2]
 
 
 def test_a_replayed_delivery_is_not_counted_twice(spark, out):

@@ -1,21 +1,21 @@
-"""Settings, schema checks, readers, scratch folders and versioned tables."""
+"""Settings, schema checks, readers, scratch folders and maintained tables."""
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickrank import Boosting, Prior, SchemaError, Settings, read_log, read_table
-from clickrank.sources import tables
 from clickrank.sources.deliveries import cut_into_deliveries
 from clickrank.sources.files import build_once
 from clickrank.sources.readers import write_table
 from clickrank.sources.schema import map_roles, require
 from clickrank.sources.scratch import local_table, scratch_folder, scratch_scope, shared_folder
-from clickrank.sources.tables import VersionedTable
-from tests.helpers import Crash, assert_same_rows, log_of, values
+from clickrank.sources.tables import BUCKETS_SETTING, Table, bucketing
+from tests.helpers import Crash, assert_same_rows, data_files, log_of, values
 
 
 def test_the_cutoff_follows_from_the_settings():
@@ -112,76 +112,106 @@ def days(spark, *rows):
     return local_table(spark, rows, "day int, name string")
 
 
-def content(table, **selection):
-    return values(table.read(**selection), "day", "name", by=["day", "name"])
+def content(table):
+    """What any Spark job finds in the table."""
+    return values(table.spark.read.parquet(table.path), "day", "name", by=["day", "name"])
 
 
 @pytest.fixture
 def table(spark, out):
-    table = VersionedTable(spark, f"{out}/a table", "day")
-    table.append(days(spark, (-1, "a"), (2, "b"), (3, "c")), "first")
+    table = Table(spark, f"{out}/a table", ["day"])
+    table.append(days(spark, (-1, "a"), (2, "b"), (3, "c")))
     return table
 
 
-def test_replacing_days_leaves_other_days_and_earlier_readers_alone(spark, table):
-    before = table.read()
-    table.replace(days(spark, (2, "new")), partitions=[2, 3])
+def test_overwriting_days_empties_those_without_rows_and_leaves_others_alone(spark, table):
+    untouched = data_files(f"{table.path}/day=-1")
+    table.overwrite(days(spark, (2, "new")), [(2,), (3,), (4,)])
     assert content(table) == [(-1, "a"), (2, "new")]
-    assert before.count() == 3
-    assert read_table(spark, table.path).count() == 2
+    assert data_files(f"{table.path}/day=-1") == untouched
 
 
-def test_a_label_is_applied_once(spark, table):
-    for label in ("second", "first", "second"):
-        table.append(days(spark, (2, label)), label)
-    assert content(table, partitions=[2, 9]) == [(2, "b"), (2, "second")]
-    assert content(table, label="second") == [(2, "second")]
-    assert table.partitions("second") == [2]
-    with pytest.raises(ValueError, match="label"):
-        table.append(days(spark), "../*")
+def test_reading_partitions_opens_no_others(table):
+    rows = table.read([(2,), (9,)])
+    assert rows.collect() == [("b", 2)] and len(rows.inputFiles()) == 1
+    assert table.read([]).dtypes == table.read([(9,)]).dtypes == rows.dtypes
+
+
+def test_an_insert_adds_each_new_key_once(spark, table):
+    for _ in range(2):
+        table.insert(days(spark, (2, "b"), (2, "x"), (2, "x"), (4, "y")), ["name"])
+    assert content(table) == [(-1, "a"), (2, "b"), (2, "x"), (3, "c"), (4, "y")]
+
+
+def test_the_finished_tasks_of_a_dead_job_are_never_committed(spark, table):
+    leftover = f"{table.path}/_temporary/0/task_202501010000000000_0001_m_000000"
+    days(spark, (2, "x")).write.parquet(leftover, partitionBy="day")
+    table.insert(days(spark, (2, "x")), ["name"])
+    assert content(table) == [(-1, "a"), (2, "b"), (2, "x"), (3, "c")]
+
+
+def doubled_names(table):
+    return lambda: (table.read([(2,)]).withColumn("name", F.repeat("name", 2)), [(2,)])
+
+
+def test_a_replayed_merge_is_applied_once(table):
+    for label in ("first", "first", "second"):
+        table.merge(doubled_names(table), label)
+    assert content(table) == [(-1, "a"), (2, "bbbb"), (3, "c")]
+
+
+def test_a_merge_that_stopped_with_a_partition_gone_is_completed(spark, table):
+    def lose_partition(*_):
+        days(spark).drop("day").write.parquet(f"{table.path}/day=2", "overwrite")
+        raise Crash
+
+    with mock.patch.object(Table, "_write", lose_partition), pytest.raises(Crash):
+        table.merge(doubled_names(table), "first")
+    table.merge(doubled_names(table), "first")
+    assert content(table) == [(-1, "a"), (2, "bb"), (3, "c")]
 
 
 def test_a_failed_write_changes_nothing(spark, table):
     failing = spark.range(9).selectExpr("2 AS day", "if(id < 8, 'x', raise_error('lost')) AS name")
     with pytest.raises(Exception, match="lost"):
-        table.replace(failing, label="second")
-    assert len(content(table)) == 3 and not table.has("second")
+        table.overwrite(failing, [(2,)])
+    with pytest.raises(Exception, match="lost"):
+        table.merge(lambda: (failing, [(2,)]), "second")
+    assert len(content(table)) == 3 and table.finish_merge() is None
 
 
 def test_rows_of_another_shape_can_only_replace_the_whole_table(spark, table):
     other = days(spark, (2, "1")).withColumn("name", F.lit(1))
     with pytest.raises(SchemaError, match="name int, name string"):
-        table.replace(other, partitions=[2])
-    table.replace(other)
+        table.overwrite(other, [(2,)])
+    table.overwrite(other)
     assert content(table) == [(2, 1)]
 
 
-def test_unseen_rows_are_the_distinct_new_ones(spark, table):
-    delivery = days(spark, (2, "b"), (2, "x"), (2, "x"), (4, "y"))
-    assert values(table.unseen(delivery, ["name"]), "name", by="name") == ["x", "y"]
-
-
-def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
+def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     table.append(days(spark, (2, "again")))
     before = content(table)
-    with pytest.raises(ValueError, match="partitioned differently"):
-        VersionedTable(spark, table.path).compact([2])
-    table.compact([2])
-    assert content(table) == before and len(table.live_folders()) == 3
+    table.compact([(2,)])
+    assert content(table) == before and len(data_files(table.path)) == 3
 
 
 def test_an_emptied_table_keeps_its_schema_and_an_unwritten_one_is_an_error(spark, table, out):
-    table.replace(days(spark))
-    assert table.read().dtypes == days(spark).dtypes and content(table) == []
-    with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, f"{out}/nothing").read()
+    table.overwrite(days(spark))
+    assert sorted(table.read().dtypes) == days(spark).dtypes and content(table) == []
+    with pytest.raises(AnalysisException, match="does not exist"):
+        Table(spark, f"{out}/nothing").read()
 
 
-def test_the_largest_version_wins_before_and_after_upserts_are_folded(spark, out, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
-    table, seen = VersionedTable(spark, out), []
+def test_the_largest_version_wins_an_upsert(spark, out):
+    table, seen = Table(spark, out, ["bucket"]), []
     for rows in ([(5, "a")], [(4, "a"), (1, "b")], [(2, "b")], [(3, "a")]):
-        table.upsert(days(spark, *rows), ["name"], "day")
+        table.upsert(days(spark, *rows).withColumn("bucket", F.ascii("name")), ["name"], "day")
         seen.append(content(table))
     assert seen == [[(5, "a")], [(1, "b"), (5, "a")], *[[(2, "b"), (5, "a")]] * 2]
-    assert len(table.live_folders()) == 2
+
+
+def test_the_number_of_buckets_is_fixed_by_the_first_run(spark, out):
+    later = spark.newSession()
+    later.conf.set(BUCKETS_SETTING, "50")
+    for session in (spark, later):
+        assert spark.range(99).select(bucketing(session, out)("id")).distinct().count() == 2

@@ -1,6 +1,8 @@
 """Streams give the same result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from clickrank import Boosting, SchemaError, Settings, read_table
 from clickrank.plans.serving import candidate_features
 from clickrank.queries import streams
+from clickrank.settings import DAY, LOG_ORIGIN
 from clickrank.streaming.attribution import FeedbackAttribution
 from clickrank.streaming.backfill import backfill, replay
 from clickrank.streaming.ingest import AppPageUpsert, LogIngest
@@ -22,7 +25,16 @@ from clickrank.streaming.totals import (
     LivePropensity,
     LiveUserHistory,
 )
-from tests.helpers import assert_same_rows, crash_after_commit, log_of, run_sql, values
+from tests.helpers import (
+    assert_same_rows,
+    crash_after_commit,
+    data_files,
+    log_of,
+    partitions_read,
+    run_sql,
+    table_of,
+    values,
+)
 
 
 def scatter(data_dir, table, folder):
@@ -85,6 +97,55 @@ def test_streamed_scores_equal_batch_scores_and_a_restart_does_not_refit(spark,
     assert_same_rows(restarted.result().select(*expected.columns).toArrow(), expected.toArrow())
 
 
+def traffic(spark, table, numbers):
+    """A source table with one row per number, each with its own keys, spread over twelve days."""
+    rows = []
+    for number in numbers:
+        day = number % 12
+        moment = LOG_ORIGIN + timedelta(days=day)
+        keys = dict.fromkeys(["search_id", "user_id", "item_id", "event_id"], number)
+        rows.append(
+            {**keys, "page_key": str(number), "day": day, "ts": day * DAY, "revision": 1}
+            | {"logged_at": moment, "uploaded_at": moment, "kind": "click", "position": 1}
+            | {"city_id": 1, "price": 9.0, "clicked": number % 3 == 0, "is_explore": True}
+        )
+    names = table_of(spark, table, []).columns
+    return table_of(spark, table, [{name: row.get(name) for name in names} for row in rows])
+
+
+@pytest.mark.parametrize(
+    "kind, most_read",
+    [
+        (LogIngest, 1),
+        (LiveItemRates, 1),
+        (LiveUserHistory, 1),
+        (HourlyEngagement, 1),
+        (NdcgMonitor, 2),
+        (SlateServing, 1),
+        (ModelScoring, 4),
+        (FeedbackAttribution, 10),
+        (AppPageUpsert, 12),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_small_batch_touches_only_its_own_partitions(spark, out, kind, most_read):
+    def run_batch(number, rows):
+        job.apply(job.plan(*[traffic(spark, table, rows) for table in kind.sources]), number)
+
+    def partitioned_files():
+        return {file for file in data_files(out) if "=" in file}
+
+    quick = {"settings": Settings(boosting=Boosting(1, 1))} if kind is ModelScoring else {}
+    job = kind(spark, out, *[traffic(spark, table, range(60)) for table in kind.static], **quick)
+    run_batch(0, range(59))
+    before = partitioned_files()
+    with partitions_read(out) as read:
+        run_batch(1, [59])
+    assert 1 <= len(read) <= most_read
+    assert len(set(re.findall(r"bucket=\d+", " ".join(read)))) <= 1
+    assert len(before - partitioned_files()) <= 1 < len(before)
+
+
 def test_a_running_curve_is_null_until_the_top_position_has_a_click(spark, out):
     def arrive(position, *clicks):
         rows = [{"is_explore": True, "position": position, "clicked": click} for click in clicks]
@@ -116,7 +177,7 @@ def test_a_replay_has_several_batches_and_copies_only_if_it_must(spark, tiny_log
 
 def test_tables_without_their_checkpoint_are_refused(spark, tiny_dir, out):
     job = LiveItemRates(spark, out)
-    job.table("rates").append(spark.range(1), "batch-0")
+    job.table("rates").append(spark.range(1))
     with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
         drain(job, [scatter(tiny_dir, "impressions", f"{out}/in")])
 
