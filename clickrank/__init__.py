@@ -3,7 +3,7 @@
 The names here cover the path from a log to a rated re-ranker. The subpackages hold the rest.
 """
 
-from clickrank.errors import NotEnoughData, SchemaError
+from clickrank.errors import NotConverged, NotEnoughData, SchemaError
 from clickrank.models.click_model import ClickModel, Recipe, fit_click_model, fit_click_models
 from clickrank.operators.assignment import bucket_of, with_explore_flag
 from clickrank.operators.engagement import EngagementCurve, with_expected_engagement
@@ -27,6 +27,7 @@ __all__ = [
     "ClickModel",
     "EngagementCurve",
     "ExperimentResult",
+    "NotConverged",
     "NotEnoughData",
     "Pages",
     "Prior",

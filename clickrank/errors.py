@@ -1,9 +1,13 @@
-"""Errors that say what is wrong with a job's input."""
+"""Errors that say why a job cannot give its result."""
 
 
 class SchemaError(ValueError):
     """A needed column is missing or has a type that the job cannot use."""
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit was still improving when it ran out of passes."""
+
+
 class NotEnoughData(ValueError):
     """The rows do not determine the estimate or model that was asked for."""

@@ -16,7 +16,7 @@ from clickrank.operators.engagement import EngagementCurve
 from clickrank.operators.propensity import at_top
 from clickrank.parallel import concurrently
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import local_table, pinned, stored
+from clickrank.sources.scratch import local_table, pinned, releases_scratch, stored
 
 # Log-odds are limited to this size, so that no chance underflows to 0.
 _MAX_LOG_ODDS = 300.0
@@ -31,12 +31,13 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+@releases_scratch
 def fit_engagement_curve(log: DataFrame, relevance: str = "true_relevance") -> DataFrame:
     """Maximum-likelihood values of the five fields of `EngagementCurve`, one `parameter` per row.
 
     Clicks and bookings are fitted separately, by Fisher scoring over counts of equal rows. A fit
     has null values if the log does not single out a finite maximum, for instance when relevance
-    separates the outcomes perfectly.
+    separates the outcomes perfectly. One that merely runs out of passes raises `NotConverged`.
     """
     require(log, "booked")
     rows = _judged(log, relevance).withColumn("relevance", F.col(relevance).cast("double"))

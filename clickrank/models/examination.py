@@ -10,19 +10,16 @@ The log is read once, into counts per item and position. The sweeps work on thos
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import is_true, total
+from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.propensity import at_top, propensity_from
 from clickrank.operators.skew import salted_join, scan_hot_keys
 from clickrank.settings import check_positive
 from clickrank.sources.schema import require
-from clickrank.sources.scratch import local_table, small_copy, stored
+from clickrank.sources.scratch import stored, stored_result
 
 SWEEPS = 20
 
@@ -33,98 +30,42 @@ def examination_by_em(log: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """Each position's `impressions`, `examination` and `propensity`, from non-explore traffic."""
     require(log, "item_id", "position", "is_explore", "clicked")
     check_positive(sweeps=sweeps)
-    cells = stored(
+    cells = (
         log.where(~is_true("is_explore") & F.col("clicked").isNotNull())
         .groupBy("item_id", "position")
         .agg(F.count_if("clicked").alias("clicks"), F.count_if(~F.col("clicked")).alias("skips"))
     )
-    positions = small_copy(cells.groupBy("position").agg(*_totals()))
-    if positions is None:
-        fitted = _sweep_by_joins(cells, sweeps)
-    else:
-        fitted = _sweep_in_place(cells, positions, sweeps)
+    fitted = stored_result(log.sparkSession, lambda: _sweep(stored(cells), sweeps))
     propensity = propensity_from(F.col("examination"), at_top(fitted, "examination"))
     return fitted.withColumn("propensity", propensity)
 
 
-def _totals() -> list[Column]:
-    clicks = F.sum("clicks")
-    return [clicks.alias("clicks"), (clicks + F.sum("skips")).alias("impressions")]
-
-
-def _sweep_in_place(cells: DataFrame, positions: DataFrame, sweeps: int) -> DataFrame:
-    """Sweeps without joins, for a number of positions that has been checked to be small.
-
-    Each item is one row with at most one cell per position. Its attractiveness follows from that
-    row and the examinations so far, so tasks work it out afresh rather than store it. Every sweep
-    is then one pass over the same stored rows that shuffles only its per-position sums.
-    """
-    totals = positions.toArrow().sort_by("position")
-    slots, clicks, impressions = (totals[name].to_numpy() for name in positions.columns)
-    items = cells.groupBy("item_id").agg(
-        *_totals(), F.collect_list(F.struct("position", "skips")).alias("cells")
-    )
-    rows = stored(items.drop("item_id"))
-    examinations = [np.full(len(slots), _START)]
-    for _ in range(sweeps):
-        per_task = rows.mapInArrow(_seen_skips(slots, examinations), "slot long, seen double")
-        seen = clicks.astype(float)
-        for slot, skips in per_task.groupBy("slot").sum("seen").collect():
-            seen[slot] += skips
-        examinations = [*examinations, seen / impressions]
-    fitted = zip(slots.tolist(), impressions.tolist(), examinations[-1].tolist())
-    schema = f"position {dict(cells.dtypes)['position']}, impressions long, examination double"
-    return local_table(cells.sparkSession, fitted, schema)
-
-
-def _seen_skips(
-    slots: np.ndarray, examinations: Sequence[np.ndarray]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that adds up, for each position, the unclicked rows that were probably examined.
-
-    It is self-contained, so executors need not have this package.
-    """
-    start = _START
-
-    def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
-        clicks, impressions = batch["clicks"].to_numpy(), batch["impressions"].to_numpy()
-        position, skips = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-        skipped = skips > 0
-        item = batch["cells"].value_parent_indices().to_numpy()[skipped]
-        slot, skips = np.searchsorted(slots, position[skipped]), skips[skipped]
-
-        def despite_skips(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-            return skips * own * (1 - other) / (1 - own * other)
-
-        attractiveness = np.full(batch.num_rows, start)
-        for examination in examinations[:-1]:
-            liked = despite_skips(attractiveness[item], examination[slot])
-            attractiveness = (clicks + np.bincount(item, liked, batch.num_rows)) / impressions
-        seen = despite_skips(examinations[-1][slot], attractiveness[item])
-        return np.bincount(slot, seen, len(slots))
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = sum(map(batch_sums, batches), np.zeros(len(slots)))
-        yield pa.record_batch({"slot": np.arange(len(slots)), "seen": seen})
-
-    return task
-
-
-def _sweep_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    """The same sweeps with both factors kept as tables, for any number of positions."""
+def _sweep(cells: DataFrame, sweeps: int) -> DataFrame:
+    """The positions after the last sweep. Each sweep is one aggregation for both factors."""
     hot_positions, hot_items = scan_hot_keys(cells, ["position"], ["item_id"])
+    clicks, skips, seen, liked = map(F.col, ("clicks", "skips", "examination", "attractiveness"))
 
-    def estimate(current: DataFrame, key: str, name: str, partner: str) -> DataFrame:
-        skips, own, other = F.col("skips"), F.col(name), F.col(partner)
-        despite_skips = F.when(skips > 0, skips * own * (1 - other) / (1 - own * other))
-        sums = current.groupBy(key).agg(*_totals(), total(despite_skips).alias("despite_skips"))
-        mean = (F.col("clicks") + F.col("despite_skips")) / F.col("impressions")
-        return stored(sums.select(key, "impressions", mean.alias(name)))
+    def despite_skips(own: Column, other: Column) -> Column:
+        return F.when(skips > 0, skips * own * (1 - other) / (1 - own * other))
 
+    shares = as_rows(
+        [
+            record(position=F.col("position"), item_id=None, share=despite_skips(seen, liked)),
+            record(position=None, item_id=F.col("item_id"), share=despite_skips(liked, seen)),
+        ]
+    )
+    impressions = F.sum(clicks + skips)
+    mean = (F.sum(clicks) + total("share")) / impressions
     current = cells.withColumns({"examination": F.lit(_START), "attractiveness": F.lit(_START)})
     for _ in range(sweeps):
-        positions = estimate(current, "position", "examination", "attractiveness")
-        items = estimate(current, "item_id", "attractiveness", "examination")
-        current = salted_join(cells, positions.drop("impressions"), hot_positions)
-        current = salted_join(current, items.drop("impressions"), hot_items)
+        factors = stored(
+            current.select("clicks", "skips", shares)
+            .groupBy("position", "item_id")
+            .agg(impressions.alias("impressions"), mean.alias("mean"))
+        )
+        positions = factors.drop("item_id").dropna().withColumnRenamed("mean", "examination")
+        items = factors.select("item_id", F.col("mean").alias("attractiveness")).dropna()
+        examinations = positions.drop("impressions")
+        current = salted_join(cells, examinations, hot_positions, "inner", "item_id")
+        current = salted_join(current, items, hot_items, "inner", "position")
     return positions

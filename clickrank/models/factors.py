@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions.draws import keyed_uniform
 from clickrank.operators.pages import RESULT_KEY
-from clickrank.operators.skew import HotKeys, salt, salted_join, scan_hot_keys
-from clickrank.settings import SEED
+from clickrank.operators.skew import salted_join, scan_hot_keys
+from clickrank.settings import SEED, check_positive
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import stored
 
-_SIDES = {"user_id": "item_id", "item_id": "user_id"}
-_INDEX_LANES = 4_096
-_MIN_BLOCKS = 4
-_PAIRS_PER_BLOCK = 1_000_000
-
 
 @dataclass(frozen=True)
 class Factorization:
@@ -33,6 +30,11 @@ class Factorization:
     regularization: float = 0.4
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        check_positive(size=self.size, sweeps=self.sweeps)
+        if self.regularization <= 0:
+            raise ValueError(f"regularization must be positive, got {self.regularization}")
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -56,62 +58,47 @@ class Factors:
 def fit_factors(log: DataFrame, factorization: Factorization = Factorization()) -> Factors:
     """Fit vectors whose dot product is the rate at which a user clicks an item when shown it.
 
-    Skipped items count as evidence; items that a user never saw do not. The solver handles all
-    pairs of one user or item in one task, so a hot one is fitted as several stand-ins, each with a
-    part of its pairs, and gets the mean of their vectors.
+    Skipped items count as evidence; items that a user never saw do not. Users and items are solved
+    for in turn, starting from item vectors that are drawn from their ids.
     """
     require(log, *RESULT_KEY, "user_id", "clicked")
     pairs = stored(
         log.dropna(subset=["user_id", "clicked"])
         .dropDuplicates(RESULT_KEY)
-        .groupBy(*_SIDES)
+        .groupBy("user_id", "item_id")
         .agg(F.avg(F.col("clicked").cast("int")).alias("rating"))
     )
-    count, click_rate = pairs.agg(F.count("*"), F.avg("rating")).first()
-    if not count:
-        nothing = F.lit(None).cast("array<double>").alias("vector")
-        return Factors(*[pairs.select(side, nothing) for side in _SIDES])
-
-    ratings, indexes = pairs, []
-    for hot in scan_hot_keys(pairs, *[[side] for side in _SIDES]):
-        index = _index_stand_ins(pairs, hot)
-        ratings = _with_stand_in(ratings, hot).join(index, [*hot.columns, "stand_in"])
-        ratings = ratings.withColumnRenamed("id", f"{hot.columns[0]}_index")
-        indexes.append(index)
-
-    blocks = max(_MIN_BLOCKS, math.ceil(count / _PAIRS_PER_BLOCK))
-    model = ALS(
-        userCol="user_id_index",
-        itemCol="item_id_index",
-        rank=factorization.size,
-        maxIter=factorization.sweeps,
-        regParam=factorization.regularization * (click_rate or 1.0),
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=factorization.seed,
-    ).fit(ratings)
-
-    mean = F.array(*[F.avg(F.col("features")[n]) for n in range(factorization.size)])
-    return Factors(
-        *[
-            index.join(vectors, "id").groupBy(side).agg(mean.alias("vector"))
-            for side, index, vectors in zip(_SIDES, indexes, [model.userFactors, model.itemFactors])
-        ]
-    )
-
+    size, click_rate = factorization.size, pairs.agg(F.avg("rating")).first()[0] or 1.0
+    penalty = factorization.regularization * click_rate
+    hot_users, hot_items = scan_hot_keys(pairs, ["user_id"], ["item_id"])
 
-def _with_stand_in(pairs: DataFrame, hot: HotKeys) -> DataFrame:
-    return pairs.withColumn("stand_in", salt(hot, F.xxhash64(_SIDES[hot.columns[0]])))
+    draws = [keyed_uniform(f"factor {n}", factorization.seed, "item_id") for n in range(size)]
+    start = F.array(*[2 * (click_rate / size) ** 0.5 * draw for draw in draws])
+    items = pairs.select("item_id").distinct().withColumn("vector", start)
+    for _ in range(factorization.sweeps):
+        users = stored(_solved(salted_join(pairs, items, hot_items), "user_id", size, penalty))
+        items = stored(_solved(salted_join(pairs, users, hot_users), "item_id", size, penalty))
+    return Factors(users, items)
 
 
-def _index_stand_ins(pairs: DataFrame, hot: HotKeys) -> DataFrame:
-    """Give each stand-in the distinct 32-bit `id` that MLlib needs.
+def _solved(pairs: DataFrame, side: str, size: int, penalty: float) -> DataFrame:
+    """The ridge regression of each key's ratings on the `vector`s of its partners.
 
-    Keys are hashed into lanes and numbered within each, so no task has to see them all.
+    The normal equations are sums over the pairs, which every task adds up before the shuffle. So a
+    key with a third of the log is solved exactly, and like any other.
     """
-    key = [*hot.columns, "stand_in"]
-    lane = F.pmod(F.xxhash64(*key), _INDEX_LANES)
-    number = F.row_number().over(Window.partitionBy(lane).orderBy(*key)) - 1
-    stand_ins = _with_stand_in(pairs, hot).select(*key).distinct()
-    return stored(stand_ins.withColumn("id", (number * _INDEX_LANES + lane).cast("int")))
+    vector = F.col("vector")
+    cells = list(combinations_with_replacement(range(size), 2))
+    gram = [F.avg(vector[i] * vector[j]) + penalty * (i == j) for i, j in cells]
+    targets = [F.avg(F.col("rating") * vector[i]) for i in range(size)]
+
+    # Self-contained, so that executors need not have this package.
+    @F.arrow_udf("array<double>")
+    def solve(equations: pa.Array) -> pa.Array:
+        numbers = equations.flatten().to_numpy().reshape(-1, len(cells) + size)
+        matrices, (i, j) = np.empty((len(numbers), size, size)), np.transpose(cells)
+        matrices[:, i, j] = matrices[:, j, i] = numbers[:, :-size]
+        solutions = np.linalg.solve(matrices, numbers[:, -size:, None])
+        return pa.FixedSizeListArray.from_arrays(solutions.ravel(), size).cast(equations.type)
+
+    return pairs.groupBy(side).agg(solve(F.array(*gram, *targets)).alias("vector"))

@@ -7,7 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_PASSES = 80
+from clickrank.errors import NotConverged
+
+MAX_PASSES = 200
 
 _RELATIVE_STEP = 1e-5
 _ABSOLUTE_STEP = 1e-9
@@ -15,6 +17,10 @@ _ABSOLUTE_STEP = 1e-9
 _FLAT = 1e-11
 # Spark adds in no fixed order, so losses this close cannot be told apart.
 _LOSS_NOISE = 1e-12
+# Near a minimum, steps vanish right after the loss stops falling. If large ones go on for this many
+# passes, the loss is levelling off on the way to infinity.
+_LEVEL_PASSES = 5
+_LARGE_STEP = 1e-3
 
 
 class Quadratic(NamedTuple):
@@ -26,7 +32,7 @@ class Quadratic(NamedTuple):
 
 
 class Minimum(NamedTuple):
-    """The best point found. It is `unique` if the search converged and no direction is flat."""
+    """The best point found. It is `unique` if it is finite and no direction is flat."""
 
     point: np.ndarray
     loss: float
@@ -38,10 +44,14 @@ def minimize(
     start: Sequence[float],
     lower: Sequence[float] | None = None,
 ) -> Minimum:
-    """Minimize a smooth loss above optional lower bounds, halving any step that overshoots."""
+    """Minimize a smooth loss above optional lower bounds, halving any step that overshoots.
+
+    Raises `NotConverged` rather than return a point from which the loss is still falling.
+    """
     point = np.array(start, dtype=float)
     bound = np.full(len(point), -np.inf) if lower is None else np.array(lower, dtype=float)
-    here, scale = evaluate(point), 1.0
+    here, scale, level_passes = evaluate(point), 1.0, 0
+    noise = _LOSS_NOISE * abs(here.loss)
     for _ in range(MAX_PASSES):
         step, determined = _newton_step(here, point <= bound)
         trial = np.maximum(point + scale * step, bound)
@@ -49,10 +59,14 @@ def minimize(
             return Minimum(point, here.loss, determined and scale > 0.01)
         there = evaluate(trial)
         if there.loss <= here.loss + _LOSS_NOISE * abs(here.loss):
+            far = np.linalg.norm(trial - point) > _LARGE_STEP * np.linalg.norm(point)
+            level_passes = level_passes + 1 if far and here.loss - there.loss <= noise else 0
             point, here, scale = trial, there, 1.0
         else:
             scale /= 2
-    return Minimum(point, here.loss, False)
+        if level_passes == _LEVEL_PASSES:
+            return Minimum(point, here.loss, False)
+    raise NotConverged(f"no minimum after {MAX_PASSES} passes; the loss is {here.loss} at {point}")
 
 
 def _newton_step(here: Quadratic, on_bound: np.ndarray) -> tuple[np.ndarray, bool]:

@@ -4,20 +4,18 @@ It minimizes the mean of ln(1 + exp(-w.(clicked - unclicked))) over the preferen
 search, each weighted by its click's inverse propensity, plus a ridge penalty (the logistic form of
 Joachims, Swaminathan and Schnabel, WSDM 2017).
 
-Preferences are never emitted as rows. A page is kept as its two sides, and a task sums the loss and
-its derivatives over its pages and returns one row. A page too long for that is first condensed by
-Spark: results whose current scores lie within 1/512 of each other merge into one weighted point.
-That keeps every row in the fit and moves the loss by less than one part in a million.
+Preferences are never emitted as rows. A page is kept as a tile of its two sides, and a task sums
+the loss and its derivatives over its tiles and returns one row. A long page has each side cut into
+blocks, and a tile for every two blocks that face each other, so it is exact and spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import total
@@ -25,21 +23,22 @@ from clickrank.models.click_model import unusable_reason
 from clickrank.models.newton import Quadratic, minimize
 from clickrank.operators.features import check_features
 from clickrank.operators.pages import Pages
-from clickrank.sources.scratch import local_table, stored
+from clickrank.operators.skew import shuffle_partitions
+from clickrank.sources.scratch import local_table, releases_scratch, shared_folder, stored
 
 # The user's history is the same for all results of a page, so it cannot separate them.
 PAIRWISE_FEATURES = ("item_ctr", "item_book_rate", "price_rank", "price_ratio_search")
-LONG_PAGE = 1_000
+BLOCK_ROWS = 1_000
 
-_CELLS_PER_SCORE_UNIT = 512
 _PREFERENCES_PER_CHUNK = 200_000
 
 
+@releases_scratch
 def fit_pairwise_ranker(
     examples: DataFrame,
     features: Sequence[str] = PAIRWISE_FEATURES,
     penalty: float = 1e-4,
-    long_page: int = LONG_PAGE,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each `feature`'s `coefficient`, with the number of `pairs` and the `objective` reached.
 
@@ -60,14 +59,12 @@ def fit_pairwise_ranker(
 
     coefficients, objective = [0.0] * len(features), None
     if pairs:
-        is_long = F.col("size") > long_page
-        long = None if points.where(is_long).isEmpty() else points.where(is_long)
-        short = stored(_sides(points.where(~is_long), F.array("mass", *features)))
+        # Unlike small Parquet files, a checkpoint is read back in the partitions it was written in.
+        shared_folder(examples.sparkSession)
+        tiles = page_tiles(points, features, block_rows).checkpoint()
 
         def evaluate(w: np.ndarray) -> Quadratic:
-            sums = _preference_sums(short, w)
-            if long is not None:
-                sums += _preference_sums(_condensed(long, features, w), w)
+            sums = _preference_sums(tiles, w)
             loss, gradient, curvature = np.split(sums / weight, [1, 1 + len(w)])
             return Quadratic(
                 float(loss[0] + penalty * w @ w),
@@ -82,34 +79,34 @@ def fit_pairwise_ranker(
     return local_table(examples.sparkSession, rows, schema)
 
 
-def _sides(points: DataFrame, point: Column) -> DataFrame:
-    """One row per page: its clicked points and its unclicked ones. Pages must be bounded."""
-    point = point.cast("array<double>")
-    sides = points.groupBy("search_id").agg(
-        F.collect_list(F.when(F.col("clicked"), point)).alias("winners"),
-        F.collect_list(F.when(~F.col("clicked"), point)).alias("losers"),
-    )
-    return sides.drop("search_id")
-
-
-def _condensed(points: DataFrame, features: Sequence[str], w: np.ndarray) -> DataFrame:
-    """Long pages with one point per cell of the score: its mass, mean features and covariances."""
-    score = sum(value * F.col(name) for name, value in zip(features, w.tolist()))
+def page_tiles(points: DataFrame, features: Sequence[str], block_rows: int) -> DataFrame:
+    """Rows of `winners` and `losers` that hold every preference exactly once.
 
-    def mean(value: Column) -> Column:
-        return F.sum(F.col("mass") * value) / F.sum("mass")
-
-    values = [F.col(name) for name in features]
-    covariances = [mean(a * b) - mean(a) * mean(b) for a, b in product(values, values)]
-    cells = points.groupBy("search_id", "clicked", F.rint(score * _CELLS_PER_SCORE_UNIT)).agg(
-        F.array(F.sum("mass"), *map(mean, values), *covariances).alias("point")
+    `points` has the results with their `mass`, and the `size` and `clicks` of their page.
+    """
+    clicked = F.col("clicked")
+    sides = [F.col("clicks"), F.col("size") - F.col("clicks")]
+    winning, losing = (F.ceil(rows / block_rows) for rows in sides)
+    own = F.pmod(F.xxhash64("item_id"), F.when(clicked, winning).otherwise(losing))
+    facing = F.explode(F.sequence(F.lit(0), F.when(clicked, losing).otherwise(winning) - 1))
+    tile = F.when(clicked, own * losing + F.col("facing")).otherwise(F.col("facing") * losing + own)
+    point = F.array("mass", *features).cast("array<double>")
+    return (
+        points.withColumn("facing", facing)
+        .withColumn("tile", tile)
+        .repartition(shuffle_partitions(points), "search_id", "tile")
+        .groupBy("search_id", "tile")
+        .agg(
+            F.collect_list(F.when(clicked, point)).alias("winners"),
+            F.collect_list(F.when(~clicked, point)).alias("losers"),
+        )
+        .select("winners", "losers")
     )
-    return _sides(cells, F.col("point"))
 
 
-def _preference_sums(sides: DataFrame, w: np.ndarray) -> np.ndarray:
+def _preference_sums(tiles: DataFrame, w: np.ndarray) -> np.ndarray:
     """The weighted loss, its gradient and its flattened Hessian, summed over all preferences."""
-    per_task = sides.mapInArrow(_task_sums(w), "sums array<double>")
+    per_task = tiles.mapInArrow(_task_sums(w), "sums array<double>")
     terms = range(1 + len(w) + len(w) ** 2)
     return np.array(per_task.agg(*[total(F.col("sums")[n]) for n in terms]).first(), dtype=float)
 
@@ -133,7 +130,7 @@ def _task_sums(w: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             won = np.repeat(some, counts)
             starts = counts.cumsum() - counts
             lost = np.arange(len(won)) + np.repeat(first_rival[some] - starts, counts)
-            lead = winners[won, 1 : 1 + size] - losers[lost, 1 : 1 + size]
+            lead = winners[won, 1:] - losers[lost, 1:]
             weight, margin = winners[won, 0] * losers[lost, 0], np.einsum("pf,f->p", lead, w)
             loss = np.logaddexp(0, -margin)
             upset = -np.expm1(-loss)
@@ -141,9 +138,6 @@ def _task_sums(w: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             sums[0] += np.sum(weight * loss)
             sums[1 : 1 + size] -= np.einsum("p,pf->f", weight * upset, lead)
             sums[1 + size :] += ((lead.T * bend) @ lead).ravel()
-            if winners.shape[1] > 1 + size:
-                for side, index in ((winners, won), (losers, lost)):
-                    sums[1 + size :] += np.bincount(index, bend, len(side)) @ side[:, 1 + size :]
         return sums
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
