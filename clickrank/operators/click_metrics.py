@@ -13,7 +13,7 @@ from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.pages import Pages, Results, rank_of
 from clickrank.operators.propensity import with_ips_weights
 from clickrank.operators.skew import HotKeys, equally_hot
-from clickrank.operators.windows import running_sum, with_totals_before
+from clickrank.operators.windows import running_sum, with_group_totals, with_totals_before
 from clickrank.settings import CLIP, METRIC_DEPTH
 
 
@@ -82,39 +82,46 @@ def click_auc(results: Results, scores: Sequence[str]) -> DataFrame:
     pages = Pages.of(results, "clicked", *scores).map(
         lambda rows: rows.select("search_id", "clicked", stacked).dropna()
     )
-    overall = _group_auc(pages.rows, equally_hot(pages.rows, "ordering", pages.input_rows))
-    by_page = (
-        pages.apply(lambda rows, hot: _group_auc(rows, hot.split_by("ordering")))
-        .rows.groupBy("ordering")
-        .agg(F.count("auc").alias("searches"), F.avg("auc").alias("page_auc"))
-    )
+    # The pages' figures ride along as sums, so the log is shuffled by search only once.
+    sums = [F.sum(name).alias(name) for name in ("clicks", "non_clicks", "searches", "page_share")]
+    levels = pages.apply(_page_levels).rows.groupBy("ordering", "score").agg(*sums)
+    placed = _with_wins(levels, equally_hot(levels, "ordering", pages.input_rows))
 
     def summary(score: str) -> Column:
-        def figure(name: str) -> Column:
-            return F.when(F.col("ordering") == score, F.col(name))
+        def summed(name: str) -> Column:
+            return total(F.when(F.col("ordering") == score, F.col(name)))
 
+        clicks, non_clicks = summed("clicks"), summed("non_clicks")
         return record(
             ordering=score,
-            clicks=total(figure("clicks")),
-            non_clicks=total(figure("non_clicks")),
-            auc=F.max(figure("auc")),
-            searches=total(figure("searches")),
-            page_auc=F.max(figure("page_auc")),
+            clicks=clicks,
+            non_clicks=non_clicks,
+            auc=F.try_divide(summed("wins"), clicks.cast("double") * non_clicks),
+            searches=summed("searches"),
+            page_auc=F.try_divide(summed("page_share"), summed("searches")),
         )
 
-    return overall.unionByName(by_page, allowMissingColumns=True).agg(as_rows(map(summary, scores)))
+    return placed.agg(as_rows(map(summary, scores)))
 
 
-def _group_auc(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """AUC per group. A click beats the running count of non-clicks with a lower score."""
-    keys = hot.columns
-    levels = rows.groupBy(*keys, "score").agg(
+def _page_levels(rows: DataFrame, hot_searches: HotKeys) -> DataFrame:
+    """The outcomes at each score of each page, with their share of the page's AUC.
+
+    `searches` is 1 for one level of each page that has an AUC: the lowest with a non-click.
+    """
+    hot = hot_searches.split_by("ordering")
+    levels = rows.groupBy(*hot.columns, "score").agg(
         F.count_if("clicked").alias("clicks"), F.count_if(~F.col("clicked")).alias("non_clicks")
     )
-    placed = with_totals_before(levels, hot, ["score"], {"lower": running_sum("non_clicks")})
-    wins = F.sum(F.col("clicks") * (F.col("lower") + F.col("non_clicks") / 2))
-    return placed.groupBy(*keys).agg(
-        F.sum("clicks").alias("clicks"),
-        F.sum("non_clicks").alias("non_clicks"),
-        F.try_divide(wins, F.sum("clicks").cast("double") * F.sum("non_clicks")).alias("auc"),
+    pairs = F.col("all_clicks").cast("double") * F.col("all_non_clicks")
+    counts_page = (pairs > 0) & (F.col("lower") == 0) & (F.col("non_clicks") > 0)
+    totals = {"all_clicks": F.sum("clicks"), "all_non_clicks": F.sum("non_clicks")}
+    return with_group_totals(_with_wins(levels, hot), hot, **totals).withColumns(
+        {"page_share": F.try_divide("wins", pairs), "searches": counts_page.cast("long")}
     )
+
+
+def _with_wins(levels: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the pairs that each level wins. A click beats the running count of `lower` non-clicks."""
+    placed = with_totals_before(levels, hot, ["score"], {"lower": running_sum("non_clicks")})
+    return placed.withColumn("wins", F.col("clicks") * (F.col("lower") + F.col("non_clicks") / 2))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.pages import Pages, rank_of
+from clickrank.operators.skew import HotKeys
+from clickrank.sources.scratch import stored
 
 # Pages up to this size are counted with bit masks, longer ones in blocks of at least this size.
 SHORT_PAGE = 1_024
@@ -30,14 +32,18 @@ def ranks_and_swaps(pages: Pages, score_pairs: ColumnPairs) -> DataFrame:
     """
     scores = sorted({score for pair in score_pairs.values() for score in pair})
     pairs = {name: (rank_of(a), rank_of(b)) for name, (a, b) in score_pairs.items()}
-    sized, size = pages.with_totals(size=F.count("*")), F.col("size")
-    short = sized.where(size.between(2, SHORT_PAGE)).ranked_by(scores)
-    long = sized.where(size > SHORT_PAGE).ranked_by(scores).rows
-    return (
-        short.map(lambda rows: _by_masks(rows, pairs))
-        .rows.unionByName(long, allowMissingColumns=True)
-        .unionByName(_by_blocks(long, pairs), allowMissingColumns=True)
-    )
+    ranked = pages.ranked_by(scores).with_totals(size=F.count("*")).where(F.col("size") > 1)
+    is_long = F.col("size") > SHORT_PAGE
+
+    def short_pages(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        if not hot:
+            return _by_masks(rows, pairs)
+        masked = _by_masks(rows.where(~is_long), pairs)
+        return masked.unionByName(rows.where(is_long), allowMissingColumns=True)
+
+    # Stored, so that picking out the long pages does not shuffle and rank everything again.
+    counted = stored(ranked.apply(short_pages).rows.drop(*scores))
+    return counted.unionByName(_by_blocks(counted.where(is_long), pairs), allowMissingColumns=True)
 
 
 def _by_masks(rows: DataFrame, pairs: ColumnPairs) -> DataFrame:
@@ -45,9 +51,10 @@ def _by_masks(rows: DataFrame, pairs: ColumnPairs) -> DataFrame:
 
     The second ranking is cut into words of 64 ranks. Within a result's own word a bit mask gathers
     the ranks passed, and those in later words are simply counted. A usual page is a single word.
+    Long pages pass through uncounted.
     """
-    word = F.col("word")
-    last_word = F.shiftright(F.col("size") - 1, _WORD_SHIFT)
+    word, is_short = F.col("word"), F.col("size") <= SHORT_PAGE
+    last_word = F.when(is_short, F.shiftright(F.col("size") - 1, _WORD_SHIFT)).otherwise(0)
     swaps = {}
     for name, (first, second) in pairs.items():
         down = Window.partitionBy("search_id", word).orderBy(first)
@@ -56,7 +63,8 @@ def _by_masks(rows: DataFrame, pairs: ColumnPairs) -> DataFrame:
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
         passed = F.bit_or(F.when(own_word == word, bit)).over(down)
         in_word = F.bit_count(F.call_function("shiftrightunsigned", passed, place)) - 1
-        swaps[name] = F.when(own_word == word, in_word + F.count_if(own_word > word).over(down))
+        in_later_words = F.count_if(own_word > word).over(down)
+        swaps[name] = F.when(is_short & (own_word == word), in_word + in_later_words)
     once = {rank: F.when(word == 0, F.col(rank)) for both in pairs.values() for rank in both}
     words = rows.withColumn("word", F.explode(F.sequence(F.lit(0), last_word)))
     return words.withColumns(swaps).withColumns(once).drop("word")

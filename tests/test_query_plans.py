@@ -1,12 +1,14 @@
 """The shape of the plans that matter most at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
-from clickrank import build_slates
+from clickrank import FEATURES, build_slates, feature_table
 from clickrank.queries.catalog import QUERIES
 from clickrank.queries.common import table
+from clickrank.sources.scratch import stored
 from tests.helpers import physical_plan
 
 
@@ -54,6 +56,23 @@ def test_per_search_work_shuffles_once_and_stays_in_the_jvm(plan_of, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_auc_shuffles_by_search_once_and_then_only_counts(plan_of):
+    assert shuffle_keys(plan_of("click_auc")) == ["ordering", "ordering, score", "search_id"]
+
+
+def test_agreement_ranks_once_for_short_and_long_pages(plan_of):
+    with mock.patch("clickrank.operators.swaps.stored", wraps=stored) as store:
+        rest = plan_of("ranker_agreement")
+    assert shuffle_keys(physical_plan(*store.call_args.args)) == ["search_id"]
+    assert "search_id" not in shuffle_keys(rest) and "impressions.parquet" not in rest
+
+
+def test_ranking_reuses_the_last_shuffle_of_the_features(session, tiny_dir):
+    featured = feature_table(table(session, tiny_dir, "impressions"))
+    best = featured.groupBy("search_id").max(*FEATURES)
+    assert shuffle_keys(physical_plan(best)).count("search_id") == 1
+
+
 def test_weighting_a_log_does_not_shuffle_it(plan_of):
     plan = plan_of("ips_weights")
     assert "BroadcastHashJoin" in plan and not shuffle_keys(plan)
