@@ -13,9 +13,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.errors import NotEnoughData, SchemaError
+from clickrank.errors import NotConverged, NotEnoughData, SchemaError
 from clickrank.models.click_model import ClickModel
-from clickrank.plans import experiment, loading, preparation, selection, serving, training
+from clickrank.plans import (
+    experiment,
+    loading,
+    preparation,
+    promotion,
+    selection,
+    serving,
+    training,
+)
 from clickrank.plans.late_feedback import LabelledLog
 from clickrank.plans.rolling_rates import RollingItemRates
 from clickrank.queries.catalog import QUERIES
@@ -47,8 +55,7 @@ LOG_JOBS = {
     "train-plain": training.train_plain_model,
     "train-weighted": training.train_weighted_model,
     "train-booking": training.train_booking_model,
-    "score": training.score_log,
-    "rerank": training.rerank_log,
+    "train-version": promotion.train_version,
     "affinity": training.learn_affinity,
     "tune": selection.tune_reranker,
     "backtest": selection.backtest_reranker,
@@ -80,6 +87,27 @@ def _log_job(spark: SparkSession, args: Arguments) -> object:
     return LOG_JOBS[args.command](_input(spark, args), args.output, args.settings)
 
 
+def _model(args: Arguments) -> ClickModel | None:
+    return ClickModel.load(args.model) if args.model else None
+
+
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
+    models = {"score": _model(args)} if args.model else None
+    return training.score_log(_input(spark, args), args.output, args.settings, models)
+
+
+def _rerank(spark: SparkSession, args: Arguments) -> DataFrame:
+    return training.rerank_log(_input(spark, args), args.output, args.settings, _model(args))
+
+
+def _promote(spark: SparkSession, args: Arguments) -> DataFrame:
+    return promotion.promote(_input(spark, args), args.registry, args.current, args.candidate)
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    promotion.roll_back(spark, args.registry)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     loading.load_impressions(_input(spark, args), args.output)
 
@@ -106,7 +134,7 @@ def _slates(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _model_slates(spark: SparkSession, args: Arguments) -> DataFrame:
     tables = _tables(spark, args, "candidates", "searches", "impressions")
-    model = ClickModel.load(args.model) if args.model else None
+    model = _model(args)
     return serving.write_model_slates(*tables, args.output, args.settings, args.page_size, model)
 
 
@@ -150,6 +178,11 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
         )
 
 
+def _add_model(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--model", metavar="PATH", help="a stored model to use instead of training")
+    _add_settings(parser)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("clickrank", description="Ranking jobs for search logs.")
@@ -168,6 +201,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in LOG_JOBS.items():
         _add_settings(add(name, _log_job, _summary(job), "input", "output"))
 
+    _add_model(add("score", _score, _summary(training.score_log), "input", "output"))
+    _add_model(add("rerank", _rerank, _summary(training.rerank_log), "input", "output"))
+
+    paths = ("input", "registry", "current", "candidate")
+    add("promote", _promote, _summary(promotion.promote), *paths)
+    add("roll-back", _roll_back, _summary(promotion.roll_back), "registry")
+
     add("load", _load, _summary(loading.load_impressions), "input", "output")
     add("import-app", _import_app, _summary(loading.import_app_log), "input", "output")
 
@@ -186,8 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     paths = ("candidates", "searches", "impressions", "output")
     command = add("model-slates", _model_slates, _summary(serving.write_model_slates), *paths)
     command.add_argument("--page-size", type=int, default=PAGE_SIZE)
-    command.add_argument("--model", metavar="PATH", help="a stored model to use")
-    _add_settings(command)
+    _add_model(command)
 
     for name, kind in STREAM_JOBS.items():
         command = add(name, _stream, _summary(kind), *kind.sources, *kind.static, "output")
@@ -216,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"clickrank {args.command}").getOrCreate()
     try:
         result = args.run(spark, args)
-    except (SchemaError, NotEnoughData) as error:
+    except (SchemaError, NotEnoughData, NotConverged, FileNotFoundError) as error:
         parser.exit(1, f"clickrank {args.command}: {error}\n")
     if isinstance(result, experiment.ExperimentResult):
         print(json.dumps(result.to_dict(), indent=2))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.numeric import as_column
 from clickrank.functions.reshape import named
-from clickrank.operators.skew import HotKeys
+from clickrank.operators.skew import HotKeys, find_hot_keys, salted_join
 from clickrank.sources.scratch import stored
 
 
@@ -88,6 +88,24 @@ def with_totals_before(
     )
 
 
+def with_sum_below(
+    rows: DataFrame, hot: HotKeys, level: str, name: str, value: Column
+) -> DataFrame:
+    """Add the sum of `value` over the group's rows with a strictly smaller integer `level`."""
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*hot.columns).orderBy(F.col(level).cast("decimal(20, 0)"))
+        below = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        return part.withColumn(name, F.coalesce(F.sum(value).over(below), F.lit(0)))
+
+    def spread(part: DataFrame) -> DataFrame:
+        levels = part.groupBy(*hot.columns, level).agg(F.sum(value).alias(name))
+        below = _sliced(levels, hot, [level], {name: running_sum(name)})
+        return salted_join(part, below, find_hot_keys(part, *hot.columns, level))
+
+    return hot.route(rows, ordinary, spread)
+
+
 def _folded(rows: DataFrame, totals: Mapping[str, Running], window: WindowSpec) -> DataFrame:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.models.engagement_fit import fit_trust_bias
 from clickrank.models.examination import examination_by_em
-from clickrank.operators import bias_checks, propensity
+from clickrank.operators import bias_checks, browsing, propensity
 from clickrank.operators.bootstrap import propensity_intervals
-from clickrank.operators.split import training_days
+from clickrank.operators.split import held_out_days, training_days
 from clickrank.plans import preparation
 from clickrank.queries.common import (
     ASKED,
@@ -184,3 +184,80 @@ def position_bias_em(spark: SparkSession, data_dir: str) -> DataFrame:
 def trust_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each position, how often it is looked at and how often it is clicked on trust."""
     return fit_trust_bias(impressions(spark, data_dir))
+
+
+def partner_trust_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fit for a partner site that presents its first results as recommended."""
+    return fit_trust_bias(table(spark, data_dir, "partner_impressions"))
+
+
+def position_bias_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position bias from items that the training days showed at neighbouring positions."""
+    return browsing.harvested_propensity(training_log(spark, data_dir))
+
+
+POSITION_BIAS_HARVEST_SQL = """
+WITH cells AS (
+    SELECT item_id, position, count(*) AS n, avg(clicked::INT) AS ctr FROM impressions
+    WHERE day < 24 AND position >= 1 AND clicked IS NOT NULL AND is_explore IS NOT TRUE
+    GROUP BY item_id, position
+),
+steps AS (
+    SELECT here.position, sum(here.n)::BIGINT AS impressions, count(above.n) AS shared_items,
+        sum(here.ctr * here.n * above.n / (here.n + above.n))
+            / nullif(sum(above.ctr * here.n * above.n / (here.n + above.n)), 0) AS step_ratio
+    FROM cells AS here
+    LEFT JOIN cells AS above ON above.item_id = here.item_id AND above.position = here.position - 1
+    GROUP BY here.position
+)
+SELECT *, CASE WHEN count(step_ratio) OVER so_far = position - 1
+    THEN least(product(step_ratio) OVER so_far, 1) END AS propensity
+FROM steps WINDOW so_far AS (ORDER BY position)
+"""
+
+
+def browsing_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether position, item, examination or cascade browsing best predicts held-out clicks."""
+    log = impressions(spark, data_dir)
+    return browsing.compare_browsing_models(training_days(log), held_out_days(log))
+
+
+BROWSING_MODEL_COMPARISON_SQL = f"""
+WITH {SHOWN}, {CURVE},
+read_down AS (
+    FROM shown WHERE day < 24 AND clicked IS NOT NULL
+    QUALIFY (position > min(position) FILTER (clicked) OVER (PARTITION BY search_id)) IS NOT TRUE
+),
+counts AS (
+    SELECT item_id, unnest(['item', 'examination']) AS model, count(*) FILTER (clicked) AS k,
+        unnest([count(*), sum({EXPOSURE})]) AS n
+    FROM impressions LEFT JOIN curve USING (position) WHERE day < 24 GROUP BY item_id
+    UNION ALL
+    SELECT item_id, 'cascade', count(*) FILTER (clicked), count(*) FROM read_down GROUP BY item_id
+),
+means AS (
+    SELECT model, sum(k) / sum(n) AS mean FROM counts GROUP BY model
+    UNION ALL SELECT 'position', NULL
+),
+rated AS (
+    SELECT *, coalesce((k + 2) / (n + 2 / mean), mean) AS rate
+    FROM (FROM shown, means)
+    LEFT JOIN counts USING (item_id, model) LEFT JOIN curve USING (position)
+    WHERE day >= 24 AND clicked IS NOT NULL
+),
+predicted AS (
+    SELECT model, {TRAFFIC}, clicked, least(0.999, greatest(0.001, CASE model
+        WHEN 'position' THEN coalesce(ctr, 0)
+        WHEN 'item' THEN rate
+        WHEN 'examination' THEN rate * {EXPOSURE}
+        ELSE rate * coalesce(product(1 - rate) OVER above, 1) END)) AS chance
+    FROM rated
+    WINDOW above AS (
+        PARTITION BY model, search_id ORDER BY position::BIGINT
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT model, traffic, count(*) AS impressions, count(*) FILTER (clicked) AS clicks,
+    sum(chance) AS expected_clicks, avg(-ln(if(clicked, chance, 1 - chance))) AS log_loss
+FROM predicted GROUP BY model, traffic
+"""

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.models.pairwise import fit_pairwise_ranker
 from clickrank.operators.pages import RESULT_KEY
-from clickrank.plans import selection, training
+from clickrank.parallel import concurrently
+from clickrank.plans import promotion, selection, training
 from clickrank.plans.experiment import run_baselines, run_experiment
 from clickrank.plans.preparation import prepare
 from clickrank.queries.common import CURVE, RATED, SCORED_BY_BASELINES, impressions
-from clickrank.sources.scratch import scratch_folder
+from clickrank.settings import DEFAULTS
+from clickrank.sources.scratch import scratch_folder, scratch_scope
 
 
 def ranking_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,18 @@ def reranker_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.backtest_reranker(impressions(spark, data_dir), output)
 
 
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a re-ranker trained on 24 days clearly beats, and so replaces, one trained on 12."""
+    log, registry = impressions(spark, data_dir), scratch_folder(spark, "registry")
+    cutoffs = {f"{registry}/current": 12, f"{registry}/candidate": 24}
+
+    def train(path: str) -> None:
+        promotion.train_version(log, path, DEFAULTS.with_cutoff(cutoffs[path], DEFAULTS.days))
+
+    concurrently(spark, train, cutoffs)
+    return promotion.promote(log, registry, *cutoffs)
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the re-ranker's quality comes from."""
     return selection.ablate_features(impressions(spark, data_dir))
@@ -86,7 +100,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear ranker from propensity-weighted preferences of clicked over unclicked results."""
-    return fit_pairwise_ranker(prepare(impressions(spark, data_dir)).training())
+    with scratch_scope(spark):
+        return fit_pairwise_ranker(prepare(impressions(spark, data_dir)).training())
 
 
 def user_item_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

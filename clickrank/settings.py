@@ -92,6 +92,12 @@ class Settings:
         if self.cutoff < 1:
             raise ValueError(f"{self.train_fraction} of {self.days} days leaves no training day")
 
+    @classmethod
+    def from_dict(cls, values: dict) -> Settings:
+        """The settings that `dataclasses.asdict` made these values of."""
+        priors = Priors(**{name: Prior(**prior) for name, prior in values["priors"].items()})
+        return cls(**{**values, "boosting": Boosting(**values["boosting"]), "priors": priors})
+
     @property
     def cutoff(self) -> int:
         """The first held-out day. It follows from the settings, never from the data."""

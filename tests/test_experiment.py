@@ -23,7 +23,7 @@ def test_a_rerun_replaces_the_earlier_result(spark, tiny_log, out):
     run_baselines(tiny_log, out)
     run_baselines(tiny_log, out, Settings(days=100))
     result = ExperimentResult.read(spark, out)
-    assert result.document.count() == 1
+    assert result.document.count() == spark.read.json(f"{out}/result").count() == 1
     assert result.to_dict()["counts"] == {"train": tiny_log.count(), "eval": 0}
     assert values(result.metrics(), "ndcg_at_10", "mrr", by="ordering") == [(None, None)] * 2
     assert result.propensities().where("position = 1").first().propensity == 1
@@ -45,12 +45,14 @@ def clickless_dir(spark, tiny_dir, tmp_path_factory):
     "name",
     [
         "booking_model",
+        "browsing_model_comparison",
         "counterfactual_click_value",
         "debias_log",
         "experiment_results_sink",
         "feature_ablation",
         "ips_clip_sweep",
         "item_debiased_rates",
+        "model_promotion",
         "model_slates",
         "pairwise_ranker",
         "ranking_experiment",
@@ -116,6 +118,7 @@ def test_the_experiment_command_stores_and_prints_its_result(spark, tiny_log, ou
     assert result["config"]["boosting"] == {"trees": 2, "depth": 2, "subsampling": 0.8, "seed": 3}
     assert result["counts"]["train"] == tiny_log.where("day < 20").count()
     assert {row["ordering"] for row in result["metrics"]} == set(ORDERINGS.values())
+    assert set(ExperimentResult.read(spark, f"{out}/result").models()) <= set(ORDERINGS)
 
 
 def test_a_model_from_one_command_serves_slates_in_another(spark, tiny_dir, out):
@@ -130,6 +133,15 @@ def test_a_model_from_one_command_serves_slates_in_another(spark, tiny_dir, out)
     assert {row.position for row in slates} == {1, 2, 3}
     assert all(row.score == row.again for row in slates)
 
+    given = [f"--input={tiny_dir}/impressions.parquet", f"--model={out}/model"]
+    main(["rerank", *given, f"--output={out}/again"])
+    main(["score", *given, f"--output={out}/again"])
+    first, second = (read_table(spark, f"{folder}/reranked") for folder in (out, f"{out}/again"))
+    assert_same_rows(second.select(first.columns).toArrow(), first.toArrow())
+    scored = read_table(spark, f"{out}/again/scored").where("day >= 24")
+    columns = ["search_id", "item_id", "score"]
+    assert_same_rows(scored.select(columns).distinct().toArrow(), first.select(columns).toArrow())
+
 
 def test_commands_can_read_the_tables_that_others_maintain(spark, tiny_log, tiny_dir, out):
     tiny_log.where("day < 2").write.parquet(f"{out}/raw")

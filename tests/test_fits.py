@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import product
 from unittest import mock
@@ -10,17 +11,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank import EngagementCurve, read_table
+from clickrank import EngagementCurve, NotConverged, read_table
 from clickrank.functions.draws import keyed_uniform
 from clickrank.models.calibration import calibrate
 from clickrank.models.engagement_fit import fit_engagement_curve, fit_trust_bias
 from clickrank.models.examination import examination_by_em
 from clickrank.models.factors import fit_factors
 from clickrank.models.newton import Quadratic, minimize
-from clickrank.models.pairwise import PAIRWISE_FEATURES, fit_pairwise_ranker
+from clickrank.models.pairwise import PAIRWISE_FEATURES, fit_pairwise_ranker, page_tiles
 from clickrank.models.priors import fit_priors
+from clickrank.parallel import concurrently
 from clickrank.queries import bias, evaluation, features, slates, training
-from tests.helpers import keyed, log_of, run_sql, values
+from clickrank.sources.scratch import stored
+from tests.helpers import assert_same_rows, keyed, log_of, physical_plan, run_sql, values
 
 
 def frame(sql, data_dir):
@@ -47,6 +50,16 @@ def test_the_minimizer_respects_bounds_and_recovers_from_overshooting():
     assert best.unique and best.point == pytest.approx([3, 0], abs=1e-4)
 
 
+def test_the_minimizer_tells_a_missing_minimum_from_running_out_of_passes(monkeypatch):
+    def ever_falling(point):
+        return Quadratic(np.exp(-point).sum(), -np.exp(-point), np.diag(np.exp(-point)))
+
+    assert not minimize(ever_falling, [0]).unique
+    monkeypatch.setattr("clickrank.models.newton.MAX_PASSES", 3)
+    with pytest.raises(NotConverged, match="after 3 passes"):
+        minimize(ever_falling, [0])
+
+
 def em_over_rows(rows, sweeps):
     examination = attractiveness = np.full(len(rows), 0.5)
     for _ in range(sweeps):
@@ -68,10 +81,12 @@ def test_em_equals_sweeps_over_single_rows(spark, awkward_dir):
     np.testing.assert_allclose(fitted, em_over_rows(frame(RANKED_ROWS, awkward_dir), 20), 1e-9)
 
 
-def test_em_with_too_many_positions_to_collect(touchy_spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("clickrank.sources.scratch.SMALL_ROWS", 10)
+def test_em_spreads_hot_keys_and_stays_in_the_jvm(touchy_spark, awkward_dir):
     log = read_table(touchy_spark, f"{awkward_dir}/impressions.parquet").where("day < 24")
-    fitted = sorted(examination_by_em(log, sweeps=3).collect())
+    with mock.patch("clickrank.models.examination.stored", wraps=stored) as store:
+        fitted = sorted(examination_by_em(log, sweeps=3).collect())
+    plans = [physical_plan(call.args[0]) for call in store.call_args_list]
+    assert len(plans) == 4 and not re.search("Python|Arrow|Pandas", "".join(plans))
     np.testing.assert_allclose(fitted, em_over_rows(frame(RANKED_ROWS, awkward_dir), 3), 1e-9)
 
 
@@ -207,6 +222,11 @@ def test_planted_trust_bias_is_recovered(spark):
     np.testing.assert_allclose(fitted, planted, atol=0.025)
 
 
+def test_a_site_that_recommends_its_first_results_shows_trust_there(spark, small_dir):
+    fits = keyed(bias.partner_trust_bias(spark, small_dir), "position")
+    assert fits[1].trust > 0.1 and fits[1].trust > 2 * fits[10].trust
+
+
 def test_the_trust_fit_beats_every_point_of_a_grid(spark, awkward_dir):
     used = "position >= 1 AND clicked IS NOT NULL AND isfinite(true_relevance)"
     rows = frame(f"FROM impressions WHERE {used}", awkward_dir)
@@ -275,7 +295,7 @@ def test_the_pairwise_ranker_minimizes_the_loss_over_listed_pairs(spark, awkward
     assert_best_pairwise_fit(fit, run_sql(sql, awkward_dir).to_pylist(), PAIRWISE_FEATURES, 1e-10)
 
 
-def test_condensing_long_pages_moves_the_loss_by_less_than_a_millionth(touchy_spark):
+def test_tiling_a_long_page_keeps_the_fit_exact(touchy_spark):
     rng, rows = random.Random(2), []
     for number in range(900):
         price, score = rng.gauss(0, 1), rng.gauss(0, 1)
@@ -284,8 +304,18 @@ def test_condensing_long_pages_moves_the_loss_by_less_than_a_millionth(touchy_sp
         rows.append(dict(search_id=search_id, price=price, prod_score=score, clicked=bool(clicked)))
     examples = log_of(touchy_spark, rows).withColumn("ips_weight", F.col("item_id") % 5 + 1.0)
     names = ["price", "prod_score"]
-    fit = keyed(fit_pairwise_ranker(examples, names, long_page=50), "feature")
-    assert_best_pairwise_fit(fit, examples.collect(), names, 1e-6)
+    fit = keyed(fit_pairwise_ranker(examples, names, block_rows=50), "feature")
+    assert_best_pairwise_fit(fit, examples.collect(), names, 1e-10)
+
+
+def test_a_long_page_is_spread_over_tasks(spark):
+    points = spark.range(1_000).selectExpr(
+        "1 AS search_id", "id AS item_id", "id < 200 AS clicked", "1000 AS size", "200 AS clicks"
+    )
+    tiles = page_tiles(points.withColumn("mass", F.lit(1.0)), ["item_id"], block_rows=50)
+    work = tiles.groupBy(F.spark_partition_id()).agg(F.sum(F.size("winners") * F.size("losers")))
+    pairs = [count for _, count in work.collect()]
+    assert sum(pairs) == 200 * 800 and max(pairs) < sum(pairs) / 3
 
 
 def test_without_pairs_the_pairwise_ranker_is_zero(spark):
@@ -311,6 +341,15 @@ def test_factors_predict_unseen_pairs_also_for_a_hot_user(touchy_spark):
     assert min(liked) > max(disliked) and stranger == (99, 1, False, None)
 
 
+def test_affinities_do_not_depend_on_which_keys_count_as_hot(spark, touchy_spark, awkward_dir):
+    plain, spread = concurrently(
+        spark,
+        lambda session: training.user_item_affinity(session, awkward_dir).toArrow(),
+        [spark, touchy_spark],
+    )
+    assert_same_rows(spread, plain)
+
+
 @pytest.mark.parametrize("rows, expected", [([], (False, None)), ([{}], (True, 0))])
 def test_factors_of_a_log_without_rows_or_clicks(spark, rows, expected):
     factors = fit_factors(log_of(spark, rows))

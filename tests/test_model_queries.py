@@ -179,6 +179,15 @@ def test_reranker_backtest(result, ask):
         assert row.model_ndcg >= row.production_ndcg + 0.05
 
 
+@pytest.mark.query("model_promotion")
+def test_model_promotion(result, ask):
+    candidate, current = sorted(rows_of(result))
+    searches, live = live_ndcg(ask, 24, 99)
+    assert current.searches == candidate.searches == searches
+    assert candidate.ndcg_at_10 > current.ndcg_at_10 >= live + 0.05
+    assert candidate.live == (candidate.gain > 1.96 * candidate.std_error) != current.live
+
+
 @pytest.mark.query("feature_ablation")
 def test_feature_ablation(result, ask):
     rows = keyed(result, "dropped")
