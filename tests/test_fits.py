@@ -22,7 +22,7 @@ from clickrank.models.pairwise import PAIRWISE_FEATURES, fit_pairwise_ranker, pa
 from clickrank.models.priors import fit_priors
 from clickrank.parallel import concurrently
 from clickrank.queries import bias, evaluation, features, slates, training
-from clickrank.sources.scratch import stored
+from clickrank.sources.scratch import local_table, stored
 from tests.helpers import assert_same_rows, keyed, log_of, physical_plan, run_sql, values
 
 
@@ -309,10 +309,9 @@ def test_tiling_a_long_page_keeps_the_fit_exact(touchy_spark):
 
 
 def test_a_long_page_is_spread_over_tasks(spark):
-    points = spark.range(1_000).selectExpr(
-        "1 AS search_id", "id AS item_id", "id < 200 AS clicked", "1000 AS size", "200 AS clicks"
-    )
-    tiles = page_tiles(points.withColumn("mass", F.lit(1.0)), ["item_id"], block_rows=50)
+    rows = [(1, n, n < 200, 1_000, 200, 1.0) for n in range(1_000)]
+    schema = "search_id long, item_id long, clicked boolean, size long, clicks long, mass double"
+    tiles = page_tiles(local_table(spark, rows, schema), ["item_id"], block_rows=50)
     work = tiles.groupBy(F.spark_partition_id()).agg(F.sum(F.size("winners") * F.size("losers")))
     pairs = [count for _, count in work.collect()]
     assert sum(pairs) == 200 * 800 and max(pairs) < sum(pairs) / 3
