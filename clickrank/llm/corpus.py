@@ -60,6 +60,12 @@ def fold_of(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
+def is_small(table: DataFrame, entries: Column | int = 1) -> bool:
+    """Whether a narrow table may be broadcast. `entries` is what a row counts for."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return table.agg(total(F.lit(entries))).first()[0] <= limit
+
+
 def attach(
     rows: DataFrame,
     table: DataFrame,
@@ -73,8 +79,7 @@ def attach(
     Where many rows can share a key, name a column that tells them apart as `spread_by`, and hot
     keys are salted. `entries` is what one row counts towards the size, if rows hold lists.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if table.agg(total(F.lit(entries))).first()[0] <= limit:
+    if is_small(table, entries):
         return rows.join(F.broadcast(table), key, how)
     if spread_by is None:
         return rows.join(table, key, how)

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.arrays import rebatched
 from clickrank.llm.components import connected_components
-from clickrank.llm.corpus import attach, texts, whole_row
+from clickrank.llm.corpus import attach, is_small, texts, whole_row
 from clickrank.llm.minhash import MinHash
 from clickrank.llm.workers import ship_package
+from clickrank.operators.skew import find_hot_keys, salted_join
 from clickrank.settings import check_positive
 from clickrank.sources.scratch import stored, stored_result
 
@@ -219,7 +220,11 @@ def _links(seats: DataFrame, sketches: DataFrame, rows: DataFrame, minhash: MinH
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
     def by_tile(content: DataFrame, seats: DataFrame) -> GroupedData:
-        return attach(content, seats, "doc_id", "inner").groupBy("tile")
+        if is_small(seats):
+            return content.join(F.broadcast(seats), "doc_id").groupBy("tile")
+        # The pivot of a huge group sits in very many tiles.
+        hot = find_hot_keys(seats, "doc_id")
+        return salted_join(seats, content, hot, "inner", spread_by="tile").groupBy("tile")
 
     signed = by_tile(sketches.select("doc_id", "signature"), stored(seats))
     plausible = stored(signed.applyInArrow(with_plausible_partner, _SEAT))

@@ -20,6 +20,7 @@ import operator
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -281,6 +282,13 @@ class WarcWriter(ds.DataSourceArrowWriter):
             for draft, path in message.paths.items():
                 system.move(draft, path)
 
+    def abort(self, messages: list[_Drafts | None]) -> None:
+        system, _ = FileSystem.from_uri(self.uri)
+        for message in filter(None, messages):
+            for draft in message.paths:
+                with suppress(FileNotFoundError):
+                    system.delete_file(draft)
+
     def _record(self, row: dict[str, object]) -> bytes:
         missing = [column for column in _MANDATORY if row.get(column) is None]
         if missing:
