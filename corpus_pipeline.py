@@ -7,6 +7,7 @@ last return documents with the columns they came with. `sf_dir` holds `documents
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = stored_result(spark, partial(stage, spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the packed pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the pieces; must not exist yet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
