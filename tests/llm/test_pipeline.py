@@ -52,6 +52,8 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, out, input
     assert all(piece.ids_crc32 == crc32([*ids_of(clean[piece.doc_id]), 2]) for piece in pieces)
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, out):
+def test_the_command_writes_no_pieces_for_an_empty_corpus(spark, out, monkeypatch):
     write_corpus(spark, out, [], [])
-    assert corpus_pipeline.run(spark, out).collect() == []
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", out, f"{out}/packed"])
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{out}/packed").collect() == []
