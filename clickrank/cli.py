@@ -255,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"clickrank {args.command}").getOrCreate()
     try:
         result = args.run(spark, args)
-    except (SchemaError, NotEnoughData, NotConverged, FileNotFoundError) as error:
+    except (SchemaError, NotEnoughData, NotConverged, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"clickrank {args.command}: {error}\n")
     if isinstance(result, experiment.ExperimentResult):
         print(json.dumps(result.to_dict(), indent=2))

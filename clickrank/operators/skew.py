@@ -185,6 +185,12 @@ def salted_join(
     return _own_columns_first(rows, joined)
 
 
+def having_keys(rows: DataFrame, other: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose key occurs in `other`, even if many of them share one."""
+    keys = other.select(*columns).distinct()
+    return salted_join(rows, keys, find_hot_keys(rows, *columns), "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     """Left-join a narrow table that is usually tiny: by broadcast if it is, else salted."""
     small = small_copy(table)

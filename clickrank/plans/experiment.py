@@ -170,5 +170,5 @@ def _store(
         F.lit(models).cast("string").alias("models"),
     )
     # Computed first, so that a run that fails leaves the earlier result in place.
-    stored(document).write.json(f"{output}/result", "overwrite")
+    stored(document).write.json(files.claim(log.sparkSession, f"{output}/result"), "overwrite")
     return ExperimentResult.read(log.sparkSession, output)

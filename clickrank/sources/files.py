@@ -70,6 +70,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Return `folder` if a job may let Spark overwrite it: it is empty, or a job has filled it.
+
+    An empty file beside the folder records that, so that nobody else's data is ever replaced.
+    """
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    marker = f"{parent or '.'}/_{name}.maintained"
+    if not exists(spark, marker):
+        if matching(spark, folder, ["*"]) or first_file(spark, folder):
+            raise FileExistsError(f"{folder} holds files that no job wrote; choose another output")
+        write_text(spark, marker, "")
+    return folder
+
+
 def finished_build(spark: SparkSession, folder: str) -> str | None:
     """The subfolder that `build_once` has completed under `folder`, if there is one."""
     markers = matching(spark, folder, ["*/_FINISHED"])

@@ -1,7 +1,7 @@
 """Intermediate results that must outlive any executor.
 
 They are kept in the shared folder that the cluster names in `spark.checkpoint.dir`, each in a new
-subfolder. Those subfolders are the only thing this library ever removes.
+subfolder. Only those subfolders are removed again, never the shared folder itself.
 """
 
 from __future__ import annotations

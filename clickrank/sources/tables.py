@@ -7,8 +7,8 @@ make each kind of change safe to run again after a stop:
 - an overwrite replaces whole partitions, and leaves the others untouched;
 - a merge reads what it overwrites, so its result is staged beside the table first.
 
-As with any plain Parquet, a table takes one writer at a time, and a reader that runs while
-partitions are being swapped may have to try again.
+A folder that something else has filled is refused. As with any plain Parquet, a table takes one
+writer at a time, and a reader that runs while partitions are being swapped may have to try again.
 """
 
 from __future__ import annotations
@@ -145,7 +145,7 @@ class Table:
             return
         rows, partitions = change()
         self._check_fit(rows)
-        rows.write.parquet(self._staging, "overwrite")
+        rows.write.parquet(files.claim(self.spark, self._staging), "overwrite")
         plan = {"label": label, "partitions": partitions, "files": self._staged_files()}
         files.write_text(self.spark, f"{self._staging}/_PLAN", json.dumps(plan))
         self.finish_merge()
@@ -193,7 +193,7 @@ class Table:
         writer = balanced.write.option("partitionOverwriteMode", overwriting)
         # Under the usual attempt number 0, Hadoop would also commit the tasks of a job that died.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, mode, list(self.partition_by))
+        writer.parquet(files.claim(self.spark, self.path), mode, list(self.partition_by))
         if not self.exists():
             # One file without rows tells readers the schema.
             self._write_empty(rows, f"{self.path}/{self._folder((0,) * len(self.partition_by))}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.reshape import as_rows, record
 from clickrank.operators.metrics import search_metrics
 from clickrank.operators.pages import RESULT_KEY, Pages
-from clickrank.operators.skew import HotKeys, find_hot_keys
+from clickrank.operators.skew import HotKeys, find_hot_keys, having_keys
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import stored
 from clickrank.streaming.job import StreamJob
@@ -38,8 +38,7 @@ class NdcgMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = batch.withColumn("batch", F.lit(number).cast("long"))
-        pages = arrived.select(*_PAGE).distinct()
-        held = self.shown.near(arrived, "search_id", arrived).join(pages, _PAGE, "left_semi")
+        held = having_keys(self.shown.near(arrived, "search_id", arrived), arrived, *_PAGE)
         # Each result remembers the batch that brought it, so a replay tells old from new as before.
         rows = stored(
             arrived.unionByName(held.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)

@@ -15,7 +15,7 @@ from clickrank.operators.features import pool_features
 from clickrank.operators.history import MOMENT, history_through, with_latest_history
 from clickrank.operators.item_rates import item_rates
 from clickrank.operators.pages import RESULT_KEY
-from clickrank.operators.skew import find_hot_keys, salted_join
+from clickrank.operators.skew import find_hot_keys, having_keys, salted_join
 from clickrank.operators.slates import popular_slates
 from clickrank.operators.split import training_days
 from clickrank.plans.preparation import prepare
@@ -126,7 +126,7 @@ class ModelScoring(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         waiting = stored(batch.dropDuplicates(["search_id"]))
         searches = waiting.select("search_id", "day", self.bucket("search_id").alias("bucket"))
-        pools = self.pools.near(searches, "search_id").join(searches, "search_id", "left_semi")
+        pools = having_keys(self.pools.near(searches, "search_id"), searches, "search_id")
         users = with_latest_history(waiting, self._history(waiting), self.priors.user_prior_ctr)
         featured = pool_features(stored(pools), users, self.rates, self.priors).join(searches)
         self.scores.insert(stored(self.model.score(featured.rows)), RESULT_KEY)
@@ -135,9 +135,8 @@ class ModelScoring(StreamJob):
         """Enough of the stored history to hold the last moment before each search."""
 
         def rows_for(table: Table, *keys: str) -> DataFrame:
-            wanted = asked.select("bucket", *keys).distinct()
-            held = table.read(table.partitions_of(wanted)).join(wanted, list(keys), "left_semi")
-            return held.drop("bucket", "day_slot")
+            held = table.read(table.partitions_of(asked))
+            return having_keys(held, asked, *keys).drop("bucket", "day_slot")
 
         bucket = self.bucket("user_id").alias("bucket")
         asked = waiting.dropna(subset=MOMENT).select("user_id", bucket, day_slot("ts"))

@@ -131,6 +131,15 @@ def test_overwriting_days_empties_those_without_rows_and_leaves_others_alone(spa
     assert data_files(f"{table.path}/day=-1") == untouched
 
 
+def test_a_folder_that_someone_else_filled_is_never_overwritten(spark, out):
+    days(spark, (1, "theirs")).write.parquet(out, partitionBy="day")
+    table = Table(spark, out, ["day"])
+    for partitions in (None, [(1,)]):
+        with pytest.raises(FileExistsError, match="files that no job wrote"):
+            table.overwrite(days(spark, (1, "ours")), partitions)
+    assert content(table) == [(1, "theirs")]
+
+
 def test_reading_partitions_opens_no_others(table):
     rows = table.read([(2,), (9,)])
     assert rows.collect() == [("b", 2)] and len(rows.inputFiles()) == 1
