@@ -64,7 +64,7 @@ class StreamJob(ABC):
         arrived and ends.
         """
         checkpoint = f"{self.output}/checkpoint"
-        has_tables = files.matching(self.spark, self.output, ["*/_SUCCESS"])
+        has_tables = files.matching(self.spark, self.output, ["_*.maintained"])
         if has_tables and not files.exists(self.spark, checkpoint):
             # The source would be read from its start again, and totals would count it twice.
             raise FileNotFoundError(f"{self.output} holds tables, but their checkpoint is gone")
