@@ -2,8 +2,13 @@
 
 import random
 
+from hypothesis import HealthCheck, settings
+
 from clickrank.sources.scratch import local_table
 
+# For property tests, which share the machine with Spark.
+unhurried = settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
+
 ODD_TEXTS = [
     None,
     "",

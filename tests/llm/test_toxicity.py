@@ -15,7 +15,7 @@ from clickrank.llm.toxicity import train_toxicity_model
 from clickrank.sources.scratch import local_table
 from tests.helpers import keyed
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose
+from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, unhurried
 
 INSULTS = ["zorch", "quux", *[f"wuzzle{ending}" for ending in "abcdefghij"]]
 
@@ -39,6 +39,7 @@ def model(crowded_spark):
     return train_toxicity_model(docs, labels_of(crowded_spark, labels + odd_labels))
 
 
+@unhurried
 @given(st.lists(st.integers(-4, 4), max_size=25))
 def test_the_linear_scan_finds_the_segments_of_the_recursive_definition(scores):
     assert maximal_segments(np.array(scores)) == brute_force.maximal_segments(scores)
