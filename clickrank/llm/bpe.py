@@ -20,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
-from clickrank.llm.arrays import Words, as_bytes, as_lists, offsets_of
+from clickrank.llm.arrays import Words, as_bytes, as_lists
 from clickrank.llm.word_blocks import BLOCK_BYTES, Columns, WordBlocks
 from clickrank.llm.workers import ship_package
 from clickrank.sources.scratch import local_table
@@ -78,12 +78,10 @@ class WordBpe:
         vocabulary = _parsed(self.definition).get_vocab()
         return local_table(spark, vocabulary.items(), "piece string, id int")
 
-    def texts_of(self, pieces: pa.ListArray) -> pa.Array:
-        """Put lists of pieces together: with the tokenizer's decoder, or else with spaces."""
-        decoder = _parsed(self.definition).decoder
-        if decoder is None:
-            return pc.binary_join(pieces, " ")
-        return pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
+    @property
+    def decoder(self) -> Decoder | None:
+        """What puts pieces together. Without one, they are joined by spaces."""
+        return _parsed(self.definition).decoder
 
 
 def encode(docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -108,46 +106,51 @@ def encode(docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES) -> Dat
     return blocks.translate(packed_ids, "binary", in_order, "ids array<int>")
 
 
-def decode(encoded: DataFrame, bpe: WordBpe) -> DataFrame:
-    """The rows with their `ids` replaced by the `text` that these spell, special tokens included.
+def decode(encoded: DataFrame, bpe: WordBpe, key: str = "doc_id") -> DataFrame:
+    """Each row's `key` and the `text` that its `ids` spell, special tokens included.
 
     Ids that are null or outside the vocabulary are skipped, and a null list gives an empty text.
     """
     spark = encoded.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(bpe)
-    others = [F.col(f"`{name}`") for name in encoded.columns if name not in ("ids", "text")]
-    tokens = encoded.select(
-        F.struct(F.lit(True).alias("ids"), *others).alias("row"),
-        F.posexplode_outer("ids").alias("position", "id"),
-    )
+    decoder = bpe.decoder
     # The vocabulary does not grow with the data. Joining it by broadcast leaves each row's tokens
-    # together and in order, so they need no shuffle. The first of them carries the rest of the row.
-    pieces = tokens.join(F.broadcast(bpe.pieces(spark)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece"
+    # together and in order, so they need no shuffle. A head without a piece carries the row's key.
+    headed = F.array_prepend(F.coalesce("ids", F.array()), F.lit(None).cast("int"))
+    is_head = F.col("position") == 0
+    pieces = (
+        encoded.select(F.col(key).alias("key"), F.posexplode(headed).alias("position", "id"))
+        .join(F.broadcast(bpe.pieces(spark)), "id", "left")
+        .where(is_head | F.col("piece").isNotNull())
+        .select(F.when(is_head, F.col("key")).alias("key"), "piece")
     )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_whole_rows(batches):
-            starts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy().astype(np.int64)
-            known_before = offsets_of(batch["piece"].is_valid().to_numpy(zero_copy_only=False))
-            lists = as_lists(batch["piece"].drop_null(), known_before[np.append(starts, -1)])
-            spelled = shared.value.texts_of(lists)
-            yield pa.record_batch({"row": batch["row"].take(starts), "text": spelled})
+            heads = _heads(batch)
+            offsets = np.append(heads, batch.num_rows) - np.arange(len(heads) + 1)
+            lists = as_lists(batch["piece"].drop_null(), offsets)
+            if decoder is None:
+                spelled = pc.binary_join(lists, " ")
+            else:
+                spelled = pa.array(map(decoder.decode, lists.to_pylist()), pa.string())
+            yield pa.record_batch({"key": batch["key"].take(heads), "piece": spelled})
+
+    return pieces.mapInArrow(spell, pieces.schema).toDF(key, "text")
+
 
-    schema = StructType([pieces.schema["row"]]).add("text", StringType())
-    return pieces.mapInArrow(spell, schema).select("row.*", "text").drop("ids")
+def _heads(tokens: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(tokens["piece"].is_null().to_numpy(zero_copy_only=False))
 
 
 def _in_whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tokens in batches that end where a row ends."""
     unfinished = []
     for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(starts):
-            last = starts[-1].as_py()
-            yield pa.concat_batches([*unfinished, batch[:last]])
-            unfinished, batch = [], batch[last:]
+        heads = _heads(batch)
+        if len(heads):
+            yield pa.concat_batches([*unfinished, batch[: heads[-1]]])
+            unfinished, batch = [], batch[heads[-1] :]
         unfinished.append(batch)
     if unfinished:
         yield pa.concat_batches(unfinished)

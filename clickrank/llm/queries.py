@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.functions.reshape import record
 from clickrank.llm.arrays import offsets_of, runs
 from clickrank.llm.bpe import WordBpe, decode, encode
 from clickrank.llm.chat import rotate_perspectives
@@ -65,13 +66,13 @@ FROM normalised WINDOW equal AS (PARTITION BY text)
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     bpe = default_tokenizer()
-    encoded = encode(table(spark, data_dir, "documents"), bpe).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        }
-    )
-    return decode(encoded, bpe).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    digest = F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
+    # Every field of the key costs a little per token, so the key is one string and not a struct.
+    summary = F.to_json(record(doc_id=F.col("doc_id"), n_tokens=F.size("ids"), ids_sha256=digest))
+    fields = F.from_json("summary", "doc_id long, n_tokens long, ids_sha256 string")
+    encoded = encode(table(spark, data_dir, "documents"), bpe).withColumn("summary", summary)
+    decoded = decode(encoded, bpe, key="summary").withColumn("summary", fields)
+    return decoded.select("summary.*", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

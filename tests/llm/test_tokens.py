@@ -1,6 +1,7 @@
 """Encoding, decoding, packing and binary shards, against the tokenizer and by round trips."""
 
 import hashlib
+import json
 import os
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -26,7 +27,7 @@ from clickrank.llm.word_blocks import WordBlocks
 from clickrank.sources.scratch import local_table
 from tests.helpers import physical_plan
 from tests.llm.brute_force import best_fit_fills, crc32, words
-from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose
+from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, unhurried
 
 ROWS = [*enumerate(ODD_TEXTS), (20, prose(0, 30_000)), (None, "no id"), *[(21, "twice")] * 2]
 
@@ -35,6 +36,7 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+@unhurried
 @given(st.lists(st.text(" \t\n\x0b\x1c\xa0aé") | st.text()), st.integers(1, 300))
 def test_batches_and_words_hold_every_word_in_order(texts, size):
     table = pa.table({"text": pa.array(texts, pa.string())})
@@ -63,17 +65,18 @@ def test_each_distinct_word_is_translated_once_and_blocks_are_not_shuffled(spark
 
 
 def test_odd_texts_encode_and_decode_as_the_tokenizer_does(spark, bpe, tokenizer, ids_of):
-    encoded = encode(documents(spark, ROWS), bpe, block_bytes=100).selectExpr("*", "ids AS piece")
+    encoded = encode(documents(spark, ROWS), bpe, block_bytes=100)
+    decoded = decode(encoded.selectExpr("struct(*) AS piece", "ids"), bpe, key="piece")
     expected = [
         (doc_id, ids_of(text), tokenizer.decode(ids_of(text), skip_special_tokens=False))
         for doc_id, text in ROWS
     ]
-    assert in_any_order(decode(encoded, bpe).collect()) == in_any_order(expected)
+    assert in_any_order(decoded.select("piece.*", "text").collect()) == in_any_order(expected)
 
 
 def test_decoding_skips_what_is_no_id(spark, bpe):
     rows = enumerate([None, [], [None], [-1, 0, 10**6, 1]])
-    lists = local_table(spark, rows, "row int, ids array<int>")
+    lists = local_table(spark, rows, "doc_id int, ids array<int>")
     assert sorted(decode(lists, bpe).collect()) == [(0, ""), (1, ""), (2, ""), (3, '! "')]
 
 
@@ -86,6 +89,12 @@ def test_a_corpus_without_words_passes_through(spark, bpe, rows, out):
     assert sum(row.n_tokens for row in describe_sequences(spark, out).collect()) == len(rows)
 
 
+def test_a_tokenizer_with_a_decoder_gets_its_words_back(spark, bpe, ids_of):
+    restoring = json.loads(bpe.definition) | {"decoder": {"type": "BPEDecoder", "suffix": "</w>"}}
+    lists = local_table(spark, [(1, ids_of("Unheard  zorching"))], "doc_id int, ids array<int>")
+    assert decode(lists, WordBpe(json.dumps(restoring))).collect() == [(1, "unheard zorching")]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="encodes white space"):
         WordBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -99,6 +108,7 @@ def test_the_round_trip_query_has_the_right_digests(spark, tiny_dir, tiny_texts,
     assert sorted(queries.bpe_round_trip(spark, tiny_dir).collect()) == sorted(expected)
 
 
+@unhurried
 @given(st.integers(1, 70).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
 def test_the_segment_tree_packs_like_a_search_through_all_sequences(case):
     window, lengths = case
