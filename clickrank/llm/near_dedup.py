@@ -5,7 +5,9 @@
 3. Each member of a bucket is compared with the bucket's smallest id. That takes one comparison per
    member and settles any group of close copies, however large.
 4. Where a bucket still holds several components, their members are compared with each other, so no
-   link is lost. Members of its largest component are not compared among themselves.
+   link is lost. Members of its largest component are not compared among themselves. In a crowded
+   bucket, as a widely shared passage makes one, texts with too many shingles of their own to be
+   linked with any other are ruled out first.
 
 Comparisons happen in *tiles* of bounded size, a left and a right set of documents. A tile first
 checks signatures; only documents that then have a plausible partner fetch their text, and a link
@@ -22,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clickrank.llm.arrays import rebatched
+from clickrank.llm.arrays import as_lists, offsets_of, rebatched
 from clickrank.llm.components import connected_components
 from clickrank.llm.corpus import attach, is_small, texts, whole_row
 from clickrank.llm.minhash import MinHash
@@ -83,8 +85,9 @@ def _components(docs: DataFrame, minhash: MinHash, room: int) -> tuple[DataFrame
         copies = _followers(nodes.select("doc_id", "fingerprint"), "fingerprint")
         members = _shared_buckets(attach(nodes, copies, "doc_id", "left_anti"), minhash)
         first = connected_components(_links(_pivot_seats(members, room), nodes, rows, minhash))
-        found = first.withColumnRenamed("node", "doc_id")
-        more = _links(_leftover_seats(members, found, room), nodes, rows, minhash)
+        labelled = attach(members, first.withColumnRenamed("node", "doc_id"), "doc_id")
+        labelled = stored(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+        more = _links(_leftover_seats(labelled, rows, minhash, room), nodes, rows, minhash)
         return connected_components(copies.select("doc_id", "pivot").union(first).union(more))
 
     return sketches, stored_result(docs.sparkSession, search).withColumnRenamed("node", "doc_id")
@@ -145,20 +148,14 @@ def _pivot_seats(members: DataFrame, room: int) -> DataFrame:
     )
 
 
-def _leftover_seats(members: DataFrame, components: DataFrame, room: int) -> DataFrame:
-    """Tiles that cover every two members of a bucket that are not yet known to be connected.
+def _mixed_buckets(members: DataFrame, room: int) -> DataFrame:
+    """The buckets with several components: the `main` one, and how many `parts` the members fill.
 
-    The members outside the bucket's `main` component are hashed into `loose` parts, and those
-    inside into further ones. Each loose part meets itself and all later parts.
+    The first `loose` parts are for the members outside the main component.
     """
-    labelled = stored(
-        attach(members.drop("pivot"), components, "doc_id").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
-    )
     loose_parts = F.ceil((F.sum("weight") - F.max("weight")) / room)
-    mixed = stored(
-        labelled.groupBy("bucket", "component")
+    return stored(
+        members.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
         .agg(
@@ -168,10 +165,50 @@ def _leftover_seats(members: DataFrame, components: DataFrame, room: int) -> Dat
         )
         .where("loose > 0")
     )
+
+
+def unlinkable(rows: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ids of the texts that all others together do not cover up to the threshold."""
+
+    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, "text", _BATCH_BYTES):
+            sets = minhash.shingle_sets(batch["text"])
+            shingles = as_lists(np.concatenate(sets).view(np.int64), offsets_of([*map(len, sets)]))
+            columns = [batch["doc_id"], shingles.value_lengths(), shingles]
+            yield pa.record_batch(columns, ["doc_id", "size", "shingles"])
+
+    size, own = F.col("size").cast("long"), F.col("count")
+    return (
+        rows.mapInArrow(as_sets, "doc_id long, size int, shingles array<long>")
+        .select("doc_id", "size", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *[F.min(name).alias(name) for name in ("doc_id", "size")])
+        .where("texts = 1")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(100 * (size - own) < minhash.threshold_percent * size)
+        .join(rows.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
+        .select("doc_id")
+    )
+
+
+def _leftover_seats(members: DataFrame, rows: DataFrame, minhash: MinHash, room: int) -> DataFrame:
+    """Tiles that cover every two members of a bucket that may yet turn out to be connected.
+
+    Members are hashed into their bucket's parts. Each loose part meets itself and all later parts.
+    """
+    mixed = _mixed_buckets(members, room)
+    crowded = mixed.where("loose > 1")
+    if not crowded.isEmpty():
+        crowd = attach(members, crowded, "bucket", "left_semi", "doc_id").select("doc_id")
+        crowd_texts = attach(rows, stored(crowd.distinct()), "doc_id", "left_semi")
+        members = attach(members, stored(unlinkable(crowd_texts, minhash)), "doc_id", "left_anti")
+        mixed = _mixed_buckets(members, room)
+
     loose, parts, own, other = map(F.col, ("loose", "parts", "own", "other"))
     in_main = F.col("component") == F.col("main")
     return (
-        attach(labelled, mixed, "bucket", "inner", "doc_id")
+        attach(members, mixed, "bucket", "inner", "doc_id")
         .withColumn("own", F.when(in_main, loose + _part(parts - loose)).otherwise(_part(loose)))
         .withColumn("other", F.explode(_below(F.when(in_main, loose).otherwise(parts))))
         .select(

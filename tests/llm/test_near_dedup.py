@@ -9,7 +9,8 @@ import pytest
 from clickrank.llm import queries
 from clickrank.llm.components import connected_components
 from clickrank.llm.minhash import MinHash
-from clickrank.llm.near_dedup import drop_near_copies, find_near_copies
+from clickrank.llm.near_dedup import drop_near_copies, find_near_copies, unlinkable
+from clickrank.llm.workers import ship_package
 from clickrank.sources.scratch import local_table
 from tests.llm.brute_force import near_components, shingles, smallest_reachable
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose
@@ -76,6 +77,15 @@ def test_a_pair_is_found_although_an_unlinked_text_heads_all_its_buckets(spark):
     assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(61, 60)]
 
 
+def test_texts_that_only_share_a_passage_are_ruled_out_without_comparing_them(spark):
+    passage = prose(1, 89)
+    rows = [(n, f"{passage} own{n} {prose(n + 10, own - 1)}") for n, own in enumerate([15, 16, 60])]
+    rows += [(3, passage), (4, passage), (4, prose(2, 50)), (5, ""), (6, prose(3, 50))]
+    ship_package(spark)
+    ruled_out = unlinkable(documents(spark, rows).select("doc_id", "text"), MinHash(85))
+    assert sorted(ruled_out.collect()) == [(1,), (2,), (6,)]
+
+
 def test_the_query_equals_all_pairs(spark, tiny_dir, tiny_texts):
     assert sorted(queries.near_copies(spark, tiny_dir).collect()) == expected_rows(tiny_texts, 85)
 
