@@ -5,7 +5,7 @@ way that genomes are (Karlin and Altschul, PNAS 1990):
 
 1. Each token gets its log-odds of coming from a toxic document. A Dirichlet prior pulls a word's
    share of toxic documents towards that of its stem, and the stem's towards the corpus, so a rare
-   word is harmless unless its relatives are not.
+   word is harmless unless its relatives are not. Repeating a word adds less and less.
 2. A linear scan finds all maximal-scoring segments.
 3. In clean text, the number of segments that score s or more is about K * words * exp(-lambda * s),
    which makes the best one follow Gumbel's extreme-value law. K and lambda are fitted on the clean
@@ -58,15 +58,32 @@ class TokenScoring:
     A word's stems are its first `stem_lengths` letters. `prior_weight` is the strength of each
     Dirichlet prior, in documents. Log-odds up to `noise` are what topic, language or a single
     document can cause, and count as nothing. Every token costs `gap_cost`, which ends a passage.
-    Stems and words are counted in 2^`hash_bits` cells, so the model has a fixed size.
+    A word that comes again within `echo_words` tokens is an echo, and no fresh evidence. Stems and
+    words are counted in 2^`hash_bits` cells, so the model has a fixed size.
     """
 
     stem_lengths: tuple[int, ...] = (4, 5, 7)
     prior_weight: float = 3.0
     noise: float = 2.0
     gap_cost: float = 0.02
+    echo_words: int = 100
     hash_bits: int = 22
 
+    def along_text(self, evidence: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The score at each position of a text, given the `evidence` of each distinct token.
+
+        The k-th token in a run of echoes counts 1/k. Otherwise a slightly suspect word would make
+        any text toxic that repeats it often enough.
+        """
+        scores = evidence[slots]
+        places = np.flatnonzero(scores)
+        places = places[np.argsort(slots[places], kind="stable")]
+        same_word = np.diff(slots[places], prepend=-1) == 0
+        echoes = same_word & (np.diff(places, prepend=0) <= self.echo_words)
+        numbers = np.arange(len(places))
+        scores[places] /= 1 + numbers - np.maximum.accumulate(np.where(echoes, 0, numbers))
+        return scores - self.gap_cost
+
 
 class _Tokens(NamedTuple):
     """Texts as distinct tokens. `cells` has a row per stem length and a last one for the word."""
@@ -102,8 +119,8 @@ class _Counts(NamedTuple):
     documents: np.ndarray
     cells: np.ndarray
 
-    def token_scores(self, cells: np.ndarray, scoring: TokenScoring, own: int | None) -> np.ndarray:
-        """The score of each token, in a document that was counted with the label `own`, if any."""
+    def evidence(self, cells: np.ndarray, scoring: TokenScoring, own: int | None) -> np.ndarray:
+        """Each token's log-odds above the noise, in a document counted with the label `own`."""
         left_out = np.array([[own == 0], [own == 1]])
         counts = [np.maximum(self.cells[:, level] - left_out, 0) for level in cells]
         share = overall = (self.documents[1] + 1) / (self.documents.sum() + 2)
@@ -113,7 +130,7 @@ class _Counts(NamedTuple):
             clean, toxic = np.maximum(here - narrower, 0)
             share = (toxic + scoring.prior_weight * share) / (clean + toxic + scoring.prior_weight)
         log_odds = _logit(share) - _logit(overall)
-        return np.maximum(log_odds - scoring.noise, 0) - scoring.gap_cost
+        return np.maximum(log_odds - scoring.noise, 0)
 
 
 class ChanceLaw(NamedTuple):
@@ -229,11 +246,10 @@ def _search(rows: DataFrame, counts: Broadcast, scoring: TokenScoring) -> DataFr
             tokens = _Tokens.of(batch, scoring)
             labelled = "toxic" in batch.schema.names
             labels = batch["toxic"].to_pylist() if labelled else [None] * batch.num_rows
-            scores = {
-                own: counts.value.token_scores(tokens.cells, scoring, own) for own in set(labels)
-            }
+            odds = {own: counts.value.evidence(tokens.cells, scoring, own) for own in set(labels)}
             by_text = zip(labels, runs(tokens.slots, tokens.offsets))
-            segments = [maximal_segments(scores[own][slots]) for own, slots in by_text]
+            scores = (scoring.along_text(odds[own], slots) for own, slots in by_text)
+            segments = list(map(maximal_segments, scores))
             yield (
                 batch.drop_columns("text")
                 .append_column("n_words", pa.array(np.diff(tokens.offsets)))

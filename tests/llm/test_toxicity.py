@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickrank.llm import queries
 from clickrank.llm.corpus import fold_of
 from clickrank.llm.segments import maximal_segments
-from clickrank.llm.toxicity import train_toxicity_model
+from clickrank.llm.toxicity import TokenScoring, train_toxicity_model
 from clickrank.sources.scratch import local_table
 from tests.helpers import keyed
 from tests.llm import brute_force
@@ -45,6 +45,23 @@ def test_the_linear_scan_finds_the_segments_of_the_recursive_definition(scores):
     assert maximal_segments(np.array(scores)) == brute_force.maximal_segments(scores)
 
 
+@unhurried
+@given(st.lists(st.integers(0, 3), max_size=30))
+def test_each_echo_of_a_word_counts_less_until_the_word_has_rested(slots):
+    evidence, expected, last, run = np.array([0.0, 0.5, 2.0, 6.0]), [], {}, {}
+    for place, slot in enumerate(slots):
+        run[slot] = run[slot] + 1 if slot in last and place - last[slot] <= 3 else 1
+        last[slot] = place
+        expected.append(evidence[slot] / run[slot] - 0.25)
+    scoring = TokenScoring(gap_cost=0.25, echo_words=3)
+    assert scoring.along_text(evidence, np.array(slots, int)).tolist() == pytest.approx(expected)
+
+
+def test_a_slightly_suspect_word_does_not_add_up_by_being_repeated():
+    scores = TokenScoring().along_text(np.array([0.1]), np.zeros(5_000, int))
+    assert sum(segment.score for segment in maximal_segments(scores)) < 0.2
+
+
 def test_every_passage_is_found_however_long_the_text(spark, model):
     filler = "ba de " * 10_000
     text = f"{filler} {rant(1_001)} {filler} “ZORCH!” Quux, wuzzlez"
