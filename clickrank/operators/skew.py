@@ -111,7 +111,9 @@ def scan_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     floor = _hot_rows(rows)
     most = 2 * shuffle_partitions(rows)
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
-    types = [{name: rows.schema[name].dataType for name in key} for key in keys]
+    # The other side of a join is cast to these types, and may have nulls inside a struct key.
+    schema = rows.schema.toNullable()
+    types = [{name: schema[name].dataType for name in key} for key in keys]
 
     # One more, constant fingerprint counts the whole sample.
     fingerprints = F.array(*map(_fingerprint, types), F.lit(0))

@@ -118,3 +118,10 @@ def test_a_search_stays_hot_only_if_its_results_are_distinct(touchy_spark):
 )
 def test_the_awkward_tables_do_have_hot_keys(touchy_spark, awkward_dir, table, key):
     assert find_hot_keys(touchy_spark.read.parquet(f"{awkward_dir}/{table}.parquet"), *key)
+
+
+def test_a_hot_struct_key_joins_a_table_whose_fields_may_be_null(touchy_spark):
+    rows = touchy_spark.range(200).select(F.struct(F.lit(7).alias("part")).alias("key"), "id")
+    other = touchy_spark.createDataFrame([((7,), "found")], "key struct<part: int>, name string")
+    hot = find_hot_keys(rows, "key")
+    assert hot and salted_join(rows, other, hot).where("name = 'found'").count() == 200
