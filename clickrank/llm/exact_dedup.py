@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickrank.llm.corpus import ascii_lower, texts, whole_row
+from clickrank.llm.corpus import ascii_lower, attach, texts, whole_row
 from clickrank.settings import check_positive
-from clickrank.sources.scratch import stored
+from clickrank.sources.scratch import stored, stored_result
 
 # The directory is broadcast, so it stops doubling at 2^20 slots. Buckets then simply grow.
 MAX_DEPTH = 20
@@ -58,10 +58,25 @@ def find_exact_copies(docs: DataFrame, shape: IndexShape = IndexShape()) -> Data
 
 
 def drop_exact_copies(docs: DataFrame, shape: IndexShape = IndexShape()) -> DataFrame:
-    """The rows that `find_exact_copies` keeps, unchanged."""
-    kept = _verdicts(_index_pages(docs, shape)).where("kept").select("identity")
-    rows = texts(docs, whole_row()).select("row", _identity())
-    return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    """The rows that `find_exact_copies` keeps, unchanged.
+
+    Only the exceptions are looked up: rows that go, and kept rows that the table repeats.
+    """
+
+    def find_exceptions() -> DataFrame:
+        return (
+            _verdicts(_index_pages(docs, shape))
+            .where("group_size > 1")
+            .groupBy("identity")
+            .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+            .where(~F.col("all_stay"))
+        )
+
+    exceptions = stored_result(docs.sparkSession, find_exceptions)
+    rows = texts(docs, whole_row()).select("row", _identity(), _origin())
+    ordinary = attach(rows, exceptions, "identity", "left_anti", spread_by="origin")
+    repeated = attach(rows, exceptions.where("one_stays"), "identity", "left_semi", "origin")
+    return ordinary.unionByName(repeated.dropDuplicates(["identity"])).select("row.*")
 
 
 def build_directory(keys: DataFrame, shape: IndexShape) -> tuple[DataFrame, int]:
@@ -108,6 +123,11 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("identity")
 
 
+def _origin() -> Column:
+    """What spreads even the repeats of one row. A task that is run again gets the same value."""
+    return F.spark_partition_id().alias("origin")
+
+
 def _index_pages(docs: DataFrame, shape: IndexShape) -> DataFrame:
     """Write the index: each row's `key`, `page` and `link` in the chain of that key.
 
@@ -121,15 +141,15 @@ def _index_pages(docs: DataFrame, shape: IndexShape) -> DataFrame:
     chain = Window.partitionBy("key", "bucket", "page")
     link = Window.partitionBy("key", "bucket", "page", "text")
     return stored(
-        entries.select("*", shape.slot(depth))
+        entries.select("*", shape.slot(depth), _origin())
         .join(F.broadcast(directory), "slot")
-        .withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
+        .withColumn("page", F.pmod(F.xxhash64("doc_id", "origin"), "pages"))
         .repartition("bucket", "page")
         .withColumn("link", F.dense_rank().over(chain.orderBy("text")))
         .withColumns(_verdict(link, F.lit(1)))
         .withColumns({"text_sha256": F.sha2("text", 256), "overflowed": F.col("pages") > 1})
         .withColumn("text", F.when(F.col("overflowed") & F.col("kept"), F.col("text")))
-        .drop("slot", "depth", "pages")
+        .drop("slot", "origin", "depth", "pages")
     )
 
 

@@ -64,6 +64,14 @@ def test_repeated_rows_and_missing_ids_leave_exactly_one_row_per_text(spark):
     assert in_any_order(drop_exact_copies(docs).collect()) == in_any_order(kept.collect())
 
 
+def test_one_row_repeated_over_most_of_a_large_table_stays_once(crowded_spark):
+    others = [(n, prose(n, 5)) for n in range(10, 40)]
+    rows = [*[(1, "stays"), (2, "goes"), (None, "no id")] * 60, (3, "GOES"), *others]
+    kept = drop_exact_copies(documents(crowded_spark, rows), IndexShape(capacity=4))
+    expected = documents(crowded_spark, [(1, "stays"), (3, "GOES"), (None, "no id"), *others])
+    assert in_any_order(kept.collect()) == in_any_order(expected.collect())
+
+
 def test_an_empty_table_gives_no_rows_and_a_wrong_one_is_refused(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
     with pytest.raises(SchemaError, match="'text' is missing"):
