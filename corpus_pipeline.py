@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return documents with the columns they came with. `sf_dir` holds `documents.parquet` and
 `labels.parquet`.
+
+Every stage reads whole texts, takes a null text as empty and gives no rows for an empty table.
+Further columns pass through the filtering stages untouched, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,7 +25,11 @@ from clickrank.sources.scratch import stored_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate, and drop short, repetitive and depleted documents."""
+    """Remove each source's boilerplate, and drop short, repetitive and depleted documents.
+
+    An empty text is too short. Rows without a source share one, and repeated rows share a verdict.
+    `n_chars` becomes the length of the cleaned text.
+    """
     kept = filter_quality(docs)
     if "n_chars" not in kept.columns:
         return kept
@@ -30,22 +37,37 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents what is toxic, and drop all documents that are."""
+    """Learn from the labelled documents what is toxic, and drop all documents that are.
+
+    Only the text decides, so repeated rows share a verdict and rows without an id get one too.
+    Without a toxic label, everything is kept.
+    """
     return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of each group of equal texts."""
+    """Keep the largest id of each group of equal texts.
+
+    A repeated row stays at most once, and a row without an id only if none in its group has one.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of texts that share 80% of their five-word shingles.
+
+    Texts without words and rows without an id are linked with nothing, and stay. Rows that share
+    an id stay or go together.
+    """
     return drop_near_copies(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 4,096 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 4,096 tokens.
+
+    An empty text is one piece that holds the end id. Repeated rows and rows without an id are all
+    placed, and pieces of equal length go in the order of their ids.
+    """
     return packing_plan(docs)
 
 
