@@ -27,7 +27,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickrank.functions.numeric import logistic, total
 from clickrank.llm.arrays import hash_strings, rebatched, runs, split_words
@@ -176,21 +175,19 @@ class ToxicityModel:
         0 between ASCII white space. A text without any suspect word, such as an empty one, gets the
         lowest score. Only the text is read.
         """
-        searched = _search(texts(docs), self.counts, self.scoring)
-        score = logistic(self.intercept + self.slope * self.chance.strength())
-        predicted = (F.col("score") >= 0.5).cast("int")
-        return (
-            searched.withColumn("passages", self.chance.passages())
-            .withColumn("score", score)
-            .select("doc_id", "score", predicted.alias("predicted"), "passages")
-        )
+        passages = self.chance.passages().alias("passages")
+        return self._rated(texts(docs)).select("doc_id", "score", "predicted", passages)
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows that are not predicted to be toxic, unchanged."""
-        # With the text hashed in, rows are told apart even where ids repeat or are null.
-        rows = texts(docs, whole_row()).withColumn("doc_id", F.xxhash64("doc_id", "text"))
-        toxic = stored(self.score(rows).where("predicted = 1").select("doc_id"))
-        return attach(rows, toxic, "doc_id", "left_anti").select("row.*")
+        """The rows that are not predicted to be toxic, unchanged. It takes one pass, no shuffle."""
+        return self._rated(texts(docs, whole_row())).where("predicted = 0").select("row.*")
+
+    def _rated(self, rows: DataFrame) -> DataFrame:
+        return (
+            _search(rows, self.counts, self.scoring, own=F.lit(None))
+            .withColumn("score", logistic(self.intercept + self.slope * self.chance.strength()))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        )
 
 
 def train_toxicity_model(
@@ -209,7 +206,7 @@ def train_toxicity_model(
         labelled = attach(texts(docs), known, "doc_id", "inner").select("text", "toxic")
         examples = stored(labelled.distinct())
         counts = spark.sparkContext.broadcast(_count(examples, scoring))
-        searched = stored(_search(examples, counts, scoring))
+        searched = stored(_search(examples, counts, scoring, own=F.col("toxic")))
         chance = _fit_chance_law(searched.where("toxic = 0"))
         return ToxicityModel(scoring, counts, chance, *_fit_curve(searched, chance))
 
@@ -235,29 +232,26 @@ def _count(examples: DataFrame, scoring: TokenScoring) -> _Counts:
     return _Counts(np.array(documents), cells.reshape(2, size))
 
 
-def _search(rows: DataFrame, counts: Broadcast, scoring: TokenScoring) -> DataFrame:
+def _search(rows: DataFrame, counts: Broadcast, scoring: TokenScoring, own: Column) -> DataFrame:
     """The rows with `n_words` and their maximal `segments` in place of the text.
 
-    Rows with a `toxic` column are training examples, and are scored without their own counts.
+    A training example is scored without its own counts. `own` is its label, and null for others.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, "text", _BATCH_BYTES):
-            tokens = _Tokens.of(batch, scoring)
-            labelled = "toxic" in batch.schema.names
-            labels = batch["toxic"].to_pylist() if labelled else [None] * batch.num_rows
+    @F.arrow_udf(_SEARCHED)
+    def search(text: pa.Array, label: pa.Array) -> pa.Array:
+        given, n_words, segments = pa.record_batch({"text": text, "own": label}), [], []
+        for batch in rebatched([given], "text", _BATCH_BYTES):
+            tokens, labels = _Tokens.of(batch, scoring), batch["own"].to_pylist()
             odds = {own: counts.value.evidence(tokens.cells, scoring, own) for own in set(labels)}
-            by_text = zip(labels, runs(tokens.slots, tokens.offsets))
-            scores = (scoring.along_text(odds[own], slots) for own, slots in by_text)
-            segments = list(map(maximal_segments, scores))
-            yield (
-                batch.drop_columns("text")
-                .append_column("n_words", pa.array(np.diff(tokens.offsets)))
-                .append_column("segments", pa.array(segments, pa.list_(_SEGMENT)))
-            )
-
-    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_SEARCHED)])
-    return rows.mapInArrow(search, schema)
+            for own, slots in zip(labels, runs(tokens.slots, tokens.offsets)):
+                n_words.append(len(slots))
+                segments.append(maximal_segments(scoring.along_text(odds[own], slots)))
+        columns = pa.array(n_words, pa.int64()), pa.array(segments, pa.list_(_SEGMENT))
+        return pa.StructArray.from_arrays(columns, ["n_words", "segments"])
+
+    # As the output of a generator, the search runs once however many filters read it.
+    return rows.select("*", F.inline(F.array(search("text", own.cast("int"))))).drop("text")
 
 
 def _fit_chance_law(clean: DataFrame) -> ChanceLaw:

@@ -13,7 +13,7 @@ from clickrank.llm.corpus import fold_of
 from clickrank.llm.segments import maximal_segments
 from clickrank.llm.toxicity import TokenScoring, train_toxicity_model
 from clickrank.sources.scratch import local_table
-from tests.helpers import keyed
+from tests.helpers import keyed, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, unhurried
 
@@ -78,6 +78,11 @@ def test_the_filter_drops_toxic_rows_and_keeps_clean_and_odd_ones(crowded_spark,
     assert in_any_order(kept.collect()) == in_any_order(expected.collect())
 
 
+def test_the_filter_searches_each_text_once_and_moves_none(crowded_spark, model):
+    plan = physical_plan(model.drop_toxic(documents(crowded_spark, [(1, rant(1))])))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, enumerate([rant(1), None]))
     untaught = train_toxicity_model(docs, labels_of(spark, []))
