@@ -3,6 +3,10 @@
 Both recursions are scaled (Rabiner, Proc. IEEE 1989): the state distribution is normalised at every
 step, and the normalisers multiply to the likelihood, so no length of sequence underflows. All
 sequences of a batch advance together, which makes each step one matrix product.
+
+A long sequence would keep that loop running alone. It is therefore cut into *spans*, which advance
+side by side. The recursions are linear, so the effect of a span is one matrix, and a chain of those
+tells every span what comes before and after it. The results are those of the uncut sequence.
 """
 
 from __future__ import annotations
@@ -14,10 +18,28 @@ import numpy as np
 
 from clickrank.llm.arrays import offsets_of, runs
 
+SPAN = 2_048
+
 # States that last for a while pick up languages and styles within a few rounds.
 _FIRST_STAY = 0.95
 
 
+class _Spans(NamedTuple):
+    """The symbols of spans step by step, and one entry per span, the longest first.
+
+    `priors` are the state distributions at a span's first symbol, given all before it. `rests` say
+    how likely all after the span is, up to a factor, for each state that could come next.
+    """
+
+    steps: list[np.ndarray]
+    sequences: np.ndarray
+    lengths: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    priors: np.ndarray
+    rests: np.ndarray
+
+
 class Hmm(NamedTuple):
     """Probabilities or expected counts: by state, (state, next state) and (symbol, state)."""
 
@@ -50,26 +72,35 @@ class Hmm(NamedTuple):
         parts = runs(numbers, offsets_of([part.size for part in self]))
         return Hmm(*[part.reshape(own.shape) for part, own in zip(parts, self)])
 
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(
+        self, symbols: np.ndarray, offsets: np.ndarray, span: int = SPAN
+    ) -> np.ndarray:
         """The exact log10 probability of each sequence `symbols[offsets[i]:offsets[i + 1]]`."""
-        steps, longest_first = _in_lockstep(symbols, offsets)
-        sums = np.zeros(len(longest_first))
-        for _, scale in self._forward(steps):
+        spans = self._spans(symbols, offsets, span)
+        sums = np.zeros(len(spans.lengths))
+        for _, scale in self._forward(spans):
             sums[: len(scale)] += np.log10(scale)
-        return sums[np.argsort(longest_first)]
+        return np.bincount(spans.sequences, sums, len(offsets) - 1)
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> Hmm:
+    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, span: int = SPAN) -> Hmm:
         """How often the sequences are expected to use each start, transition and emission."""
         # Single precision halves the memory that the backward pass has to read.
         model = Hmm(*[part.astype(np.float32) for part in self])
-        steps, _ = _in_lockstep(symbols, offsets)
+        spans = self._spans(symbols, offsets, span)
+        steps, step_starts = spans.steps, offsets_of(list(map(len, spans.steps)))
         posterior = np.empty((len(symbols), len(self.start)), np.float32)
-        beliefs, scales = runs(posterior, offsets_of(list(map(len, steps)))), []
-        for kept, (belief, scale) in zip(beliefs, model._forward(steps)):
+        beliefs, scales = runs(posterior, step_starts), []
+        for kept, (belief, scale) in zip(beliefs, model._forward(spans)):
             kept[:] = belief
             scales.append(scale)
 
-        future, moves = np.ones_like(beliefs[0]), np.zeros_like(self.transition)
+        # The backward pass of a span begins with the move from its last symbol into the next span.
+        ends = step_starts[spans.lengths - 1] + np.arange(len(spans.lengths))
+        future = spans.rests @ self.transition.T
+        scale = (posterior[ends] * future).sum(axis=1, keepdims=True)
+        moves = posterior[ends[~spans.is_last]].T @ (spans.rests / scale)[~spans.is_last]
+        future = (future / scale).astype(np.float32)
+        posterior[ends] *= future
         for step in range(len(steps) - 1, 0, -1):
             running = len(steps[step])
             ahead = model.emission.take(steps[step], axis=0)
@@ -81,13 +112,13 @@ class Hmm(NamedTuple):
 
         seen = np.concatenate(steps)
         emitted = [np.bincount(seen, weights, len(self.emission)) for weights in posterior.T]
-        starts = beliefs[0].sum(axis=0, dtype=float)
+        starts = beliefs[0][spans.is_first].sum(axis=0, dtype=float)
         return Hmm(starts, moves * self.transition, np.stack(emitted, axis=1))
 
-    def _forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _forward(self, spans: _Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per step, the state distributions, and the symbols' probabilities given the past."""
-        prior, ones = np.tile(self.start, (len(steps[0]), 1)), np.ones_like(self.start)
-        for symbols in steps:
+        prior, ones = spans.priors, np.ones_like(self.start)
+        for symbols in spans.steps:
             belief = self.emission.take(symbols, axis=0)
             belief *= prior[: len(symbols)]
             scale = belief @ ones
@@ -95,6 +126,45 @@ class Hmm(NamedTuple):
             yield belief, scale
             prior = belief @ self.transition
 
+    def _spans(self, symbols: np.ndarray, offsets: np.ndarray, span: int) -> _Spans:
+        """Cut sequences after every `span` symbols, and carry both recursions across the cuts."""
+        counts = -(-np.diff(offsets) // span)
+        sequences = np.repeat(np.arange(len(counts)), counts)
+        numbers = np.arange(len(sequences)) - offsets_of(counts)[sequences]
+        cuts = np.append(offsets[sequences] + span * numbers, offsets[-1])
+        lengths, is_first, is_last = np.diff(cuts), numbers == 0, numbers == counts[sequences] - 1
+
+        priors = np.tile(self.start, (len(sequences), 1))
+        rests, is_cut = np.ones_like(priors), counts[sequences] > 1
+        if is_cut.any():
+            matrices = self._transfers(symbols[np.repeat(is_cut, lengths)], lengths[is_cut])
+            transfer = dict(zip(np.flatnonzero(is_cut), matrices))
+            for one in np.flatnonzero(~is_last):
+                priors[one + 1] = _shares(priors[one] @ transfer[one])
+            for one in np.flatnonzero(~is_first)[::-1]:
+                rests[one - 1] = _shares(transfer[one] @ rests[one])
+
+        steps, longest_first = _in_lockstep(symbols, cuts)
+        entries = sequences, lengths, is_first, is_last, priors, rests
+        return _Spans(steps, *[entry[longest_first] for entry in entries])
+
+    def _transfers(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Per span and first state, the chance of its symbols and each next state, rescaled."""
+        steps, longest_first = _in_lockstep(symbols, offsets_of(lengths))
+        states = len(self.start)
+        matrices, ones = np.tile(np.eye(states), (len(lengths), 1, 1)), np.ones(states * states)
+        for step in steps:
+            running = matrices[: len(step)]
+            emitted = self.emission.take(step, axis=0)
+            emitted /= (running.reshape(len(step), -1) @ ones)[:, None]
+            weighted = (running * emitted[:, None]).reshape(-1, states)
+            np.matmul(weighted, self.transition, out=running.reshape(-1, states))
+        return matrices[np.argsort(longest_first)]
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()
+
 
 def _in_lockstep(symbols: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Per step, the symbols of the sequences that are still running, and the order of these.

@@ -26,10 +26,6 @@ from clickrank.sources.scratch import scratch_scope, stored
 
 END = 0
 
-# Training restarts its chain after so many tokens of one text, which bounds the backward pass.
-# Every token is still counted, and scoring never restarts.
-TRAINING_SPAN = 2_048
-
 _TOKENS_PER_BATCH = 1 << 19
 # Each state is taken to have emitted so many tokens per symbol more, at the corpus's frequencies.
 _EMISSION_PRIOR = 1.0
@@ -157,9 +153,7 @@ def _expected_counts(sequences: DataFrame, hmm: Hmm) -> Hmm:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(hmm.flat())
         for batch in rebatched(batches, "symbols", _TOKENS_PER_BATCH):
-            ends = offsets_of(batch["symbols"].value_lengths().to_numpy())
-            spans = [np.arange(start, stop, TRAINING_SPAN) for start, stop in zip(ends, ends[1:])]
-            offsets = np.concatenate([*spans, ends[-1:]])
+            offsets = offsets_of(batch["symbols"].value_lengths().to_numpy())
             sums += hmm.expected_counts(batch["symbols"].flatten().to_numpy(), offsets).flat()
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "count": sums[cells]})

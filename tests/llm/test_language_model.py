@@ -7,7 +7,7 @@ import pytest
 
 from clickrank.llm import queries
 from clickrank.llm.arrays import offsets_of
-from clickrank.llm.hmm import Hmm
+from clickrank.llm.hmm import SPAN, Hmm
 from clickrank.llm.language_model import HmmTraining, train_language_model
 from tests.llm.brute_force import fold, unigram_scores
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -31,19 +31,33 @@ def path_chances(hmm, symbols):
     }
 
 
-def test_the_forward_recursion_sums_over_all_paths(hmm):
+@pytest.mark.parametrize("span", [1, 2, 3, 5])
+def test_the_forward_recursion_sums_over_all_paths(hmm, span):
     expected = [sum(path_chances(hmm, symbols).values()) for symbols in SEQUENCES]
-    np.testing.assert_allclose(10 ** hmm.log10_likelihoods(*PACKED), expected, 1e-12)
+    np.testing.assert_allclose(10 ** hmm.log10_likelihoods(*PACKED, span), expected, 1e-12)
 
 
-def test_expected_counts_average_over_all_paths(hmm):
+@pytest.mark.parametrize("span", [1, 2, 3, 5])
+def test_expected_counts_average_over_all_paths(hmm, span):
     expected = Hmm(*map(np.zeros_like, hmm))
     for symbols in SEQUENCES:
         chances = path_chances(hmm, symbols)
         for path, chance in chances.items():
             for counts, cells in zip(expected, [path[0], (path[:-1], path[1:]), (symbols, path)]):
                 np.add.at(counts, cells, chance / sum(chances.values()))
-    np.testing.assert_allclose(hmm.expected_counts(*PACKED).flat(), expected.flat(), 1e-5)
+    np.testing.assert_allclose(hmm.expected_counts(*PACKED, span).flat(), expected.flat(), 1e-5)
+
+
+def test_cutting_a_long_sequence_into_spans_changes_nothing():
+    lasting = Hmm.random(states=5, frequencies=np.geomspace(1, 1e-9, 40), seed=1)
+    lengths = [3, 20_000, SPAN, SPAN + 1]
+    packed = np.random.default_rng(2).integers(40, size=sum(lengths)), offsets_of(lengths)
+    uncut = lasting.log10_likelihoods(*packed, span=max(lengths))
+    np.testing.assert_allclose(lasting.log10_likelihoods(*packed), uncut, 1e-12)
+
+    counts, uncut = (lasting.expected_counts(*packed, span) for span in (SPAN, max(lengths)))
+    np.testing.assert_allclose(counts.flat(), uncut.flat(), 1e-4)
+    assert [round(part.sum()) for part in counts] == [4, sum(lengths) - 4, sum(lengths)]
 
 
 def test_every_round_raises_the_likelihood(hmm):
