@@ -3,17 +3,22 @@
 Merging pairs is by far the dearest part of tokenizing, and it gives the same ids every time a word
 comes up. So each distinct word of the corpus is encoded once, and its ids are joined back to all
 its positions. Decoding joins ids to the table of their pieces.
+
+For a tokenizer that encodes white space, as byte-level ones do, a word includes the white space
+before it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
+from urllib.parse import unquote_plus
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +29,14 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
 from clickrank.llm.arrays import Words, as_bytes, as_lists
+from clickrank.llm.corpus import texts
 from clickrank.llm.word_blocks import BLOCK_BYTES, Columns, WordBlocks
 from clickrank.llm.workers import ship_package
 from clickrank.sources.scratch import local_table
 
 _WORDS_PER_CALL = 1_000
 _WHITE_SPACE_PROBE = " It's  a\tprobe,\n\n1 2\r\n"
+_WORD_END = r"(?<=\S)(?=\s)"
 
 
 @lru_cache(maxsize=1)
@@ -44,7 +51,7 @@ def _parsed(definition: str) -> Tokenizer:
 
 @dataclass(frozen=True)
 class WordBpe:
-    """A BPE tokenizer that drops white space, defined in the JSON format of `tokenizers`."""
+    """A BPE tokenizer whose tokens never span words, in the JSON format of `tokenizers`."""
 
     definition: str
 
@@ -52,14 +59,19 @@ class WordBpe:
     def load(cls, path: str) -> WordBpe:
         """Read a local file. Executors get its content, so they need not have it.
 
-        A tokenizer whose ids depend on white space cannot encode word by word and is refused.
+        The tokenizer is tried on a short text, and refused if encoding that word by word gives
+        other ids than encoding it whole.
         """
         bpe = cls(Path(path).read_text(encoding="utf-8"))
-        whole, *words = bpe.ids_of([_WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
-        if whole != list(chain.from_iterable(words)):
-            raise ValueError(f"the tokenizer at {path} encodes white space, not only words")
+        if bpe.keeps_space and not bpe._encodes_probe_as(re.split(_WORD_END, _WHITE_SPACE_PROBE)):
+            raise ValueError(f"the tokenizer at {path} cannot encode a text word by word")
         return bpe
 
+    @property
+    def keeps_space(self) -> bool:
+        """Whether the ids depend on the white space between words."""
+        return not self._encodes_probe_as(_WHITE_SPACE_PROBE.split())
+
     @property
     def id_type(self) -> np.dtype:
         """The smallest little-endian unsigned type that holds every id."""
@@ -83,18 +95,25 @@ class WordBpe:
         """What puts pieces together. Without one, they are joined by spaces."""
         return _parsed(self.definition).decoder
 
+    def _encodes_probe_as(self, words: list[str]) -> bool:
+        whole, *parts = self.ids_of([_WHITE_SPACE_PROBE, *words])
+        return whole == list(chain.from_iterable(parts))
+
 
 def encode(docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row's `doc_id` and the `ids` of its whole text, as `tokenizers` would give them.
 
-    A text without words has no ids. The string of a special token is encoded as that token.
+    A null or empty text has no ids. The string of a special token is encoded as that token.
     """
-    blocks = WordBlocks.of(docs, block_bytes=block_bytes)
+    keeps_space = bpe.keeps_space
+    rows = _with_quoted_space(docs) if keeps_space else docs
+    blocks = WordBlocks.of(rows, block_bytes=block_bytes)
     shared, id_type = docs.sparkSession.sparkContext.broadcast(bpe), bpe.id_type
 
     # Ids travel as bytes, which takes a third of the room that nested arrays do.
     def packed_ids(words: pa.Array) -> pa.Array:
-        ids = shared.value.ids_of(word.decode(errors="replace") for word in as_bytes(words))
+        spelled = (word.decode(errors="replace") for word in as_bytes(words))
+        ids = shared.value.ids_of(map(unquote_plus, spelled) if keeps_space else spelled)
         return pa.array([struct.pack(f"<{len(some)}{id_type.char}", *some) for some in ids])
 
     def in_order(words: Words) -> Columns:
@@ -139,6 +158,12 @@ def decode(encoded: DataFrame, bpe: WordBpe, key: str = "doc_id") -> DataFrame:
     return pieces.mapInArrow(spell, pieces.schema).toDF(key, "text")
 
 
+def _with_quoted_space(docs: DataFrame) -> DataFrame:
+    """The texts with each word and the white space before it quoted as in a URL, to stay whole."""
+    words = F.transform(F.split("text", f"(?U){_WORD_END}"), lambda word: F.url_encode(word))
+    return texts(docs).withColumn("text", F.array_join(words, " "))
+
+
 def _heads(tokens: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(tokens["piece"].is_null().to_numpy(zero_copy_only=False))
 

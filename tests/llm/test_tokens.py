@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
@@ -11,6 +12,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clickrank.llm import queries
 from clickrank.llm.arrays import rebatched, runs, split_words
@@ -95,9 +98,33 @@ def test_a_tokenizer_with_a_decoder_gets_its_words_back(spark, bpe, ids_of):
     assert decode(lists, WordBpe(json.dumps(restoring))).collect() == [(1, "unheard zorching")]
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="encodes white space"):
-        WordBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+@pytest.fixture
+def byte_level_path():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def test_a_byte_level_tokenizer_gets_every_text_back_exactly(spark, byte_level_path, tiny_texts):
+    draws = random.Random(1)
+    blanks = "   \t\n\r\x0b\x0c\x1c\x85\xa0\u180e\u200b\u2028\u3000"
+    bits = [*blanks, *"aé1.+%", "%20", "'s", "<|endoftext|>"]
+    jumbles = ["".join(draws.choices(bits, k=30)) for _ in range(500)]
+    texts = [*ODD_TEXTS, *jumbles, *tiny_texts.values()]
+    bpe, whole = WordBpe.load(byte_level_path), Tokenizer.from_file(byte_level_path)
+
+    encoded = encode(documents(spark, enumerate(texts)), bpe)
+    decoded = decode(encoded.selectExpr("struct(*) AS row", "ids"), bpe, key="row")
+    assert sorted(decoded.select("row.*", "text").collect()) == [
+        (doc_id, whole.encode(text or "", add_special_tokens=False).ids, text or "")
+        for doc_id, text in enumerate(texts)
+    ]
+
+
+def test_a_tokenizer_that_cannot_encode_word_by_word_is_refused(byte_level_path, out):
+    prefixing = Tokenizer.from_file(byte_level_path)
+    prefixing.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    prefixing.save(out)
+    with pytest.raises(ValueError, match="cannot encode a text word by word"):
+        WordBpe.load(out)
 
 
 def test_the_round_trip_query_has_the_right_digests(spark, tiny_dir, tiny_texts, tokenizer, ids_of):
