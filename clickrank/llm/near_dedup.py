@@ -7,7 +7,7 @@
 4. Where a bucket still holds several components, their members are compared with each other, so no
    link is lost. Members of its largest component are not compared among themselves. In a crowded
    bucket, as a widely shared passage makes one, texts with too many shingles of their own to be
-   linked with any other are ruled out first.
+   linked with any member of such a bucket are ruled out first. They stay in their other buckets.
 
 Comparisons happen in *tiles* of bounded size, a left and a right set of documents. A tile first
 checks signatures; only documents that then have a plausible partner fetch their text, and a link
@@ -200,9 +200,12 @@ def _leftover_seats(members: DataFrame, rows: DataFrame, minhash: MinHash, room:
     mixed = _mixed_buckets(members, room)
     crowded = mixed.where("loose > 1")
     if not crowded.isEmpty():
-        crowd = attach(members, crowded, "bucket", "left_semi", "doc_id").select("doc_id")
-        crowd_texts = attach(rows, stored(crowd.distinct()), "doc_id", "left_semi")
-        members = attach(members, stored(unlinkable(crowd_texts, minhash)), "doc_id", "left_anti")
+        crowd = attach(members, crowded, "bucket", "left_semi", "doc_id")
+        crowd_texts = attach(rows, stored(crowd.select("doc_id").distinct()), "doc_id", "left_semi")
+        linkable = attach(crowd, stored(unlinkable(crowd_texts, minhash)), "doc_id", "left_anti")
+        # A text without a partner in the crowd may still have one in its other buckets.
+        elsewhere = attach(members, crowded, "bucket", "left_anti", "doc_id")
+        members = elsewhere.unionByName(linkable)
         mixed = _mixed_buckets(members, room)
 
     loose, parts, own, other = map(F.col, ("loose", "parts", "own", "other"))

@@ -86,6 +86,19 @@ def test_texts_that_only_share_a_passage_are_ruled_out_without_comparing_them(sp
     assert sorted(ruled_out.collect()) == [(1,), (2,), (6,)]
 
 
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_a_text_ruled_out_in_a_crowd_still_meets_its_partner_outside(request, session):
+    # Only the shortest prefix shares buckets with the crowd. It is 86% similar to the middle one,
+    # but 84% to the longest, which heads every bucket that those two share.
+    longest, middle, shortest, passage = (prose(15, n + 4) for n in (1020, 1000, 860, 500))
+    crowd = [f"{passage} {prose(n, 100)}" for n in range(100, 140)]
+    texts = dict(enumerate([longest, *crowd, middle, shortest]))
+    docs = documents(request.getfixturevalue(session), texts.items())
+    found = sorted(find_near_copies(docs, MinHash(85), tile_shingles=5_000).collect())
+    assert found == expected_rows(texts, 85)
+    assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(41, 0), (42, 0)]
+
+
 def test_the_query_equals_all_pairs(spark, tiny_dir, tiny_texts):
     assert sorted(queries.near_copies(spark, tiny_dir).collect()) == expected_rows(tiny_texts, 85)
 
