@@ -80,8 +80,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(table(spark, data_dir, "documents")).drop("clean_text")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack any documents. Each piece has a checksum of its ids in place of them."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenize any documents and cut them into pieces, each with its `ids` and their checksum."""
 
     @F.arrow_udf("long")
     def crc32(ids: pa.Array) -> pa.Array:
@@ -90,12 +90,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
     pieces = cut_into_pieces(encode(docs, default_tokenizer()), END_ID)
     checksum = crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", "ids", checksum, "doc_tokens")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 4,096 tokens."""
-    return packing_plan(table(spark, data_dir, "documents"))
+    return pack(token_pieces(table(spark, data_dir, "documents")).drop("ids"))
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

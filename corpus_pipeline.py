@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.exact_dedup import drop_exact_copies
 from clickrank.llm.near_dedup import drop_near_copies
+from clickrank.llm.packing import pack
 from clickrank.llm.quality import filter_quality
-from clickrank.llm.queries import packing_plan, toxicity_model
+from clickrank.llm.queries import token_pieces, toxicity_model
 from clickrank.queries.common import table
 from clickrank.sources.scratch import stored_result
 
@@ -66,9 +67,12 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences of 4,096 tokens.
 
     An empty text is one piece that holds the end id. Repeated rows and rows without an id are all
-    placed, and pieces of equal length go in the order of their ids.
+    placed, and pieces of equal length go in the order of their `doc_id`.
+
+    Each piece keeps its token `ids`. Those of one `sequence_id`, joined in the order of `offset`,
+    are that sequence before its `padding`.
     """
-    return packing_plan(docs)
+    return pack(token_pieces(docs))
 
 
 STAGES = [

@@ -1,9 +1,12 @@
 """The pipeline on a made-up corpus in which every stage has something to do."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clickrank.llm.packing import WINDOW
 from tests.llm.brute_force import crc32
 from tests.llm.corpora import documents, prose
 from tests.llm.test_toxicity import labels_of, rant
@@ -52,6 +55,24 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, out, input
     assert all(piece.ids_crc32 == crc32([*ids_of(clean[piece.doc_id]), 2]) for piece in pieces)
 
 
+def test_the_sequences_can_be_built_from_the_output_alone(spark, out, monkeypatch, ids_of):
+    clean = {n: prose(n, 120 if n else 5_000) for n in range(60)}
+    write_corpus(spark, out, [(n, f"Skip to content\n{text}") for n, text in clean.items()], [])
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", out, f"{out}/packed"])
+    corpus_pipeline.main()
+    pieces = spark.read.parquet(f"{out}/packed").orderBy("sequence_id", "offset").collect()
+
+    sequences, restored = defaultdict(list), defaultdict(list)
+    for piece in pieces:
+        sequences[piece.sequence_id] += piece.ids
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        sequence = sequences[piece.sequence_id]
+        assert len(sequence) == piece.sequence_tokens <= WINDOW
+        restored[piece.doc_id] += sequence[piece.offset : piece.offset + piece.length]
+    assert restored == {n: [*ids_of(text), 2] for n, text in clean.items()}
+    assert len(sequences) < len(clean) < len(pieces)
+
+
 def test_the_command_writes_no_pieces_for_an_empty_corpus(spark, out, monkeypatch):
     write_corpus(spark, out, [], [])
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", out, f"{out}/packed"])
