@@ -11,6 +11,7 @@ from clickrank.queries.catalog import QUERIES
 
 TRAINING = [
     "click_model_scores",
+    "feature_ablation",
 ]
 
 
