@@ -12,6 +12,7 @@ from clickrank.queries.catalog import QUERIES
 TRAINING = [
     "click_model_scores",
     "feature_ablation",
+    "model_promotion",
 ]
 
 
