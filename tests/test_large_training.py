@@ -15,6 +15,7 @@ TRAINING = [
     "model_promotion",
     "ranking_experiment",
     "reranker_backtest",
+    "reranker_tuning",
 ]
 
 
