@@ -16,6 +16,7 @@ TRAINING = [
     "ranking_experiment",
     "reranker_backtest",
     "reranker_tuning",
+    "model_slates",
 ]
 
 
