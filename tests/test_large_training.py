@@ -17,6 +17,7 @@ TRAINING = [
     "reranker_backtest",
     "reranker_tuning",
     "model_slates",
+    "click_model_unweighted",
 ]
 
 
