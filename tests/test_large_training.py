@@ -19,6 +19,7 @@ TRAINING = [
     "model_slates",
     "click_model_unweighted",
     "reranker_train_and_score",
+    "stream_model_scoring",
 ]
 
 
