@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, physical_plan, run_sql
 GROUPED = [
     "page_integrity_audit",
     "browsing_model_comparison",
+    "cascade_attractiveness",
 ]
 
 
