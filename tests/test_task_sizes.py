@@ -14,6 +14,7 @@ GROUPED = [
     "page_integrity_audit",
     "browsing_model_comparison",
     "cascade_attractiveness",
+    "dcg_per_search",
 ]
 
 
