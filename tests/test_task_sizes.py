@@ -15,6 +15,7 @@ GROUPED = [
     "browsing_model_comparison",
     "cascade_attractiveness",
     "dcg_per_search",
+    "ndcg_at_k",
 ]
 
 
