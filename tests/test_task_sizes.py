@@ -16,6 +16,7 @@ GROUPED = [
     "cascade_attractiveness",
     "dcg_per_search",
     "ndcg_at_k",
+    "click_auc",
 ]
 
 
