@@ -17,6 +17,7 @@ GROUPED = [
     "dcg_per_search",
     "ndcg_at_k",
     "click_auc",
+    "popularity_window_sweep",
 ]
 
 
