@@ -20,6 +20,7 @@ TRAINING = [
     "click_model_unweighted",
     "reranker_train_and_score",
     "stream_model_scoring",
+    "click_model_ips",
 ]
 
 
