@@ -18,6 +18,7 @@ GROUPED = [
     "ndcg_at_k",
     "click_auc",
     "popularity_window_sweep",
+    "mrr",
 ]
 
 
