@@ -21,6 +21,7 @@ TRAINING = [
     "reranker_train_and_score",
     "stream_model_scoring",
     "click_model_ips",
+    "booking_model",
 ]
 
 
