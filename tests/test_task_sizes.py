@@ -19,6 +19,7 @@ GROUPED = [
     "click_auc",
     "popularity_window_sweep",
     "mrr",
+    "first_hit_rank",
 ]
 
 
