@@ -5,6 +5,7 @@ from unittest import mock
 from clickrank.operators.feedback import attribute
 from clickrank.operators.skew import sift
 from clickrank.plans.late_feedback import LabelledLog
+from clickrank.streaming.attribution import FeedbackAttribution
 from tests.helpers import values
 
 
@@ -39,3 +40,13 @@ def test_a_merge_joins_few_impressions_and_keeps_all(spark, out):
     assert join.call_args.args[1].count() < 100
     store.merge(events)
     assert values(store.log.read(), "clicked") == [item % 500 == 0 for item in range(2_000)]
+
+
+def test_a_stream_batch_shuffles_few_impressions_to_match_them(spark, out):
+    log, events = log_and_events(spark)
+    job = FeedbackAttribution(spark, out)
+    with mock.patch("clickrank.streaming.attribution.attribute", wraps=attribute) as join:
+        job.apply(job.plan(log.limit(0), events), 0)
+        job.apply(job.plan(log, events.limit(0)), 1)
+    assert join.call_args.args[1].count() < 100
+    assert values(job.result(), "event_id") == [0, 500, 1_000, 1_500]
