@@ -20,6 +20,7 @@ GROUPED = [
     "popularity_window_sweep",
     "mrr",
     "first_hit_rank",
+    "user_item_history",
 ]
 
 
