@@ -49,6 +49,13 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the same stretches, without copying."""
+    _, starts = pa.array(offsets.astype(np.int64) * values.itemsize, pa.int32()).buffers()
+    buffers = [None, starts, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def as_bytes(strings: pa.Array) -> np.ndarray:
     """The strings as `bytes`, which works even if they are not valid UTF-8."""
     return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

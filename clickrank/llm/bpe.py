@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
-from clickrank.llm.arrays import Words, as_bytes, as_lists
+from clickrank.llm.arrays import Words, as_binaries, as_bytes, as_lists
 from clickrank.llm.corpus import texts
 from clickrank.llm.word_blocks import BLOCK_BYTES, Columns, WordBlocks
 from clickrank.llm.workers import ship_package
@@ -100,10 +100,14 @@ class WordBpe:
         return whole == list(chain.from_iterable(parts))
 
 
-def encode(docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES, with_bytes: bool = False
+) -> DataFrame:
     """Each row's `doc_id` and the `ids` of its whole text, as `tokenizers` would give them.
 
     A null or empty text has no ids. The string of a special token is encoded as that token.
+    `with_bytes` adds `id_bytes`, the same ids as little-endian 32-bit numbers, for Spark's own
+    digest functions to read.
     """
     keeps_space = bpe.keeps_space
     rows = _with_quoted_space(docs) if keeps_space else docs
@@ -119,10 +123,12 @@ def encode(docs: DataFrame, bpe: WordBpe, block_bytes: int = BLOCK_BYTES) -> Dat
     def in_order(words: Words) -> Columns:
         _, starts, content = words.distinct.take(words.slots).buffers()
         offsets = np.frombuffer(starts, np.int32)[words.offsets] // id_type.itemsize
-        ids = np.frombuffer(content, id_type, offsets[-1])
-        return {"ids": as_lists(ids.astype(np.int32), offsets)}
+        ids = np.frombuffer(content, id_type, offsets[-1]).astype("<i4")
+        columns = {"ids": as_lists(ids, offsets)}
+        return {**columns, "id_bytes": as_binaries(ids, offsets)} if with_bytes else columns
 
-    return blocks.translate(packed_ids, "binary", in_order, "ids array<int>")
+    schema = "ids array<int>, id_bytes binary" if with_bytes else "ids array<int>"
+    return blocks.translate(packed_ids, "binary", in_order, schema)
 
 
 def decode(encoded: DataFrame, bpe: WordBpe, key: str = "doc_id") -> DataFrame:

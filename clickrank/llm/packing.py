@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickrank.functions.reshape import named
 from clickrank.llm.workers import ship_package
 from clickrank.settings import check_positive
 from clickrank.sources.schema import INTEGER, LIST, require
@@ -26,6 +27,7 @@ from clickrank.sources.scratch import stored
 WINDOW = 4_096
 PIECES_PER_GROUP = 16_384
 
+_ID_BYTES = 4
 _PLACEMENT = "sequence_id long, offset long, sequence_tokens long"
 
 
@@ -95,19 +97,30 @@ def cut_into_pieces(encoded: DataFrame, end_id: int, window: int = WINDOW) -> Da
     """Close each row's `ids` with `end_id`, and cut them into full windows and a rest.
 
     A piece has `doc_id`, its `start` in the document, its `length`, its `ids` and `doc_tokens`, the
-    length of the whole. A document without ids is one piece that holds just `end_id`.
+    length of the whole. A document without ids is one piece that holds just `end_id`. If the
+    rows have `id_bytes`, as `encode` gives them, those are closed and cut in the same way.
     """
     require(encoded, doc_id=INTEGER, ids=LIST)
     check_positive(window=window)
-    end = F.array(F.lit(end_id))
-    closed = encoded.select("doc_id", F.coalesce(F.concat("ids", end), end).alias("ids"))
-    starts = F.explode(F.sequence(F.lit(0), F.size("ids") - 1, F.lit(window))).alias("start")
+    start, tokens = F.col("start"), F.col("doc_tokens")
+    length = F.least(F.lit(window), tokens - start)
+    ends = {"ids": F.array(F.lit(end_id))}
+    cuts = {"ids": F.slice("ids", start + 1, window)}
+    if "id_bytes" in encoded.columns:
+        ends["id_bytes"] = F.lit(end_id.to_bytes(_ID_BYTES, "little"))
+        cuts["id_bytes"] = F.substring("id_bytes", _ID_BYTES * start + 1, _ID_BYTES * length)
+    closed = encoded.select(
+        "doc_id",
+        *[F.coalesce(F.concat(name, end), end).alias(name) for name, end in ends.items()],
+        F.coalesce(F.array_size("ids") + 1, F.lit(1)).alias("doc_tokens"),
+    )
+    starts = F.explode(F.sequence(F.lit(0), tokens - 1, F.lit(window))).alias("start")
     return closed.select("*", starts).select(
         "doc_id",
-        F.col("start").cast("long"),
-        F.least(F.lit(window), F.size("ids") - F.col("start")).cast("long").alias("length"),
-        F.slice("ids", F.col("start") + 1, window).alias("ids"),
-        F.size("ids").cast("long").alias("doc_tokens"),
+        start.cast("long"),
+        length.cast("long").alias("length"),
+        *named(cuts),
+        tokens.cast("long"),
     )
 
 

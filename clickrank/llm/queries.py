@@ -11,14 +11,11 @@ scale. The tests hold each query to its statement.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.reshape import record
-from clickrank.llm.arrays import offsets_of, runs
 from clickrank.llm.bpe import WordBpe, decode, encode
 from clickrank.llm.chat import rotate_perspectives
 from clickrank.llm.corpus import fold_of
@@ -82,14 +79,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_pieces(docs: DataFrame) -> DataFrame:
     """Tokenize any documents and cut them into pieces, each with its `ids` and their checksum."""
-
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        numbers, lengths = ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
-        return pa.array(map(zlib.crc32, runs(numbers, offsets_of(lengths))), pa.int64())
-
-    pieces = cut_into_pieces(encode(docs, default_tokenizer()), END_ID)
-    checksum = crc32("ids").alias("ids_crc32")
+    pieces = cut_into_pieces(encode(docs, default_tokenizer(), with_bytes=True), END_ID)
+    # A checksum in Python would give each task a second worker, with its own copies of the ids.
+    checksum = F.crc32("id_bytes").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", "ids", checksum, "doc_tokens")
 
 

@@ -186,6 +186,14 @@ def test_the_packing_query_places_every_id_once(spark, tiny_dir, tiny_texts, ids
     assert len(sizes) <= sum(sizes) / 4096 + 2
 
 
+def test_pieces_get_their_checksums_without_a_second_python_worker(spark, ids_of):
+    pieces = queries.token_pieces(documents(spark, ROWS))
+    assert "EvalPython" not in physical_plan(pieces)
+    rows = pieces.collect()
+    assert [row.ids_crc32 for row in rows] == [crc32(row.ids) for row in rows]
+    assert sum(row.length for row in rows) == sum(len(ids_of(text)) + 1 for _, text in ROWS)
+
+
 def test_shards_hold_every_document_whole_with_positions_and_lengths(spark, out):
     sizes = [*enumerate([0, 15, 16, 40, *range(12)]), (None, 3)]
     layout = ShardLayout(end_id=2, pad_id=9, id_type="<u2", window=16, tokens_per_shard=500)
