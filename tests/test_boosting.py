@@ -61,6 +61,22 @@ def test_subsampling_draws_single_rows_and_not_whole_cells(spark):
     assert drawn == pytest.approx([320_000] * 4, abs=1_500) and len(set(drawn)) > 1
 
 
+def test_small_blocks_share_tasks_without_changing_the_trees(spark, rows, monkeypatch):
+    monkeypatch.setattr("clickrank.models.boosting._BLOCK_CELLS", 100)
+    cells = Cells.of(rows.selectExpr("a", "b", "weight", "int(clicked) y"), ["a", "b"], "y", 6_000)
+
+    def boosted(cores):
+        with mock.patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            tasks = cells._blocks(QUICK.features, "weight").glom().collect()
+            trees = cells.boost(QUICK.features, "weight", Boosting(trees=2, depth=2))
+        return tasks, [value for tree in trees for node in tree for value in node.sums]
+
+    (few, sums), (many, same_sums) = boosted(2), boosted(16)
+    assert len(few) == 2 and sum(map(len, few)) == len(many) > 2
+    assert {block[name].itemsize for block in few[0] for name in ("weight", "rows")} == {1}
+    assert sums == pytest.approx(same_sums)
+
+
 def test_every_row_is_counted_into_bins_of_even_size(spark):
     rows = spark.range(200_000).selectExpr("exp(id / 1e4) AS a", "0 AS label")
     sizes = [cell["_rows"] for cell in Cells.of(rows, ["a"], "label", 200_000).counts.collect()]
