@@ -1,8 +1,11 @@
 """The features of a large log take fewer shuffles, and have the same values."""
 
+from unittest import mock
+
 import pytest
 
-from clickrank import feature_table
+from clickrank.operators.features import feature_table, with_features
+from clickrank.operators.item_rates import item_rates, with_item_rates
 from tests.helpers import assert_same_rows, log_of, physical_plan
 from tests.test_query_plans import shuffle_keys
 
@@ -43,3 +46,13 @@ def test_searches_without_an_id_or_with_many_moments_take_the_plain_join(
     small, large = small_and_large(touchy_spark, ROWS + odd, monkeypatch)
     assert "ShuffledHashJoin" not in physical_plan(large)
     assert_same_rows(large.toArrow(), small.toArrow())
+
+
+def test_late_days_get_their_features_without_joining_the_early_ones(spark):
+    log = log_of(spark, [*ROWS, {"search_id": 23, "day": None, "price": 1.0}]).drop("logged_at")
+    rates = item_rates(log)
+    with mock.patch("clickrank.operators.features.with_item_rates", wraps=with_item_rates) as join:
+        late = with_features(log, rates, since=24)
+    # Search 19 starts on day 23 and ends on day 24.
+    assert {row.day for row in join.call_args.args[0].collect()} == {None, *range(23, 30)}
+    assert_same_rows(late.toArrow(), with_features(log, rates).where("day >= 24").toArrow())
