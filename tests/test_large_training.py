@@ -5,9 +5,12 @@ from unittest import mock
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from clickrank import Boosting
+from clickrank import Boosting, Settings
 from clickrank.models.boosting import Cells
+from clickrank.plans.selection import backtest_reranker
 from clickrank.queries.catalog import QUERIES
+from clickrank.sources.scratch import stored
+from tests.helpers import log_of, values
 
 TRAINING = [
     "click_model_scores",
@@ -37,3 +40,17 @@ def test_a_job_on_a_large_log_trains_on_counted_rows(spark, tiny_dir, monkeypatc
     with mock.patch.object(GBTClassifier, "fit", side_effect=AssertionError):
         rows = QUERIES[name].run(spark, tiny_dir).toArrow()
     assert all(column.null_count < rows.num_rows for column in rows.columns)
+
+
+def test_a_backtest_does_not_copy_the_log_for_its_latest_cutoff(spark, out):
+    def impression(n):
+        shown = {"search_id": n // 4, "item_id": n % 7, "position": n % 4 + 1, "day": n // 40}
+        return {**shown, "is_explore": True, "clicked": n % 7 < n % 5, "grade": n % 3}
+
+    log = log_of(spark, map(impression, range(160)))
+    settings = Settings(boosting=Boosting(trees=1, depth=2))
+    with mock.patch("clickrank.plans.selection.stored", wraps=stored) as store:
+        alone = backtest_reranker(log, f"{out}/alone", settings, [2], 1)
+    assert not store.called
+    both = backtest_reranker(log, f"{out}/both", settings, [2, 3], 1)
+    assert values(both, *both.columns, by="cutoff")[0] == pytest.approx(tuple(alone.first()))
