@@ -77,6 +77,14 @@ def test_small_blocks_share_tasks_without_changing_the_trees(spark, rows, monkey
     assert sums == pytest.approx(same_sums)
 
 
+def test_models_that_differ_only_in_size_share_their_blocks(rows):
+    stump = replace(QUICK, boosting=Boosting(trees=1, depth=1))
+    with mock.patch.object(Cells, "_blocks", autospec=True, side_effect=Cells._blocks) as lay_out:
+        _, shared, _ = fit_counted(rows, QUICK, stump, replace(stump, weight=None))
+    assert lay_out.call_count == 2
+    assert scores(shared, rows) == scores(*fit_counted(rows, stump), rows)
+
+
 def test_every_row_is_counted_into_bins_of_even_size(spark):
     rows = spark.range(200_000).selectExpr("exp(id / 1e4) AS a", "0 AS label")
     sizes = [cell["_rows"] for cell in Cells.of(rows, ["a"], "label", 200_000).counts.collect()]
