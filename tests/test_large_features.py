@@ -34,7 +34,9 @@ def small_and_large(session, rows, monkeypatch):
 def test_history_joins_a_large_log_in_its_shuffle_by_search(touchy_spark, monkeypatch):
     small, large = small_and_large(touchy_spark, ROWS + ROWS[:15], monkeypatch)
     plan = physical_plan(large)
-    assert "ShuffledHashJoin [search_id" in plan and shuffle_keys(plan).count("search_id") == 1
+    assert "ShuffledHashJoin [search_id" in plan
+    # Both sides of three joins: log to rates, log to searches, and searches to history.
+    assert shuffle_keys(plan) == sorted(["item_id", "search_id", "user_id, ts"] * 2)
     assert_same_rows(large.toArrow(), small.toArrow())
 
 
