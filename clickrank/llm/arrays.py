@@ -88,8 +88,10 @@ def rebatched(
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed. An idle worker would otherwise keep its peak."""
+    """Hand back what has been freed. An idle worker would otherwise keep its peak."""
     pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizer take their memory from the system's allocator.
+    pa.system_memory_pool().release_unused()
 
 
 def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -135,30 +135,33 @@ def pack(
     unique but not consecutive. A sequence is padded to the window unless its size is a power of
     two.
 
-    Other columns come along, so drop `ids` first if only the plan is wanted.
+    Other columns come along, so drop `ids` first if only the plan is wanted. Groups are packed from
+    the lengths alone, and the pieces then stream past their places, so no task holds a group's ids.
     """
     require(pieces, doc_id=INTEGER, start=INTEGER, length=INTEGER)
     check_positive(window=window, pieces_per_group=pieces_per_group)
     ship_package(pieces.sparkSession)
-    added = StructType.fromDDL(_PLACEMENT)
-    draw = F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "start")
-    piece = F.struct("*").alias("piece")
-    drawn = stored(pieces.drop(*added.names).select(piece, draw.alias("draw")))
-    groups = max(1, math.ceil(drawn.count() / pieces_per_group))
+    added = StructType.fromDDL(_PLACEMENT).names
+    piece, number = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
+    numbered = stored(pieces.drop(*added).select(piece, number))
+    groups = max(1, math.ceil(numbered.count() / pieces_per_group))
 
     def place(group: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(group["piece"])
-        rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        rows = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "number")])
         sequences, offsets, fills = best_fit_decreasing(rows["length"].to_numpy(), window)
         ids = sequences * groups + group["group"][0].as_py()
-        columns = [rows.to_struct_array(), ids, offsets, fills[sequences]]
-        return pa.table(columns, ["piece", *added.names])
+        return pa.table([rows["number"], ids, offsets, fills[sequences]], ["number", *added])
 
-    placed = (
-        drawn.select("piece", F.pmod("draw", F.lit(groups)).alias("group"))
+    draw = F.xxhash64(F.coalesce("doc_id", "number"), "start")
+    places = (
+        numbered.select("number", "piece.doc_id", "piece.start", "piece.length")
+        .withColumn("group", F.pmod(draw, F.lit(groups)))
         .groupBy("group")
-        .applyInArrow(place, StructType([drawn.schema["piece"], *added]))
+        .applyInArrow(place, f"number long, {_PLACEMENT}")
     )
+    tasks = max(groups, pieces.sparkSession.sparkContext.defaultParallelism)
+    places = places.repartition(tasks, "number").hint("shuffle_hash")
+    placed = numbered.repartition(tasks, "number").join(places, "number")
     size = F.col("sequence_tokens")
     padding = F.when(F.bit_count(size) == 1, 0).otherwise(window - size)
-    return placed.select("piece.*", *added.names).withColumn("padding", padding)
+    return placed.select("piece.*", *added).withColumn("padding", padding)

@@ -173,6 +173,17 @@ def test_packing_cuts_only_overlong_documents_and_ignores_the_layout(spark):
     assert lengths == [1, 1, 12, 12, 1, 12, 12, 12, 12, 7, 3]
 
 
+def test_pieces_keep_their_ids_without_sending_them_to_python(spark):
+    sizes = [*enumerate([30, 2, 3, 5, 7]), (1, 2), (1, 9), (None, 4), (None, 4)]
+    pieces = cut_into_pieces(counting_documents(spark, sizes), end_id=2, window=12)
+    packed = pack(pieces, 12, 4)
+    (placing,) = [line for line in physical_plan(packed).splitlines() if "InArrow" in line]
+    assert "length#" in placing and "ids#" not in placing and "piece#" not in placing
+    rows = packed.collect()
+    assert Counter(str(row[:5]) for row in rows) == Counter(str(row[:]) for row in pieces.collect())
+    assert sum(gapless_sequences(rows, 12)) == sum(size + 1 for _, size in sizes)
+
+
 def test_the_packing_query_places_every_id_once(spark, tiny_dir, tiny_texts, ids_of):
     pieces = queries.packed_pieces(spark, tiny_dir).collect()
     closed = {doc_id: [*ids_of(text), 2] for doc_id, text in tiny_texts.items()}
