@@ -6,6 +6,8 @@ import pytest
 
 from clickrank.operators.features import feature_table, with_features
 from clickrank.operators.item_rates import item_rates, with_item_rates
+from clickrank.operators.skew import hashed
+from clickrank.sources.scratch import stored
 from tests.helpers import assert_same_rows, log_of, physical_plan
 from tests.test_query_plans import shuffle_keys
 
@@ -58,3 +60,20 @@ def test_late_days_get_their_features_without_joining_the_early_ones(spark):
     # Search 19 starts on day 23 and ends on day 24.
     assert {row.day for row in join.call_args.args[0].collect()} == {None, *range(23, 30)}
     assert_same_rows(late.toArrow(), with_features(log, rates).where("day >= 24").toArrow())
+
+
+def test_a_large_log_is_not_sorted_to_get_its_item_rates(touchy_spark, monkeypatch):
+    popular = [{**row, "item_id": 99} for row in ROWS[::3]]
+    small, large = small_and_large(touchy_spark, ROWS + popular, monkeypatch)
+    plan = physical_plan(large)
+    assert "_salt" in plan and "ShuffledHashJoin [item_id" in plan
+    assert not [line for line in plan.splitlines() if "Sort [" in line and "item_id" in line]
+    assert_same_rows(large.toArrow(), small.toArrow())
+
+
+@pytest.mark.parametrize("limit, join", [("1MB", "Broadcast"), ("100b", "Shuffled")])
+def test_a_hashed_table_is_still_broadcast_if_the_session_allows_it(spark, limit, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joined = session.range(10**7).join(hashed(stored(session.range(9))), "id", "left")
+    assert f"{join}HashJoin" in physical_plan(joined)
