@@ -77,3 +77,12 @@ def test_a_hashed_table_is_still_broadcast_if_the_session_allows_it(spark, limit
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     joined = session.range(10**7).join(hashed(stored(session.range(9))), "id", "left")
     assert f"{join}HashJoin" in physical_plan(joined)
+
+
+def test_early_days_get_their_features_without_joining_the_late_ones(spark):
+    odd = [{"search_id": 3, "day": None}, {"search_id": 40, "day": 29, "ts": -1, "clicked": True}]
+    log = log_of(spark, ROWS + odd).drop("logged_at")
+    with mock.patch("clickrank.operators.features.with_item_rates", wraps=with_item_rates) as join:
+        early = feature_table(log, held_out=False)
+    assert {row.day for row in join.call_args.args[0].collect()} == {None, *range(25)}
+    assert_same_rows(early.toArrow(), feature_table(log).where("day < 24").toArrow())
