stream_feedback_attribution: look up and match each batch once

Symptom: Every batch read its impressions again and again, and ran the match separately for new and for waiting events.
Evidence: The plans of a later batch scan its impressions seven times, five of them only for key ranges, partitions and search ids; each table lookup takes two passes.
Fix: Look stored rows up from one row per page, get partitions and key range in one pass, and match new and waiting events in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1040 s, shuffle 3.93 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.67 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4504 -> 3057 s, shuffle 21.99 -> 22.15 GB, spill 6.59 -> 6.59 GB, read 14.98 -> 11.50 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1296 -> 912 s, shuffle 3.51 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 1.94 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -99,11 +99,16 @@ class Table:
             return local_table(self.spark, [], like.schema.toDDL())
         return reader.schema(like.schema).parquet(*folders).select(*like.columns)
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that `rows` belong in. A column that they lack can have any value."""
+    def partitions_of(self, rows: DataFrame, *aggregates: Column) -> list[Partition]:
+        """The partitions that `rows` belong in. A column that they lack can have any value.
+
+        Any `aggregates` over a partition's rows follow its values.
+        """
+        values = [name if name in rows.columns else F.lit("*") for name in self.partition_by]
+        if aggregates:
+            return sorted(map(tuple, rows.groupBy(*values).agg(*aggregates).collect()))
         if not self.partition_by:
             return [()]
-        values = [name if name in rows.columns else F.lit("*") for name in self.partition_by]
         return sorted(map(tuple, rows.select(*values).distinct().collect()))
 
     def near(self, rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
@@ -112,24 +117,35 @@ class Table:
         They come from the partitions of `rows` alone. The range of the keys lets Parquet skip most
         of those too, where keys grow with time.
         """
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        held = self.read(self.partitions_of(rows), like)
+        spans = self.partitions_of(rows, F.min(key), F.max(key))
+        ends = [end for span in spans for end in span[-2:] if end is not None]
+        lowest, highest = min(ends, default=None), max(ends, default=None)
+        held = self.read([span[:-2] for span in spans], like)
         return held.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row for each key of `rows` that the table lacks. Copies share their partition."""
+    def unseen(
+        self, rows: DataFrame, keys: Sequence[str], outline: DataFrame | None = None
+    ) -> DataFrame:
+        """One row for each key of `rows` that the table lacks. Copies share their partition.
+
+        An `outline` is a smaller table with the same values of the first key in the same
+        partitions. The stored keys are then looked up by it, so that `rows` is read only once.
+        """
         fresh = rows.dropDuplicates(list(keys))
         if not self.exists():
             return fresh
+        asked = rows if outline is None else outline
         # Narrowing the stored keys down first lets Spark skip their shuffle when `rows` is small.
-        leading = rows.select(keys[0]).distinct()
-        known = self.near(rows, keys[0], rows).select(*keys).join(leading, keys[0], "left_semi")
+        leading = asked.select(keys[0]).distinct()
+        known = self.near(asked, keys[0], rows).select(*keys).join(leading, keys[0], "left_semi")
         return fresh.join(known, list(keys), "left_anti").select(*rows.columns)
 
-    def insert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that the table lacks."""
+    def insert(
+        self, rows: DataFrame, keys: Sequence[str], outline: DataFrame | None = None
+    ) -> None:
+        """Add one row for each key that the table lacks. `outline` is as in `unseen`."""
         self._check_fit(rows)
-        self.append(self.unseen(rows, keys))
+        self.append(self.unseen(rows, keys, outline))
 
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows that are known to be new."""

@@ -51,18 +51,25 @@ class FeedbackAttribution(StreamJob):
         is_event = F.col("event_id").isNotNull()
         impressions = arrived.where(~is_event).select(*_IMPRESSION, *_FILING)
         events = arrived.where(is_event).select(*_EVENT, *_FILING)
-        events = stored(events.dropDuplicates([*RESULT_KEY, "event_id"]))
-        self.impressions.insert(impressions, RESULT_KEY)
+        # One row for each page is enough to tell where in the tables to look.
+        pages = impressions.groupBy("search_id", *_FILING).agg(F.min("ts").alias("ts"))
 
         # New events look back for their impression, and new impressions ahead for waiting events.
-        earlier = _within(events, -self.window, self.impressions, like=impressions)
-        matches = self._match(events, earlier)
-        if self.events.exists():
-            waiting = _within(impressions, self.window, self.events, like=events)
-            matches = matches.unionByName(self._match(waiting, impressions))
-        matches = stored(matches.drop("bucket"))
+        shown = impressions
+        pending = events.dropDuplicates([*RESULT_KEY, "event_id"]).withColumn("is_new", F.lit(True))
+        if self.impressions.exists():
+            pages = stored(pages)
+            earlier = _within(events, -self.window, self.impressions, like=impressions)
+            waiting = _within(pages, self.window, self.events, like=events)
+            shown = shown.unionByName(earlier)
+            pending = pending.unionByName(waiting.withColumn("is_new", F.lit(False)))
+        pending = stored(pending)
+        matches = stored(self._match(pending.drop("bucket", "is_new"), shown))
+
+        self.impressions.insert(impressions, RESULT_KEY, outline=pages)
         self.attributed.insert(matches, ["event_id"])
-        self.events.insert(stored(events.join(matches, "event_id", "left_anti")), ["event_id"])
+        unmatched = pending.where("is_new").drop("is_new").join(matches, "event_id", "left_anti")
+        self.events.insert(stored(unmatched), ["event_id"])
 
     def _match(self, events: DataFrame, impressions: DataFrame) -> DataFrame:
         likely, _ = sift(impressions.drop(*_FILING), events, *RESULT_KEY)

@@ -7,7 +7,8 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Row
+from pyspark.sql import DataFrameWriter, Row
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.types import StructType
 
 from clickrank.sources.schema import SCHEMAS
@@ -135,3 +136,24 @@ def partitions_read(folder):
 
     with mock.patch.object(Table, "read", read_and_note):
         yield found
+
+
+@contextmanager
+def file_scans():
+    """Gather the file scans in the plans that the block collects, counts or writes."""
+    found = []
+
+    def noting(owner, name, frame_of=lambda frame: frame):
+        action = getattr(owner, name)
+
+        def note_and_run(target, *arguments, **named):
+            leaves = frame_of(target)._jdf.queryExecution().sparkPlan().collectLeaves()
+            nodes = map(leaves.apply, range(leaves.size()))
+            found.extend(node for node in nodes if node.nodeName().startswith("Scan parquet"))
+            return action(target, *arguments, **named)
+
+        return mock.patch.object(owner, name, note_and_run)
+
+    writes = noting(DataFrameWriter, "parquet", lambda writer: writer._df)
+    with noting(DataFrame, "collect"), noting(DataFrame, "count"), writes:
+        yield found

@@ -15,7 +15,7 @@ from clickrank.sources.readers import write_table
 from clickrank.sources.schema import map_roles, require
 from clickrank.sources.scratch import local_table, scratch_folder, scratch_scope, shared_folder
 from clickrank.sources.tables import BUCKETS_SETTING, Table, bucketing
-from tests.helpers import Crash, assert_same_rows, data_files, log_of, values
+from tests.helpers import Crash, assert_same_rows, data_files, file_scans, log_of, values
 
 
 def test_the_cutoff_follows_from_the_settings():
@@ -152,6 +152,15 @@ def test_an_insert_adds_each_new_key_once(spark, table):
     assert content(table) == [(-1, "a"), (2, "b"), (2, "x"), (3, "c"), (4, "y")]
 
 
+def test_one_scan_finds_the_partitions_and_the_range_of_keys(spark, table, out):
+    asked = write_table(days(spark, (-1, None), (2, "b"), (3, "é"), (3, None)), f"{out}/asked")
+    with file_scans() as scans:
+        near = table.near(asked, "name")
+    assert len(scans) == 1 and values(near, "name", by="name") == ["b", "c"]
+    for nothing in (asked.limit(0), asked.where("name IS NULL")):
+        assert table.near(nothing, "name").collect() == []
+
+
 def test_the_finished_tasks_of_a_dead_job_are_never_committed(spark, table):
     leftover = f"{table.path}/_temporary/0/task_202501010000000000_0001_m_000000"
     days(spark, (2, "x")).write.parquet(leftover, partitionBy="day")
