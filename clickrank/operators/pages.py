stream_log_ingest: land a batch with one shuffle of its rows

Symptom: Landing a 59 MB log of 6 million impressions wrote 702 MB of shuffle.
Evidence: Whole rows were shuffled by search and item to drop copies, then again by day and bucket to be written: 254 MB for the first batch of 2.25 million rows.
Fix: Stack the known keys under the batch, shuffle once by partition with pages kept whole, and drop copies in the sort that the write needs anyway. Large partitions and hot searches are cut into pieces.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 872 -> 709 s, shuffle 8.76 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.47 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 4427 -> 2884 s, shuffle 50.60 -> 12.68 GB, spill 16.98 -> 12.25 GB, read 15.22 -> 13.67 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 842 -> 666 s, shuffle 8.37 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.51 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -6,12 +6,19 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.errors import SchemaError
 from clickrank.functions.orderings import by_score
-from clickrank.operators.skew import HotKeys, find_hot_keys, salted_join, tasks_for
+from clickrank.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    salt,
+    salted_join,
+    scan_hot_keys,
+    tasks_for,
+)
 from clickrank.operators.windows import with_group_totals, with_ranks
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import stored
@@ -19,6 +26,9 @@ from clickrank.sources.scratch import stored
 # Rows that agree in these columns are redelivered copies of one result.
 RESULT_KEY = ["search_id", "item_id"]
 
+# Hashing deals whole partitions out unevenly, so a task gets room for this many times its share.
+_HEADROOM = 4
+
 
 def rank_of(ordering: str) -> str:
     """The name of the column that holds the ranks of a score or other ordering."""
@@ -53,6 +63,38 @@ def merged_by_day(log: DataFrame, merge: Callable[[DataFrame, list[str]], DataFr
     )
 
 
+def new_results(log: DataFrame, known: DataFrame | None, filing: Sequence[str]) -> DataFrame:
+    """The results of `log` that `known` lacks, once each, arranged for writing by `filing` columns.
+
+    Copies share their partition, so a single shuffle by partition brings them together with each
+    other and with their known key. Pages stay whole, so the values that their rows share take up
+    little room. A large partition is cut up by search, and a hot search by item.
+    """
+    rows = log.withColumn("_new", F.lit(True))
+    if known is not None:
+        keys = stored(known.select(*RESULT_KEY, *filing).dropna(subset=RESULT_KEY))
+        rows = rows.unionByName(keys.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+
+    hot, large = scan_hot_keys(rows, ["search_id"], filing)
+    # A search can be hot through copies of one row. Tasks then merge their own ones first.
+    rows = hot.route(
+        rows, lambda part: part, lambda part: part.dropDuplicates([*RESULT_KEY, "_new"])
+    )
+    if large:
+        spread_by = F.xxhash64("search_id", F.when(hot.holds(), F.col("item_id")))
+        rows, large = rows.withColumn("_piece", salt(large, spread_by)), large.split_by("_piece")
+
+    # A known key sorts before the new rows that repeat it.
+    copies = Window.partitionBy(*large.columns, *RESULT_KEY).orderBy("_new")
+    return (
+        large.weighing(_HEADROOM)
+        .shuffled(rows)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where((F.col("_copy") == 1) & F.col("_new"))
+        .select(*log.columns)
+    )
+
+
 @dataclass(frozen=True)
 class Pages:
     """Rows that hold each result of each search once, laid out for work within searches.

@@ -36,6 +36,9 @@ _STAGED_TASK_SIZE = "16m"
 # The values of a table's partition columns. '*' stands for any value.
 Partition = tuple[int | str, ...]
 
+# Takes new rows, the stored rows that may share their keys, and the partition columns.
+Arrange = Callable[[DataFrame, DataFrame | None, Sequence[str]], DataFrame]
+
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the largest `version`. Tasks settle their own rows before the shuffle."""
@@ -124,28 +127,39 @@ class Table:
         return held.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
     def unseen(
-        self, rows: DataFrame, keys: Sequence[str], outline: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        outline: DataFrame | None = None,
+        arrange: Arrange | None = None,
     ) -> DataFrame:
         """One row for each key of `rows` that the table lacks. Copies share their partition.
 
         An `outline` is a smaller table with the same values of the first key in the same
         partitions. The stored keys are then looked up by it, so that `rows` is read only once.
+        `arrange` picks the rows so that they end up arranged, which saves their write a shuffle.
         """
         fresh = rows.dropDuplicates(list(keys))
         if not self.exists():
-            return fresh
+            return arrange(rows, None, self.partition_by) if arrange else fresh
         asked = rows if outline is None else outline
         # Narrowing the stored keys down first lets Spark skip their shuffle when `rows` is small.
         leading = asked.select(keys[0]).distinct()
-        known = self.near(asked, keys[0], rows).select(*keys).join(leading, keys[0], "left_semi")
-        return fresh.join(known, list(keys), "left_anti").select(*rows.columns)
+        known = self.near(asked, keys[0], rows).join(leading, keys[0], "left_semi")
+        if arrange:
+            return arrange(rows, known, self.partition_by)
+        return fresh.join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
     def insert(
-        self, rows: DataFrame, keys: Sequence[str], outline: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        outline: DataFrame | None = None,
+        arrange: Arrange | None = None,
     ) -> None:
-        """Add one row for each key that the table lacks. `outline` is as in `unseen`."""
+        """Add one row for each key that the table lacks. The options are as in `unseen`."""
         self._check_fit(rows)
-        self.append(self.unseen(rows, keys, outline))
+        self.append(self.unseen(rows, keys, outline, arrange), arranged=arrange is not None)
 
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows that are known to be new."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.log_fields import day_slot, seconds_since
 from clickrank.functions.numeric import is_true
 from clickrank.operators.app_log import current_pages, page_outcomes, require_entries
-from clickrank.operators.pages import RESULT_KEY
+from clickrank.operators.pages import RESULT_KEY, new_results
 from clickrank.settings import HOUR, LOG_ORIGIN
 from clickrank.sources.schema import require
 from clickrank.sources.scratch import stored
@@ -44,7 +44,10 @@ class LogIngest(StreamJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.log.insert(batch.withColumn("bucket", self.bucket("search_id")), RESULT_KEY)
+        rows = batch.withColumn("bucket", self.bucket("search_id"))
+        pages = rows.select("search_id", *self.log.partition_by).distinct()
+        outline = stored(pages) if self.log.exists() else None
+        self.log.insert(rows, RESULT_KEY, outline, arrange=new_results)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("bucket")
