@@ -16,6 +16,7 @@ from tests.helpers import (
     Crash,
     assert_same_rows,
     crash_after_commit,
+    file_scans,
     log_of,
     partitions_read,
     table_of,
@@ -148,6 +149,25 @@ def test_a_merge_never_opens_days_that_its_events_cannot_reach(spark, store):
     assert read == {"day=20"}
 
 
+def test_a_merge_scans_the_log_once_to_match_and_once_to_copy(spark, store):
+    with file_scans() as scans:
+        store.merge(events_of(spark, (1, 1, "click", 5)))
+    folders = [scan.relation().location().rootPaths().toString() for scan in scans]
+    assert sum(f"{store.log.path}/day=" in folder for folder in folders) == 2
+    assert labels(store) == [(True, False, 1), (None, False, 0)]
+
+
+def test_a_rewritten_day_keeps_its_earlier_labels_and_its_odd_rows(spark, out):
+    store = LabelledLog(spark, out)
+    log = log_of(spark, [{}, {}, {"ts": None, "clicked": None}, {"search_id": None}])
+    store.add_impressions(log.union(log))
+    store.merge(events_of(spark, (1, 1, "booking", 100), (2, 3, "click", 100)))
+    store.merge(events_of(spark))
+    store.merge(events_of(spark, *[(3, 2, "click", 100), (4, 2, "booking", None)] * 2))
+    assert labels(store) == [(True, True, 1), (True, False, 1), (None, False, 0), (False, False, 0)]
+    assert values(store.unmatched.read(), "event_id", by="event_id") == [2, 4]
+
+
 def test_a_finished_job_leaves_no_scratch_table_behind(spark, tiny_log, out):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("table-*"))
