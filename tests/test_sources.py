@@ -189,6 +189,15 @@ def test_a_merge_that_stopped_with_a_partition_gone_is_completed(spark, table):
     assert content(table) == [(-1, "a"), (2, "bb"), (3, "c")]
 
 
+def test_a_merge_works_in_a_session_that_carries_an_application_setting(spark, table, out):
+    session = spark.newSession()
+    # This is what a builder does with its settings when it finds a running session.
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", out)
+    table = Table(session, table.path, ["day"])
+    table.merge(doubled_names(table), arranged=True)
+    assert content(table) == [(-1, "a"), (2, "bb"), (3, "c")]
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     failing = spark.range(9).selectExpr("2 AS day", "if(id < 8, 'x', raise_error('lost')) AS name")
     with pytest.raises(Exception, match="lost"):
